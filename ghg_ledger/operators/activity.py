@@ -28,15 +28,35 @@ def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame) -
         join_by_key(placed, codes, ["codigo_ipcc"], "left")
         .withColumn("motivo", fault)
         .withColumnsRenamed(
-            {"tipo_dato_actividad": "tipo_dato", "dato_actividad": "valor", "unidad_actividad": "unidad", "tier1_2": "tier"}
+            {
+                "tipo_dato_actividad": "tipo_dato",
+                "dato_actividad": "valor",
+                "unidad_actividad": "unidad",
+                "tier1_2": "tier",
+            }
         )
         .select("id", "motivo", *ACTIVITY_KEY, "municipio", "valor", "unidad", "tier", "id_lote_carga")
     )
 
 
-def _sum_municipalities(current: DataFrame) -> DataFrame:
-    """Return one row per fact key, with a ``motivo`` if its municipalities contradict each other."""
-    return current.groupBy(*ACTIVITY_KEY).agg(
+def standing_rows(staged: DataFrame, departments: DataFrame, categories: DataFrame) -> DataFrame:
+    """Return the staged rows that no later row supersedes, pinned, each with its own fault as ``motivo``.
+
+    A row needs an inventory year, a known department (blank is national), a known category, a type
+    and a unit. Of a municipality's sound rows for one fact, the highest id supersedes the others.
+    """
+    # A faulty row is a group of its own here, so that it neither supersedes nor is superseded.
+    resolved = _resolve(staged, departments, categories).withColumn("_faulty_id", F.expr("nvl2(motivo, id, NULL)"))
+    return pin(keep_last(resolved, [*ACTIVITY_KEY, "municipio", "_faulty_id"], "id").drop("municipio", "_faulty_id"))
+
+
+def fact_groups(standing: DataFrame) -> DataFrame:
+    """Return the fact that the sound rows of each key add up to, with a ``motivo`` if they contradict each other.
+
+    Values are summed over municipalities and must share their unit; factors are not summed and must agree.
+    """
+    sound = standing.filter("motivo IS NULL")
+    return sound.groupBy(*ACTIVITY_KEY).agg(
         F.expr("coalesce(sum(valor) FILTER (WHERE tipo_dato != 'factor_emision'), max(valor)) AS valor"),
         F.expr("max(unidad) AS unidad"),
         F.expr("max_by(tier, id) AS tier"),
@@ -49,29 +69,13 @@ def _sum_municipalities(current: DataFrame) -> DataFrame:
     )
 
 
-def build_facts(staged: DataFrame, departments: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the facts that staged rows add up to, and ``id`` and ``motivo`` of the rows left out.
-
-    A row needs an inventory year, a known department (blank is national), a known category, a type
-    and a unit. Of a municipality's rows for one fact the highest id supersedes the others. Values
-    are then summed, except factors, which must agree; a fact with mixed units or differing factors
-    is rejected with all its rows.
-    """
-    # A faulty row is a group of its own here, so that it neither supersedes nor is superseded.
-    contest = [*ACTIVITY_KEY, "municipio", "_faulty_id"]
-    resolved = _resolve(staged, departments, categories).withColumn("_faulty_id", F.expr("nvl2(motivo, id, NULL)"))
-    standing = pin(keep_last(resolved, contest, "id").drop("municipio", "_faulty_id"))
-
-    current = standing.filter("motivo IS NULL").drop("motivo")
-    groups = _sum_municipalities(current)
+def rejected_rows(staged: DataFrame, standing: DataFrame, groups: DataFrame) -> DataFrame:
+    """Return ``id`` and ``motivo`` of each staged row that is faulty, superseded or in a contradictory group."""
+    faulty = standing.filter("motivo IS NOT NULL").select("id", "motivo")
+    superseded = staged.join(standing.select("id"), "id", "left_anti").selectExpr("id", "'superseded' AS motivo")
     contradictory = groups.filter("motivo IS NOT NULL").select(*ACTIVITY_KEY, "motivo")
-    rejects = (
-        standing.filter("motivo IS NOT NULL")
-        .select("id", "motivo")
-        .union(staged.join(standing.select("id"), "id", "left_anti").selectExpr("id", "'superseded'"))
-        .union(join_by_key(current, contradictory, ACTIVITY_KEY).select("id", "motivo"))
-    )
-    return groups.filter("motivo IS NULL").drop("motivo"), rejects
+    contradicted = join_by_key(standing.filter("motivo IS NULL").drop("motivo"), contradictory, ACTIVITY_KEY)
+    return faulty.union(superseded).union(contradicted.select("id", "motivo"))
 
 
 def national_and_departmental(facts: DataFrame, *keys: str) -> DataFrame:
@@ -120,5 +124,7 @@ def batch_lineage(staged: DataFrame, facts: DataFrame) -> DataFrame:
         .groupBy("id_lote_carga")
         .agg(F.count("*").alias("hechos"), F.count_distinct("version_id").alias("versiones"))
     )
-    state = F.expr("CASE WHEN hechos IS NULL THEN 'staged_only' WHEN filas_staging IS NULL THEN 'facts_only' ELSE 'traced' END")
+    state = F.expr(
+        "CASE WHEN hechos IS NULL THEN 'staged_only' WHEN filas_staging IS NULL THEN 'facts_only' ELSE 'traced' END"
+    )
     return in_staging.join(in_facts, "id_lote_carga", "full").withColumn("estado", state).fillna(0)

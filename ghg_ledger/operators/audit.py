@@ -24,13 +24,19 @@ def monthly_summary(log: DataFrame) -> DataFrame:
     counters = {"insertadas": "total_insertadas", "en_cuarentena": "filas_en_cuarentena"}
     layout = f"struct<{', '.join(f'{key}: variant' for key in counters.values())}>"
     runs = log.withColumns(
-        {"mes": F.date_format(utc_day(F.col("ejecutado_en")), "yyyy-MM"), "detail": parse_json(F.col("detalle"), layout)}
+        {
+            "mes": F.date_format(utc_day(F.col("ejecutado_en")), "yyyy-MM"),
+            "detail": parse_json(F.col("detalle"), layout),
+        }
     )
     return runs.groupBy("etapa", "mes").agg(
         *_result_counts(),
         F.avg("duracion_ms").alias("duracion_media_ms"),
         F.max("duracion_ms").alias("duracion_max_ms"),
-        *[F.zeroifnull(F.sum(json_integer(F.col("detail")[key], "bigint"))).alias(name) for name, key in counters.items()],
+        *[
+            F.zeroifnull(F.sum(json_integer(F.col("detail")[key], "bigint"))).alias(name)
+            for name, key in counters.items()
+        ],
     )
 
 

@@ -114,21 +114,29 @@ def clash_summary(clashes: DataFrame, rules: Iterable[str] = NATURAL_KEYS) -> Da
     return every_rule.join(counted, "regla", "left").fillna(0)
 
 
-def _with_row_error(table: Table, rows: DataFrame, read: TableReader) -> DataFrame:
-    """Add ``error``: the first rule that a row breaks by itself."""
+def _with_value_error(table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``error``: the first required column that is null, or else the first value that is not allowed."""
     errors = [F.when(F.isnull(field.name), f"{field.name} is required") for field in table.fields if field.required]
     errors += [F.when(_is_disallowed(field), f"{field.name} is not allowed") for field in table.fields if field.allowed]
-    checked = rows
-    for field in table.fields:
-        if field.parent:
-            parents = _parent_keys(read, field)
-            if field.parent[0] == table.name:
-                parents = parents.union(rows.select(field.parent[1]))
-            known = parents.distinct().withColumn(f"_has_{field.name}", F.lit(True))
-            checked = join_by_key(checked, known, [field.name], "left")
-            unknown = F.isnotnull(field.name) & F.isnull(f"_has_{field.name}")
-            errors.append(F.when(unknown, f"{field.name} is not in {field.parent[0]}"))
-    return checked.select(*rows.columns, F.coalesce(*errors).alias("error"))
+    return rows.withColumn("error", F.coalesce(*errors, F.lit(None).cast("string")))
+
+
+def _with_parent_error(checked: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
+    """Set ``error`` on the sound rows whose ``field`` is not among ``parents``."""
+    found = join_by_key(checked, parents.distinct().withColumn("_known", F.lit(True)), [field.name], "left")
+    unknown = F.when(F.isnotnull(field.name) & F.isnull("_known"), f"{field.name} is not in {field.parent[0]}")
+    return found.withColumn("error", F.coalesce("error", unknown)).drop("_known")
+
+
+def _with_ancestor_error(checked: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
+    """Do the same where the parent may be another sound row, passing each refusal down one level at a time."""
+    refused = None
+    while True:
+        parents = stored.union(checked.filter("error IS NULL").select(field.parent[1]))
+        checked = pin(_with_parent_error(checked, field, parents))
+        before, refused = refused, checked.filter("error IS NOT NULL").count()
+        if refused == before:
+            return checked
 
 
 def _with_key_error(checked: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -146,11 +154,18 @@ def screen_rows(table: Table, rows: DataFrame, read: TableReader, order: str) ->
 
     Required columns, value rules and parents are checked first. Among the rows that pass, each
     unique key in turn goes to the stored row, or else to the first in the unique column ``order``.
-    A key that holds a null never clashes.
+    A key that holds a null never clashes. A parent in the same table must be stored or pass too.
     """
-    checked = _with_row_error(table, rows, read)
+    links = [field for field in table.fields if field.parent]
+    inner_links = [field for field in links if field.parent[0] == table.name]
+    checked = _with_value_error(table, rows)
+    for field in links:
+        if field not in inner_links:
+            checked = _with_parent_error(checked, field, _parent_keys(read, field))
     for key in table.unique:
         checked = _with_key_error(pin(checked), read(table.name), key, order)
+    for field in inner_links:
+        checked = _with_ancestor_error(checked, field, _parent_keys(read, field))
     return checked
 
 

@@ -34,7 +34,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add each row's ``position`` in its group, from 1, and the ``group_size``, for groups of any size."""
     numbered = number_rows(rows, [*keys, *order], "_number")
     groups = numbered.groupBy(*keys).agg(F.min("_number").alias("_first"), F.count("*").alias("group_size"))
-    ranked = join_by_key(numbered, groups, keys).withColumn("position", F.expr("_number - _first + 1"))
+    ranked = join_by_key(numbered, groups, keys, "left").withColumn("position", F.expr("_number - _first + 1"))
     return ranked.drop("_number", "_first")
 
 

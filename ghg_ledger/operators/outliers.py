@@ -1,47 +1,69 @@
 """Numbers that lie far from the median of their series, measured in median absolute deviations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ghg_ledger.execution import pin
 from ghg_ledger.functions.numbers import exact_difference
-from ghg_ledger.operators.keyed import has_group_over, join_by_key
+from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.operators.numbering import rank_within
 
 # A sound series has one number per year. Past this size, no single task sorts a whole series.
 MAX_SERIES_PER_TASK = 50_000
 
 
-def _with_middle_pair(
-    rows: DataFrame, keys: Sequence[str], column: str, id_column: str, name: str, spread: bool
-) -> DataFrame:
-    """Add ``<name>_low`` and ``<name>_high``, the middle values of ``column`` in each row's series.
-
-    They are the same value in a series of odd size. A null counts as too large to hold. With
-    ``spread``, series are ranked by a sort across tasks instead of a window.
-    """
-    middles = {
-        f"{name}_low": F.expr(f"max(if(position = (group_size + 1) DIV 2, {column}, NULL))"),
-        f"{name}_high": F.expr(f"max(if(position = group_size DIV 2 + 1, {column}, NULL))"),
+def _middle_pair(column: str) -> dict[str, Column]:
+    """Return aggregates for the two middle values of ranked rows; they are one value in a series of odd size."""
+    return {
+        f"{column}_low": F.expr(f"max(if(position = (group_size + 1) DIV 2, {column}, NULL))"),
+        f"{column}_high": F.expr(f"max(if(position = group_size DIV 2 + 1, {column}, NULL))"),
     }
-    marked, order = rows.withColumn("_overflow", F.isnull(column)), ["_overflow", column, id_column]
-    if spread:
-        pairs = rank_within(marked.select(*keys, *order), keys, order).groupBy(*keys)
-        return join_by_key(rows, pairs.agg(*[middle.alias(alias) for alias, middle in middles.items()]), keys)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
+
+
+def _middles_by_window(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add the size of each row's series and the middle pair of ``column``, in which a null is too large to hold."""
+    ordered = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = marked.withColumns({"position": F.row_number().over(ordered), "group_size": F.count("*").over(whole)})
-    paired = ranked.withColumns({alias: middle.over(whole) for alias, middle in middles.items()})
-    return paired.drop("_overflow", "position", "group_size")
+    ranked = rows.withColumns({"position": F.row_number().over(ordered), "group_size": F.count("*").over(whole)})
+    return ranked.withColumns({name: middle.over(whole) for name, middle in _middle_pair(column).items()})
+
+
+def _middles_by_sort(rows: DataFrame, keys: Sequence[str], column: str, id_column: str) -> DataFrame:
+    """Do the same for series of any size, by a sort across tasks."""
+    order = ["overflow", column, id_column]
+    ranked = rank_within(rows.withColumn("overflow", F.isnull(column)).select(*keys, *order), keys, order)
+    middles = [middle.alias(name) for name, middle in _middle_pair(column).items()]
+    return pin(join_by_key(rows.drop("group_size"), ranked.groupBy(*keys, "group_size").agg(*middles), keys, "left"))
+
+
+def _measure(numbers: DataFrame, with_middles: Callable[..., DataFrame]) -> DataFrame:
+    """Add each number's distance from its series' median, and the middle pair of those distances.
+
+    Halving would cost a decimal, so a distance is kept as the ``excess`` over the nearer middle
+    value, to which half the ``gap`` between the two middle values belongs.
+    """
+    value, low, high = F.col("value"), F.col("value_low"), F.col("value_high")
+    excess = exact_difference(F.greatest(value, low), F.least(value, high))
+    centred = with_middles(numbers, column="value").withColumns({"excess": excess, "gap": exact_difference(high, low)})
+    return with_middles(centred, column="excess").drop("position")
 
 
 def _beyond(factor: int, number_type: str) -> Column:
     """Return "distance > factor * deviation", doubled on both sides so that nothing is halved."""
-    excess, low, high, gap = (F.col(name).try_cast(number_type) for name in ("excess", "excess_low", "excess_high", "gap"))
+    terms = ("excess", "excess_low", "excess_high", "gap")
+    excess, low, high, gap = (F.col(term).try_cast(number_type) for term in terms)
     return 2 * excess > factor * (low + high) + (factor - 1) * gap
 
 
+def _half_sum(*terms: str) -> Column:
+    """Return half the sum of up to three decimals as a double, adding them exactly where they fit."""
+    sums = [" + ".join(f"try_cast({term} AS {kind})" for term in terms) for kind in ("decimal(36,18)", "double")]
+    return F.coalesce(*[F.expr(total).cast("double") for total in sums]) / 2
+
+
 def find_outliers(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,29 +75,21 @@ def find_outliers(
 ) -> DataFrame:
     """Return the rows over ``factor`` deviations from their series' median, with ``mediana`` and ``desviacion``.
 
-    Series with fewer than ``min_points`` numbers or no deviation are passed over. Halving would
-    cost a decimal, so a distance is kept as a number's ``excess`` over the nearer middle value plus
-    half the ``gap`` between the two middle values. That keeps the verdict exact for distances
-    below 1e15; larger ones are judged as doubles.
+    Series with fewer than ``min_points`` numbers or no deviation are passed over. The verdict is
+    exact for distances below 1e15; larger ones are judged as doubles.
     """
-    numbers = rows.filter(F.col(column).isNotNull())
-    spread = has_group_over(numbers, keys, max_series_per_task)
-    long_enough = numbers.groupBy(*keys).count().filter(F.col("count") >= min_points)
-    numbers = join_by_key(numbers, long_enough.select(*keys), keys, "left_semi")
-
-    value, low, high = F.col(column), F.col("value_low"), F.col("value_high")
-    centred = _with_middle_pair(numbers, keys, column, id_column, "value", spread).withColumns(
-        {
-            "excess": F.when(value >= high, exact_difference(value, high)).otherwise(exact_difference(low, value)),
-            "gap": exact_difference(high, low),
-        }
-    )
-    measured = _with_middle_pair(centred, keys, "excess", id_column, "excess", spread)
-    far = measured.filter("excess_high > 0 OR gap > 0").filter(
-        F.coalesce(_beyond(factor, "decimal(33,18)"), _beyond(factor, "double"), F.isnull("excess"))
-    )
-    return far.selectExpr(
-        *rows.columns,
-        "(double(value_low) + double(value_high)) / 2 AS mediana",
-        "(double(excess_low) + double(excess_high) + double(gap)) / 2 AS desviacion",
-    )
+    numbers = rows.withColumn("value", F.col(column)).filter("value IS NOT NULL")
+    sizes = numbers.groupBy(*keys).count()
+    oversized = pin(sizes.filter(F.col("count") > max_series_per_task).select(*keys))
+    by_window = partial(_middles_by_window, keys=keys)
+    if oversized.isEmpty():
+        measured = _measure(numbers, by_window)
+    else:
+        usual, large = (join_by_key(numbers, oversized, keys, how) for how in ("left_anti", "left_semi"))
+        by_sort = partial(_middles_by_sort, keys=keys, id_column=id_column)
+        measured = _measure(usual, by_window).unionByName(_measure(pin(large), by_sort))
+
+    is_far = F.coalesce(_beyond(factor, "decimal(33,18)"), _beyond(factor, "double"), F.isnull("excess"))
+    far = measured.filter(f"group_size >= {min_points} AND (excess_high > 0 OR gap > 0)").filter(is_far)
+    median, deviation = _half_sum("value_low", "value_high"), _half_sum("excess_low", "excess_high", "gap")
+    return far.select(*rows.columns, median.alias("mediana"), deviation.alias("desviacion"))

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ghg_ledger.execution import pin
 from ghg_ledger.functions.numbers import exact_difference, ratio, ratio_at_most
 from ghg_ledger.functions.values import has_payload, submission_sector
 from ghg_ledger.operators.activity import national_and_departmental
 from ghg_ledger.operators.outliers import find_outliers
-from ghg_ledger.vocabulary import LAND_SUBMISSION
+from ghg_ledger.vocabulary import LAND_SUBMISSION, OTHER_SECTORS, UNIFIED_SUBMISSION
 
 SCORE_KEY = ("indicador", "version_id", "anho", "sector")
 SCORE_COLUMNS = (*SCORE_KEY, "dimension_calidad", "valor_obtenido", "umbral_aceptable", "aprobado")
@@ -100,6 +101,33 @@ def _figures(values: DataFrame, variables: DataFrame, facts: DataFrame, versions
     return ranged.filter("anho >= anho_base_desde AND anho <= anho_base_hasta").select(*figures.columns)
 
 
+def _outlying(figures: DataFrame) -> DataFrame:
+    """Return per cell the percentage of numbers that are outliers in their own series, as part and whole."""
+    series = ["version_id", "variable_etf_id", "departamento_id", "categoria_id", "tipo_dato", "unidad"]
+    numbers = figures.filter("valor IS NOT NULL").drop("cargado_en")
+    outliers = find_outliers(numbers, series, "valor", "id").groupBy(*_CELL).agg((100 * F.count("*")).alias("part"))
+    counted = numbers.groupBy(*_CELL).agg(F.count("*").alias("whole"))
+    return counted.join(outliers, list(_CELL), "left").fillna({"part": 0})
+
+
+def _unpublished(figures: DataFrame, log: DataFrame) -> DataFrame:
+    """Return per cell the percentage of dated figures loaded after their last build, as part and whole."""
+    every_sector = F.lit([LAND_SUBMISSION, *OTHER_SECTORS])
+    covered = F.when(F.col("sector") != UNIFIED_SUBMISSION, F.array("sector")).otherwise(every_sector)
+    last_builds = (
+        log.filter("etapa = 'generate_json' AND resultado IN ('ok', 'warning')")
+        .withColumn("sector", F.explode(covered))
+        .groupBy("version_id", "sector")
+        .agg(F.max("ejecutado_en").alias("built_at"))
+    )
+    return (
+        figures.filter("cargado_en IS NOT NULL")
+        .join(last_builds, ["version_id", "sector"], "left")
+        .groupBy(*_CELL)
+        .agg(F.expr("100 * count_if(built_at IS NULL OR cargado_en > built_at) AS part"), F.count("*").alias("whole"))
+    )
+
+
 def accuracy_and_timeliness(
     values: DataFrame,
     variables: DataFrame,
@@ -112,23 +140,9 @@ def accuracy_and_timeliness(
 
     Accuracy is the percentage of numbers that are outliers in their own series. Timeliness is the
     percentage of figures that no submission holds yet: they were loaded after the last successful
-    ``generate_json`` run of their version and sector, or there has been no such run. Figures
-    without a load time cannot be dated and do not count.
+    ``generate_json`` run for their version and sector, or there has been none. A run without a
+    sector, or a unified one, covers all sectors. Figures without a load time do not count.
     """
-    figures = _figures(values, variables, facts, versions)
-
-    series = ["version_id", "variable_etf_id", "departamento_id", "categoria_id", "tipo_dato", "unidad"]
-    far = find_outliers(figures.drop("cargado_en"), series, "valor", "id").selectExpr(*_CELL, "100 AS part", "0 AS whole")
-    numbers = figures.filter("valor IS NOT NULL").selectExpr(*_CELL, "0 AS part", "1 AS whole")
-    outlying = far.union(numbers).groupBy(*_CELL).agg(F.sum("part").alias("part"), F.sum("whole").alias("whole"))
-
-    builds = log.filter("etapa = 'generate_json' AND resultado IN ('ok', 'warning')")
-    last_builds = builds.groupBy("version_id", "sector").agg(F.max("ejecutado_en").alias("built_at"))
-    unpublished = (
-        figures.filter("cargado_en IS NOT NULL")
-        .join(last_builds, ["version_id", "sector"], "left")
-        .groupBy(*_CELL)
-        .agg(F.expr("100 * count_if(built_at IS NULL OR cargado_en > built_at) AS part"), F.count("*").alias("whole"))
-    )
-    accuracy = _score(outlying, "pct_valores_atipicos", thresholds)
-    return accuracy.unionByName(_score(unpublished, "pct_sin_publicar", thresholds))
+    figures = pin(_figures(values, variables, facts, versions))
+    accuracy = _score(_outlying(figures), "pct_valores_atipicos", thresholds)
+    return accuracy.unionByName(_score(_unpublished(figures, log), "pct_sin_publicar", thresholds))

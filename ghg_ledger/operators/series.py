@@ -57,7 +57,8 @@ def reporting_gaps(values: DataFrame, version: Row | None) -> DataFrame:
     """
     first, last = _years_of(version)
     reported = F.when(has_payload() & F.col("anho").between(first, last), F.col("anho"))
-    years = of_version(values, version).groupBy("variable_etf_id").agg(F.sort_array(F.collect_set(reported)).alias("years"))
+    by_variable = of_version(values, version).groupBy("variable_etf_id")
+    years = by_variable.agg(F.sort_array(F.collect_set(reported)).alias("years"))
     between = f"""inline(zip_with(array_prepend(years, {first - 1}), array_append(years, {last + 1}),
                   (before, after) -> struct(before + 1 AS anho_desde, after - 1 AS anho_hasta)))"""
     gaps = years.selectExpr("variable_etf_id", between).filter("anho_desde <= anho_hasta")
@@ -117,3 +118,34 @@ def recalculations(values: DataFrame, earlier: Row | None, current: Row | None)
         exact_difference(new, old).alias("diferencia"),
         percent_change(new, old).alias("diferencia_pct"),
     )
+
+
+def recalculated_totals(values: DataFrame, variables: DataFrame, earlier: Row | None, current: Row | None) -> DataFrame:
+    """Compare two versions' total emissions per sector, gas and year, over the years that both cover."""
+    keys = ["sector", "gas_codigo", "anho"]
+    firsts, lasts = zip(_years_of(earlier), _years_of(current), strict=True)
+    shared_years = values.filter(F.col("anho").between(max(firsts), min(lasts)))
+
+    def totals(version: Row | None, name: str) -> DataFrame:
+        emissions = reported_emissions(of_version(shared_years, version if earlier and current else None), variables)
+        return emissions.groupBy(*keys).agg(F.sum("valor_numerico").alias(name))
+
+    old, new = F.col("total_anterior"), F.col("total_actual")
+    both = totals(earlier, "total_anterior").join(totals(current, "total_actual"), keys, "full")
+    return both.withColumns({"diferencia": exact_difference(new, old), "diferencia_pct": percent_change(new, old)})
+
+
+def unreported_variables(values: DataFrame, variables: DataFrame, version: Row | None) -> DataFrame:
+    """Return the variables open to entry for which a version reports nothing at all.
+
+    ``ultima_version_id`` is the latest earlier version that did report the variable, if any: those
+    are the likely omissions.
+    """
+    version_id = F.lit(version and version.version_id).cast("bigint")
+    reported = values.filter(has_payload() & (F.col("version_id") <= version_id))
+    last_reported = reported.groupBy("variable_etf_id").agg(F.max("version_id").alias("ultima_version_id"))
+    open_to_entry = variables.filter("es_editable IS NOT FALSE AND es_calculada IS NOT TRUE").select(
+        "variable_etf_id", "variable_uid", "sector", "codigo_ipcc", "medida", "gas_codigo"
+    )
+    traced = open_to_entry.join(last_reported, "variable_etf_id", "left")
+    return traced.filter(~F.col("ultima_version_id").eqNullSafe(version_id))

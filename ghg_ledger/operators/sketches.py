@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ghg_ledger.execution import pin
 from ghg_ledger.functions.dates import in_inventory_years
+from ghg_ledger.operators.numbering import rank_within
 from ghg_ledger.schemas import DECIMAL
 
 PROFILED_COLUMNS = ("departamento", "municipio", "categoria_nivel1", "codigo_ipcc", "unidad_actividad")
@@ -16,6 +18,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 1000
 _TRACKED_VALUES = 10_000
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_QUANTILE_KEY = ("codigo_ipcc", "tipo_dato_actividad", "unidad_actividad")
 
 
 def distinct_coverage(staged: DataFrame) -> DataFrame:
@@ -32,28 +35,38 @@ def distinct_coverage(staged: DataFrame) -> DataFrame:
     return periods.withColumns({name: F.hll_sketch_estimate(name) for name in keys})
 
 
+def _exact_quantiles(values: DataFrame) -> DataFrame:
+    """Return each group's quantiles by a sort across tasks."""
+    ranked = rank_within(values, _QUANTILE_KEY, ["dato_actividad", "id"])
+    picks = [
+        F.expr(f"max(dato_actividad) FILTER (WHERE position = ceil({share} * group_size)) AS {name}")
+        for name, share in _QUANTILES.items()
+    ]
+    return ranked.groupBy(*_QUANTILE_KEY).agg(*picks)
+
+
 def value_quantiles(staged: DataFrame) -> DataFrame:
     """Return the extremes and estimated 5%, 50% and 95% quantiles per category, type and unit.
 
-    The sketch holds doubles. So that each quantile is a value of its group to the last digit, the
-    few values that a double cannot hold are looked up again.
+    Each quantile is a value of its group to the last digit. The sketch holds doubles, so the rare
+    group with a value that a double cannot hold is ranked exactly instead.
     """
-    keys = ["codigo_ipcc", "tipo_dato_actividad", "unidad_actividad"]
-    values = staged.select(*keys, "dato_actividad").dropna().withColumn("estimate", F.expr("double(dato_actividad)"))
-    groups = values.groupBy(*keys).agg(
-        F.count("*").alias("filas"),
-        F.min("dato_actividad").alias("minimo"),
-        F.max("dato_actividad").alias("maximo"),
-        F.percentile_approx("estimate", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
-    )
-    restored = F.col("estimate").try_cast(DECIMAL)
-    too_precise = values.filter(~restored.eqNullSafe(F.col("dato_actividad")))
-    originals = too_precise.groupBy(*keys, "estimate").agg(F.min("dato_actividad").alias("original"))
-    quantiles = groups.select("*", F.posexplode("estimates").alias("place", "estimate"))
-    exact = quantiles.join(originals, [*keys, "estimate"], "left").withColumn("value", F.coalesce("original", restored))
-    return exact.groupBy(*keys, "filas", "minimo", "maximo").agg(
-        *[F.expr(f"max(value) FILTER (WHERE place = {place}) AS {name}") for place, name in enumerate(_QUANTILES)]
+    value, values = F.col("dato_actividad"), staged.select("id", *_QUANTILE_KEY, "dato_actividad").dropna()
+    groups = pin(
+        values.groupBy(*_QUANTILE_KEY).agg(
+            F.count("*").alias("filas"),
+            F.min(value).alias("minimo"),
+            F.max(value).alias("maximo"),
+            F.percentile_approx(value.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
+            F.bool_and(value.cast("double").try_cast(DECIMAL).eqNullSafe(value)).alias("fits_double"),
+        )
     )
+    estimates = {name: F.col("estimates")[place].cast(DECIMAL) for place, name in enumerate(_QUANTILES)}
+    quantiles, too_precise = groups.filter("fits_double").withColumns(estimates), groups.filter("NOT fits_double")
+    if not too_precise.isEmpty():
+        exact = _exact_quantiles(values.join(too_precise, list(_QUANTILE_KEY), "left_semi"))
+        quantiles = quantiles.unionByName(too_precise.join(exact, list(_QUANTILE_KEY)))
+    return quantiles.drop("estimates", "fits_double")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS, share: float = 0.01) -> DataFrame:

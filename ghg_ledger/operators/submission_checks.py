@@ -7,7 +7,7 @@ from ghg_ledger.execution import pin
 from ghg_ledger.functions.values import payload
 from ghg_ledger.operators.catalog import with_variable
 from ghg_ledger.operators.keyed import join_by_key, keep_last
-from ghg_ledger.operators.numbering import with_previous
+from ghg_ledger.operators.numbering import number_rows, with_previous
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
 from ghg_ledger.vocabulary import RUN_RESULTS
@@ -25,7 +25,9 @@ def _elements(documents: DataFrame, *kept: str) -> DataFrame:
 
 def validate(documents: DataFrame, variables: DataFrame) -> DataFrame:
     """Count each document's elements that the platform would refuse; one element can count several times."""
-    elements = with_variable(_elements(documents, "anho_desde", "anho_hasta"), variables, "nke_permitido", "es_editable")
+    elements = with_variable(
+        _elements(documents, "anho_desde", "anho_hasta"), variables, "nke_permitido", "es_editable"
+    )
     faults = {
         "sin_variable": "count_if(pos IS NOT NULL AND variable_etf_id IS NULL)",
         "fuera_de_rango": "count(pos) - count_if(anho >= anho_desde AND anho <= anho_hasta)",
@@ -68,41 +70,41 @@ def current_states(documents: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def value_changes(documents: DataFrame) -> DataFrame:
-    """Count the values that each readable document added, dropped, changed and kept against the one before.
-
-    Each element is sent to the two comparisons it takes part in and meets its counterpart in an
-    aggregation, so documents are parsed once and no pair of them has to fit into a task.
-    """
-    elements = pin(
-        _elements(documents, *_HISTORY_KEY, "generado_en")
-        .filter("legible")
-        .select(*_HISTORY_KEY, *_HISTORY_ORDER, "pos", "variable_uid", "anho", payload().alias("value"))
-    )
-    readable = elements.filter("coalesce(pos, 0) = 0").select(*_HISTORY_KEY, *_HISTORY_ORDER)
-    pairs = (
-        with_previous(readable, _HISTORY_KEY, _HISTORY_ORDER, ["json_id"])
-        .filter("previous IS NOT NULL")
-        .selectExpr("json_id AS later", "previous.json_id AS earlier")
-    )
-    members = pairs.selectExpr("later", "earlier", "explode(array(later, earlier)) AS json_id")
-    identified = "variable_uid IS NOT NULL AND anho IS NOT NULL"
+def _count_changes(numbered: DataFrame) -> DataFrame:
+    """Compare the elements of each document ``number`` with those of the number before it."""
+    identified = numbered.filter("variable_uid IS NOT NULL AND anho IS NOT NULL")
     compared = (
-        elements.join(members, "json_id")
-        .groupBy("later", "earlier", "variable_uid", "anho")
+        identified.selectExpr("*", "explode(array(0, 1)) AS age")
+        .groupBy(F.expr("number + age AS number"), "variable_uid", "anho")
         .agg(
-            F.expr(f"max_by(value, pos) FILTER (WHERE {identified} AND json_id = earlier) AS old"),
-            F.expr(f"max_by(value, pos) FILTER (WHERE {identified} AND json_id = later) AS new"),
+            F.expr("max_by(value, pos) FILTER (WHERE age = 1) AS old"),
+            F.expr("max_by(value, pos) FILTER (WHERE age = 0) AS new"),
         )
     )
-    return compared.groupBy(F.col("later").alias("json_id"), F.col("earlier").alias("json_id_anterior")).agg(
-        F.expr("count_if(old IS NULL AND new IS NOT NULL) AS agregados"),
-        F.expr("count_if(old IS NOT NULL AND new IS NULL) AS quitados"),
+    return compared.groupBy("number").agg(
+        F.expr("count_if(old IS NULL) AS agregados"),
+        F.expr("count_if(new IS NULL) AS quitados"),
         F.expr("count_if(old != new) AS cambiados"),
         F.expr("count_if(old = new) AS iguales"),
     )
 
 
+def value_changes(documents: DataFrame) -> DataFrame:
+    """Count the values that each readable document added, dropped, changed and kept against the one before.
+
+    Each element is sent to the two comparisons it takes part in and meets its counterpart in an
+    aggregation, so documents are parsed once and no pair of them has to fit into a task.
+    """
+    history = [*_HISTORY_KEY, *_HISTORY_ORDER]
+    readable = _elements(documents, *_HISTORY_KEY, "generado_en").filter("legible")
+    elements = pin(readable.select(*history, "pos", "variable_uid", "anho", payload().alias("value")))
+    numbers = number_rows(elements.filter("coalesce(pos, 0) = 0").select(*history), history, "number")
+    counts = _count_changes(elements.join(numbers.select("json_id", "number"), "json_id", "left"))
+    before = numbers.selectExpr(*_HISTORY_KEY, "number + 1 AS number", "json_id AS json_id_anterior")
+    pairs = numbers.join(before, [*_HISTORY_KEY, "number"]).select("number", "json_id", "json_id_anterior")
+    return pairs.join(counts, "number", "left").drop("number").fillna(0)
+
+
 def reconcile(documents: DataFrame, values: DataFrame, variables: DataFrame) -> DataFrame:
     """Count how many elements of each readable document still equal the reported value they came from."""
     keys = ["version_id", *VALUE_KEY]

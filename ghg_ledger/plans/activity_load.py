@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently, pin
-from ghg_ledger.operators.activity import build_facts
+from ghg_ledger.operators.activity import fact_groups, rejected_rows, standing_rows
 from ghg_ledger.operators.numbering import number_rows
 from ghg_ledger.operators.versions import of_version
 from ghg_ledger.plans.auditing import Outcome, audited, warning_if
 from ghg_ledger.plans.tables import upsert_facts
 from ghg_ledger.schemas import ACTIVITY_KEY
-from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, Sheet, read_cells, sheet_rows, workbook_status
+from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, Sheet, scan_workbooks, sheet_rows, workbook_status
+from ghg_ledger.vocabulary import LAND_SUBMISSION
 from ghg_ledger.warehouse import Warehouse
 
 FACTS = "fact_datos_actividad"
@@ -22,8 +23,8 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
     Ids rise by file and then row. Faulty rows and unreadable workbooks are reported apart. A run
     stages a sheet once, so restarting it adds nothing.
     """
-    cells = pin(read_cells(files, sheet))
-    rows = sheet_rows(cells, sheet)
+    scan = pin(scan_workbooks(files, sheet))
+    rows = sheet_rows(scan)
 
     def stage() -> None:
         first_id = warehouse.next_id(sheet.staging_table)
@@ -34,16 +35,18 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
         warehouse.spark,
         stage,
         lambda: warehouse.report(f"{sheet.staging_table}_faults", rows.filter("motivo IS NOT NULL")),
-        lambda: warehouse.report("workbooks_unreadable", workbook_status(cells).filter("NOT legible").select("ruta")),
+        lambda: warehouse.report("workbooks_unreadable", workbook_status(scan).filter("NOT legible").select("ruta")),
     )
     return rows
 
 
 def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     version = warehouse.active_version()
-    facts, rejects = build_facts(staged, warehouse.read("dim_departamentos"), warehouse.read("dim_categorias_ipcc"))
+    standing = standing_rows(staged, warehouse.read("dim_departamentos"), warehouse.read("dim_categorias_ipcc"))
+    groups = pin(fact_groups(standing))
+    rejects = rejected_rows(staged, standing, groups)
     # A measured value takes the place of a spliced one, so the splice method no longer applies.
-    updates = facts.withColumn("metodo_empalme", F.lit(None).cast("string"))
+    updates = groups.filter("motivo IS NULL").selectExpr("* EXCEPT (motivo)", "string(NULL) AS metodo_empalme")
     applied, rejected = concurrently(
         warehouse.spark,
         lambda: upsert_facts(warehouse, FACTS, version, updates, ACTIVITY_KEY),
@@ -59,13 +62,13 @@ def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     return Outcome(f"{applied:,} datos de actividad cargados", counters, warning_if(faults or not applied))
 
 
-@audited("activity_facts_load", of_active_version=True)
+@audited("transform", LAND_SUBMISSION, of_active_version=True)
 def load_activity_facts(warehouse: Warehouse, staged: DataFrame | None = None) -> Outcome:
     """Turn staged rows, by default all of them, into facts and upsert those into the active version."""
     return _load_facts(warehouse, warehouse.read(ACTIVITY_SHEET.staging_table) if staged is None else staged)
 
 
-@audited("workbook_facts_load", of_active_version=True)
+@audited("ingest_excel", LAND_SUBMISSION, of_active_version=True)
 def load_workbooks(warehouse: Warehouse, files: DataFrame, sheet: Sheet = ACTIVITY_SHEET) -> Outcome:
     """Stage the activity sheets in ``files`` as one batch and load that batch alone into the facts."""
     stage_sheet(warehouse, files, sheet)

@@ -4,9 +4,9 @@ import json
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import wraps
-from typing import Any
+from typing import Any, TypeVar
 
 from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.warehouse import Warehouse
@@ -29,6 +29,9 @@ class Outcome:
     result: str = "ok"
 
 
+Job = TypeVar("Job", bound=Callable[..., Outcome])
+
+
 def warning_if(problem: object) -> str:
     """Return the result of a job that finished with or without a problem."""
     return "warning" if problem else "ok"
@@ -51,17 +54,21 @@ def log_outcome(
     return log_id
 
 
-def audited(stage: str, sector: str | None = None, of_active_version: bool = False) -> Callable:
-    """Make a job, which takes the warehouse first, log its outcome, or its failure as an ``error``."""
+def audited(stage: str, sector: str | None = None, of_active_version: bool = False) -> Callable[[Job], Job]:
+    """Make a job, which takes the warehouse first, log its outcome under ``stage``, or its failure as an ``error``.
+
+    Several jobs share a stage, so ``detalle`` names the job under ``trabajo``.
+    """
 
-    def decorate(job: Callable[..., Outcome]) -> Callable[..., Outcome]:
+    def decorate(job: Job) -> Job:
         @wraps(job)
         def run_and_log(warehouse: Warehouse, *args: Any, **kwargs: Any) -> Outcome:
             started = time.monotonic()
             version = warehouse.active_version() if of_active_version else None
 
             def log(outcome: Outcome) -> None:
-                log_outcome(warehouse, stage, outcome, time.monotonic() - started, version and version.version_id, sector)
+                named = replace(outcome, counters={"trabajo": job.__name__, **outcome.counters})
+                log_outcome(warehouse, stage, named, time.monotonic() - started, version and version.version_id, sector)
 
             try:
                 outcome = job(warehouse, *args, **kwargs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.plans.activity_load import load_activity_facts
 from ghg_ledger.plans.auditing import Outcome
-from ghg_ledger.plans.catalog_load import INCREMENTAL_LOAD, add_other_variables
+from ghg_ledger.plans.catalog_load import add_other_variables
 from ghg_ledger.plans.setup import create_warehouse, verify_warehouse
 from ghg_ledger.plans.submissions import build_land_submission, merge_submissions
 from ghg_ledger.plans.values_load import load_sector_values
@@ -19,37 +19,36 @@ from ghg_ledger.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Stage:
-    """A job of the run: the name it is logged under, and the deliveries it takes from the input folder."""
+    """A job of the run, and the tables of deliveries that it takes from the extract."""
 
     job: Callable[..., Outcome]
-    logged_as: str
     deliveries: tuple[str, ...] = ()
 
 
 STAGES = {
-    "catalog_incremental_load": Stage(add_other_variables, INCREMENTAL_LOAD.stage, ("archivos_entrada",)),
-    "sector_values_load": Stage(load_sector_values, "sector_values_load", ("raw_sector_json",)),
-    "activity_facts_load": Stage(load_activity_facts, "activity_facts_load"),
-    "afolu_submission_build": Stage(build_land_submission, "afolu_submission_build"),
-    "unified_submission_merge": Stage(merge_submissions, "unified_submission_merge"),
+    "catalog_incremental_load": Stage(add_other_variables, ("archivos_entrada",)),
+    "sector_values_load": Stage(load_sector_values, ("raw_sector_json",)),
+    "activity_facts_load": Stage(load_activity_facts),
+    "afolu_submission_build": Stage(build_land_submission),
+    "unified_submission_merge": Stage(merge_submissions),
 }
 
 
 def progress(warehouse: Warehouse) -> DataFrame:
     """Return each stage's place, the rows it ended with and how often the run has completed it."""
-    stages = [(name, place, stage.logged_as) for place, (name, stage) in enumerate(STAGES.items(), 1)]
+    stages = [(name, place, stage.job.__name__) for place, (name, stage) in enumerate(STAGES.items(), 1)]
     completions = (
         warehouse.read("log_etapas")
         .filter("resultado != 'error'")
         .filter(F.get_json_object("detalle", "$.ejecucion") == warehouse.run.name)
-        .groupBy(F.col("etapa").alias("logged_as"))
+        .groupBy(F.get_json_object("detalle", "$.trabajo").alias("trabajo"))
         .agg(
             F.expr("bigint(max_by(get_json_object(detalle, '$.filas'), log_id)) AS filas"),
             F.count("*").alias("terminada"),
         )
     )
-    planned = literal_rows(warehouse.spark, stages, "etapa string, orden int, logged_as string")
-    return planned.join(completions, "logged_as", "left").drop("logged_as").fillna({"terminada": 0})
+    planned = literal_rows(warehouse.spark, stages, "etapa string, orden int, trabajo string")
+    return planned.join(completions, "trabajo", "left").drop("trabajo").fillna({"terminada": 0})
 
 
 def run_inventory(warehouse: Warehouse, data_dir: str, stages: Collection[str] = tuple(STAGES)) -> None:
@@ -62,7 +61,9 @@ def run_inventory(warehouse: Warehouse, data_dir: str, stages: Collection[str] =
     if unknown := set(stages) - STAGES.keys():
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
     spark = warehouse.spark
-    given = [name for name, table in TABLES.items() if table.namespace != "auditoria" and has_table(spark, data_dir, name)]
+    given = [
+        name for name, table in TABLES.items() if table.namespace != "auditoria" and has_table(spark, data_dir, name)
+    ]
     create_warehouse(warehouse, {name: read_table(spark, data_dir, name) for name in given})
     verify_warehouse(warehouse)
 

@@ -1,11 +1,13 @@
 """Recording quality scores."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import pin
-from ghg_ledger.operators.quality import SCORE_KEY
+from ghg_ledger.operators.quality import SCORE_KEY, THRESHOLDS, accuracy_and_timeliness, completeness_and_consistency
 from ghg_ledger.operators.upsert import upsert
+from ghg_ledger.plans.auditing import Outcome, audited, warning_if
 from ghg_ledger.warehouse import Warehouse
 
 CONTROLS = "control_calidad"
@@ -13,6 +15,21 @@ CONTROLS = "control_calidad"
 
 def record_scores(warehouse: Warehouse, scores: DataFrame) -> None:
     """Write scores to the quality-control table; a score that is evaluated again keeps its row and id."""
-    stamped = pin(scores.withColumn("evaluado_en", F.lit(warehouse.run.time)))
+    stamped = scores.withColumn("evaluado_en", F.lit(warehouse.run.time))
     stored = warehouse.read(CONTROLS)
     warehouse.replace(CONTROLS, upsert(stored, stamped, SCORE_KEY, "control_id", warehouse.next_id(CONTROLS)))
+
+
+@audited("quality_control")
+def score_warehouse(warehouse: Warehouse, thresholds: Mapping[str, float] = THRESHOLDS) -> Outcome:
+    """Evaluate all four quality indicators on the stored facts and record the verdicts."""
+    figures = [warehouse.read(name) for name in ("fact_valores_etf", "dim_variables_etf", "fact_datos_actividad")]
+    first = completeness_and_consistency(*figures, warehouse.read("dim_categorias_ipcc"), thresholds)
+    second = accuracy_and_timeliness(
+        *figures, warehouse.read("dim_versiones"), warehouse.read("log_etapas"), thresholds
+    )
+    record_scores(warehouse, first.unionByName(second))
+    total, failed = warehouse.read(CONTROLS).selectExpr("count(*)", "count_if(NOT aprobado)").first()
+    return Outcome(
+        f"{failed:,} de {total:,} controles no aprobados", {"filas": total, "no_aprobados": failed}, warning_if(failed)
+    )

@@ -7,12 +7,31 @@ Where plain SQL can state a query's result, a file of the same name beside it do
 dialect. The tests hold each query to its file; ``${name}`` in a file stands for another one.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from pathlib import Path
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/*.sql")}
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return the public functions of this package's subpackages by name."""
+    areas = [
+        importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__) if area.ispkg
+    ]
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
 def equivalent_sql(name: str) -> str:
     """Return the SQL of this name, with every file that it draws on filled in."""
     template = Template(_SQL_FILES[name].read_text(encoding="utf-8"))

@@ -12,7 +12,7 @@ from ghg_ledger.plans.activity_load import FACTS
 from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
-from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX, read_cells, sheet_rows
+from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX, scan_workbooks, sheet_rows
 from ghg_ledger.warehouse import Warehouse
 
 _STAGING = "raw_afolu_datos"
@@ -56,8 +56,9 @@ def activity_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that cannot become facts, each with its reason."""
-    _, rejects = activity.build_facts(*read_tables(spark, data_dir, _STAGING, "dim_departamentos", "dim_categorias_ipcc"))
-    return rejects
+    staged, *dimensions = read_tables(spark, data_dir, _STAGING, "dim_departamentos", "dim_categorias_ipcc")
+    standing = activity.standing_rows(staged, *dimensions)
+    return activity.rejected_rows(staged, standing, activity.fact_groups(standing))
 
 
 def department_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def splice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the workbooks' municipal climate rows into yearly figures per department."""
     files, departments = read_tables(spark, data_dir, "archivos_entrada", "dim_departamentos")
-    return climate.department_climate(sheet_rows(read_cells(files, CLIMATE_SHEET), CLIMATE_SHEET), departments)
+    return climate.department_climate(sheet_rows(scan_workbooks(files, CLIMATE_SHEET)), departments)
 
 
 def activity_climate_regression(spark: SparkSession, data_dir: str) -> DataFrame:

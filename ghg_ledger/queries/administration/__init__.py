@@ -30,7 +30,8 @@ def version_activate(spark: SparkSession, data_dir: str, version_id: int | None
     """Activate a version, by default the newest, and list all versions with their state before and after."""
     warehouse = trial_warehouse(spark, data_dir, "dim_versiones")
     before = warehouse.read("dim_versiones").selectExpr("version_id", "activa AS era_activa")
-    versions.activate_version(warehouse, before.agg(F.max("version_id")).first()[0] if version_id is None else version_id)
+    chosen = before.agg(F.max("version_id")).first()[0] if version_id is None else version_id
+    versions.activate_version(warehouse, chosen)
     after = warehouse.read("dim_versiones").join(before, "version_id")
     return after.select(
         "version_id", "nombre_version", "anho_base_desde", "anho_base_hasta", "activa", "era_activa", "descripcion"

@@ -113,7 +113,9 @@ def catalog_reload_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = warehouse.count_rows(*names)
     reload_dimension(warehouse, DIMENSION, variables, replace=True)
     counts = zip(names, before, refused, warehouse.count_rows(*names), strict=True)
-    return literal_rows(spark, counts, "tabla string, filas_antes bigint, filas_sin_permiso bigint, filas_despues bigint")
+    return literal_rows(
+        spark, counts, "tabla string, filas_antes bigint, filas_sin_permiso bigint, filas_despues bigint"
+    )
 
 
 def catalog_csv_backup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ghg_ledger.operators import constraints, quality
 from ghg_ledger.operators.activity import REQUIRED_STAGING_COLUMNS
 from ghg_ledger.plans.quality import CONTROLS, record_scores
+from ghg_ledger.plans.setup import fill_new_tables
+from ghg_ledger.plans.tables import append_checked
 from ghg_ledger.queries.trial import trial_warehouse
+from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
 from ghg_ledger.warehouse.seeds import seed_table
 
@@ -57,6 +60,17 @@ def check_reporting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.reporting_rule_breaks(*read_tables(spark, data_dir, _VALUES, _VARIABLES, "dim_versiones"))
 
 
+def activity_facts_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the activity facts to an empty table under all its constraints, and return those it refuses."""
+    warehouse = trial_warehouse(spark, data_dir)
+    read = _reader(spark, data_dir)
+    fill_new_tables(
+        warehouse, {name: read(name) for name in ("dim_versiones", "dim_anhos", "dim_departamentos", _CATEGORIES)}
+    )
+    refused = append_checked(warehouse, _FACTS, read(_FACTS), order="dato_actividad_id")
+    return refused.select("dato_actividad_id", "version_id", *ACTIVITY_KEY, "error")
+
+
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of reported values left empty, per version, year and sector."""
     return quality.completeness(*read_tables(spark, data_dir, _VALUES, _VARIABLES))

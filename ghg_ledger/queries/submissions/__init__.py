@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.operators import submission_checks
-from ghg_ledger.operators.submissions import ELEMENT_KEY, conflicts, documents_to_unify, elements_to_unify
+from ghg_ledger.operators.submissions import ELEMENT_KEY, collapse, conflicts, documents_to_unify, elements_to_unify
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.plans import submissions
 from ghg_ledger.plans.submissions import DOCUMENTS
@@ -36,7 +36,8 @@ def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variables and years on which the documents to be unified disagree."""
     delivered, built, versions = read_tables(spark, data_dir, "raw_sector_json", DOCUMENTS, _VERSIONS)
-    return conflicts(elements_to_unify(documents_to_unify(delivered, built, active_version(versions))))
+    elements = elements_to_unify(documents_to_unify(delivered, built, active_version(versions)))
+    return conflicts(elements, collapse(elements))
 
 
 def submission_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_documents_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered sector documents, and return each with the years and release it covers."""
-    landed = values_load.land_documents(trial_warehouse(spark, data_dir), read_table(spark, data_dir, "raw_sector_json"))
-    return landed.select(
-        "id", "sector", "archivo_origen", "legible", "anho_desde", "anho_hasta", "metadata_ver", "data_version", "valores"
-    )
+    deliveries = read_table(spark, data_dir, "raw_sector_json")
+    landed = values_load.land_documents(trial_warehouse(spark, data_dir), deliveries)
+    description = ("legible", "anho_desde", "anho_hasta", "metadata_ver", "data_version", "valores")
+    return landed.select("id", "sector", "archivo_origen", *description)
 
 
 def sector_values_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def sector_values_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_values_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered elements that cannot be loaded, each with its reason."""
-    screened = sector_values.screen_elements(_elements(spark, data_dir), read_table(spark, data_dir, "dim_variables_etf"))
+    screened = sector_values.screen_elements(
+        _elements(spark, data_dir), read_table(spark, data_dir, "dim_variables_etf")
+    )
     return sector_values.rejected_elements(screened)
 
 
@@ -81,6 +83,19 @@ def version_recalculation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.recalculations(values, previous_version(versions, current), current)
 
 
+def version_recalculation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much the active version restates the emission totals of the one before."""
+    values, versions, variables = read_tables(spark, data_dir, *_STAR)
+    current = active_version(versions)
+    return series.recalculated_totals(values, variables, previous_version(versions, current), current)
+
+
+def unreported_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the variables open to entry for which the active version reports nothing at all."""
+    values, versions, variables = read_tables(spark, data_dir, *_STAR)
+    return series.unreported_variables(values, variables, active_version(versions))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of years in which a variable of the active version reports nothing."""
     values, versions = read_tables(spark, data_dir, VALUES, "dim_versiones")
@@ -97,4 +112,6 @@ def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag reported numbers that lie far from the rest of their own series, such as unit slips."""
     keys = ["version_id", "variable_etf_id"]
     numbers = series.reported_numbers(read_table(spark, data_dir, VALUES))
-    return find_outliers(numbers.select("valor_etf_id", *keys, "anho", "valor_numerico"), keys, "valor_numerico", "valor_etf_id")
+    return find_outliers(
+        numbers.select("valor_etf_id", *keys, "anho", "valor_numerico"), keys, "valor_numerico", "valor_etf_id"
+    )

@@ -7,9 +7,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Inventory rows compress so well that the default of 1 MB would leave cores idle on small inputs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A whole run compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

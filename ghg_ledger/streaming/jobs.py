@@ -16,9 +16,9 @@ from ghg_ledger.operators.audit import daily_summary
 from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.schemas import DECIMAL, VALUE_KEY
 from ghg_ledger.sources.folders import Folder
-from ghg_ledger.sources.sector_json import parse_documents
-from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, read_cells, sheet_rows, workbook_status
-from ghg_ledger.streaming.sinks import SummaryTable, UpsertTable
+from ghg_ledger.sources.sector_json import flatten_values, parse_documents
+from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, scan_workbooks, sheet_rows, workbook_status
+from ghg_ledger.streaming.sinks import SummaryTable, UpsertTable, batch_load
 from ghg_ledger.warehouse.folder_tables import FolderTable
 
 
@@ -71,17 +71,20 @@ class CurrentValues(StreamJob):
         self.rejects = FolderTable(
             self.folder / "rejects", "doc_id bigint, pos int, variable_uid string, anho int, motivo string"
         )
-        self.unreadable = FolderTable(self.folder / "unreadable", "id bigint, archivo_origen string, contenido string")
+        self.unreadable = FolderTable(self.folder / "unreadable", "doc_id bigint, contenido string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        documents = parse_documents(batch.select("id", "archivo_origen", "contenido"))
-        parsed = pin(documents.withColumn("contenido", F.expr("if(legible, NULL, contenido)")))
-        screened = sector_values.screen_elements(sector_values.delivered_elements(parsed), self.variables)
+        parsed = parse_documents(batch.selectExpr("id AS doc_id", "contenido"))
+        # An unreadable document comes through as one row without a position, and keeps its text.
+        documents = parsed.withColumn("contenido", F.expr("if(legible, NULL, contenido)"))
+        rows = flatten_values(documents, "doc_id", "contenido", keep_empty=True)
+        screened, load = pin(sector_values.screen_elements(rows, self.variables)), batch_load(batch_id)
+        elements = screened.filter("pos IS NOT NULL")
         concurrently(
             self.spark,
-            lambda: self.values.upsert(batch_id, sector_values.latest_values(screened)),
-            lambda: self.rejects.append(sector_values.rejected_elements(screened), f"batch{batch_id}"),
-            lambda: self.unreadable.append(parsed.filter("NOT legible"), f"batch{batch_id}"),
+            lambda: self.values.upsert(batch_id, sector_values.latest_values(elements)),
+            lambda: self.rejects.append(sector_values.rejected_elements(elements), load),
+            lambda: self.unreadable.append(screened.filter("contenido IS NOT NULL"), load),
         )
 
     def result(self) -> DataFrame:
@@ -99,13 +102,13 @@ class WorkbookInbox(StreamJob):
         self.workbooks = FolderTable(self.folder / "workbooks", "ruta string, legible boolean")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        cells = pin(read_cells(batch, ACTIVITY_SHEET))
-        rows, load = sheet_rows(cells, ACTIVITY_SHEET), f"batch{batch_id}"
+        scan = pin(scan_workbooks(batch, ACTIVITY_SHEET))
+        rows, load = sheet_rows(scan), batch_load(batch_id)
         concurrently(
             self.spark,
             lambda: self.staged.append(rows.filter("motivo IS NULL"), load),
             lambda: self.rejects.append(rows.filter("motivo IS NOT NULL"), load),
-            lambda: self.workbooks.append(workbook_status(cells), load),
+            lambda: self.workbooks.append(workbook_status(scan), load),
         )
 
     def result(self) -> DataFrame:
@@ -134,8 +137,9 @@ class NewVariables(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         sectors = arrivals.withColumn("sector", role_sector(F.col("role_node_uid"))).filter("sector IS NOT NULL")
-        records = sectors.withColumn("variable_uid", once(canonical_uid(F.col("uid")))).filter("variable_uid IS NOT NULL")
-        firsts = records.groupBy("variable_uid").agg(
+        records = sectors.withColumn("variable_uid", once(canonical_uid(F.col("uid"))))
+        by_uid = records.filter("variable_uid IS NOT NULL").groupBy("variable_uid")
+        firsts = by_uid.agg(
             F.min(F.struct("registro_id", "archivo", "sector")).alias("first"), F.count("*").alias("apariciones")
         )
         return firsts.select("variable_uid", "first.*", "apariciones")
@@ -176,7 +180,9 @@ class ActivityTotals(StreamJob):
         return counted.select("id", *self._ROW_KEY, "unidad_actividad", "dato_actividad")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.rows.latest(join_by_key(self.rows.read(), batch.select(*self._ROW_KEY), self._ROW_KEY, "left_semi"))
+        stored = self.rows.latest(
+            join_by_key(self.rows.read(), batch.select(*self._ROW_KEY), self._ROW_KEY, "left_semi")
+        )
         earlier = stored.select(*self._ROW_KEY, F.struct("id", "unidad_actividad", "dato_actividad").alias("old"))
         paired = join_by_key(self.rows.latest(batch), earlier, self._ROW_KEY, "left")
         winners = pin(paired.filter("old IS NULL OR id > old.id"))

@@ -12,6 +12,11 @@ from ghg_ledger.sources.folders import Folder
 from ghg_ledger.warehouse.folder_tables import FolderTable
 
 
+def batch_load(batch_id: int) -> str:
+    """Return the load name under which a batch is appended, and by which its replay is recognised."""
+    return f"batch{batch_id}"
+
+
 class SummaryTable(FolderTable):
     """A table of aggregates, small next to its input, that each batch rewrites."""
 
@@ -43,7 +48,7 @@ class UpsertTable(FolderTable):
         return self.latest(self.read())
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
-        load = f"batch{batch_id}"
+        load = batch_load(batch_id)
         if batch_id < self.generation() or self.has_load(load):
             # A stateful stream commits its state only if the replayed batch is read to its end.
             changes.write.format("noop").mode("append").save()

@@ -7,8 +7,7 @@ disk. This needs one writer per table and a file system whose folder renames are
 
 import uuid
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from ghg_ledger.sources.folders import Folder
@@ -50,7 +49,7 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
         """Make ``rows`` the whole table, as the next generation or as a given higher one."""
-        self._publish(self._conform(rows), self._successor(generation), "base")
+        self._publish(self._conform(rows).write, self._successor(generation), inside="base")
 
     def has_load(self, load: str) -> bool:
         """Tell whether the current generation holds a load of this name."""
@@ -59,7 +58,7 @@ class FolderTable:
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows``; a named ``load`` is added only once."""
         if load is None or not self.has_load(load):
-            self._publish(self._conform(rows), self.location() / f"{_LOAD}{load or uuid.uuid4().hex}")
+            self._publish(self._conform(rows).write, self.location() / f"{_LOAD}{load or uuid.uuid4().hex}")
 
     def truncate(self) -> None:
         """Make the table empty."""
@@ -72,27 +71,28 @@ class FolderTable:
         """Select and cast the table's columns; those that ``rows`` lacks are null."""
         return rows.to(StructType.fromDDL(self.ddl))
 
-    def _publish(self, rows: DataFrame, target: Folder, inside: str = "", partitions: tuple[str, ...] = ()) -> None:
+    def _publish(self, writer: DataFrameWriter, target: Folder, inside: str = "") -> None:
+        """Write to the subfolder ``inside`` of a hidden folder, which then becomes ``target``."""
         pending = self.folder / f"_pending/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partitions).parquet((pending / inside).path)
+        writer.parquet((pending / inside).path)
         pending.rename(target)
 
 
 class VersionedTable(FolderTable):
-    """A fact table kept as ``generation-<n>/version_id=<id>/revision=<n>/``.
+    """A fact table kept as ``generation-<n>/revision=<n>_<load>/version_id=<id>/``.
 
-    The highest revision of each inventory version counts, so one version can be replaced without
-    reading or writing the others.
+    The last revision that holds an inventory version has all its rows, so one version can change
+    without the others being read or written.
     """
 
     def partitions(self) -> dict[int, Folder]:
         """Return the folder that holds each version's rows."""
-        location, found = self.location(), {}
-        for name in location.names(_VERSION):
-            version = location / name
-            if revisions := version.names(_REVISION):
-                found[int(name.removeprefix(_VERSION))] = version / revisions[-1]
-        return found
+        location = self.location()
+        return {
+            int(version.removeprefix(_VERSION)): location / f"{revision}/{version}"
+            for revision in location.names(_REVISION)
+            for version in (location / revision).names(_VERSION)
+        }
 
     def read(self) -> DataFrame:
         paths = [folder.path for folder in self.partitions().values()]
@@ -102,21 +102,28 @@ class VersionedTable(FolderTable):
         return self._conform(reader.parquet(*paths))
 
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
-        first_revision = self._conform(rows).withColumn("revision", F.lit(_revision_name(0, "base")))
-        self._publish(first_revision, self._successor(generation), partitions=("version_id", "revision"))
+        writer = self._conform(rows).write.partitionBy("version_id")
+        self._publish(writer, self._successor(generation), inside=_revision_name(0, "base"))
+
+    def has_load(self, load: str) -> bool:
+        return any(name.partition("_")[2] == load for name in self.location().names(_REVISION))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows of any versions by rewriting the table; for one version, prefer :meth:`replace_version`."""
-        self.replace(self.read().union(self._conform(rows)))
+        """Add ``rows`` by rewriting the versions they belong to; a named ``load`` is added only once."""
+        if load is None or not self.has_load(load):
+            touched = self.read().join(rows.select("version_id").distinct(), "version_id", "left_semi")
+            writer = self._conform(rows).unionByName(touched).write.partitionBy("version_id")
+            self._publish(writer, self._next_revision(load))
+
+    def replace_version(self, version_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one version."""
+        writer = self._conform(rows).drop("version_id").write
+        self._publish(writer, self._next_revision(), inside=f"{_VERSION}{version_id}")
 
-    def replace_version(self, version_id: int, rows: DataFrame, load: str | None = None) -> None:
-        """Make ``rows`` the whole of one version, unless a load of this name has replaced it before."""
-        version = self.location() / f"{_VERSION}{version_id}"
-        loads = dict(name.removeprefix(_REVISION).split("_", 1) for name in version.names(_REVISION))
-        if load not in loads.values():
-            revision = _revision_name(max(map(int, loads), default=0) + 1, load or uuid.uuid4().hex)
-            self._publish(self._conform(rows).drop("version_id"), version / f"{_REVISION}{revision}")
+    def _next_revision(self, load: str | None = None) -> Folder:
+        location = self.location()
+        return location / _revision_name(len(location.names(_REVISION)), load or uuid.uuid4().hex)
 
 
 def _revision_name(number: int, load: str) -> str:
-    return f"{number:06d}_{load}"
+    return f"{_REVISION}{number:06d}_{load}"

@@ -4,6 +4,8 @@ The folders are the truth. The catalog holds external tables that point at their
 so a session without a lasting metastore only needs to register the warehouse again.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from ghg_ledger.schemas import NAMESPACES, Table
@@ -67,8 +69,7 @@ class SqlCatalog:
         database = self.prefix + namespace
         if not self.spark.catalog.databaseExists(database):
             return False
-        registered = Folder(self.spark, self.spark.catalog.getDatabase(database).locationUri)
-        return registered.absolute_path == (self.root / namespace).absolute_path
+        return unquote(self.spark.catalog.getDatabase(database).locationUri) == (self.root / namespace).absolute_path
 
     def add_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{namespace} {_location(self.root / namespace)}")
@@ -104,8 +105,11 @@ class SqlCatalog:
         """Return namespace, name and kind, ``table`` or ``view``, of everything that is registered."""
         found = []
         for namespace in filter(self.has_namespace, NAMESPACES):
-            database = self.prefix + namespace
-            views = {row.viewName for row in self.spark.sql(f"SHOW VIEWS IN {database}").collect() if not row.isTemporary}
-            names = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary]
-            found += [(namespace, name, "view" if name in views else "table") for name in names]
+            views = self._listed("VIEWS", namespace)
+            for name in self._listed("TABLES", namespace):
+                found.append((namespace, name, "view" if name in views else "table"))
         return found
+
+    def _listed(self, kind: str, namespace: str) -> list[str]:
+        shown = self.spark.sql(f"SHOW {kind} IN {self.prefix}{namespace}").collect()
+        return [name for _, name, temporary in shown if not temporary]

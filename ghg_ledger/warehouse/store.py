@@ -70,11 +70,11 @@ class Warehouse:
         return concurrently(self.spark, *[self.read(name).count for name in names])
 
     def next_id(self, name: str) -> int:
-        """Return the lowest positive id above all that the table holds."""
+        """Return the id after the highest that the table holds, or 1 if it is empty."""
         if self.table(name).is_new():
             return 1
         highest = self.read(name).agg(F.max(TABLES[name].id_column)).collect()[0][0]
-        return max(highest or 0, 0) + 1
+        return (highest or 0) + 1
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.table(name).replace(with_defaults(rows, TABLES[name], self.run))
@@ -85,9 +85,9 @@ class Warehouse:
         self.table(name).append(with_defaults(rows, TABLES[name], self.run), load)
         self._announce(name)
 
-    def replace_version(self, name: str, version_id: int, rows: DataFrame, load: str | None = None) -> None:
-        """Replace one inventory version of a fact table; a named ``load`` is applied only once."""
-        self.table(name).replace_version(version_id, with_defaults(rows, TABLES[name], self.run), load)
+    def replace_version(self, name: str, version_id: int, rows: DataFrame) -> None:
+        """Replace one inventory version of a fact table."""
+        self.table(name).replace_version(version_id, with_defaults(rows, TABLES[name], self.run))
         self._announce(name)
 
     def truncate(self, name: str) -> None:

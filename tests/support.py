@@ -1,17 +1,23 @@
 """Helpers shared by the tests: the sample extracts, DuckDB, and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.queries import equivalent_sql
 from ghg_ledger.schemas import DELIVERY_SCHEMAS, TABLES
 from ghg_ledger.sources.tables import literal_rows
+from ghg_ledger.warehouse import Warehouse
 
 
 def sample_extract(scale: str) -> str:
@@ -51,7 +57,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Return a result's rows, or some of their columns, as tuples in a fixed order with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = result.select(*columns or result.columns).toArrow() if isinstance(result, DataFrame) else result
     values = [table[column].to_pylist() for column in columns or table.column_names]
     return sorted(zip(*values, strict=True), key=_sort_key)
 
@@ -69,3 +75,43 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     for found_row, expected_row in zip(rows_of(found), rows_of(expected), strict=False):
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
+
+
+def reported(warehouse: Warehouse, report: str, *columns: str) -> list[tuple]:
+    """Return the rows of all Parquet reports of one name that jobs have left."""
+    return rows_of(pq.read_table(Path(warehouse.root.path, "reports", report)), *columns)
+
+
+def audit_rows(warehouse: Warehouse) -> list[dict]:
+    """Return the audit log in order, each row merged with the counters in its detail."""
+    rows = warehouse.read("log_etapas").orderBy("log_id").collect()
+    return [row.asDict() | json.loads(row.detalle) for row in rows]
+
+
+@contextmanager
+def setting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at(target: object, method: str, first_argument: object) -> Iterator[None]:
+    """Expect the block to be stopped just as it calls ``method`` with ``first_argument``."""
+    original = getattr(target, method)
+
+    def stopping(first: object, *args: object, **kwargs: object) -> object:
+        if first == first_argument:
+            raise InterruptedError("stopped")
+        return original(first, *args, **kwargs)
+
+    with patch.object(target, method, stopping), pytest.raises(InterruptedError):
+        yield
