@@ -10,7 +10,7 @@ from ghg_ledger.functions import names
 from ghg_ledger.functions.json_fields import json_boolean
 from ghg_ledger.functions.text import recode
 from ghg_ledger.functions.uids import canonical_uid, is_malformed_uid, is_valid_uid
-from ghg_ledger.operators.keyed import flag_repeats, join_by_key, keep_first
+from ghg_ledger.operators.keyed import join_by_key, keep_first
 from ghg_ledger.operators.numbering import number_rows
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.vocabulary import GAS_CODES, RELEASE, ROLE_SECTORS, SECTORS
@@ -90,12 +90,12 @@ def with_canonical_uid(rows: DataFrame) -> DataFrame:
     return rows.withColumn("uid_canonico", once(canonical_uid(F.col("variable_uid"))))
 
 
-def with_stored_flag(rows: DataFrame, stored: DataFrame | None, uid_column: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``uid_column`` is exactly the uid of a ``stored`` variable."""
+def with_stored_flag(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add ``stored``: whether ``variable_uid``, exactly as written, is that of a stored variable."""
     if stored is None:
-        return rows.withColumn(flag, F.lit(False))
-    uids = stored.select(F.col("variable_uid").alias(uid_column)).distinct().withColumn(flag, F.lit(True))
-    return join_by_key(rows, uids, [uid_column], "left").fillna({flag: False})
+        return rows.withColumn("stored", F.lit(False))
+    uids = stored.select("variable_uid").distinct().withColumn("stored", F.lit(True))
+    return join_by_key(rows, uids, ["variable_uid"], "left").fillna({"stored": False})
 
 
 def with_variable(rows: DataFrame, variables: DataFrame, *columns: str) -> DataFrame:
@@ -112,17 +112,22 @@ def screen_variables(parsed: DataFrame, stored: DataFrame | None = None) -> Data
     stored or seen before exactly as written is quarantined. One that only clashes once it is made
     canonical, such as an upper-case twin, is ``rejected``. The rest are ``loaded``.
     """
-    checked = with_canonical_uid(parsed)
-    checked = flag_repeats(checked, ["variable_uid"], "orden", "_repeat")
-    checked = flag_repeats(checked, ["uid_canonico"], "orden", "_twin")
-    checked = with_stored_flag(checked, stored, "variable_uid", "_stored")
-    checked = with_stored_flag(checked, stored, "uid_canonico", "_stored_twin")
+    # Each uid's first row is found by aggregation and joined back on the source order, which has no hot value.
+    firsts = parsed.groupBy("variable_uid").agg(F.min("orden").alias("orden"))
+    winners = with_canonical_uid(firsts).groupBy("uid_canonico").agg(F.min("orden").alias("orden"))
+    if stored is not None:
+        winners = winners.join(stored.selectExpr("variable_uid AS uid_canonico"), "uid_canonico", "left_anti")
+    checked = (
+        with_stored_flag(with_canonical_uid(parsed), stored)
+        .join(firsts.selectExpr("orden", "true AS _first"), "orden", "left")
+        .join(winners.selectExpr("orden", "true AS _wins"), "orden", "left")
+    )
     result = F.expr(
         """CASE WHEN variable_uid IS NULL THEN 'null_uid'
                 WHEN uid_canonico IS NULL THEN 'invalid_uid'
-                WHEN _stored THEN 'already_loaded'
-                WHEN _repeat THEN 'repeat'
-                WHEN _twin OR _stored_twin THEN 'rejected'
+                WHEN stored THEN 'already_loaded'
+                WHEN _first IS NULL THEN 'repeat'
+                WHEN _wins IS NULL THEN 'rejected'
                 ELSE 'loaded' END"""
     )
     verdict = [result.alias("resultado"), result.isin(*QUARANTINE_RESULTS).alias("en_cuarentena")]

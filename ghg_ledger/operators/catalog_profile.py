@@ -36,7 +36,7 @@ def integrity_report(parsed: DataFrame, stored: DataFrame | None = None) -> Data
         "already_loaded": F.when(F.col("stored"), copies),
     }
     totals = [F.zeroifnull(F.sum(rows)).alias(problem) for problem, rows in problems.items()]
-    counted = with_stored_flag(spellings, stored, "variable_uid", "stored").agg(*totals)
+    counted = with_stored_flag(spellings, stored).agg(*totals)
     return counted.unpivot([], list(problems), "problema", "filas")
 
 

@@ -33,15 +33,6 @@ def keep_last(rows: DataFrame, keys: Sequence[str | Column], *order: str) -> Dat
     return keep_first(rows, keys, *map(F.desc, order))
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], order: str, flag: str) -> DataFrame:
-    """Add ``flag``, true for every row of a key but its first in the unique column ``order``.
-
-    Each key's first row is found by aggregation and joined back on ``order``, which has no hot value.
-    """
-    firsts = rows.groupBy(*keys).agg(F.min(order).alias(order)).select(order, F.lit(False).alias(flag))
-    return rows.join(firsts, order, "left").fillna({flag: True})
-
-
 def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     """Tell whether any key has more than ``limit`` rows."""
     return not rows.groupBy(*keys).count().filter(F.col("count") > limit).isEmpty()

@@ -1,5 +1,7 @@
 """Loading activity data: workbooks into staging, and staged rows into facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ FACTS = "fact_datos_actividad"
 
 
 def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFrame:
-    """Stage the sound rows of one sheet of all workbooks, and return every row with its ``motivo``.
+    """Stage the sound rows of one sheet of all workbooks, and return the scan that they came from.
 
     Ids rise by file and then row. Faulty rows and unreadable workbooks are reported apart. A run
     stages a sheet once, so restarting it adds nothing.
@@ -37,7 +39,7 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
         lambda: warehouse.report(f"{sheet.staging_table}_faults", rows.filter("motivo IS NOT NULL")),
         lambda: warehouse.report("workbooks_unreadable", workbook_status(scan).filter("NOT legible").select("ruta")),
     )
-    return rows
+    return scan
 
 
 def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
@@ -71,6 +73,9 @@ def load_activity_facts(warehouse: Warehouse, staged: DataFrame | None = None) -
 @audited("ingest_excel", LAND_SUBMISSION, of_active_version=True)
 def load_workbooks(warehouse: Warehouse, files: DataFrame, sheet: Sheet = ACTIVITY_SHEET) -> Outcome:
     """Stage the activity sheets in ``files`` as one batch and load that batch alone into the facts."""
-    stage_sheet(warehouse, files, sheet)
+    scan = stage_sheet(warehouse, files, sheet)
     batch = warehouse.read(sheet.staging_table).filter(F.col("id_lote_carga") == warehouse.run.batch_id)
-    return _load_facts(warehouse, batch)
+    unstaged = scan.selectExpr("count_if(NOT legible) AS archivos_ilegibles", "count(motivo) AS filas_en_cuarentena")
+    outcome, set_aside = concurrently(warehouse.spark, lambda: _load_facts(warehouse, batch), unstaged.first)
+    result = "warning" if any(set_aside) else outcome.result
+    return replace(outcome, counters={**outcome.counters, **set_aside.asDict()}, result=result)

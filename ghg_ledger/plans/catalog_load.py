@@ -1,5 +1,6 @@
 """Loading the variable catalogue: the land sectors afresh, the other sectors on top of them."""
 
+import logging
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from ghg_ledger.execution import concurrently, pin
 from ghg_ledger.operators.catalog import PARSED_COLUMNS, dimension_rows, parse_variables, screen_variables
 from ghg_ledger.operators.catalog_profile import load_counters, sector_counts
-from ghg_ledger.plans.auditing import Outcome, audited, log_outcome, logger, warning_if
+from ghg_ledger.plans.auditing import Outcome, audited, log_outcome, warning_if
 from ghg_ledger.plans.tables import reload_dimension, require_empty
 from ghg_ledger.sources.catalog_files import read_catalogs, records_of_files, unreadable_catalogs
 from ghg_ledger.sources.csv_files import write_csv
 from ghg_ledger.vocabulary import LAND_SECTORS, OTHER_SECTORS, RELEASE
 from ghg_ledger.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DIMENSION = "dim_variables_etf"
 
 
@@ -34,14 +37,18 @@ class LoadKind:
         return pin(screen_variables(parsed, stored if self.keeps_stored else None))
 
     def outcome(self, counters: Mapping[str, int], per_sector: Mapping[str, int]) -> Outcome:
-        """Sum up a load. Rejected records count as valid, so they make the two counts differ."""
+        """Sum up a load from its counters and the resulting dimension's rows per sector.
+
+        Rejected records count as valid, so they make the stored and the valid count differ.
+        """
         loaded, rejected = counters["total_insertadas"], counters["filas_con_error_insercion"]
-        if rejected:
-            logger.warning("%s: %d records are valid, but %d are stored", self.stage, loaded + rejected, loaded)
+        stored, valid = loaded if self.keeps_stored else sum(per_sector.values()), loaded + rejected
+        if stored != valid:
+            logger.warning("%s: %d records are valid, but %d are stored", self.stage, valid, stored)
         detail = {
             "metadata_ver": RELEASE,
             **counters,
-            "conteo_coincide": not rejected,
+            "conteo_coincide": stored == valid,
             "por_sector": dict(sorted(per_sector.items())),
             "filas": sum(per_sector.values()),
         }
@@ -63,11 +70,10 @@ INCREMENTAL_LOAD = LoadKind(
 )
 
 
-def read_records(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Return the records of the catalogue files, decompressed once, and report the unreadable files."""
+def read_records(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, int]:
+    """Return the records of the catalogue files and the number of unreadable files, which are reported."""
     catalogs = pin(read_catalogs(files))
-    warehouse.report("catalog_unreadable", unreadable_catalogs(catalogs))
-    return records_of_files(catalogs)
+    return records_of_files(catalogs), warehouse.report("catalog_unreadable", unreadable_catalogs(catalogs)).count()
 
 
 def _write_set_aside(warehouse: Warehouse, screened: DataFrame) -> dict[str, int]:
@@ -96,7 +102,8 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
     """
     if not replace:
         require_empty(warehouse, DIMENSION)
-    screened = FULL_LOAD.screen(read_records(warehouse, files))
+    records, unreadable = read_records(warehouse, files)
+    screened = FULL_LOAD.screen(records)
     valid = screened.filter("NOT en_cuarentena").select(*PARSED_COLUMNS)
     counters, _, variables = concurrently(
         warehouse.spark,
@@ -105,13 +112,14 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
         lambda: dimension_rows(screened),
     )
     reload_dimension(warehouse, DIMENSION, variables, replace)
-    return FULL_LOAD.outcome(counters, _per_sector(warehouse.read(DIMENSION)))
+    return FULL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, _per_sector(warehouse.read(DIMENSION)))
 
 
 @audited(INCREMENTAL_LOAD.stage)
 def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     """Append the energy, industry and waste variables in ``files`` that are not stored yet."""
-    screened = INCREMENTAL_LOAD.screen(read_records(warehouse, files), warehouse.read(DIMENSION))
+    records, unreadable = read_records(warehouse, files)
+    screened = INCREMENTAL_LOAD.screen(records, warehouse.read(DIMENSION))
     counters, variables = concurrently(
         warehouse.spark,
         lambda: _write_set_aside(warehouse, screened),
@@ -119,7 +127,8 @@ def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     )
     if counters["total_insertadas"]:
         warehouse.append(DIMENSION, variables)
-    return INCREMENTAL_LOAD.outcome(counters, _per_sector(warehouse.read(DIMENSION)))
+    per_sector = _per_sector(warehouse.read(DIMENSION))
+    return INCREMENTAL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, per_sector)
 
 
 def audit_loads(warehouse: Warehouse, records: DataFrame, stored: DataFrame) -> None:

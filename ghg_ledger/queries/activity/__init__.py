@@ -12,17 +12,32 @@ from ghg_ledger.plans.activity_load import FACTS
 from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
-from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX, scan_workbooks, sheet_rows
+from ghg_ledger.sources.workbooks import (
+    ACTIVITY_SHEET,
+    CLIMATE_SHEET,
+    WORKBOOK_SUFFIX,
+    Sheet,
+    scan_workbooks,
+    sheet_rows,
+)
 from ghg_ledger.warehouse import Warehouse
 
 _STAGING = "raw_afolu_datos"
-_STAR = (FACTS, "dim_versiones", "dim_departamentos", "dim_categorias_ipcc")
+_DIMENSIONS = ("dim_versiones", "dim_departamentos", "dim_categorias_ipcc")
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_inbox(spark, data_dir, WORKBOOK_SUFFIX)
 
 
+def _fact_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return trial_warehouse(spark, data_dir, copied=[FACTS], borrowed=_DIMENSIONS)
+
+
+def _staged_rows(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+    return sheet_rows(activity_load.stage_sheet(trial_warehouse(spark, data_dir), _workbooks(spark, data_dir), sheet))
+
+
 def _active_facts(warehouse: Warehouse) -> DataFrame:
     facts = of_version(warehouse.read(FACTS), warehouse.active_version())
     return facts.select(*ACTIVITY_KEY, "dato_actividad_id", "valor", "unidad", "tier", "id_lote_carga")
@@ -30,18 +45,18 @@ def _active_facts(warehouse: Warehouse) -> DataFrame:
 
 def workbook_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the activity sheets of all workbooks, and return every row with its fault, if any."""
-    return activity_load.stage_sheet(trial_warehouse(spark, data_dir), _workbooks(spark, data_dir), ACTIVITY_SHEET)
+    return _staged_rows(spark, data_dir, ACTIVITY_SHEET)
 
 
 def workbook_climate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the climate sheets of all workbooks, and return every row with its fault, if any."""
-    return activity_load.stage_sheet(trial_warehouse(spark, data_dir), _workbooks(spark, data_dir), CLIMATE_SHEET)
+    return _staged_rows(spark, data_dir, CLIMATE_SHEET)
 
 
 def workbook_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks through staging into the active version, and return its activity facts."""
     warehouse, files = concurrently(
-        spark, lambda: trial_warehouse(spark, data_dir, *_STAR), lambda: _workbooks(spark, data_dir)
+        spark, lambda: _fact_warehouse(spark, data_dir), lambda: _workbooks(spark, data_dir)
     )
     activity_load.load_workbooks(warehouse, files)
     return _active_facts(warehouse).drop("id_lote_carga")
@@ -49,7 +64,7 @@ def workbook_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged rows into the active version, and return its activity facts."""
-    warehouse = trial_warehouse(spark, data_dir, *_STAR)
+    warehouse = _fact_warehouse(spark, data_dir)
     activity_load.load_activity_facts(warehouse, read_table(spark, data_dir, _STAGING))
     return _active_facts(warehouse)
 
@@ -73,7 +88,7 @@ def batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every activity fact with the names of its version, department and category."""
-    return named_activity(*read_tables(spark, data_dir, *_STAR))
+    return named_activity(*read_tables(spark, data_dir, FACTS, *_DIMENSIONS))
 
 
 def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,21 @@ from ghg_ledger.warehouse import Run, Warehouse
 
 def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse with the extract's versions and departments, and list its objects and their rows."""
-    warehouse = trial_warehouse(spark, data_dir, "dim_versiones", "dim_departamentos")
+    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "dim_departamentos"])
     setup.create_warehouse(warehouse)
     return setup.object_sizes(warehouse)
 
 
 def warehouse_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that a newly created warehouse is complete, holds its starting rows and can be written."""
-    warehouse = trial_warehouse(spark, data_dir, "dim_versiones", "dim_departamentos")
+    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "dim_departamentos"])
     setup.create_warehouse(warehouse)
     return setup.verify_warehouse(warehouse).checks
 
 
 def version_activate(spark: SparkSession, data_dir: str, version_id: int | None = None) -> DataFrame:
     """Activate a version, by default the newest, and list all versions with their state before and after."""
-    warehouse = trial_warehouse(spark, data_dir, "dim_versiones")
+    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones"])
     before = warehouse.read("dim_versiones").selectExpr("version_id", "activa AS era_activa")
     chosen = before.agg(F.max("version_id")).first()[0] if version_id is None else version_id
     versions.activate_version(warehouse, chosen)
@@ -42,7 +42,7 @@ def version_series_copy(
     spark: SparkSession, data_dir: str, name: str | None = None, time: datetime = datetime(2026, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Open a new version from the active one's reported values, and return the new facts."""
-    warehouse = trial_warehouse(spark, data_dir, "dim_versiones", "fact_valores_etf", run=Run(time=time))
+    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "fact_valores_etf"], run=Run(time=time))
     first_id = warehouse.next_id("fact_valores_etf")
     versions.open_version(warehouse, name or f"copia-{warehouse.run.name}")
     return warehouse.read("fact_valores_etf").filter(F.col("valor_etf_id") >= first_id)

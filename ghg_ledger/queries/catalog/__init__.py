@@ -45,7 +45,7 @@ def catalog_release_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the readable catalogue files into one row per record, and report the unreadable ones."""
-    records = catalog_load.read_records(trial_warehouse(spark, data_dir), _files(spark, data_dir))
+    records, _ = catalog_load.read_records(trial_warehouse(spark, data_dir), _files(spark, data_dir))
     return catalog_files.with_plain_flags(records).drop("orden")
 
 
@@ -84,7 +84,7 @@ def catalog_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the other sectors' variables of the catalogue files to the stored dimension, and return it."""
     warehouse, files = concurrently(
-        spark, lambda: trial_warehouse(spark, data_dir, DIMENSION), lambda: _files(spark, data_dir)
+        spark, lambda: trial_warehouse(spark, data_dir, copied=[DIMENSION]), lambda: _files(spark, data_dir)
     )
     catalog_load.add_other_variables(warehouse, files)
     return warehouse.read(DIMENSION).selectExpr("variable_uid", "* EXCEPT (variable_uid)")
@@ -104,7 +104,7 @@ def catalog_reload_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (DIMENSION, "fact_valores_etf", "fact_datos_actividad")
     warehouse, variables = concurrently(
         spark,
-        lambda: trial_warehouse(spark, data_dir, *names),
+        lambda: trial_warehouse(spark, data_dir, copied=names),
         lambda: catalog.dimension_rows(catalog_load.FULL_LOAD.screen(_records(spark, data_dir))),
     )
     before = warehouse.count_rows(*names)

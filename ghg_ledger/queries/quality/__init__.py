@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ghg_ledger.operators import constraints, quality
 from ghg_ledger.operators.activity import REQUIRED_STAGING_COLUMNS
 from ghg_ledger.plans.quality import CONTROLS, record_scores
-from ghg_ledger.plans.setup import fill_new_tables
 from ghg_ledger.plans.tables import append_checked
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
@@ -62,12 +61,9 @@ def check_reporting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_facts_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the activity facts to an empty table under all its constraints, and return those it refuses."""
-    warehouse = trial_warehouse(spark, data_dir)
-    read = _reader(spark, data_dir)
-    fill_new_tables(
-        warehouse, {name: read(name) for name in ("dim_versiones", "dim_anhos", "dim_departamentos", _CATEGORIES)}
-    )
-    refused = append_checked(warehouse, _FACTS, read(_FACTS), order="dato_actividad_id")
+    warehouse = trial_warehouse(spark, data_dir, borrowed=["dim_versiones", "dim_departamentos", _CATEGORIES])
+    warehouse.replace("dim_anhos", seed_table(spark, "dim_anhos"))
+    refused = append_checked(warehouse, _FACTS, read_table(spark, data_dir, _FACTS), order="dato_actividad_id")
     return refused.select("dato_actividad_id", "version_id", *ACTIVITY_KEY, "error")
 
 

@@ -17,19 +17,20 @@ _VERSIONS = "dim_versiones"
 
 def sector_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and record the active version's documents, one per submission sector and year."""
-    warehouse = trial_warehouse(spark, data_dir, "fact_valores_etf", _VARIABLES, _VERSIONS)
+    warehouse = trial_warehouse(spark, data_dir, borrowed=["fact_valores_etf", _VARIABLES, _VERSIONS])
     return submissions.build_sector_submissions(warehouse).documents.drop("parte")
 
 
 def afolu_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the land-sector submission from the activity facts, and return the elements of its files."""
-    warehouse = trial_warehouse(spark, data_dir, "fact_datos_actividad", "dim_categorias_ipcc", _VARIABLES, _VERSIONS)
+    sources = ["fact_datos_actividad", "dim_categorias_ipcc", _VARIABLES, _VERSIONS]
+    warehouse = trial_warehouse(spark, data_dir, borrowed=sources)
     return submissions.build_land_submission(warehouse).read_back().select(*ELEMENT_KEY, "valor_tipo", "valor_numerico")
 
 
 def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sectors into the unified submission, and return the elements of its files."""
-    warehouse = trial_warehouse(spark, data_dir, "raw_sector_json", DOCUMENTS, _VERSIONS)
+    warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS], borrowed=["raw_sector_json", _VERSIONS])
     return submissions.merge_submissions(warehouse).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
 
 
@@ -52,7 +53,7 @@ def submission_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each document's stored state up to date from the logged validations and uploads."""
-    warehouse = trial_warehouse(spark, data_dir, DOCUMENTS)
+    warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS])
     return submissions.update_states(warehouse, read_table(spark, data_dir, "log_etapas"))
 
 

@@ -1,6 +1,7 @@
 """Throwaway places in which a query can run a job that writes."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,28 @@ from ghg_ledger.sources.tables import read_table
 from ghg_ledger.warehouse import Run, Warehouse
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str, run: Run | None = None) -> Warehouse:
-    """Return a new warehouse in the shared folder that holds copies of the named tables of an extract."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), run, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
-    import_tables(warehouse, data_dir, tables)
+class TrialWarehouse(Warehouse):
+    """A new warehouse in the shared folder that reads its ``borrowed`` tables straight from an extract."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, borrowed: Collection[str], run: Run | None):
+        super().__init__(spark, scratch_folder(spark, "warehouse"), run, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+        self.data_dir = data_dir
+        self.borrowed = borrowed
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name) if name in self.borrowed else super().read(name)
+
+
+def trial_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    copied: Collection[str] = (),
+    borrowed: Collection[str] = (),
+    run: Run | None = None,
+) -> Warehouse:
+    """Return a trial warehouse; the tables that a job changes are ``copied``, those it only reads ``borrowed``."""
+    warehouse = TrialWarehouse(spark, data_dir, borrowed, run)
+    import_tables(warehouse, data_dir, copied)
     return warehouse
 
 

@@ -12,7 +12,8 @@ from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.sources.sector_json import VALUE_COLUMNS, parse_documents
 from ghg_ledger.sources.tables import read_table, read_tables
 
-_STAR = (VALUES, "dim_versiones", "dim_variables_etf")
+_DIMENSIONS = ("dim_versiones", "dim_variables_etf")
+_STAR = (VALUES, *_DIMENSIONS)
 _LOADED_COLUMNS = (*VALUE_KEY, "valor_etf_id", *VALUE_COLUMNS, "descripcion", "origen")
 
 
@@ -44,14 +45,15 @@ def sector_values_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_values_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered documents into the active version, and return all reported values."""
-    warehouse = trial_warehouse(spark, data_dir, *_STAR)
+    warehouse = trial_warehouse(spark, data_dir, copied=[VALUES], borrowed=_DIMENSIONS)
     values_load.load_sector_values(warehouse, read_table(spark, data_dir, "raw_sector_json"))
     return warehouse.read(VALUES).select("version_id", *_LOADED_COLUMNS)
 
 
 def afolu_values_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the land sector's national totals as reported values, and return the active version's values."""
-    warehouse = trial_warehouse(spark, data_dir, *_STAR, "fact_datos_actividad", "dim_categorias_ipcc")
+    sources = [*_DIMENSIONS, "fact_datos_actividad", "dim_categorias_ipcc"]
+    warehouse = trial_warehouse(spark, data_dir, copied=[VALUES], borrowed=sources)
     values_load.publish_land_values(warehouse)
     return of_version(warehouse.read(VALUES), warehouse.active_version()).select(*_LOADED_COLUMNS)
 

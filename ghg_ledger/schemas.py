@@ -4,6 +4,7 @@ Parquet enforces no constraint, so they are declared here as data and checked by
 :mod:`ghg_ledger.operators.constraints`.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -32,6 +33,11 @@ class Field:
     parent: tuple[str, str] | None = None
 
 
+def ddl_of(fields: Iterable[Field]) -> str:
+    """Return fields as the schema text that Spark reads."""
+    return ", ".join(f"{field.name} {field.type}" for field in fields)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table whose first field is its id. Each entry of ``unique`` lists the expressions of a key."""
@@ -52,7 +58,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+        return ddl_of(self.fields)
 
 
 ACTIVITY_SHEET_FIELDS = (

@@ -14,7 +14,7 @@ from ghg_ledger.functions.uids import canonical_uid
 from ghg_ledger.operators import sector_values, views
 from ghg_ledger.operators.audit import daily_summary
 from ghg_ledger.operators.keyed import join_by_key
-from ghg_ledger.schemas import DECIMAL, VALUE_KEY
+from ghg_ledger.schemas import DECIMAL, VALUE_KEY, ddl_of
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, scan_workbooks, sheet_rows, workbook_status
@@ -96,7 +96,7 @@ class WorkbookInbox(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = ", ".join(f"{field.name} {field.type}" for field in ACTIVITY_SHEET.fields)
+        columns = ddl_of(ACTIVITY_SHEET.fields)
         self.staged = FolderTable(self.folder / "staged", f"archivo_origen string, fila int, {columns}")
         self.rejects = FolderTable(self.folder / "rejects", f"{self.staged.ddl}, motivo string")
         self.workbooks = FolderTable(self.folder / "workbooks", "ruta string, legible boolean")
