@@ -39,9 +39,12 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of costly decoding, unless it has enough splits already."""
+    """Deal a small scan out to all cores ahead of costly decoding; a large one is left as it is.
+
+    Spark cuts a small input into at most one split per core, and often only a few of those hold a row group.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def once(costly: Column) -> Column:

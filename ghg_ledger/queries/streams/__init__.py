@@ -10,7 +10,7 @@ from ghg_ledger.streaming.arrivals import replay
 
 def _backfill(job: type[jobs.StreamJob], spark: SparkSession, data_dir: str, streamed: str, *static: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    arrivals = replay(read_table(spark, data_dir, streamed), f"{folder}/arrivals")
+    arrivals = replay(read_table(spark, data_dir, streamed).select(*job.columns), f"{folder}/arrivals")
     return job(spark, folder, *read_tables(spark, data_dir, *static)).catch_up(arrivals)
 
 

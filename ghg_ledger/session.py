@@ -11,7 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Inventory rows compress so well that the default of 1 MB would leave cores idle on small inputs.
+    # Inventory rows compress so well that the default sizes would leave cores idle on small inputs.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A whole run compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -105,7 +105,7 @@ def restore_inbox(archive: DataFrame, folder: str) -> DataFrame:
     flat_name = F.concat(F.lit(prefix), F.replace(F.url_encode("ruta"), F.lit("*"), F.lit("%2A")))
     write_files(spread(archive).select(flat_name.alias("nombre"), "contenido"), folder)
     # Spark would give every few small files a task, and with it a Python call, of their own.
-    tasks = max(archive.rdd.getNumPartitions(), archive.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(archive.rdd.getNumPartitions(), 2 * archive.sparkSession.sparkContext.defaultParallelism)
     restored = read_files(archive.sparkSession, folder).coalesce(tasks)
     original_name = F.url_decode(F.substr("ruta", F.lit(len(prefix) + 1)))
     return restored.withColumn("ruta", original_name).unionByName(archive.filter("contenido = X''"))

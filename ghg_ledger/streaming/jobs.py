@@ -13,7 +13,6 @@ from ghg_ledger.functions.numbers import exact_difference
 from ghg_ledger.functions.uids import canonical_uid
 from ghg_ledger.operators import sector_values, views
 from ghg_ledger.operators.audit import daily_summary
-from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.schemas import DECIMAL, VALUE_KEY, ddl_of
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
@@ -23,8 +22,12 @@ from ghg_ledger.warehouse.folder_tables import FolderTable
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint lie together in ``folder``, from where it resumes."""
+    """A stream whose tables and checkpoint lie together in ``folder``, from where it resumes.
 
+    ``columns`` names what the job needs of the arriving rows.
+    """
+
+    columns: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -58,6 +61,8 @@ class StreamJob(ABC):
 class CurrentValues(StreamJob):
     """Keeps the latest reported value per variable and year as sector documents arrive."""
 
+    columns = ("id", "contenido")
+
     def __init__(self, spark: SparkSession, folder: str, variables: DataFrame):
         super().__init__(spark, folder)
         self.variables = variables
@@ -94,6 +99,8 @@ class CurrentValues(StreamJob):
 class WorkbookInbox(StreamJob):
     """Stages the activity rows of each arriving workbook once, and keeps its faulty rows apart."""
 
+    columns = ("ruta", "contenido")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = ddl_of(ACTIVITY_SHEET.fields)
@@ -123,6 +130,7 @@ class WorkbookInbox(StreamJob):
 class NewVariables(StreamJob):
     """Registers each variable that the stored catalogue lacks once, in whatever spelling its uid comes."""
 
+    columns = ("registro_id", "archivo", "uid", "role_node_uid")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, variables: DataFrame):
@@ -160,13 +168,14 @@ class ActivityTotals(StreamJob):
 
     _ROW_KEY = ("anho", "departamento", "municipio", "codigo_ipcc", "tipo_dato_actividad")
     _TOTAL_KEY = ("anho", "codigo_ipcc", "tipo_dato_actividad", "unidad_actividad")
+    columns = ("id", *_ROW_KEY, "unidad_actividad", "dato_actividad")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         shared = "anho int, codigo_ipcc string, tipo_dato_actividad string, unidad_actividad string"
         self.rows = UpsertTable(
             self.folder / "rows",
-            f"id bigint, departamento string, municipio string, {shared}, dato_actividad {DECIMAL}",
+            f"key_hash bigint, id bigint, departamento string, municipio string, {shared}, dato_actividad {DECIMAL}",
             keys=self._ROW_KEY,
             order=["id"],
         )
@@ -177,25 +186,22 @@ class ActivityTotals(StreamJob):
             """codigo_ipcc IS NOT NULL AND trim(departamento) != ''
                AND tipo_dato_actividad IN ('dato_actividad', 'emision')"""
         )
-        return counted.select("id", *self._ROW_KEY, "unidad_actividad", "dato_actividad")
+        return counted.select(*self.columns, F.xxhash64(*self._ROW_KEY).alias("key_hash"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.rows.latest(
-            join_by_key(self.rows.read(), batch.select(*self._ROW_KEY), self._ROW_KEY, "left_semi")
-        )
-        earlier = stored.select(*self._ROW_KEY, F.struct("id", "unidad_actividad", "dato_actividad").alias("old"))
-        paired = join_by_key(self.rows.latest(batch), earlier, self._ROW_KEY, "left")
-        winners = pin(paired.filter("old IS NULL OR id > old.id"))
+        touched = batch.select("key_hash").distinct()
+        # A stored row that stays current, or only shares a hash, is withdrawn and added again.
+        before = pin(self.rows.latest(self.rows.read().join(touched, "key_hash", "left_semi")))
+        after = pin(self.rows.latest(before.unionByName(batch)))
         # The totals go first: were the rows stored first, a replay could no longer see what they replaced.
-        self.totals.fold(batch_id, self._changes(winners), self._add_up)
-        self.rows.upsert(batch_id, winners)
+        self.totals.fold(batch_id, self._changes(before, after), self._add_up)
+        self.rows.upsert(batch_id, after)
 
-    def _changes(self, winners: DataFrame) -> DataFrame:
-        """Return what each winning row adds to the totals and what the row it replaces takes away."""
+    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Return what the totals gain from the rows that are current now, and lose with those that were."""
         value, zero = F.col("dato_actividad"), F.lit(0).cast(DECIMAL)
-        replaced = winners.filter("old IS NOT NULL").select(*self._ROW_KEY, "old.*")
-        added = winners.select(*self._TOTAL_KEY, F.lit(1).alias("filas"), value.alias("total"))
-        withdrawn = replaced.select(*self._TOTAL_KEY, F.lit(-1), exact_difference(zero, value))
+        added = after.select(*self._TOTAL_KEY, F.lit(1).alias("filas"), value.alias("total"))
+        withdrawn = before.select(*self._TOTAL_KEY, F.lit(-1), exact_difference(zero, value))
         return added.union(withdrawn).withColumn("con_valor", F.expr("nvl2(total, filas, 0)"))
 
     def _add_up(self, changes: DataFrame) -> DataFrame:
@@ -213,6 +219,8 @@ class Coverage(StreamJob):
     it nor split a hot key.
     """
 
+    columns = ("valor_etf_id", "version_id", "variable_etf_id", "anho", "valor_tipo", "cargado_en")
+
     def __init__(self, spark: SparkSession, folder: str, versions: DataFrame, variables: DataFrame):
         super().__init__(spark, folder)
         self.versions = versions
@@ -230,6 +238,7 @@ class Coverage(StreamJob):
 class DailyAudit(StreamJob):
     """Counts stage runs and failures per UTC day as audit rows arrive."""
 
+    columns = ("log_id", "etapa", "resultado", "duracion_ms", "ejecutado_en")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

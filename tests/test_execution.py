@@ -33,7 +33,7 @@ def test_a_single_machine_gets_a_temporary_folder():
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 100, 1, cores)
+    wide = spark.range(0, 100, 1, cores + 1)
     assert spread(wide) is wide
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
