@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.plans import activity_load, catalog_load, inventory_run, setup, submissions, values_load, versions
 from ghg_ledger.plans.quality import score_warehouse
-from ghg_ledger.plans.tables import append_checked
+from ghg_ledger.plans.tables import TableNotEmptyError, append_checked
 from ghg_ledger.queries import all_queries
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.session import build_session
@@ -36,7 +36,7 @@ def _create(warehouse: Warehouse) -> DataFrame:
 
 
 def _verify(warehouse: Warehouse) -> DataFrame:
-    """Check that the warehouse holds its starting rows and can be written."""
+    """Check that the warehouse is complete, holds its starting rows and can be written."""
     return setup.verify_warehouse(warehouse).checks
 
 
@@ -152,21 +152,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _on_warehouse(
+    spark: SparkSession, command: str, warehouse: str, run_name: str | None, prefix: str, **arguments: Any
+) -> DataFrame | None:
+    opened = Warehouse(spark, warehouse, Run(run_name) if run_name else Run(), prefix)
+    if command not in ("create", "run"):
+        if not opened.root.exists():
+            raise SystemExit(f"there is no warehouse at {warehouse}")
+        setup.register_warehouse(opened)
+    action, _ = _COMMANDS[command]
+    try:
+        return action(opened, **arguments)
+    except TableNotEmptyError as refusal:
+        raise SystemExit(f"{refusal} (--replace gives permission)") from refusal
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Spark's master and resources come from ``spark-submit`` or its defaults."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark, command, output = build_session(), arguments.pop("command"), arguments.pop("output")
+    spark, output = build_session(), arguments.pop("output")
 
-    if command == "query":
+    if arguments["command"] == "query":
         result = all_queries()[arguments["name"]](spark, arguments["extract"])
     else:
-        run_name = arguments.pop("run_name")
-        warehouse = Warehouse(spark, arguments.pop("warehouse"), run_name and Run(run_name), arguments.pop("prefix"))
-        setup.register_warehouse(warehouse)
-        action, _ = _COMMANDS[command]
-        result = action(warehouse, **arguments)
+        result = _on_warehouse(spark, **arguments)
 
     if result is not None and output:
         result.write.parquet(output)

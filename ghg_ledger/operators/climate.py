@@ -14,8 +14,8 @@ _MEASURES = {
     "evapotranspiracion": "evapotranspiracion_potencial",
 }
 
-# Rainfall counts as a straight line in time if the year leaves less than this share of its variance.
-_COLLINEAR_SHARE = 1e-12
+# Relative differences below this are floating-point noise: such rainfall is constant, or a straight line in time.
+_NOISE = 1e-12
 
 
 def department_climate(climate_rows: DataFrame, departments: DataFrame) -> DataFrame:
@@ -49,10 +49,11 @@ def rainfall_regression(facts: DataFrame, climate: DataFrame, min_points: int =
         F.covar_pop("anho", "precipitacion").alias("year_rain"),
         F.covar_pop("anho", "valor").alias("year_value"),
         F.covar_pop("precipitacion", "valor").alias("rain_value"),
-        F.expr("min(valor) < max(valor) AND min(precipitacion) < max(precipitacion)").alias("varies"),
+        F.expr("min(valor) < max(valor) AS value_varies"),
+        F.expr(f"max(precipitacion) - min(precipitacion) > {_NOISE} * max(abs(precipitacion)) AS rain_varies"),
     )
     solvable = moments.withColumn("determinant", F.expr("year_year * rain_rain - year_rain * year_rain")).filter(
-        f"puntos >= {min_points} AND varies AND determinant > {_COLLINEAR_SHARE} * year_year * rain_rain"
+        f"puntos >= {min_points} AND value_varies AND rain_varies AND determinant > {_NOISE} * year_year * rain_rain"
     )
     slopes = {
         "coef_anho": F.expr("(rain_rain * year_value - year_rain * rain_value) / determinant"),

@@ -9,6 +9,7 @@ from ghg_ledger.execution import pin
 from ghg_ledger.functions.numbers import exact_difference, ratio, ratio_at_most
 from ghg_ledger.functions.values import has_payload, submission_sector
 from ghg_ledger.operators.activity import national_and_departmental
+from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.operators.outliers import find_outliers
 from ghg_ledger.vocabulary import LAND_SUBMISSION, OTHER_SECTORS, UNIFIED_SUBMISSION
 
@@ -121,8 +122,7 @@ def _unpublished(figures: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.max("ejecutado_en").alias("built_at"))
     )
     return (
-        figures.filter("cargado_en IS NOT NULL")
-        .join(last_builds, ["version_id", "sector"], "left")
+        join_by_key(figures.filter("cargado_en IS NOT NULL"), last_builds, ["version_id", "sector"], "left")
         .groupBy(*_CELL)
         .agg(F.expr("100 * count_if(built_at IS NULL OR cargado_en > built_at) AS part"), F.count("*").alias("whole"))
     )

@@ -50,7 +50,8 @@ def log_outcome(
     detail = json.dumps({**outcome.counters, "tiempo_seg": round(seconds, 1), "ejecucion": warehouse.run.name})
     row = (log_id, stage, version_id, sector, outcome.result, outcome.message, detail, int(1000 * seconds))
     warehouse.append("log_etapas", literal_rows(warehouse.spark, [row], _AUDIT_DDL))
-    logger.log(logging.INFO if outcome.result == "ok" else logging.WARNING, "%s: %s", stage, outcome.message)
+    level = logging.INFO if outcome.result == "ok" else logging.WARNING
+    logger.log(level, "audit row %d, %s: %s %s", log_id, stage, outcome.message, detail)
     return log_id
 
 

@@ -49,6 +49,9 @@ class LoadKind:
             "metadata_ver": RELEASE,
             **counters,
             "conteo_coincide": stored == valid,
+            # Rows are screened before the one write, so no batch is ever retried.
+            "batches_con_retry": 0,
+            **{sector: per_sector.get(sector, 0) for sector in self.sectors},
             "por_sector": dict(sorted(per_sector.items())),
             "filas": sum(per_sector.values()),
         }

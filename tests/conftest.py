@@ -11,7 +11,8 @@ from tests.support import connect, sample_extract
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

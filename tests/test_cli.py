@@ -26,6 +26,17 @@ def test_from_files_to_the_coverage_view(tmp_path, capsys):
     assert [row[:-1] for row in rows_of(pq.read_table(output))] == [("1BTR", "waste", 1990, 1992, 2, 1, 1)]
 
 
+def test_a_mistyped_warehouse_is_not_created(tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["verify", str(tmp_path / "typo")])
+    assert not list(tmp_path.iterdir())
+
+
+def test_verifying_an_empty_folder_finds_nothing(tmp_path):
+    cli.main(["--output", str(tmp_path / "checks"), "verify", str(tmp_path), "--prefix", "bare_"])
+    assert set(rows_of(pq.read_table(tmp_path / "checks"), "encontrado", "ok")) == {(0, False)}
+
+
 def test_a_query_runs_by_name(data_dir, duck, tmp_path):
     cli.main(["--output", str(tmp_path / "summary"), "query", "catalog_summary", data_dir])
     assert_same_rows(pq.read_table(tmp_path / "summary"), sql_rows(duck, "catalog_summary"))

@@ -87,7 +87,7 @@ def test_variance_splice_keeps_known_values_and_beats_interpolation_on_held_out_
 
 def test_regression_recovers_slopes_and_skips_what_it_cannot_fit(spark):
     rain = [900.5, 1200.0, 800.25, 1500.0, 1000.0, 1300.0, 700.0, 1100.0]
-    rainfall = {1: rain, 2: rain, 3: [1000.1] * 8, 4: [1000 + 0.1 * n for n in range(8)], 5: [*rain[:7], None]}
+    rainfall = {1: rain, 2: rain, 3: [0.3, 0.1 + 0.2] * 4, 4: [1000 + 0.1 * n for n in range(8)], 5: [*rain[:7], None]}
     exact = [3 * n + Decimal(mm) / 4 for n, mm in enumerate(rain)]
     facts = activity(spark, {1: exact, 2: [7] * 8, 3: exact, 4: exact, 5: exact})
     rows = [(department, year, mm) for department, values in rainfall.items() for year, mm in enumerate(values, 2000)]

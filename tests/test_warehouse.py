@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ghg_ledger.plans import setup, versions
-from ghg_ledger.plans.tables import append_checked
+from ghg_ledger.plans.tables import append_checked, upsert_facts
 from ghg_ledger.queries import administration
 from ghg_ledger.schemas import dependants
 from ghg_ledger.sources.tables import literal_rows
@@ -35,7 +37,7 @@ def test_verification_names_what_is_wrong_and_creating_again_keeps_rows(spark, w
     spark.sql(f"DROP TABLE {warehouse.catalog.qualified('inventario', 'dim_gases')}")
     broken = setup.verify_warehouse(warehouse)
     assert (broken.failed, broken.missing, broken.log_id) == (["tablas", "version_activa"], ["inventario.dim_gases"], 1)
-    assert [row.nombre_version for row in broken.versions.collect()] == ["3IBA", "4CN", "1BTR", "2BTR"]
+    assert [row.nombre_version for row in broken.versions] == ["3IBA", "4CN", "1BTR", "2BTR"]
 
     setup.create_warehouse(warehouse)
     repaired = setup.verify_warehouse(warehouse)
@@ -45,15 +47,15 @@ def test_verification_names_what_is_wrong_and_creating_again_keeps_rows(spark, w
 def test_another_warehouse_cannot_take_over_registered_namespaces(spark, warehouse, tmp_path):
     warehouse.catalog.add_namespace("staging")
     with pytest.raises(ValueError, match="in use"):
-        setup.register_warehouse(Warehouse(spark, str(tmp_path / "other"), prefix=warehouse.catalog.prefix))
+        setup.create_warehouse(Warehouse(spark, str(tmp_path / "other"), prefix=warehouse.catalog.prefix))
 
 
 def test_sql_views_match_the_queries_and_follow_every_change(spark, data_dir, duck, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"), prefix="followed_")
-    setup.register_warehouse(warehouse)
-    dimensions = ["dim_versiones", "dim_departamentos", "dim_categorias_ipcc", "dim_variables_etf"]
-    setup.import_tables(warehouse, data_dir, [VALUES, "fact_datos_actividad", *dimensions])
+    setup.import_tables(warehouse, data_dir, ["dim_versiones", "dim_departamentos"])
     setup.create_warehouse(warehouse)
+    setup.import_tables(warehouse, data_dir, [VALUES, "fact_datos_actividad", "dim_categorias_ipcc"])
+    setup.import_tables(warehouse, data_dir, ["dim_variables_etf"])
 
     assert_same_rows(spark.table("followed_inventario.v_emisiones_afolu"), sql_rows(duck, "activity_view"))
     assert_same_rows(
@@ -81,6 +83,22 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, warehouse, name):
     assert_same_rows(warehouse.read(name), stored)
 
 
+def test_tasks_that_fail_once_neither_lose_nor_repeat_rows(spark, warehouse):
+    def lost_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(lost_at_the_end_of_the_first_attempt, rows.schema)
+
+    keys = spark.range(0, 200, 1, 2).selectExpr("id AS variable_etf_id", "2000 AS anho")
+    facts = keys.selectExpr("*", "variable_etf_id AS valor_etf_id", "1 AS version_id")
+    warehouse.append(VALUES, flaky(facts.filter("valor_etf_id < 100")))
+    assert upsert_facts(warehouse, VALUES, Row(version_id=1), flaky(keys), keys.columns) == 200
+    assert rows_of(warehouse.read(VALUES), "valor_etf_id", "variable_etf_id") == [(n, n) for n in range(200)]
+
+
 def test_changing_one_version_leaves_the_files_of_the_others(spark, warehouse):
     warehouse.replace(VALUES, table_of(spark, VALUES, [{"version_id": n} for n in (1, 2, 2**40)]))
     before = warehouse.read(VALUES)
