@@ -72,23 +72,38 @@ def reporting_gaps(values: DataFrame, version: Row | None) -> DataFrame:
     )
 
 
+def _line_sums(numbers: DataFrame, origin: int) -> DataFrame:
+    """Return per variable the sums that fix its least-squares line over ``x``, the years since ``origin``.
+
+    Whole parts are summed exactly and apart from the fractions, so that huge values which cancel
+    out in the fit do not drown the small ones.
+    """
+    points = numbers.selectExpr(
+        "variable_etf_id",
+        f"decimal(anho - {origin}) AS x",
+        "CAST(valor_numerico - valor_numerico % 1 AS decimal(21,0)) AS whole",
+        "double(valor_numerico % 1) AS fraction",
+    )
+    terms = ("x", "x * x", "whole", "x * whole", "fraction", "x * fraction")
+    sums = [F.expr(f"sum({term})").alias(term.replace(" * ", "_")) for term in terms]
+    return points.groupBy("variable_etf_id").agg(F.count("*").alias("puntos"), *sums)
+
+
 def extrapolate(
     values: DataFrame, version: Row | None, until: int = LAST_YEAR, span: int = 10, min_points: int = 5
 ) -> DataFrame:
     """Extend each numeric series of a version to ``until`` by the least-squares line of its last ``span`` years."""
     _, last = _years_of(version)
     recent = reported_numbers(of_version(values, version)).filter(F.col("anho").between(last - span + 1, last))
-    lines = recent.withColumn("valor", F.col("valor_numerico").cast("double")).groupBy("variable_etf_id").agg(
-        F.count("*").alias("puntos"),
-        F.avg("anho").alias("mean_year"),
-        F.avg("valor").alias("mean_value"),
-        F.zeroifnull(F.regr_slope("valor", "anho")).alias("slope"),
-    )
-    future = F.lit(list(range(last + 1, until + 1))).cast("array<int>")
+    lines = _line_sums(recent, last).withColumn("determinant", F.expr("puntos * x_x - x * x"))
+    future = F.explode(F.lit(list(range(last + 1, until + 1))).cast("array<int>"))
+    weights = {"level": F.expr(f"x_x - (anho - {last}) * x"), "tilt": F.expr(f"puntos * (anho - {last}) - x")}
+    estimate = "(double(level * whole + tilt * x_whole) + level * fraction + tilt * x_fraction) / determinant"
     return (
-        lines.filter(F.col("puntos") >= min_points)
-        .withColumn("anho", F.explode(future))
-        .selectExpr("variable_etf_id", "anho", "puntos", "mean_value + slope * (anho - mean_year) AS valor_estimado")
+        lines.filter(f"puntos >= {min_points} AND determinant > 0")
+        .withColumn("anho", future)
+        .withColumns(weights)
+        .selectExpr("variable_etf_id", "anho", "puntos", f"{estimate} AS valor_estimado")
     )
 
 

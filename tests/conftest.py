@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many short plans, which the JVM's optimising compiler would only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "sql"),
             # No result may depend on the session's time zone.
