@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ghg_ledger.functions.dates import in_inventory_years
 from ghg_ledger.functions.text import recode
 from ghg_ledger.operators.activity import national_totals
-from ghg_ledger.operators.keyed import join_by_key, keep_first
+from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 from ghg_ledger.operators.tree import closure
 from ghg_ledger.vocabulary import TYPE_MEASURES
 
@@ -106,7 +106,7 @@ def unreported_totals(bridged: DataFrame, reported: DataFrame) -> DataFrame:
     reason = "CASE WHEN estado != 'matched' THEN estado WHEN valor IS NULL THEN 'no_value' ELSE 'several_units' END"
     keys = ["variable_etf_id", "anho"]
     explained = bridged.withColumn("motivo", F.expr(reason))
-    clashing = explained.filter("motivo = 'several_units'").join(reported.select(*keys), keys, "left_anti")
+    clashing = explained.filter("motivo = 'several_units'").join(never_broadcast(reported), keys, "left_anti")
     return explained.filter("motivo != 'several_units'").unionByName(clashing)
 
 

@@ -10,7 +10,7 @@ from ghg_ledger.functions import names
 from ghg_ledger.functions.json_fields import json_boolean
 from ghg_ledger.functions.text import recode
 from ghg_ledger.functions.uids import canonical_uid, is_malformed_uid, is_valid_uid
-from ghg_ledger.operators.keyed import join_by_key, keep_first
+from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 from ghg_ledger.operators.numbering import number_rows
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.vocabulary import GAS_CODES, RELEASE, ROLE_SECTORS, SECTORS
@@ -119,8 +119,8 @@ def screen_variables(parsed: DataFrame, stored: DataFrame | None = None) -> Data
         winners = winners.join(stored.selectExpr("variable_uid AS uid_canonico"), "uid_canonico", "left_anti")
     checked = (
         with_stored_flag(with_canonical_uid(parsed), stored)
-        .join(firsts.selectExpr("orden", "true AS _first"), "orden", "left")
-        .join(winners.selectExpr("orden", "true AS _wins"), "orden", "left")
+        .join(never_broadcast(firsts).selectExpr("orden", "true AS _first"), "orden", "left")
+        .join(never_broadcast(winners).selectExpr("orden", "true AS _wins"), "orden", "left")
     )
     result = F.expr(
         """CASE WHEN variable_uid IS NULL THEN 'null_uid'

@@ -18,6 +18,11 @@ def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the facts: Spark would judge it by its compressed size."""
+    return rows.hint("merge")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str | Column], *order: str | Column) -> DataFrame:
     """Keep the first row of each key in ``order``, nulls being equal keys.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ghg_ledger.execution import pin
 from ghg_ledger.functions.values import payload
 from ghg_ledger.operators.catalog import with_variable
-from ghg_ledger.operators.keyed import join_by_key, keep_last
+from ghg_ledger.operators.keyed import join_by_key, keep_last, never_broadcast
 from ghg_ledger.operators.numbering import number_rows, with_previous
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
@@ -111,7 +111,8 @@ def reconcile(documents: DataFrame, values: DataFrame, variables: DataFrame) ->
     stored = keep_last(values, keys, "valor_etf_id").select(*keys, payload().alias("stored"))
     elements = with_variable(_elements(documents, "version_id").filter("legible"), variables)
     submitted = elements.select("json_id", "pos", *keys, payload().alias("submitted"))
-    counted = join_by_key(submitted, stored, keys, "left").groupBy("json_id").agg(
+    compared = join_by_key(submitted, never_broadcast(stored), keys, "left")
+    counted = compared.groupBy("json_id").agg(
         F.count("pos").alias("valores"),
         F.expr("count_if(submitted = stored) AS iguales"),
         F.expr("count_if(submitted != stored) AS distintos"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
-from ghg_ledger.operators.keyed import join_by_key, keep_first
+from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 
 LEVELS = 4
 
@@ -75,7 +75,7 @@ def check_tree(categories: DataFrame) -> DataFrame:
 def roll_up(totals: DataFrame, categories: DataFrame) -> DataFrame:
     """Add each national total, factors excepted, to its own category and to each of its ancestors."""
     additive = totals.filter("valor IS NOT NULL AND tipo_dato != 'factor_emision'")
-    placed = additive.join(with_lineage(categories).select("categoria_id", "linaje"), "categoria_id")
+    placed = never_broadcast(additive).join(with_lineage(categories).select("categoria_id", "linaje"), "categoria_id")
     shares = placed.select("*", F.posexplode("linaje").alias("distancia", "codigo_ipcc"))
     return shares.groupBy("version_id", "anho", "codigo_ipcc", "tipo_dato", "unidad").agg(
         F.sum("valor").alias("total"),

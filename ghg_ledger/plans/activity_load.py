@@ -23,15 +23,16 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
     """Stage the sound rows of one sheet of all workbooks, and return the scan that they came from.
 
     Ids rise by file and then row. Faulty rows and unreadable workbooks are reported apart. A run
-    stages a sheet once, so restarting it adds nothing.
+    stages the same rows only once, so restarting it adds nothing.
     """
     scan = pin(scan_workbooks(files, sheet))
     rows = sheet_rows(scan)
 
     def stage() -> None:
+        fingerprint = rows.selectExpr("bit_xor(xxhash64(*))").first()[0]
         first_id = warehouse.next_id(sheet.staging_table)
         numbered = number_rows(rows.filter("motivo IS NULL"), ["archivo_origen", "fila"], "id", first_id)
-        warehouse.append(sheet.staging_table, numbered, load=warehouse.run.batch_id)
+        warehouse.append(sheet.staging_table, numbered, load=f"{warehouse.run.batch_id}.{fingerprint}")
 
     concurrently(
         warehouse.spark,

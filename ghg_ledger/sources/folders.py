@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach, and the whole files in them."""
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import urlsplit
@@ -86,13 +88,16 @@ def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``contenido`` as the file ``nombre`` in ``folder``, from the executors.
+    """Write each row's ``contenido`` as the file ``nombre`` of a new ``folder``, from the executors.
 
-    A retried task writes the same bytes under the same names.
+    The folder appears only once it is complete. A retried task writes the same bytes under the same names.
     """
-    write = partial(_write_batches, Folder(files.sparkSession, folder).create().uri)
+    parent, name = posixpath.split(str(folder).rstrip("/"))
+    pending = Folder(files.sparkSession, posixpath.join(parent, f"_pending-{name}-{uuid.uuid4().hex}")).create()
     contents = files.select("nombre", F.col("contenido").cast("binary"))
-    contents.mapInArrow(write, "nombre string").write.format("noop").mode("append").save()
+    written = contents.mapInArrow(partial(_write_batches, pending.uri), "nombre string")
+    written.write.format("noop").mode("append").save()
+    pending.rename(Folder(files.sparkSession, folder))
 
 
 def restore_inbox(archive: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ghg_ledger.functions.numbers import exact_difference
 from ghg_ledger.functions.uids import canonical_uid
 from ghg_ledger.operators import sector_values, views
 from ghg_ledger.operators.audit import daily_summary
+from ghg_ledger.operators.keyed import never_broadcast
 from ghg_ledger.schemas import DECIMAL, VALUE_KEY, ddl_of
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
@@ -189,7 +190,7 @@ class ActivityTotals(StreamJob):
         return counted.select(*self.columns, F.xxhash64(*self._ROW_KEY).alias("key_hash"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("key_hash").distinct()
+        touched = never_broadcast(batch.select("key_hash").distinct())
         # A stored row that stays current, or only shares a hash, is withdrawn and added again.
         before = pin(self.rows.latest(self.rows.read().join(touched, "key_hash", "left_semi")))
         after = pin(self.rows.latest(before.unionByName(batch)))

@@ -74,7 +74,8 @@ class FolderTable:
     def _publish(self, writer: DataFrameWriter, target: Folder, inside: str = "") -> None:
         """Write to the subfolder ``inside`` of a hidden folder, which then becomes ``target``."""
         pending = self.folder / f"_pending/{uuid.uuid4().hex}"
-        writer.parquet((pending / inside).path)
+        # Parquet would buffer a hundred rows before it checks their size, which is too many whole documents.
+        writer.option("parquet.page.size.row.check.min", 1).parquet((pending / inside).path)
         pending.rename(target)
 
 
