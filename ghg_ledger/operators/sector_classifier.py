@@ -1,26 +1,39 @@
 """Proposing a variable's sector from its name, for records whose role is missing or unknown.
 
-The model is multinomial naive Bayes over hashed words, so it is trained by one aggregation and has
-a fixed size however large the catalogue is.
+The model is multinomial naive Bayes over the terms that best tell the sectors apart, so it is
+trained by aggregation and has a bounded size however large the catalogue is.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ghg_ledger.execution import pin
 from ghg_ledger.functions.names import NAMELESS_PREFIX, role_sector
 from ghg_ledger.functions.text import fold_name, recode
 from ghg_ledger.vocabulary import SECTORS
 
-_FEATURES = 2**16
+_VOCABULARY_SIZE = 20_000
+
+# The chi-squared statistic that chance exceeds one time in twenty, for a term's spread over five sectors.
+_SIGNIFICANT = 9.49
+
 
+def _terms(name: str) -> Column:
+    """Return the distinct words of a name, and the chapter number of its category code."""
+    return F.array_distinct(F.regexp_extract_all(fold_name(F.col(name)), F.lit(r"\A\[[0-9]+|\p{L}{2,}"), 0))
 
-def _with_features(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``features``: the words of the name in ``column`` and the chapter number of its category code."""
-    terms = F.regexp_extract_all(fold_name(F.col(column)), F.lit(r"\A\[[0-9]+|\p{L}{2,}"), 0)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", terms))
+
+def _telling_terms(examples: DataFrame, sizes: Mapping[str, int]) -> list[str]:
+    """Return the terms that are spread most unevenly over the sectors; units, gases and the like only add noise."""
+    expected = {sector: F.count("*") * (size / sum(sizes.values())) for sector, size in sizes.items()}
+    unevenness = sum((F.count_if(F.col("sector") == sector) - rows) ** 2 / rows for sector, rows in expected.items())
+    scored = examples.select("sector", F.explode("terms").alias("term")).groupBy("term").agg(unevenness.alias("score"))
+    best = scored.orderBy(F.desc("score"), "term").take(_VOCABULARY_SIZE)
+    return [term for term, score in best if score > _SIGNIFICANT] or [term for term, _ in best]
 
 
 def propose_sectors(variables: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,17 +42,20 @@ def propose_sectors(variables: DataFrame, records: DataFrame) -> DataFrame:
     Returns ``orden``, the sector that the record's role declares, if any, and the proposal, which
     depends on the name alone.
     """
-    examples = variables.filter(F.col("sector").isin(*SECTORS) & ~F.col("nombre_completo").startswith(NAMELESS_PREFIX))
-    sectors = sorted(row.sector for row in examples.select("sector").distinct().collect())
-    if not sectors:
+    known = variables.filter(F.col("sector").isin(*SECTORS) & ~F.col("nombre_completo").startswith(NAMELESS_PREFIX))
+    examples = pin(known.select("sector", _terms("nombre_completo").alias("terms"))).filter("size(terms) > 0")
+    sizes = dict(sorted(examples.groupBy("sector").count().collect()))
+    if not sizes:
         raise ValueError("the stored catalogue has no named variable of a known sector to learn from")
-    label = recode(F.col("sector"), {sector: float(index) for index, sector in enumerate(sectors)})
-    training = _with_features(examples.select("nombre_completo", label.alias("label")), "nombre_completo")
-    model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(training)
 
-    named = records.filter("name != ''").select("orden", "name", "role_node_uid")
-    return model.transform(_with_features(named, "name")).select(
+    vectors = CountVectorizerModel.from_vocabulary(_telling_terms(examples, sizes), "terms", "features")
+    label = recode(F.col("sector"), {sector: float(index) for index, sector in enumerate(sizes)})
+    learner = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
+    model = learner.fit(vectors.transform(examples.withColumn("label", label)))
+
+    named = records.filter("name != ''").select("orden", "role_node_uid", _terms("name").alias("terms"))
+    return model.transform(vectors.transform(named)).select(
         "orden",
         role_sector(F.col("role_node_uid")).alias("sector_declarado"),
-        F.lit(sectors)[F.col("prediction").cast("int")].alias("sector_propuesto"),
+        F.lit(list(sizes))[F.col("prediction").cast("int")].alias("sector_propuesto"),
     )

@@ -1,6 +1,8 @@
 """The streaming jobs. Their results do not depend on arrival order or batch boundaries."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from ghg_ledger.operators import sector_values, views
 from ghg_ledger.operators.audit import daily_summary
 from ghg_ledger.operators.keyed import never_broadcast
 from ghg_ledger.schemas import DECIMAL, VALUE_KEY, ddl_of
+from ghg_ledger.session import setting
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.sources.sector_json import flatten_values, parse_documents
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, scan_workbooks, sheet_rows, workbook_status
@@ -25,11 +28,12 @@ from ghg_ledger.warehouse.folder_tables import FolderTable
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie together in ``folder``, from where it resumes.
 
-    ``columns`` names what the job needs of the arriving rows.
+    ``columns`` names what the job needs of the arriving rows, and ``settings`` apply to its stream alone.
     """
 
     columns: tuple[str, ...]
     output_mode = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -51,7 +55,8 @@ class StreamJob(ABC):
         """Start the stream: every ``interval``, such as ``"1 minute"``, or else until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(**trigger).start()
+        with setting(self.spark, self.settings):
+            return writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -133,6 +138,13 @@ class NewVariables(StreamJob):
 
     columns = ("registro_id", "archivo", "uid", "role_node_uid")
     output_mode = "update"
+    # The state grows with the catalogue, so it is kept on disk and only its changes are checkpointed.
+    settings: ClassVar[Mapping[str, str]] = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, variables: DataFrame):
         super().__init__(spark, folder)
@@ -241,6 +253,8 @@ class DailyAudit(StreamJob):
 
     columns = ("log_id", "etapa", "resultado", "duracion_ms", "ejecutado_en")
     output_mode = "update"
+    # Rows are counted before the shuffle and the state is one row per stage and day, so a few stores hold it.
+    settings: ClassVar[Mapping[str, str]] = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -88,21 +88,6 @@ def audit_rows(warehouse: Warehouse) -> list[dict]:
     return [row.asDict() | json.loads(row.detalle) for row in rows]
 
 
-@contextmanager
-def setting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stop_at(target: object, method: str, first_argument: object) -> Iterator[None]:
     """Expect the block to be stopped just as it calls ``method`` with ``first_argument``."""

@@ -1,5 +1,7 @@
 """Every query that has equivalent SQL returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ghg_ledger.queries import all_queries, has_equivalent_sql
@@ -14,9 +16,21 @@ def extract(request, spark, data_dir, tmp_path_factory):
     return data_dir if request.param == "sample" else write_awkward_extract(spark, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, extract):
+    """Start the selected queries side by side, since each alone leaves most cores idle; streams take turns."""
+
+    def run(name):
+        return QUERIES[name](spark.newSession(), extract).toArrow()
+
+    names = sorted({test.callspec.params["name"] for test in request.session.items if test.module is request.module})
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        yield {name: (streams if name.startswith("stream_") else batches).submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(filter(has_equivalent_sql, QUERIES)))
-def test_query_matches_its_sql(spark, extract, name):
+def test_query_matches_its_sql(extract, results, name):
     with connect(extract) as duck:
         expected = sql_rows(duck, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, extract), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -12,8 +12,9 @@ from ghg_ledger.functions.text import fold_name
 from ghg_ledger.functions.uids import canonical_uid
 from ghg_ledger.functions.values import notation_labels, unknown_notation_bits
 from ghg_ledger.schemas import DECIMAL
+from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
-from tests.support import setting, uid
+from tests.support import uid
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 LARGEST = Decimal("99999999999999999999.999999999999999999")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.operators.numbering import number_rows, rank_within, with_previous
 from ghg_ledger.operators.upsert import upsert
+from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
-from tests.support import rows_of, setting
+from tests.support import rows_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

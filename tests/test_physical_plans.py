@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.operators.keyed import join_by_key, keep_first
 from ghg_ledger.queries import all_queries
-from tests.support import setting
+from ghg_ledger.session import setting
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
