@@ -73,10 +73,9 @@ INCREMENTAL_LOAD = LoadKind(
 )
 
 
-def read_records(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, int]:
-    """Return the records of the catalogue files and the number of unreadable files, which are reported."""
-    catalogs = pin(read_catalogs(files))
-    return records_of_files(catalogs), warehouse.report("catalog_unreadable", unreadable_catalogs(catalogs)).count()
+def report_unreadable(warehouse: Warehouse, catalogs: DataFrame) -> int:
+    """Report the catalogue files that could not be read, and return how many they are."""
+    return warehouse.report("catalog_unreadable", unreadable_catalogs(catalogs)).count()
 
 
 def _write_set_aside(warehouse: Warehouse, screened: DataFrame) -> dict[str, int]:
@@ -105,11 +104,12 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
     """
     if not replace:
         require_empty(warehouse, DIMENSION)
-    records, unreadable = read_records(warehouse, files)
-    screened = FULL_LOAD.screen(records)
+    catalogs = pin(read_catalogs(files))
+    screened = FULL_LOAD.screen(records_of_files(catalogs))
     valid = screened.filter("NOT en_cuarentena").select(*PARSED_COLUMNS)
-    counters, _, variables = concurrently(
+    unreadable, counters, _, variables = concurrently(
         warehouse.spark,
+        lambda: report_unreadable(warehouse, catalogs),
         lambda: _write_set_aside(warehouse, screened),
         lambda: write_csv(valid, warehouse.report_path("catalog_backup")),
         lambda: dimension_rows(screened),
@@ -121,10 +121,11 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
 @audited(INCREMENTAL_LOAD.stage)
 def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     """Append the energy, industry and waste variables in ``files`` that are not stored yet."""
-    records, unreadable = read_records(warehouse, files)
-    screened = INCREMENTAL_LOAD.screen(records, warehouse.read(DIMENSION))
-    counters, variables = concurrently(
+    catalogs = pin(read_catalogs(files))
+    screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(DIMENSION))
+    unreadable, counters, variables = concurrently(
         warehouse.spark,
+        lambda: report_unreadable(warehouse, catalogs),
         lambda: _write_set_aside(warehouse, screened),
         lambda: dimension_rows(screened, warehouse.next_id(DIMENSION)),
     )
