@@ -8,6 +8,7 @@ disk. This needs one writer per table and a file system whose folder renames are
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ghg_ledger.sources.folders import Folder
@@ -112,7 +113,8 @@ class VersionedTable(FolderTable):
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` by rewriting the versions they belong to; a named ``load`` is added only once."""
         if load is None or not self.has_load(load):
-            touched = self.read().join(rows.select("version_id").distinct(), "version_id", "left_semi")
+            versions = [row.version_id for row in rows.select("version_id").distinct().collect()]
+            touched = self.read().filter(F.col("version_id").isin(versions))
             writer = self._conform(rows).unionByName(touched).write.partitionBy("version_id")
             self._publish(writer, self._next_revision(load))
 
