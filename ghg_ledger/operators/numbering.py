@@ -1,10 +1,10 @@
-"""Consecutive numbers in a given order, without a window over a whole table or a whole group."""
+"""Numbers, neighbours and running totals in a given order, without a window over a whole table or a whole group."""
 
 import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
@@ -46,3 +46,22 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     numbered = number_rows(rows, [*keys, *order], "_number")
     shifted = numbered.select(*keys, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous"))
     return join_by_key(numbered, shifted, [*keys, "_number"], "left").drop("_number")
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, block_size: int = 100_000
+) -> DataFrame:
+    """Add ``running_total`` of the double ``column`` up to each row of its group, and the ``group_total``.
+
+    A group is cut into blocks of ``block_size`` rows. Only the blocks' sums meet in one task.
+    """
+    numbered = number_rows(rows, [*keys, *order], "_number").withColumn("_block", F.expr(f"_number DIV {block_size}"))
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy(*keys, "_block").agg(
+        F.zeroifnull(F.sum(F.sum(column)).over(earlier_blocks)).alias("_carried"),
+        F.sum(F.sum(column)).over(group).alias("group_total"),
+    )
+    within_block = F.sum(column).over(Window.partitionBy(*keys, "_block").orderBy("_number"))
+    carried = join_by_key(numbered, blocks, [*keys, "_block"], "left")
+    return carried.withColumn("running_total", F.col("_carried") + within_block).drop("_number", "_block", "_carried")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ghg_ledger.execution import pin
 from ghg_ledger.functions.dates import in_inventory_years
 from ghg_ledger.functions.numbers import exact_difference, percent_change
 from ghg_ledger.functions.values import has_payload, payload
 from ghg_ledger.operators.keyed import keep_last
+from ghg_ledger.operators.numbering import with_running_total
 from ghg_ledger.operators.versions import of_version
 from ghg_ledger.operators.views import with_version_name
 from ghg_ledger.schemas import VALUE_KEY
@@ -50,6 +52,26 @@ def _years_of(version: Row | None) -> tuple[int, int]:
     return (version.anho_base_desde, version.anho_base_hasta) if version else (FIRST_YEAR, LAST_YEAR)
 
 
+def key_categories(values: DataFrame, variables: DataFrame, version: Row | None, covered: float = 0.95) -> DataFrame:
+    """Rank the categories of each gas by their share of its emissions in the version's last year.
+
+    This is the level assessment of the 2006 IPCC Guidelines (volume 1, chapter 4), taken per gas
+    since gases are not converted. Removals count by their size. The largest categories that
+    together reach the share ``covered`` are key: their methods deserve the most care.
+    """
+    _, last = _years_of(version)
+    category = ["sector", "codigo_ipcc"]
+    emissions = reported_emissions(of_version(values, version).filter(F.col("anho") == last), variables)
+    totals = emissions.groupBy("gas_codigo", *category).agg(F.sum("valor_numerico").alias("total_kt"))
+    sized = totals.filter("total_kt != 0").selectExpr("*", "abs(double(total_kt)) AS size", "-size AS largest_first")
+    return with_running_total(pin(sized), ["gas_codigo"], ["largest_first", *category], "size").selectExpr(
+        *totals.columns,
+        "size / group_total AS nivel",
+        "running_total / group_total AS nivel_acumulado",
+        f"running_total - size < {covered} * group_total AS es_clave",
+    )
+
+
 def reporting_gaps(values: DataFrame, version: Row | None) -> DataFrame:
     """Return each unbroken run of a version's years in which one of its variables reports nothing.
 

@@ -78,6 +78,12 @@ def emission_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.emission_trends(*read_tables(spark, data_dir, *_STAR))
 
 
+def key_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the categories that make up 95% of each gas's emissions in the active version's last year."""
+    values, versions, variables = read_tables(spark, data_dir, *_STAR)
+    return series.key_categories(values, variables, active_version(versions))
+
+
 def version_recalculation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the active version added, dropped or recalculated against the one before."""
     values, versions = read_tables(spark, data_dir, VALUES, "dim_versiones")

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ghg_ledger.operators.numbering import number_rows, rank_within, with_previous
+from ghg_ledger.operators.numbering import number_rows, rank_within, with_previous, with_running_total
 from ghg_ledger.operators.upsert import upsert
 from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
@@ -34,6 +34,14 @@ def test_rank_and_previous_stay_within_their_group(spark):
     assert [before for *_, before in previous] == [None, 2, None, None, 1, 4]
 
 
+def test_running_totals_carry_over_blocks_but_not_groups(spark):
+    rows = spark.range(1, 21).selectExpr("if(id <= 13, NULL, 'b') AS k", "id", "double(id) AS v")
+    totals = with_running_total(rows, ["k"], ["id"], "v", block_size=4)
+    groups = [range(1, 14), range(14, 21)]
+    expected = [(n, sum(range(group[0], n + 1)), sum(group)) for group in groups for n in group]
+    assert rows_of(totals, "id", "running_total", "group_total") == expected
+
+
 small = st.sampled_from([None, 1, 2, 3])
 
 

@@ -101,6 +101,7 @@ def test_reports_on_a_version_are_empty_without_one(spark, data_dir):
     reports = [
         series.reporting_gaps(values, None),
         series.extrapolate(values, None),
+        series.key_categories(values, variables, None),
         series.unreported_variables(values, variables, None),
         series.recalculations(values, None, versions.first()),
         series.recalculated_totals(values, variables, None, versions.first()),
