@@ -18,6 +18,7 @@ from ghg_ledger.session import build_session
 from ghg_ledger.sources.catalog_files import CATALOG_SUFFIX
 from ghg_ledger.sources.folders import read_files
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX
+from ghg_ledger.table_names import VERSIONS
 from ghg_ledger.vocabulary import SECTORS
 from ghg_ledger.warehouse import Run, Warehouse
 
@@ -68,6 +69,12 @@ def _load_workbooks(warehouse: Warehouse, folder: str, sheet: str) -> None:
     activity_load.load_workbooks(warehouse, files, replace(ACTIVITY_SHEET, name=sheet))
 
 
+def _load_exports(warehouse: Warehouse, folder: str) -> None:
+    """Load a folder of activity sheets exported as CSV into the active version."""
+    sheet = replace(ACTIVITY_SHEET, exported=True)
+    activity_load.load_workbooks(warehouse, read_files(warehouse.spark, folder, f"*{sheet.suffix}"), sheet)
+
+
 def _append(warehouse: Warehouse, table: str, parquet: str, order: str) -> DataFrame:
     """Append Parquet rows to a table under its constraints, and list the rows it refuses."""
     return append_checked(warehouse, table, warehouse.spark.read.parquet(parquet), order)
@@ -96,13 +103,13 @@ def _score(warehouse: Warehouse) -> None:
 def _open_version(warehouse: Warehouse, name: str) -> DataFrame:
     """Add a version that starts as a copy of the active one's reported values."""
     versions.open_version(warehouse, name)
-    return warehouse.read(versions.VERSIONS).orderBy("version_id")
+    return warehouse.read(VERSIONS).orderBy("version_id")
 
 
 def _activate_version(warehouse: Warehouse, version_id: int) -> DataFrame:
     """Make one version the only active one."""
     versions.activate_version(warehouse, version_id)
-    return warehouse.read(versions.VERSIONS).orderBy("version_id")
+    return warehouse.read(VERSIONS).orderBy("version_id")
 
 
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -122,6 +129,7 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str,
     "extend-catalog": (_extend_catalog, {"folder": {}}),
     "load-documents": (_load_documents, {"folder": {}, "sector": {"choices": SECTORS}}),
     "load-workbooks": (_load_workbooks, {"folder": {}, "--sheet": {"default": ACTIVITY_SHEET.name}}),
+    "load-exports": (_load_exports, {"folder": {}}),
     "append": (_append, {"table": {"choices": TABLES}, "parquet": {}, "order": {"help": "a unique column"}}),
     "publish": (_publish, {}),
     "build": (_build, {"submission": {"choices": _BUILDS}}),

@@ -13,11 +13,10 @@ from ghg_ledger.plans.auditing import Outcome, audited, warning_if
 from ghg_ledger.plans.tables import upsert_facts
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, Sheet, scan_workbooks, sheet_rows, workbook_status
+from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS
 from ghg_ledger.vocabulary import LAND_SUBMISSION
 from ghg_ledger.warehouse import Warehouse
 
-FACTS = "fact_datos_actividad"
-
 
 def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFrame:
     """Stage the sound rows of one sheet of all workbooks, and return the scan that they came from.
@@ -45,21 +44,21 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
 
 def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     version = warehouse.active_version()
-    standing = standing_rows(staged, warehouse.read("dim_departamentos"), warehouse.read("dim_categorias_ipcc"))
+    standing = standing_rows(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES))
     groups = pin(fact_groups(standing))
     rejects = rejected_rows(staged, standing, groups)
     # A measured value takes the place of a spliced one, so the splice method no longer applies.
     updates = groups.filter("motivo IS NULL").selectExpr("* EXCEPT (motivo)", "string(NULL) AS metodo_empalme")
     applied, rejected = concurrently(
         warehouse.spark,
-        lambda: upsert_facts(warehouse, FACTS, version, updates, ACTIVITY_KEY),
+        lambda: upsert_facts(warehouse, ACTIVITY, version, updates, ACTIVITY_KEY),
         lambda: dict(warehouse.report("activity_rejects", rejects).groupBy("motivo").count().collect()),
     )
     counters = {
         "total_insertadas": applied,
         "filas_con_error_insercion": sum(rejected.values()),
         "por_motivo": rejected,
-        "filas": of_version(warehouse.read(FACTS), version).count(),
+        "filas": of_version(warehouse.read(ACTIVITY), version).count(),
     }
     faults = rejected.keys() - {"superseded"}
     return Outcome(f"{applied:,} datos de actividad cargados", counters, warning_if(faults or not applied))

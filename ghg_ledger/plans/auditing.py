@@ -9,6 +9,7 @@ from functools import wraps
 from typing import Any, TypeVar
 
 from ghg_ledger.sources.tables import literal_rows
+from ghg_ledger.table_names import AUDIT_LOG
 from ghg_ledger.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,10 +47,10 @@ def log_outcome(
     sector: str | None = None,
 ) -> int:
     """Append one audit row and return its id; ``detalle`` also names the run and the seconds taken."""
-    log_id = warehouse.next_id("log_etapas")
+    log_id = warehouse.next_id(AUDIT_LOG)
     detail = json.dumps({**outcome.counters, "tiempo_seg": round(seconds, 1), "ejecucion": warehouse.run.name})
     row = (log_id, stage, version_id, sector, outcome.result, outcome.message, detail, int(1000 * seconds))
-    warehouse.append("log_etapas", literal_rows(warehouse.spark, [row], _AUDIT_DDL))
+    warehouse.append(AUDIT_LOG, literal_rows(warehouse.spark, [row], _AUDIT_DDL))
     level = logging.INFO if outcome.result == "ok" else logging.WARNING
     logger.log(level, "audit row %d, %s: %s %s", log_id, stage, outcome.message, detail)
     return log_id

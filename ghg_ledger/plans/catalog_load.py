@@ -15,13 +15,12 @@ from ghg_ledger.plans.auditing import Outcome, audited, log_outcome, warning_if
 from ghg_ledger.plans.tables import reload_dimension, require_empty
 from ghg_ledger.sources.catalog_files import read_catalogs, records_of_files, unreadable_catalogs
 from ghg_ledger.sources.csv_files import write_csv
+from ghg_ledger.table_names import VARIABLES
 from ghg_ledger.vocabulary import LAND_SECTORS, OTHER_SECTORS, RELEASE
 from ghg_ledger.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DIMENSION = "dim_variables_etf"
-
 
 @dataclass(frozen=True)
 class LoadKind:
@@ -103,7 +102,7 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
     values. The valid records are backed up to CSV as they were written.
     """
     if not replace:
-        require_empty(warehouse, DIMENSION)
+        require_empty(warehouse, VARIABLES)
     catalogs = pin(read_catalogs(files))
     screened = FULL_LOAD.screen(records_of_files(catalogs))
     valid = screened.filter("NOT en_cuarentena").select(*PARSED_COLUMNS)
@@ -114,24 +113,24 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
         lambda: write_csv(valid, warehouse.report_path("catalog_backup")),
         lambda: dimension_rows(screened),
     )
-    reload_dimension(warehouse, DIMENSION, variables, replace)
-    return FULL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, _per_sector(warehouse.read(DIMENSION)))
+    reload_dimension(warehouse, VARIABLES, variables, replace)
+    return FULL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, _per_sector(warehouse.read(VARIABLES)))
 
 
 @audited(INCREMENTAL_LOAD.stage)
 def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     """Append the energy, industry and waste variables in ``files`` that are not stored yet."""
     catalogs = pin(read_catalogs(files))
-    screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(DIMENSION))
+    screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(VARIABLES))
     unreadable, counters, variables = concurrently(
         warehouse.spark,
         lambda: report_unreadable(warehouse, catalogs),
         lambda: _write_set_aside(warehouse, screened),
-        lambda: dimension_rows(screened, warehouse.next_id(DIMENSION)),
+        lambda: dimension_rows(screened, warehouse.next_id(VARIABLES)),
     )
     if counters["total_insertadas"]:
-        warehouse.append(DIMENSION, variables)
-    per_sector = _per_sector(warehouse.read(DIMENSION))
+        warehouse.append(VARIABLES, variables)
+    per_sector = _per_sector(warehouse.read(VARIABLES))
     return INCREMENTAL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, per_sector)
 
 

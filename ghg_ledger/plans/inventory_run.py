@@ -14,6 +14,7 @@ from ghg_ledger.plans.submissions import build_land_submission, merge_submission
 from ghg_ledger.plans.values_load import load_sector_values
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.sources.tables import has_table, literal_rows, read_table, read_tables
+from ghg_ledger.table_names import AUDIT_LOG, INBOX, STAGED_DOCUMENTS
 from ghg_ledger.warehouse import Warehouse
 
 
@@ -26,8 +27,8 @@ class Stage:
 
 
 STAGES = {
-    "catalog_incremental_load": Stage(add_other_variables, ("archivos_entrada",)),
-    "sector_values_load": Stage(load_sector_values, ("raw_sector_json",)),
+    "catalog_incremental_load": Stage(add_other_variables, (INBOX,)),
+    "sector_values_load": Stage(load_sector_values, (STAGED_DOCUMENTS,)),
     "activity_facts_load": Stage(load_activity_facts),
     "afolu_submission_build": Stage(build_land_submission),
     "unified_submission_merge": Stage(merge_submissions),
@@ -38,7 +39,7 @@ def progress(warehouse: Warehouse) -> DataFrame:
     """Return each stage's place, the rows it ended with and how often the run has completed it."""
     stages = [(name, place, stage.job.__name__) for place, (name, stage) in enumerate(STAGES.items(), 1)]
     completions = (
-        warehouse.read("log_etapas")
+        warehouse.read(AUDIT_LOG)
         .filter("resultado != 'error'")
         .filter(F.get_json_object("detalle", "$.ejecucion") == warehouse.run.name)
         .groupBy(F.get_json_object("detalle", "$.trabajo").alias("trabajo"))

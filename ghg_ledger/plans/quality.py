@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ghg_ledger.operators.quality import SCORE_KEY, THRESHOLDS, accuracy_and_timeliness, completeness_and_consistency
 from ghg_ledger.operators.upsert import upsert
 from ghg_ledger.plans.auditing import Outcome, audited, warning_if
+from ghg_ledger.table_names import ACTIVITY, AUDIT_LOG, CATEGORIES, CONTROLS, VALUES, VARIABLES, VERSIONS
 from ghg_ledger.warehouse import Warehouse
 
-CONTROLS = "control_calidad"
-
 
 def record_scores(warehouse: Warehouse, scores: DataFrame) -> None:
     """Write scores to the quality-control table; a score that is evaluated again keeps its row and id."""
@@ -23,10 +22,10 @@ def record_scores(warehouse: Warehouse, scores: DataFrame) -> None:
 @audited("quality_control")
 def score_warehouse(warehouse: Warehouse, thresholds: Mapping[str, float] = THRESHOLDS) -> Outcome:
     """Evaluate all four quality indicators on the stored facts and record the verdicts."""
-    figures = [warehouse.read(name) for name in ("fact_valores_etf", "dim_variables_etf", "fact_datos_actividad")]
-    first = completeness_and_consistency(*figures, warehouse.read("dim_categorias_ipcc"), thresholds)
+    figures = [warehouse.read(name) for name in (VALUES, VARIABLES, ACTIVITY)]
+    first = completeness_and_consistency(*figures, warehouse.read(CATEGORIES), thresholds)
     second = accuracy_and_timeliness(
-        *figures, warehouse.read("dim_versiones"), warehouse.read("log_etapas"), thresholds
+        *figures, warehouse.read(VERSIONS), warehouse.read(AUDIT_LOG), thresholds
     )
     record_scores(warehouse, first.unionByName(second))
     total, failed = warehouse.read(CONTROLS).selectExpr("count(*)", "count_if(NOT aprobado)").first()

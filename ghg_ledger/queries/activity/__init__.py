@@ -8,7 +8,6 @@ from ghg_ledger.operators.departments import name_suggestions
 from ghg_ledger.operators.versions import active_version, of_version
 from ghg_ledger.operators.views import named_activity
 from ghg_ledger.plans import activity_load
-from ghg_ledger.plans.activity_load import FACTS
 from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
@@ -20,10 +19,10 @@ from ghg_ledger.sources.workbooks import (
     scan_workbooks,
     sheet_rows,
 )
+from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS, INBOX, STAGED_ACTIVITY, VERSIONS
 from ghg_ledger.warehouse import Warehouse
 
-_STAGING = "raw_afolu_datos"
-_DIMENSIONS = ("dim_versiones", "dim_departamentos", "dim_categorias_ipcc")
+_DIMENSIONS = (VERSIONS, DEPARTMENTS, CATEGORIES)
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return trial_warehouse(spark, data_dir, copied=[FACTS], borrowed=_DIMENSIONS)
+    return trial_warehouse(spark, data_dir, copied=[ACTIVITY], borrowed=_DIMENSIONS)
 
 
 def _staged_rows(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
@@ -39,7 +38,7 @@ def _staged_rows(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
 
 
 def _active_facts(warehouse: Warehouse) -> DataFrame:
-    facts = of_version(warehouse.read(FACTS), warehouse.active_version())
+    facts = of_version(warehouse.read(ACTIVITY), warehouse.active_version())
     return facts.select(*ACTIVITY_KEY, "dato_actividad_id", "valor", "unidad", "tier", "id_lote_carga")
 
 
@@ -65,70 +64,70 @@ def workbook_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged rows into the active version, and return its activity facts."""
     warehouse = _fact_warehouse(spark, data_dir)
-    activity_load.load_activity_facts(warehouse, read_table(spark, data_dir, _STAGING))
+    activity_load.load_activity_facts(warehouse, read_table(spark, data_dir, STAGED_ACTIVITY))
     return _active_facts(warehouse)
 
 
 def activity_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that cannot become facts, each with its reason."""
-    staged, *dimensions = read_tables(spark, data_dir, _STAGING, "dim_departamentos", "dim_categorias_ipcc")
+    staged, *dimensions = read_tables(spark, data_dir, STAGED_ACTIVITY, DEPARTMENTS, CATEGORIES)
     standing = activity.standing_rows(staged, *dimensions)
     return activity.rejected_rows(staged, standing, activity.fact_groups(standing))
 
 
 def department_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the intended department for each misspelt name in the staged rows."""
-    return name_suggestions(*read_tables(spark, data_dir, _STAGING, "dim_departamentos"))
+    return name_suggestions(*read_tables(spark, data_dir, STAGED_ACTIVITY, DEPARTMENTS))
 
 
 def batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each load batch from its staged rows to the facts that carry its id."""
-    return activity.batch_lineage(*read_tables(spark, data_dir, _STAGING, FACTS))
+    return activity.batch_lineage(*read_tables(spark, data_dir, STAGED_ACTIVITY, ACTIVITY))
 
 
 def activity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every activity fact with the names of its version, department and category."""
-    return named_activity(*read_tables(spark, data_dir, FACTS, *_DIMENSIONS))
+    return named_activity(*read_tables(spark, data_dir, ACTIVITY, *_DIMENSIONS))
 
 
 def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one national figure per version, year, category, type and unit."""
-    return activity.national_totals(read_table(spark, data_dir, FACTS))
+    return activity.national_totals(read_table(spark, data_dir, ACTIVITY))
 
 
 def splice_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the interior gaps of each activity series by linear interpolation."""
-    return splicing.interpolate(splicing.known_points(read_table(spark, data_dir, FACTS)))
+    return splicing.interpolate(splicing.known_points(read_table(spark, data_dir, ACTIVITY)))
 
 
 def splice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each activity series from its peers in other departments, keeping its mean and variance."""
-    return splicing.splice_by_variance(splicing.known_points(read_table(spark, data_dir, FACTS)))
+    return splicing.splice_by_variance(splicing.known_points(read_table(spark, data_dir, ACTIVITY)))
 
 
 def climate_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the workbooks' municipal climate rows into yearly figures per department."""
-    files, departments = read_tables(spark, data_dir, "archivos_entrada", "dim_departamentos")
+    files, departments = read_tables(spark, data_dir, INBOX, DEPARTMENTS)
     return climate.department_climate(sheet_rows(scan_workbooks(files, CLIMATE_SHEET)), departments)
 
 
 def activity_climate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each departmental activity series of the active version on year and rainfall."""
-    facts, versions = read_tables(spark, data_dir, FACTS, "dim_versiones")
+    facts, versions = read_tables(spark, data_dir, ACTIVITY, VERSIONS)
     current = of_version(facts, active_version(versions))
     return climate.rainfall_regression(current, climate_department_summary(spark, data_dir))
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many places and categories the staged rows cover, per year and overall."""
-    return sketches.distinct_coverage(read_table(spark, data_dir, _STAGING))
+    return sketches.distinct_coverage(read_table(spark, data_dir, STAGED_ACTIVITY))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual range of staged values per category, type and unit."""
-    return sketches.value_quantiles(read_table(spark, data_dir, _STAGING))
+    return sketches.value_quantiles(read_table(spark, data_dir, STAGED_ACTIVITY))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which places, categories and units dominate the staged rows."""
-    return sketches.frequent_values(read_table(spark, data_dir, _STAGING))
+    return sketches.frequent_values(read_table(spark, data_dir, STAGED_ACTIVITY))

@@ -9,30 +9,31 @@ from ghg_ledger.operators import audit
 from ghg_ledger.plans import inventory_run, setup, versions
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.sources.tables import read_table
+from ghg_ledger.table_names import AUDIT_LOG, DEPARTMENTS, VALUES, VERSIONS
 from ghg_ledger.warehouse import Run, Warehouse
 
 
 def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse with the extract's versions and departments, and list its objects and their rows."""
-    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "dim_departamentos"])
+    warehouse = trial_warehouse(spark, data_dir, copied=[VERSIONS, DEPARTMENTS])
     setup.create_warehouse(warehouse)
     return setup.object_sizes(warehouse)
 
 
 def warehouse_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that a newly created warehouse is complete, holds its starting rows and can be written."""
-    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "dim_departamentos"])
+    warehouse = trial_warehouse(spark, data_dir, copied=[VERSIONS, DEPARTMENTS])
     setup.create_warehouse(warehouse)
     return setup.verify_warehouse(warehouse).checks
 
 
 def version_activate(spark: SparkSession, data_dir: str, version_id: int | None = None) -> DataFrame:
     """Activate a version, by default the newest, and list all versions with their state before and after."""
-    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones"])
-    before = warehouse.read("dim_versiones").selectExpr("version_id", "activa AS era_activa")
+    warehouse = trial_warehouse(spark, data_dir, copied=[VERSIONS])
+    before = warehouse.read(VERSIONS).selectExpr("version_id", "activa AS era_activa")
     chosen = before.agg(F.max("version_id")).first()[0] if version_id is None else version_id
     versions.activate_version(warehouse, chosen)
-    after = warehouse.read("dim_versiones").join(before, "version_id")
+    after = warehouse.read(VERSIONS).join(before, "version_id")
     return after.select(
         "version_id", "nombre_version", "anho_base_desde", "anho_base_hasta", "activa", "era_activa", "descripcion"
     )
@@ -42,10 +43,10 @@ def version_series_copy(
     spark: SparkSession, data_dir: str, name: str | None = None, time: datetime = datetime(2026, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Open a new version from the active one's reported values, and return the new facts."""
-    warehouse = trial_warehouse(spark, data_dir, copied=["dim_versiones", "fact_valores_etf"], run=Run(time=time))
-    first_id = warehouse.next_id("fact_valores_etf")
+    warehouse = trial_warehouse(spark, data_dir, copied=[VERSIONS, VALUES], run=Run(time=time))
+    first_id = warehouse.next_id(VALUES)
     versions.open_version(warehouse, name or f"copia-{warehouse.run.name}")
-    return warehouse.read("fact_valores_etf").filter(F.col("valor_etf_id") >= first_id)
+    return warehouse.read(VALUES).filter(F.col("valor_etf_id") >= first_id)
 
 
 def inventory_run_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,9 @@ def inventory_run_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the audit log per stage and month."""
-    return audit.monthly_summary(read_table(spark, data_dir, "log_etapas"))
+    return audit.monthly_summary(read_table(spark, data_dir, AUDIT_LOG))
 
 
 def audit_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stage runs that failed and have not succeeded since."""
-    return audit.open_failures(read_table(spark, data_dir, "log_etapas"))
+    return audit.open_failures(read_table(spark, data_dir, AUDIT_LOG))

@@ -9,13 +9,13 @@ from ghg_ledger.execution import concurrently, pin, scratch_folder, spread
 from ghg_ledger.operators import catalog, catalog_profile
 from ghg_ledger.operators.sector_classifier import propose_sectors
 from ghg_ledger.plans import catalog_load
-from ghg_ledger.plans.catalog_load import DIMENSION
 from ghg_ledger.plans.tables import TableNotEmptyError, reload_dimension
 from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
 from ghg_ledger.sources import catalog_files
 from ghg_ledger.sources.csv_files import read_csv, write_csv
 from ghg_ledger.sources.database import Database, embedded_database
 from ghg_ledger.sources.tables import literal_rows, read_table
+from ghg_ledger.table_names import ACTIVITY, AUDIT_LOG, CATALOG_RECORDS, VALUES, VARIABLES
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_files.records_of_table(read_table(spark, data_dir, "raw_catalogo"))
+    return catalog_files.records_of_table(read_table(spark, data_dir, CATALOG_RECORDS))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,42 +67,42 @@ def catalog_normalize_uids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_screen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each record whether a load would skip, quarantine, reject or load it."""
-    return _by_record(catalog.screen_records(_records(spark, data_dir), read_table(spark, data_dir, DIMENSION)))
+    return _by_record(catalog.screen_records(_records(spark, data_dir), read_table(spark, data_dir, VARIABLES)))
 
 
 def catalog_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the uid problems of the incoming records."""
-    return catalog_profile.integrity_report(_parsed(spark, data_dir), read_table(spark, data_dir, DIMENSION))
+    return catalog_profile.integrity_report(_parsed(spark, data_dir), read_table(spark, data_dir, VARIABLES))
 
 
 def catalog_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the land-sector variables of the catalogue files into a fresh dimension, and return it."""
     warehouse = trial_warehouse(spark, data_dir)
     catalog_load.load_land_variables(warehouse, _files(spark, data_dir))
-    return warehouse.read(DIMENSION).selectExpr("variable_uid", "* EXCEPT (variable_uid)")
+    return warehouse.read(VARIABLES).selectExpr("variable_uid", "* EXCEPT (variable_uid)")
 
 
 def catalog_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the other sectors' variables of the catalogue files to the stored dimension, and return it."""
     warehouse, files = concurrently(
-        spark, lambda: trial_warehouse(spark, data_dir, copied=[DIMENSION]), lambda: _files(spark, data_dir)
+        spark, lambda: trial_warehouse(spark, data_dir, copied=[VARIABLES]), lambda: _files(spark, data_dir)
     )
     catalog_load.add_other_variables(warehouse, files)
-    return warehouse.read(DIMENSION).selectExpr("variable_uid", "* EXCEPT (variable_uid)")
+    return warehouse.read(VARIABLES).selectExpr("variable_uid", "* EXCEPT (variable_uid)")
 
 
 def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the audit rows of a full and an incremental load of the records, and return them with their counters."""
     warehouse = trial_warehouse(spark, data_dir)
-    catalog_load.audit_loads(warehouse, _records(spark, data_dir), read_table(spark, data_dir, DIMENSION))
+    catalog_load.audit_loads(warehouse, _records(spark, data_dir), read_table(spark, data_dir, VARIABLES))
     layout = ", ".join([*(f"{name} bigint" for name in catalog_profile.LOAD_COUNTERS), "conteo_coincide boolean"])
-    logged = warehouse.read("log_etapas").withColumn("counters", F.from_json("detalle", layout))
+    logged = warehouse.read(AUDIT_LOG).withColumn("counters", F.from_json("detalle", layout))
     return logged.select("etapa", "resultado", "counters.*", "mensaje", "detalle")
 
 
 def catalog_reload_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the dimension without and then with permission, and count three tables at each step."""
-    names = (DIMENSION, "fact_valores_etf", "fact_datos_actividad")
+    names = (VARIABLES, VALUES, ACTIVITY)
     warehouse, variables = concurrently(
         spark,
         lambda: trial_warehouse(spark, data_dir, copied=names),
@@ -110,9 +110,9 @@ def catalog_reload_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before = warehouse.count_rows(*names)
     with suppress(TableNotEmptyError):
-        reload_dimension(warehouse, DIMENSION, variables)
+        reload_dimension(warehouse, VARIABLES, variables)
     refused = warehouse.count_rows(*names)
-    reload_dimension(warehouse, DIMENSION, variables, replace=True)
+    reload_dimension(warehouse, VARIABLES, variables, replace=True)
     counts = zip(names, before, refused, warehouse.count_rows(*names), strict=True)
     return literal_rows(
         spark, counts, "tabla string, filas_antes bigint, filas_sin_permiso bigint, filas_despues bigint"
@@ -132,8 +132,8 @@ def catalog_database_exchange(spark: SparkSession, data_dir: str, database: Data
     Without ``database`` this uses one inside Spark's own process, which a cluster cannot share.
     """
     with nullcontext(database) if database else embedded_database(spark) as target:
-        target.append(spread(read_table(spark, data_dir, DIMENSION)), DIMENSION)
-        return pin(target.read(spark, DIMENSION, "variable_etf_id"))
+        target.append(spread(read_table(spark, data_dir, VARIABLES)), VARIABLES)
+        return pin(target.read(spark, VARIABLES, "variable_etf_id"))
 
 
 def catalog_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,19 +158,19 @@ def catalog_coded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored catalogue per sector."""
-    return catalog_profile.sector_summary(read_table(spark, data_dir, DIMENSION))
+    return catalog_profile.sector_summary(read_table(spark, data_dir, VARIABLES))
 
 
 def key_emission_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot-check the stored emission variables of twelve key land-sector categories."""
-    return catalog_profile.emission_variables(read_table(spark, data_dir, DIMENSION))
+    return catalog_profile.emission_variables(read_table(spark, data_dir, VARIABLES))
 
 
 def catalog_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where incoming records redefine stored variables, which an append-only load ignores."""
-    return catalog.release_drift(_parsed(spark, data_dir), read_table(spark, data_dir, DIMENSION))
+    return catalog.release_drift(_parsed(spark, data_dir), read_table(spark, data_dir, VARIABLES))
 
 
 def variable_sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a sector for each named record from what the stored variables' names teach."""
-    return _by_record(propose_sectors(read_table(spark, data_dir, DIMENSION), _records(spark, data_dir)))
+    return _by_record(propose_sectors(read_table(spark, data_dir, VARIABLES), _records(spark, data_dir)))

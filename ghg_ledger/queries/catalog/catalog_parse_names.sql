@@ -1,3 +1,4 @@
+-- "gases" holds the gas labels with their codes, and "keywords" the measure keywords of the record's sector.
 WITH split AS (
     SELECT registro_id, sector, regexp_extract_all(coalesce(name, ''), '\[([^\]]+)\]', 1) AS tokens,
            MAP {'CO₂': 'CO2', 'CH₄': 'CH4', 'N₂O': 'N2O', 'Aggregate GHGs': 'GHG_AGG', 'HFCs': 'HFC',

@@ -1,3 +1,4 @@
+-- Each record with the sector that its role node stands for.
 SELECT *,
        CASE role_node_uid
            WHEN '43bc1534-201c-416b-a348-e5866d69dddb' THEN 'agriculture'

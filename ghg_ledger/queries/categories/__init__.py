@@ -6,39 +6,37 @@ from ghg_ledger.operators import bridge, tree
 from ghg_ledger.operators.activity import national_totals
 from ghg_ledger.operators.versions import active_version, of_version
 from ghg_ledger.sources.tables import read_table, read_tables
-
-_CATEGORIES = "dim_categorias_ipcc"
-_VARIABLES = "dim_variables_etf"
+from ghg_ledger.table_names import ACTIVITY, CATEGORIES, VARIABLES, VERSIONS
 
 
 def category_tree_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every category with each of its ancestors, their distance and the path between them."""
-    return tree.closure(read_table(spark, data_dir, _CATEGORIES))
+    return tree.closure(read_table(spark, data_dir, CATEGORIES))
 
 
 def category_tree_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every category reaches a root, and at the depth its level claims."""
-    return tree.check_tree(read_table(spark, data_dir, _CATEGORIES))
+    return tree.check_tree(read_table(spark, data_dir, CATEGORIES))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll national activity and emission totals up the category tree."""
-    facts, categories = read_tables(spark, data_dir, "fact_datos_actividad", _CATEGORIES)
+    facts, categories = read_tables(spark, data_dir, ACTIVITY, CATEGORIES)
     return tree.roll_up(national_totals(facts), categories)
 
 
 def bridge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the code, measure and gas combinations that lead to more than one stored variable."""
-    return bridge.key_collisions(read_table(spark, data_dir, _VARIABLES))
+    return bridge.key_collisions(read_table(spark, data_dir, VARIABLES))
 
 
 def bridge_to_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reporting variable of each national total of the active version."""
-    facts, versions = read_tables(spark, data_dir, "fact_datos_actividad", "dim_versiones")
+    facts, versions = read_tables(spark, data_dir, ACTIVITY, VERSIONS)
     current = of_version(facts, active_version(versions))
-    return bridge.bridge_totals(current, *read_tables(spark, data_dir, _CATEGORIES, _VARIABLES)).drop("variable_etf_id")
+    return bridge.bridge_totals(current, *read_tables(spark, data_dir, CATEGORIES, VARIABLES)).drop("variable_etf_id")
 
 
 def bridge_nearest_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each category the nearest level of the tree at which its emissions can be reported."""
-    return bridge.nearest_reporting_level(*read_tables(spark, data_dir, _CATEGORIES, _VARIABLES))
+    return bridge.nearest_reporting_level(*read_tables(spark, data_dir, CATEGORIES, VARIABLES))

@@ -6,23 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.operators import constraints, quality
 from ghg_ledger.operators.activity import REQUIRED_STAGING_COLUMNS
-from ghg_ledger.plans.quality import CONTROLS, record_scores
+from ghg_ledger.plans.quality import record_scores
 from ghg_ledger.plans.tables import append_checked
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
+from ghg_ledger.table_names import (
+    ACTIVITY,
+    AUDIT_LOG,
+    CATEGORIES,
+    CONTROLS,
+    DEPARTMENTS,
+    DOCUMENTS,
+    STAGED_ACTIVITY,
+    VALUES,
+    VARIABLES,
+    VERSIONS,
+    YEARS,
+)
 from ghg_ledger.warehouse.seeds import seed_table
 
-_STAGING = "raw_afolu_datos"
-_FACTS = "fact_datos_actividad"
-_VALUES = "fact_valores_etf"
-_VARIABLES = "dim_variables_etf"
-_CATEGORIES = "dim_categorias_ipcc"
-
 
 def _reader(spark: SparkSession, data_dir: str) -> constraints.TableReader:
     """Read the extract's tables by name; the years, which an extract does not hold, are the built-in ones."""
-    return lambda name: seed_table(spark, name) if name == "dim_anhos" else read_table(spark, data_dir, name)
+    return lambda name: seed_table(spark, name) if name == YEARS else read_table(spark, data_dir, name)
 
 
 def _recorded(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
@@ -33,13 +40,13 @@ def _recorded(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFram
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find staged activity rows that lack a value which the fact table requires."""
-    missing = constraints.missing_values(read_table(spark, data_dir, _STAGING), REQUIRED_STAGING_COLUMNS)
+    missing = constraints.missing_values(read_table(spark, data_dir, STAGED_ACTIVITY), REQUIRED_STAGING_COLUMNS)
     return missing.select("id", "columna", "archivo_origen")
 
 
 def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that break a range or value-list rule."""
-    tables = (_STAGING, _CATEGORIES, _VARIABLES, _VALUES, "json_generados", "log_etapas")
+    tables = (STAGED_ACTIVITY, CATEGORIES, VARIABLES, VALUES, DOCUMENTS, AUDIT_LOG)
     return constraints.domain_violations(_reader(spark, data_dir), tables)
 
 
@@ -51,37 +58,37 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that name a version, year, department, category or variable that does not exist."""
-    return constraints.orphans(_reader(spark, data_dir), (_FACTS, _VALUES, "json_generados", _CATEGORIES))
+    return constraints.orphans(_reader(spark, data_dir), (ACTIVITY, VALUES, DOCUMENTS, CATEGORIES))
 
 
 def check_reporting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reported values that contradict their variable's flags, their version's years or their own type."""
-    return constraints.reporting_rule_breaks(*read_tables(spark, data_dir, _VALUES, _VARIABLES, "dim_versiones"))
+    return constraints.reporting_rule_breaks(*read_tables(spark, data_dir, VALUES, VARIABLES, VERSIONS))
 
 
 def activity_facts_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the activity facts to an empty table under all its constraints, and return those it refuses."""
-    warehouse = trial_warehouse(spark, data_dir, borrowed=["dim_versiones", "dim_departamentos", _CATEGORIES])
-    warehouse.replace("dim_anhos", seed_table(spark, "dim_anhos"))
-    refused = append_checked(warehouse, _FACTS, read_table(spark, data_dir, _FACTS), order="dato_actividad_id")
+    warehouse = trial_warehouse(spark, data_dir, borrowed=[VERSIONS, DEPARTMENTS, CATEGORIES])
+    warehouse.replace(YEARS, seed_table(spark, YEARS))
+    refused = append_checked(warehouse, ACTIVITY, read_table(spark, data_dir, ACTIVITY), order="dato_actividad_id")
     return refused.select("dato_actividad_id", "version_id", *ACTIVITY_KEY, "error")
 
 
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of reported values left empty, per version, year and sector."""
-    return quality.completeness(*read_tables(spark, data_dir, _VALUES, _VARIABLES))
+    return quality.completeness(*read_tables(spark, data_dir, VALUES, VARIABLES))
 
 
 def quality_area_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the hectares summed over departments with the national figure."""
-    return quality.area_consistency(read_table(spark, data_dir, _FACTS))
+    return quality.area_consistency(read_table(spark, data_dir, ACTIVITY))
 
 
 def quality_scorecard(
     spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] = quality.THRESHOLDS
 ) -> DataFrame:
     """Judge completeness and consistency against ``thresholds``, and return the verdicts as recorded."""
-    tables = read_tables(spark, data_dir, _VALUES, _VARIABLES, _FACTS, _CATEGORIES)
+    tables = read_tables(spark, data_dir, VALUES, VARIABLES, ACTIVITY, CATEGORIES)
     return _recorded(spark, data_dir, quality.completeness_and_consistency(*tables, thresholds))
 
 
@@ -89,5 +96,5 @@ def quality_accuracy_timeliness(
     spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] = quality.THRESHOLDS
 ) -> DataFrame:
     """Judge the shares of outlying and of not yet submitted figures, and return the verdicts as recorded."""
-    tables = read_tables(spark, data_dir, _VALUES, _VARIABLES, _FACTS, "dim_versiones", "log_etapas")
+    tables = read_tables(spark, data_dir, VALUES, VARIABLES, ACTIVITY, VERSIONS, AUDIT_LOG)
     return _recorded(spark, data_dir, quality.accuracy_and_timeliness(*tables, thresholds))

@@ -6,6 +6,16 @@ from ghg_ledger.execution import scratch_folder
 from ghg_ledger.sources.tables import read_table, read_tables
 from ghg_ledger.streaming import jobs
 from ghg_ledger.streaming.arrivals import replay
+from ghg_ledger.table_names import (
+    AUDIT_LOG,
+    CATALOG_RECORDS,
+    INBOX,
+    STAGED_ACTIVITY,
+    STAGED_DOCUMENTS,
+    VALUES,
+    VARIABLES,
+    VERSIONS,
+)
 
 
 def _backfill(job: type[jobs.StreamJob], spark: SparkSession, data_dir: str, streamed: str, *static: str) -> DataFrame:
@@ -16,29 +26,29 @@ def _backfill(job: type[jobs.StreamJob], spark: SparkSession, data_dir: str, str
 
 def stream_sector_values_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current reported values as sector documents and their corrections arrive."""
-    return _backfill(jobs.CurrentValues, spark, data_dir, "raw_sector_json", "dim_variables_etf")
+    return _backfill(jobs.CurrentValues, spark, data_dir, STAGED_DOCUMENTS, VARIABLES)
 
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the activity rows of each arriving workbook once, and count them per file."""
-    return _backfill(jobs.WorkbookInbox, spark, data_dir, "archivos_entrada")
+    return _backfill(jobs.WorkbookInbox, spark, data_dir, INBOX)
 
 
 def stream_catalog_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each new catalogue variable once as records arrive."""
-    return _backfill(jobs.NewVariables, spark, data_dir, "raw_catalogo", "dim_variables_etf")
+    return _backfill(jobs.NewVariables, spark, data_dir, CATALOG_RECORDS, VARIABLES)
 
 
 def stream_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per category and year while activity rows and their corrections arrive."""
-    return _backfill(jobs.ActivityTotals, spark, data_dir, "raw_afolu_datos")
+    return _backfill(jobs.ActivityTotals, spark, data_dir, STAGED_ACTIVITY)
 
 
 def stream_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the coverage of each version and sector current while reported values arrive."""
-    return _backfill(jobs.Coverage, spark, data_dir, "fact_valores_etf", "dim_versiones", "dim_variables_etf")
+    return _backfill(jobs.Coverage, spark, data_dir, VALUES, VERSIONS, VARIABLES)
 
 
 def stream_audit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stage runs and failures per day as audit rows arrive."""
-    return _backfill(jobs.DailyAudit, spark, data_dir, "log_etapas")
+    return _backfill(jobs.DailyAudit, spark, data_dir, AUDIT_LOG)

@@ -6,44 +6,50 @@ from ghg_ledger.operators import submission_checks
 from ghg_ledger.operators.submissions import ELEMENT_KEY, collapse, conflicts, documents_to_unify, elements_to_unify
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.plans import submissions
-from ghg_ledger.plans.submissions import DOCUMENTS
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.sources.sector_json import VALUE_COLUMNS
 from ghg_ledger.sources.tables import read_table, read_tables
-
-_VARIABLES = "dim_variables_etf"
-_VERSIONS = "dim_versiones"
+from ghg_ledger.table_names import (
+    ACTIVITY,
+    AUDIT_LOG,
+    CATEGORIES,
+    DOCUMENTS,
+    STAGED_DOCUMENTS,
+    VALUES,
+    VARIABLES,
+    VERSIONS,
+)
 
 
 def sector_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and record the active version's documents, one per submission sector and year."""
-    warehouse = trial_warehouse(spark, data_dir, borrowed=["fact_valores_etf", _VARIABLES, _VERSIONS])
+    warehouse = trial_warehouse(spark, data_dir, borrowed=[VALUES, VARIABLES, VERSIONS])
     return submissions.build_sector_submissions(warehouse).documents.drop("parte")
 
 
 def afolu_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the land-sector submission from the activity facts, and return the elements of its files."""
-    sources = ["fact_datos_actividad", "dim_categorias_ipcc", _VARIABLES, _VERSIONS]
+    sources = [ACTIVITY, CATEGORIES, VARIABLES, VERSIONS]
     warehouse = trial_warehouse(spark, data_dir, borrowed=sources)
     return submissions.build_land_submission(warehouse).read_back().select(*ELEMENT_KEY, "valor_tipo", "valor_numerico")
 
 
 def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sectors into the unified submission, and return the elements of its files."""
-    warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS], borrowed=["raw_sector_json", _VERSIONS])
+    warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS], borrowed=[STAGED_DOCUMENTS, VERSIONS])
     return submissions.merge_submissions(warehouse).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
 
 
 def submission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variables and years on which the documents to be unified disagree."""
-    delivered, built, versions = read_tables(spark, data_dir, "raw_sector_json", DOCUMENTS, _VERSIONS)
+    delivered, built, versions = read_tables(spark, data_dir, STAGED_DOCUMENTS, DOCUMENTS, VERSIONS)
     elements = elements_to_unify(documents_to_unify(delivered, built, active_version(versions)))
     return conflicts(elements, collapse(elements))
 
 
 def submission_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every built document against the catalogue and its own year range."""
-    return submission_checks.validate(*read_tables(spark, data_dir, DOCUMENTS, _VARIABLES))
+    return submission_checks.validate(*read_tables(spark, data_dir, DOCUMENTS, VARIABLES))
 
 
 def submission_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def submission_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each document's stored state up to date from the logged validations and uploads."""
     warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS])
-    return submissions.update_states(warehouse, read_table(spark, data_dir, "log_etapas"))
+    return submissions.update_states(warehouse, read_table(spark, data_dir, AUDIT_LOG))
 
 
 def submission_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +70,4 @@ def submission_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find built documents that no longer match the reported values."""
-    return submission_checks.reconcile(*read_tables(spark, data_dir, DOCUMENTS, "fact_valores_etf", _VARIABLES))
+    return submission_checks.reconcile(*read_tables(spark, data_dir, DOCUMENTS, VALUES, VARIABLES))

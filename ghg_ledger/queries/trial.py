@@ -10,6 +10,7 @@ from ghg_ledger.execution import scratch_folder
 from ghg_ledger.plans.setup import import_tables
 from ghg_ledger.sources.folders import restore_inbox
 from ghg_ledger.sources.tables import read_table
+from ghg_ledger.table_names import INBOX
 from ghg_ledger.warehouse import Run, Warehouse
 
 
@@ -40,5 +41,5 @@ def trial_warehouse(
 
 def trial_inbox(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
     """Return the extract's archived files of one kind, restored to a folder and read from there."""
-    archive = read_table(spark, data_dir, "archivos_entrada").filter(F.col("ruta").endswith(suffix))
+    archive = read_table(spark, data_dir, INBOX).filter(F.col("ruta").endswith(suffix))
     return restore_inbox(archive, scratch_folder(spark, "inbox"))

@@ -6,25 +6,25 @@ from ghg_ledger.operators import sector_values, series, views
 from ghg_ledger.operators.outliers import find_outliers
 from ghg_ledger.operators.versions import active_version, of_version, previous_version
 from ghg_ledger.plans import values_load
-from ghg_ledger.plans.values_load import VALUES
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.sources.sector_json import VALUE_COLUMNS, parse_documents
 from ghg_ledger.sources.tables import read_table, read_tables
+from ghg_ledger.table_names import ACTIVITY, CATEGORIES, STAGED_DOCUMENTS, VALUES, VARIABLES, VERSIONS
 
-_DIMENSIONS = ("dim_versiones", "dim_variables_etf")
+_DIMENSIONS = (VERSIONS, VARIABLES)
 _STAR = (VALUES, *_DIMENSIONS)
 _LOADED_COLUMNS = (*VALUE_KEY, "valor_etf_id", *VALUE_COLUMNS, "descripcion", "origen")
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = read_table(spark, data_dir, "raw_sector_json").select("id", "contenido")
+    deliveries = read_table(spark, data_dir, STAGED_DOCUMENTS).select("id", "contenido")
     return sector_values.delivered_elements(parse_documents(deliveries))
 
 
 def sector_documents_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered sector documents, and return each with the years and release it covers."""
-    deliveries = read_table(spark, data_dir, "raw_sector_json")
+    deliveries = read_table(spark, data_dir, STAGED_DOCUMENTS)
     landed = values_load.land_documents(trial_warehouse(spark, data_dir), deliveries)
     description = ("legible", "anho_desde", "anho_hasta", "metadata_ver", "data_version", "valores")
     return landed.select("id", "sector", "archivo_origen", *description)
@@ -38,7 +38,7 @@ def sector_values_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_values_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered elements that cannot be loaded, each with its reason."""
     screened = sector_values.screen_elements(
-        _elements(spark, data_dir), read_table(spark, data_dir, "dim_variables_etf")
+        _elements(spark, data_dir), read_table(spark, data_dir, VARIABLES)
     )
     return sector_values.rejected_elements(screened)
 
@@ -46,13 +46,13 @@ def sector_values_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_values_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered documents into the active version, and return all reported values."""
     warehouse = trial_warehouse(spark, data_dir, copied=[VALUES], borrowed=_DIMENSIONS)
-    values_load.load_sector_values(warehouse, read_table(spark, data_dir, "raw_sector_json"))
+    values_load.load_sector_values(warehouse, read_table(spark, data_dir, STAGED_DOCUMENTS))
     return warehouse.read(VALUES).select("version_id", *_LOADED_COLUMNS)
 
 
 def afolu_values_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the land sector's national totals as reported values, and return the active version's values."""
-    sources = [*_DIMENSIONS, "fact_datos_actividad", "dim_categorias_ipcc"]
+    sources = [*_DIMENSIONS, ACTIVITY, CATEGORIES]
     warehouse = trial_warehouse(spark, data_dir, copied=[VALUES], borrowed=sources)
     values_load.publish_land_values(warehouse)
     return of_version(warehouse.read(VALUES), warehouse.active_version()).select(*_LOADED_COLUMNS)
@@ -86,7 +86,7 @@ def key_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_recalculation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the active version added, dropped or recalculated against the one before."""
-    values, versions = read_tables(spark, data_dir, VALUES, "dim_versiones")
+    values, versions = read_tables(spark, data_dir, VALUES, VERSIONS)
     current = active_version(versions)
     return series.recalculations(values, previous_version(versions, current), current)
 
@@ -106,13 +106,13 @@ def unreported_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of years in which a variable of the active version reports nothing."""
-    values, versions = read_tables(spark, data_dir, VALUES, "dim_versiones")
+    values, versions = read_tables(spark, data_dir, VALUES, VERSIONS)
     return series.reporting_gaps(values, active_version(versions))
 
 
 def series_trend_extrapolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each numeric series of the active version to the last inventory year by its recent trend."""
-    values, versions = read_tables(spark, data_dir, VALUES, "dim_versiones")
+    values, versions = read_tables(spark, data_dir, VALUES, VERSIONS)
     return series.extrapolate(values, active_version(versions))
 
 

@@ -1,3 +1,4 @@
+-- "notation" holds the notation keys: bit flag and label.
 WITH notation (valor_nk, label) AS (
     VALUES (8, 'C'), (32, 'NA'), (256, 'NO'), (512, 'NE'), (1024, 'IE'), (2048, 'C'), (131072, 'C')
 )

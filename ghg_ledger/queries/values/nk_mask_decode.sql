@@ -1,3 +1,4 @@
+-- The numbers are the bit flags of the notation keys.
 SELECT valor_etf_id, valor_nk,
        CASE WHEN valor_nk IS NOT NULL THEN concat_ws(',',
            if((valor_nk & (8 + 2048 + 131072)) != 0, 'C', NULL), if((valor_nk & 1024) != 0, 'IE', NULL),

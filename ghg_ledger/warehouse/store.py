@@ -12,6 +12,7 @@ from ghg_ledger.execution import concurrently
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.schemas import TABLES, FromRun, Table
 from ghg_ledger.sources.folders import Folder
+from ghg_ledger.table_names import VERSIONS
 from ghg_ledger.warehouse.folder_tables import FolderTable, VersionedTable
 from ghg_ledger.warehouse.sql_catalog import SqlCatalog
 
@@ -64,7 +65,7 @@ class Warehouse:
         return self.table(name).read()
 
     def active_version(self) -> Row | None:
-        return active_version(self.read("dim_versiones"))
+        return active_version(self.read(VERSIONS))
 
     def count_rows(self, *names: str) -> list[int]:
         return concurrently(self.spark, *[self.read(name).count for name in names])

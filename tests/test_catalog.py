@@ -10,11 +10,12 @@ import pytest
 
 from ghg_ledger.operators.catalog import parse_variables
 from ghg_ledger.operators.sector_classifier import propose_sectors
-from ghg_ledger.plans.catalog_load import DIMENSION, add_other_variables, load_land_variables
+from ghg_ledger.plans.catalog_load import add_other_variables, load_land_variables
 from ghg_ledger.plans.tables import TableNotEmptyError
 from ghg_ledger.queries import catalog, equivalent_sql
 from ghg_ledger.sources.catalog_files import RECORD_FLAGS, RECORD_TEXTS, read_catalogs, records_of_files, release_info
 from ghg_ledger.sources.tables import read_table
+from ghg_ledger.table_names import VARIABLES
 from tests.deliveries import archived_files, catalog_file, inbox, naive_release, record
 from tests.support import assert_same_rows, audit_rows, reported, rows_of, sample_extract, sql_rows, table_of, uid
 
@@ -95,7 +96,7 @@ def test_full_load_accounts_for_every_record_and_replaces_only_when_told(spark,
     loaded = [(1, uid(2), None), (2, uid(1), None)]
 
     load_land_variables(warehouse, files)
-    assert rows_of(warehouse.read(DIMENSION), "variable_etf_id", "variable_uid", "node_uid") == loaded
+    assert rows_of(warehouse.read(VARIABLES), "variable_etf_id", "variable_uid", "node_uid") == loaded
     assert sorted(row["motivo"] for row in csv_rows(warehouse, "catalog_quarantine")) == [
         "invalid_uid", "null_uid", "repeat"
     ]
@@ -108,7 +109,7 @@ def test_full_load_accounts_for_every_record_and_replaces_only_when_told(spark,
         load_land_variables(warehouse, files)
     assert warehouse.count_rows("fact_valores_etf") == [1]
     load_land_variables(warehouse, files, replace=True)
-    assert rows_of(warehouse.read(DIMENSION), "variable_etf_id", "variable_uid", "node_uid") == loaded
+    assert rows_of(warehouse.read(VARIABLES), "variable_etf_id", "variable_uid", "node_uid") == loaded
     assert warehouse.count_rows("fact_valores_etf") == [0]
 
     log = audit_rows(warehouse)
@@ -118,13 +119,13 @@ def test_full_load_accounts_for_every_record_and_replaces_only_when_told(spark,
 
 
 def test_a_second_incremental_load_adds_nothing(spark, warehouse):
-    warehouse.replace(DIMENSION, table_of(spark, DIMENSION, [{"variable_etf_id": 2**40, "variable_uid": uid(1)}]))
+    warehouse.replace(VARIABLES, table_of(spark, VARIABLES, [{"variable_etf_id": 2**40, "variable_uid": uid(1)}]))
     files = inbox(
         spark, {"a.json.lzma": catalog_file(record(uid(1), "energy"), record(uid(2), "ippu"), record(uid(3)))}
     )
     outcomes = [add_other_variables(warehouse, files) for _ in range(2)]
     assert [(outcome.result, outcome.counters["total_insertadas"]) for outcome in outcomes] == [("ok", 1), ("ok", 0)]
-    assert rows_of(warehouse.read(DIMENSION), "variable_etf_id", "variable_uid") == [
+    assert rows_of(warehouse.read(VARIABLES), "variable_etf_id", "variable_uid") == [
         (2**40, uid(1)), (2**40 + 1, uid(2))
     ]
 
@@ -195,7 +196,7 @@ def test_proposed_sectors_agree_with_roles_that_the_model_never_saw(spark, scale
 
 def test_classifier_copes_with_sectors_missing_from_training(spark):
     examples = {"[5.A Landfills]": "waste", "[1.A Boilers]": "energy", "[9 Boilers]": "unknown"}
-    variables = table_of(spark, DIMENSION, [{"nombre_completo": name, "sector": s} for name, s in examples.items()])
+    variables = table_of(spark, VARIABLES, [{"nombre_completo": name, "sector": s} for name, s in examples.items()])
     incoming = table_of(spark, "raw_catalogo", [{"name": name} for name in ("old LANDFILLS", "[1.B Other]", "", None)])
     proposals = propose_sectors(variables, incoming.withColumnRenamed("registro_id", "orden"))
     assert rows_of(proposals) == [(1, None, "waste"), (2, None, "energy")]

@@ -1,3 +1,6 @@
+import json
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,6 +29,30 @@ def test_from_files_to_the_coverage_view(tmp_path, capsys):
     assert [row[:-1] for row in rows_of(pq.read_table(output))] == [("1BTR", "waste", 1990, 1992, 2, 1, 1)]
 
 
+def test_from_an_exported_sheet_to_a_submission_of_a_new_version(tmp_path):
+    inbox, tree, output = tmp_path / "inbox", tmp_path / "tree.parquet", tmp_path / "built"
+    inbox.mkdir()
+    (inbox / "release.json.lzma").write_bytes(catalog_file(record(uid(1))))
+    titles = "anho,departamento,codigo_ipcc,tipo_dato_actividad,unidad_actividad,dato_actividad"
+    (inbox / "cattle.csv").write_text(f"{titles}\n2000,Central,3.A,emision,kt,1.5\n2000,ITAPUA,3.A,emision,kt,2\n")
+    category = {"codigo_ipcc": "3.A", "sector": "Agricultura", "nivel": 2, "nombre_es": "Ganado"}
+    pq.write_table(pa.Table.from_pylist([category]), tree)
+    warehouse = [str(tmp_path / "warehouse"), "--prefix", "land_"]
+
+    cli.main(["create", *warehouse])
+    cli.main(["load-catalog", *warehouse, str(inbox)])
+    cli.main(["append", *warehouse, "dim_categorias_ipcc", str(tree), "codigo_ipcc"])
+    cli.main(["load-exports", *warehouse, str(inbox)])
+    cli.main(["publish", *warehouse])
+    cli.main(["open-version", *warehouse, "next"])
+    cli.main(["activate-version", *warehouse, "5"])
+    cli.main(["--output", str(output), "build", *warehouse, "sectors"])
+
+    assert rows_of(pq.read_table(output), "sector", "anho", "valores") == [("afolu", 2000, 1)]
+    (file,) = tmp_path.glob("warehouse/submissions/sectors/*/*.json")
+    assert json.loads(file.read_text()) == json.loads(document(element(uid(1), 2000, 3.5)))
+
+
 def test_a_mistyped_warehouse_is_not_created(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["verify", str(tmp_path / "typo")])

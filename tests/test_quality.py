@@ -2,8 +2,9 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 from ghg_ledger.operators.quality import accuracy_and_timeliness
-from ghg_ledger.plans.quality import CONTROLS, score_warehouse
+from ghg_ledger.plans.quality import score_warehouse
 from ghg_ledger.plans.setup import import_tables
+from ghg_ledger.table_names import CONTROLS
 from tests.support import rows_of, sample_extract, table_of
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1, tzinfo=UTC) for month in range(1, 5))

@@ -66,7 +66,7 @@ def test_variance_splice_interpolates_where_peers_do_not_move_along(spark):
     assert rows_of(splice_by_variance(points).drop("correlacion")) == rows_of(interpolate(points))
 
 
-def test_variance_splice_keeps_known_values_and_beats_interpolation_on_held_out_years(spark):
+def test_variance_splice_keeps_known_values_and_is_as_close_as_interpolation_on_held_out_years(spark):
     points = known_points(read_table(spark, sample_extract("sf0.1"), "fact_datos_actividad"))
     held_out = "pmod(xxhash64(departamento_id, categoria_id, anho), 10) = 0"
     training = points.filter(f"NOT {held_out}")

@@ -13,11 +13,10 @@ from ghg_ledger.plans.tables import append_checked, upsert_facts
 from ghg_ledger.queries import administration
 from ghg_ledger.schemas import dependants
 from ghg_ledger.sources.tables import literal_rows
+from ghg_ledger.table_names import VALUES
 from ghg_ledger.warehouse import Run, Warehouse
 from tests.support import assert_same_rows, rows_of, sql_rows, stop_at, table_of
 
-VALUES = "fact_valores_etf"
-
 
 def test_a_new_warehouse_has_all_objects_and_passes_verification(spark, data_dir):
     objects = rows_of(administration.warehouse_create(spark, data_dir))
