@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from ghg_ledger.execution import concurrently, scratch_folder, shared_folder, spread
+from ghg_ledger.sources.database import embedded_database
 
 
 def session_without_shared_folder(master):
@@ -19,11 +20,13 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_a_cluster_never_falls_back_to_a_local_folder_or_database(master):
     session, chosen = session_without_shared_folder(master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
     assert not chosen
+    with pytest.raises(RuntimeError, match="embedded database"), embedded_database(session):
+        pass
 
 
 def test_a_single_machine_gets_a_temporary_folder():
