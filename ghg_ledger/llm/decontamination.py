@@ -47,7 +47,7 @@ class LeakRules:
     ``passages_per_search`` passages, which bounds what is broadcast.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     overlap_alone: float = 0.75
     overlap_with_answer: float = 0.55
     closing_words: int = 4

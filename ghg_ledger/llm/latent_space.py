@@ -25,8 +25,9 @@ from ghg_ledger.llm.words import Words
 BLOCK_WORDS = 8
 PASSAGE_WORDS = 64
 
-_ROWS_PER_STEP = 1024
-_PASSAGES_PER_STEP = 4096
+_ROWS_PER_STEP = 512
+_PASSAGES_PER_STEP = 2048
+_RARE_COUNT = 32
 _CELLS_PER_ROW = 1 << 14
 _SPLITS_PER_SUM = 8
 # The first two bytes, in UTF-8, of typographic spaces, dashes and quotation marks; and a no-break space.
@@ -89,17 +90,17 @@ def _add_gram_product(shared: Broadcast, total: np.ndarray, passages: np.ndarray
     idf, weighted_probe = shared.value
     rows, terms, counts = _term_counts(passages)
     squared_norms = np.bincount(rows, (idf[terms] * counts) ** 2).astype(np.float32)
-    images = np.pad(sum_rows(weighted_probe, passages) / squared_norms[:, None], [(1, 0), (0, 0)])
-    cells = np.sort(passages.astype(np.int64) << 32 | np.arange(1, len(passages) + 1)[:, None], axis=None)
+    images = sum_rows(weighted_probe, passages) / squared_norms[:, None]
+    cells = np.sort((passages.astype(np.int64) << 32 | np.arange(len(passages))[:, None])[passages > 0])
     firsts = np.flatnonzero(arrays.run_heads(cells >> 32))
     terms, counts, picks = cells[firsts] >> 32, np.diff(firsts, append=len(cells)), cells & 0xFFFFFFFF
-    # Each round adds up a term's images four at a time, until one is left.
-    while len(terms):
-        grouped, counts = padded_rows(picks, counts, 4)
-        images = sum_rows(images, np.pad(grouped, [(1, 0), (0, 0)]))
-        firsts, done = arrays.bounds_of(counts)[:-1] + 1, counts == 1
-        total[terms[done]] += images[firsts[done]]
-        terms, counts, picks = terms[~done], counts[~done], arrays.ranges(firsts[~done], counts[~done])
+    # Rare terms are summed many at a time, frequent ones each by itself.
+    for count in np.unique(counts[counts <= _RARE_COUNT]):
+        rare = np.flatnonzero(counts == count)
+        for some in np.array_split(rare, -(-len(rare) // _ROWS_PER_STEP)):
+            total[terms[some]] += sum_rows(images, picks[firsts[some, None] + np.arange(count)])
+    for term, first, count in zip(*(part[counts > _RARE_COUNT].tolist() for part in (terms, firsts, counts))):
+        total[term] += np.ones(count, images.dtype) @ images.take(picks[first : first + count], axis=0)
 
 
 def _sum_over_passages(
