@@ -4,29 +4,96 @@ Leaf fields are parsed as variants, which remember their JSON type and tell a JS
 missing key. The ``json_*`` functions then accept one type each.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+from ghg_ledger.functions.numbers import parse_decimal
 from ghg_ledger.schemas import DECIMAL
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# A key for what this module adds to a text. It is drawn afresh in every process, so no input can hold it.
+_OWN_KEY = f"k{uuid.uuid4().hex}"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NEXT_BARE_SCALAR = rf'\G((?:"{_STRING_BODY}"|[^-"\w]++)*+)([-+.\w]++)'
+_INEXACT_NUMBER = r"(?=-?[0-9.]{39}|-?[0-9.]++[eE])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _parse_framed(text: Column, layout: StructType) -> Column:
+    """Parse ``text`` as the first of two items, since from_json would ignore whatever trails a value."""
+    item = StructType([*layout, StructField(_OWN_KEY, BooleanType())])
+    frame = StructType([StructField(_OWN_KEY, ArrayType(item)), StructField("misfit", StringType())])
+    return F.from_json(F.concat(F.lit(f'{{"{_OWN_KEY}":['), text, F.lit(f',{{"{_OWN_KEY}":true}}]}}')), frame, _STRICT)
+
+
+def _is_whole(frame: Column) -> Column:
+    items = frame[_OWN_KEY]
+    return frame["misfit"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_OWN_KEY]
+
+
+def _first_item(frame: Column) -> Column:
+    return frame[_OWN_KEY][0].dropFields(_OWN_KEY)
+
+
+def _tag_scalars(text: Column) -> Column:
+    """Start all strings of valid JSON with ``s``, and make other scalars strings that start with ``j``."""
+    return F.regexp_replace(F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'), _NEXT_BARE_SCALAR, '$1"j$2"')
+
+
+def _salvage(tagged: Column, kind: DataType) -> Column:
+    """Read tagged JSON level by level as texts, which fit anything, so that no part can spoil another."""
+    if isinstance(kind, StructType):
+
+        def fields(texts: Column) -> Column:
+            return F.struct(*(_salvage(texts[f"s{field.name}"], field.dataType).alias(field.name) for field in kind))
+
+        as_texts = StructType([StructField(f"s{name}", StringType()) for name in kind.names])
+        return F.when(tagged.startswith("{"), _using(F.from_json(tagged, as_texts), fields))
+    if isinstance(kind, ArrayType):
+        items = F.transform(F.from_json(tagged, "array<string>"), lambda item: _salvage(item, kind.elementType))
+        return F.when(tagged.startswith("["), items)
+    bare = F.substr(tagged, F.lit(2))
+    if isinstance(kind, StringType):
+        return F.when(tagged.rlike("^(s|j(?!null))"), bare)
+    # Of a list or object in a leaf, only the wrapper of keep_digits is ever read.
+    container = F.when(tagged.startswith(f'{{"s{_OWN_KEY}"'), F.replace(tagged, F.lit('"s'), F.lit('"')))
+    other = F.when(tagged.startswith("j"), bare).when(tagged.isNotNull(), container.otherwise("{}"))
+    return F.when(tagged.startswith("s"), bare.cast("variant")).otherwise(F.parse_json(other))
+
 
 def parse_json(text: Column, layout: str) -> Column:
-    """Parse ``text`` to the struct type ``layout``; null unless all of it is valid JSON.
+    """Parse ``text`` to the struct type ``layout``; null unless all of it is a valid JSON object.
 
-    A part that does not fit the layout becomes null and leaves its neighbours alone.
+    A part that does not fit the layout becomes null and leaves its neighbours alone. Of a repeated
+    key, the last counts.
     """
-    # from_json stops reading after the first value, so a closing mark proves that nothing trails it.
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(framed, f"body {layout}, closed boolean, misfit string", _STRICT)
+    kind = DataType.fromDDL(layout)
+
+    def parse(text: Column) -> Column:
+        is_valid = _using(_parse_framed(text, StructType()), _is_whole)
+        salvaged = F.when(is_valid, _using(_tag_scalars(text), lambda tagged: _salvage(tagged, kind)))
+        return _using(_parse_framed(text, kind), lambda f: F.when(_is_whole(f), _first_item(f)).otherwise(salvaged))
+
+    return _using(text, parse)
 
-    def body(frame: Column) -> Column:
-        # from_json gives up a whole list for one odd element; the slower variant cast does not.
-        salvaged = F.when(frame["misfit"].isNotNull(), F.try_variant_get(F.try_parse_json(text), "$", layout))
-        return F.when(frame["closed"], F.coalesce(salvaged, frame["body"]))
 
-    return F.transform(F.array(parsed), body)[0]
+def keep_digits(text: Column, key: str) -> Column:
+    """Prepare JSON so that :func:`json_number` gives every digit of the numbers under ``key``.
+
+    Spark reads a number with an exponent or over 38 digits through a double, so those are wrapped as text.
+    """
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return F.regexp_replace(text, rf'("{spellings}"\s*+:\s*+)({_INEXACT_NUMBER})', f'$1{{"{_OWN_KEY}":"$2"}}')
 
 
 def _if_kind(field: Column, kind: str, result_type: str) -> Column:
@@ -50,4 +117,5 @@ def json_integer(field: Column, result_type: str = "int") -> Column:
 
 def json_number(field: Column) -> Column:
     """Return the field if it is a JSON number that fits ``decimal(38,18)``, else null."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast(DECIMAL))
+    plain = F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast(DECIMAL))
+    return F.coalesce(plain, parse_decimal(F.try_variant_get(field, f"$.{_OWN_KEY}", "string")))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import once, spread
-from ghg_ledger.functions.json_fields import json_integer, json_number, json_string, parse_json
-from ghg_ledger.functions.numbers import parse_decimal, plain_digits
+from ghg_ledger.functions.json_fields import json_integer, json_number, json_string, keep_digits, parse_json
+from ghg_ledger.functions.numbers import plain_digits
 from ghg_ledger.functions.text import recode
 from ghg_ledger.sources.folders import read_files
 from ghg_ledger.vocabulary import PAYLOAD_COLUMNS, RELEASE
@@ -22,13 +22,7 @@ ELEMENT_COLUMNS = ("variable_uid", "anho", *VALUE_COLUMNS, "descripcion")
 _LAYOUT = """struct<
     version: struct<metadata_ver: variant, data_version: variant>,
     data: struct<values: array<struct<
-        variable_uid: variant, year: variant, type: variant, value: variant, description: variant,
-        _digits: string>>>>"""
-
-# Spark reads a number with an exponent or over 38 digits through a double. Such a value is
-# repeated as the text ``_digits`` before parsing, so that no digit is lost.
-_INEXACT_VALUE = r'"value"\s*+:\s*+(-?[0-9.]++[eE][+-]?[0-9]++|-?[0-9.]{39,})'
-_WITH_DIGITS = '$0,"_digits":"$1"'
+        variable_uid: variant, year: variant, type: variant, value: variant, description: variant>>>>"""
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +36,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     A document is readable if all of it is valid JSON with a list at ``data.values``; otherwise the
     other three columns are null.
     """
-    text = F.regexp_replace("contenido", _INEXACT_VALUE, _WITH_DIGITS)
+    text = keep_digits(F.col("contenido"), "value")
     parsed = spread(documents).withColumn("document", once(parse_json(text, _LAYOUT)))
     elements = F.col("document.data.values")
     versions = {
@@ -53,14 +47,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 
 def describe_documents(parsed: DataFrame) -> DataFrame:
-    """Replace the elements of parsed documents by their count and their first and last year."""
+    """Add to parsed documents the count of their elements, and the first and last year of these."""
     years = F.transform("elementos", lambda element: json_integer(element["year"]))
     summary = {
         "anho_desde": F.array_min("anhos"),
         "anho_hasta": F.array_max("anhos"),
         "valores": F.array_size("anhos").cast("bigint"),
     }
-    return parsed.withColumn("anhos", years).withColumns(summary).drop("anhos", "elementos")
+    return parsed.withColumn("anhos", years).withColumns(summary).drop("anhos")
 
 
 def flatten_values(parsed: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
@@ -71,13 +65,12 @@ def flatten_values(parsed: DataFrame, *kept: str, keep_empty: bool = False) -> D
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     elements = parsed.select(*kept, explode("elementos").alias("pos", "element"))
-    kind, value, digits = F.col("valor_tipo"), F.col("element.value"), F.col("element._digits")
-    number = F.when(digits.isNull(), json_number(value)).otherwise(parse_decimal(digits))
+    kind, value = F.col("valor_tipo"), F.col("element.value")
     typed = F.struct(
         json_string(F.col("element.variable_uid")).alias("variable_uid"),
         json_integer(F.col("element.year")).alias("anho"),
         kind,
-        F.when(kind == "numeric", number).alias("valor_numerico"),
+        F.when(kind == "numeric", json_number(value)).alias("valor_numerico"),
         F.when(kind == "NK", json_integer(value)).alias("valor_nk"),
         F.when(kind == "dropdown", json_string(value)).alias("valor_dropdown"),
         json_string(F.col("element.description")).alias("descripcion"),
@@ -100,7 +93,7 @@ def element_json() -> Column:
     return F.concat_ws("", F.rtrim(texts, F.lit("}")), F.concat(F.lit(',"value":'), digits), F.lit("}"))
 
 
-def document_json(elements: Column) -> Column:
-    """Return the document that holds an array of element texts."""
-    version = json.dumps({"metadata_ver": RELEASE, "data_version": "1"}, separators=(",", ":"))
+def document_json(elements: Column, release: str = RELEASE) -> Column:
+    """Return the document of a catalogue ``release`` that holds an array of element texts."""
+    version = json.dumps({"metadata_ver": release, "data_version": "1"}, separators=(",", ":"))
     return F.concat(F.lit(f'{{"version":{version},"data":{{"values":['), F.array_join(elements, ","), F.lit("]}}"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.queries import equivalent_sql
 from ghg_ledger.schemas import DELIVERY_SCHEMAS, TABLES
+from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.warehouse import Warehouse
 
@@ -77,6 +78,11 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with setting(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def reported(warehouse: Warehouse, report: str, *columns: str) -> list[tuple]:
     """Return the rows of all Parquet reports of one name that jobs have left."""
     return rows_of(pq.read_table(Path(warehouse.root.path, "reports", report)), *columns)

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from ghg_ledger.operators.keyed import join_by_key, keep_first
 from ghg_ledger.queries import all_queries
 from ghg_ledger.session import setting
+from tests.support import plan_of
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows):
-    with setting(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_keeping_the_first_row_filters_before_the_shuffle(spark):
     plan = plan_of(keep_first(spark.range(10).withColumn("k", F.col("id") % 2), ["k"], "id"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
@@ -52,7 +48,7 @@ def test_joins_need_no_broadcast_no_cross_product_and_no_python(spark, data_dir,
     "name", ["sector_values_flatten", "sector_values_rejects", "submission_validate", "submission_reconcile"]
 )
 def test_documents_are_parsed_once(spark, data_dir, name):
-    assert plan_of(QUERIES[name](spark, data_dir)).count("from_json(") == 1
+    assert plan_of(QUERIES[name](spark, data_dir)).count("transform(array(regexp_replace(contenido") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir):

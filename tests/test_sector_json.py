@@ -1,6 +1,10 @@
 """Reading and writing sector JSON. The broken documents here are made up for the tests."""
 
-from decimal import Decimal
+import json
+from decimal import ROUND_HALF_UP, Context, Decimal
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ghg_ledger.sources.sector_json import describe_documents, flatten_values, parse_documents
 from tests.deliveries import document, element
@@ -20,6 +24,7 @@ def test_only_whole_valid_documents_with_a_list_are_readable(spark):
     readable = [good, f" {good}\n", '{"data": {"values": []}}', '{"version": 3, "data": {"values": [7]}}']
     unreadable = [good[:-1], good[:-20], good + "}", good + " x", good + good, f"[{good}]", good.replace('"', "'")]
     unreadable += ["", "null", '{"data": {"values": {}}}', '{"data": {"values": ""}}', good.replace(": 1}", ": NaN}")]
+    unreadable += [good + tail for tail in (',"x":1', ',"closed":true} garbage', ",1", '],"x":[1', "]}")]
     verdicts = [legible for _, legible in rows_of(parse(spark, *readable, *unreadable), "id", "legible")]
     assert verdicts == [True] * len(readable) + [False] * len(unreadable)
 
@@ -71,3 +76,85 @@ def test_a_bad_field_or_element_leaves_the_others_alone(spark):
 
 def test_the_last_of_a_repeated_key_counts(spark):
     assert rows_of(flatten(spark, '{"year": 1990, "year": 1991}'), "anho") == [(1991,)]
+
+
+def test_no_key_of_the_input_can_stand_in_for_the_value(spark):
+    rows = flatten(
+        spark,
+        '{"type": "numeric", "value": 1, "_digits": "999"}',
+        '{"type": "numeric", "value": "abc", "_digits": "5"}',
+        '{"type": "numeric", "value": 1e3, "value": 5}',
+    )
+    assert rows_of(rows, "pos", "valor_numerico") == [(0, 1), (1, None), (2, 5)]
+
+
+def test_an_odd_element_beside_a_repeated_key_loses_nothing(spark):
+    rows = flatten(spark, "7", '{"year": 1990, "year": 1991}', '{"type": [{"a": 1, "a": 2}], "year": 1992}')
+    assert rows_of(rows, "pos", "anho") == [(0, None), (1, 1991), (2, 1992)]
+
+
+def json_object(pairs):
+    return "{" + ", ".join(f'"{key}" :{value}' for key, value in pairs) + "}"
+
+
+def json_list(items):
+    return f"[{','.join(items)}]"
+
+
+KEYS = st.sampled_from(["variable_uid", "year", "type", "value", "valu\\u0065", "description", "_digits"])
+NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,21})(\.[0-9]{1,30})?([eE][+-]?[0-9])?", fullmatch=True)
+STRINGS = st.text('{}[]",:\\ej1é', max_size=6).map(json.dumps)
+SCALARS = NUMBERS | STRINGS | st.sampled_from(["null", "true", "1990", '"NK"'])
+VALUES = st.recursive(
+    SCALARS,
+    lambda inner: st.lists(inner).map(json_list) | st.lists(st.tuples(KEYS, inner)).map(json_object),
+    max_leaves=3,
+)
+TYPES = st.sampled_from(['"numeric"', '"NK"', '"dropdown"'])
+TYPED = st.tuples(TYPES, SCALARS, st.lists(st.tuples(KEYS, VALUES), max_size=3))
+ELEMENTS = TYPED.map(lambda drawn: json_object([("type", drawn[0]), ("value", drawn[1]), *drawn[2]]))
+DOCUMENTS = (st.lists(ELEMENTS, max_size=3) | st.lists(ELEMENTS | VALUES, max_size=3)).map(
+    lambda items: json_object([("data", json_object([("values", json_list(items))]))])
+)
+DAMAGED = st.tuples(DOCUMENTS, st.integers(0, 200), st.text('{}[]",:0x ', max_size=2)).map(
+    lambda drawn: drawn[0][: drawn[1]] + drawn[2] + drawn[0][drawn[1] + 1 :]
+)
+
+
+def read_with_python(text):
+    """Return the typed elements of a document, or None if it is unreadable."""
+    try:
+        items = json.loads(text, parse_float=Decimal)["data"]["values"]
+    except (ValueError, KeyError, TypeError):
+        return None
+
+    def typed(item):
+        kind, value = item.get("type"), item.get("value")
+        number = None
+        if kind == "numeric" and type(value) in (int, Decimal) and abs(value) < 10**21:
+            number = Decimal(value).quantize(Decimal("1e-18"), ROUND_HALF_UP, Context(prec=60))
+        texts = map(item.get, ("variable_uid", "type", "description", "value"))
+        uid, kind, note, choice = (text if isinstance(text, str) else None for text in texts)
+        year, key = (x if type(x) is int and -(2**31) <= x < 2**31 else None for x in (item.get("year"), value))
+        number = number if number is not None and number.adjusted() < 20 else None
+        return uid, year, kind, number, key if kind == "NK" else None, choice if kind == "dropdown" else None, note
+
+    return [typed(item if isinstance(item, dict) else {}) for item in items] if isinstance(items, list) else None
+
+
+def test_generated_documents_read_as_in_python(spark):
+    texts = []
+
+    # Examples are only gathered here, so that one Spark job can read them all.
+    @settings(max_examples=600, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+    @given(DOCUMENTS | DAMAGED)
+    def draw(text):
+        texts.append(text)
+
+    draw()
+    parsed = parse(spark, *texts)
+    found = {number: [] if legible else None for number, legible in rows_of(parsed, "id", "legible")}
+    for number, _, *fields in rows_of(flatten_values(parsed, "id").drop("con_valor")):
+        found[number].append(tuple(fields))
+    for number, text in enumerate(texts, 1):
+        assert found[number] == read_with_python(text), text
