@@ -1,13 +1,12 @@
 """Numbers that lie far from the median of their series, measured in median absolute deviations."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
-from ghg_ledger.functions.numbers import exact_difference
 from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.operators.numbering import rank_within
 
@@ -24,8 +23,8 @@ def _middle_pair(column: str) -> dict[str, Column]:
 
 
 def _middles_by_window(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Add the size of each row's series and the middle pair of ``column``, in which a null is too large to hold."""
-    ordered = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
+    """Add the size of each row's series and the middle pair of ``column``."""
+    ordered = Window.partitionBy(*keys).orderBy(column)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = rows.withColumns({"position": F.row_number().over(ordered), "group_size": F.count("*").over(whole)})
     return ranked.withColumns({name: middle.over(whole) for name, middle in _middle_pair(column).items()})
@@ -33,12 +32,23 @@ def _middles_by_window(rows: DataFrame, keys: Sequence[str], column: str) -> Dat
 
 def _middles_by_sort(rows: DataFrame, keys: Sequence[str], column: str, id_column: str) -> DataFrame:
     """Do the same for series of any size, by a sort across tasks."""
-    order = ["overflow", column, id_column]
-    ranked = rank_within(rows.withColumn("overflow", F.isnull(column)).select(*keys, *order), keys, order)
+    ranked = rank_within(rows.select(*keys, column, id_column), keys, [column, id_column])
     middles = [middle.alias(name) for name, middle in _middle_pair(column).items()]
     return pin(join_by_key(rows.drop("group_size"), ranked.groupBy(*keys, "group_size").agg(*middles), keys, "left"))
 
 
+def _parts(number: Column) -> tuple[Column, Column]:
+    """Split a number into its whole part and its fraction, either of which leaves room for exact arithmetic."""
+    return (number - number % 1).cast("decimal(21,0)"), (number % 1).cast("decimal(19,18)")
+
+
+def _distance(larger: Column, smaller: Column) -> Column:
+    """Return a difference of any size as a struct of ``whole`` and ``fraction``, which sorts by its value."""
+    whole, fraction = (first - second for first, second in zip(_parts(larger), _parts(smaller), strict=True))
+    carry = F.when(fraction < 0, -1).when(fraction >= 1, 1).otherwise(0).cast("decimal(1,0)")
+    return F.struct((whole + carry).alias("whole"), (fraction - carry).alias("fraction"))
+
+
 def _measure(numbers: DataFrame, with_middles: Callable[..., DataFrame]) -> DataFrame:
     """Add each number's distance from its series' median, and the middle pair of those distances.
 
@@ -46,22 +56,20 @@ def _measure(numbers: DataFrame, with_middles: Callable[..., DataFrame]) -> Data
     value, to which half the ``gap`` between the two middle values belongs.
     """
     value, low, high = F.col("value"), F.col("value_low"), F.col("value_high")
-    excess = exact_difference(F.greatest(value, low), F.least(value, high))
-    centred = with_middles(numbers, column="value").withColumns({"excess": excess, "gap": exact_difference(high, low)})
-    return with_middles(centred, column="excess").drop("position")
+    distances = {"excess": _distance(F.greatest(value, low), F.least(value, high)), "gap": _distance(high, low)}
+    return with_middles(with_middles(numbers, column="value").withColumns(distances), column="excess").drop("position")
 
 
-def _beyond(factor: int, number_type: str) -> Column:
-    """Return "distance > factor * deviation", doubled on both sides so that nothing is halved."""
-    terms = ("excess", "excess_low", "excess_high", "gap")
-    excess, low, high, gap = (F.col(term).try_cast(number_type) for term in terms)
-    return 2 * excess > factor * (low + high) + (factor - 1) * gap
+def _weighted_sum(weights: Mapping[str, int]) -> tuple[Column, Column]:
+    """Return the whole and the fractional part of a weighted sum of distance columns."""
+    whole, fraction = (sum(F.col(name)[part] * n for name, n in weights.items()) for part in ("whole", "fraction"))
+    return whole, fraction
 
 
-def _half_sum(*terms: str) -> Column:
-    """Return half the sum of up to three decimals as a double, adding them exactly where they fit."""
-    sums = [" + ".join(f"try_cast({term} AS {kind})" for term in terms) for kind in ("decimal(36,18)", "double")]
-    return F.coalesce(*[F.expr(total).cast("double") for total in sums]) / 2
+def _total(whole: Column, fraction: Column) -> Column:
+    """Add the two parts to a double of the right sign. Where they could cancel out, they are added exactly."""
+    exact = whole.try_cast("decimal(15,0)") + fraction.cast("decimal(33,18)")
+    return F.coalesce(exact.cast("double"), whole.cast("double") + fraction.cast("double"))
 
 
 def find_outliers(
@@ -76,7 +84,7 @@ def find_outliers(
     """Return the rows over ``factor`` deviations from their series' median, with ``mediana`` and ``desviacion``.
 
     Series with fewer than ``min_points`` numbers or no deviation are passed over. The verdict is
-    exact for distances below 1e15; larger ones are judged as doubles.
+    exact for numbers of any size.
     """
     numbers = rows.withColumn("value", F.col(column)).filter("value IS NOT NULL")
     sizes = numbers.groupBy(*keys).count()
@@ -89,7 +97,10 @@ def find_outliers(
         by_sort = partial(_middles_by_sort, keys=keys, id_column=id_column)
         measured = _measure(usual, by_window).unionByName(_measure(pin(large), by_sort))
 
-    is_far = F.coalesce(_beyond(factor, "decimal(33,18)"), _beyond(factor, "double"), F.isnull("excess"))
-    far = measured.filter(f"group_size >= {min_points} AND (excess_high > 0 OR gap > 0)").filter(is_far)
-    median, deviation = _half_sum("value_low", "value_high"), _half_sum("excess_low", "excess_high", "gap")
-    return far.select(*rows.columns, median.alias("mediana"), deviation.alias("desviacion"))
+    # Distance and deviation are both doubled, so that nothing is halved.
+    spread = _total(*_weighted_sum({"excess_low": 1, "excess_high": 1, "gap": 1}))
+    beyond = _total(*_weighted_sum({"excess": 2, "excess_low": -factor, "excess_high": -factor, "gap": 1 - factor}))
+    middles = zip(_parts(F.col("value_low")), _parts(F.col("value_high")), strict=True)
+    median = _total(*(low + high for low, high in middles)) / 2
+    far = measured.filter((F.col("group_size") >= min_points) & (spread > 0) & (beyond > 0))
+    return far.select(*rows.columns, median.alias("mediana"), (spread / 2).alias("desviacion"))

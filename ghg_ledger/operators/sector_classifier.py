@@ -1,25 +1,26 @@
 """Proposing a variable's sector from its name, for records whose role is missing or unknown.
 
-The model is multinomial naive Bayes over the terms that best tell the sectors apart, so it is
-trained by aggregation and has a bounded size however large the catalogue is.
+The model is multinomial naive Bayes over all terms that tell the sectors apart. It is a table of weights, made by
+aggregation and applied by a join, so its vocabulary can have any size.
 """
 
+import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
 from ghg_ledger.functions.names import NAMELESS_PREFIX, role_sector
-from ghg_ledger.functions.text import fold_name, recode
+from ghg_ledger.functions.text import fold_name
+from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.vocabulary import SECTORS
 
-_VOCABULARY_SIZE = 20_000
-
 # The chi-squared statistic that chance exceeds one time in twenty, for a term's spread over five sectors.
 _SIGNIFICANT = 9.49
+_SMOOTHING = 0.1
+# Weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
+_WEIGHT_UNIT = 1e-9
 
 
 def _terms(name: str) -> Column:
@@ -27,13 +28,23 @@ def _terms(name: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(fold_name(F.col(name)), F.lit(r"\A\[[0-9]+|\p{L}{2,}"), 0))
 
 
-def _telling_terms(examples: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    """Return the terms that are spread most unevenly over the sectors; units, gases and the like only add noise."""
-    expected = {sector: F.count("*") * (size / sum(sizes.values())) for sector, size in sizes.items()}
-    unevenness = sum((F.count_if(F.col("sector") == sector) - rows) ** 2 / rows for sector, rows in expected.items())
-    scored = examples.select("sector", F.explode("terms").alias("term")).groupBy("term").agg(unevenness.alias("score"))
-    best = scored.orderBy(F.desc("score"), "term").take(_VOCABULARY_SIZE)
-    return [term for term, score in best if score > _SIGNIFICANT] or [term for term, _ in best]
+def _term_weights(examples: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Return each telling term's log-likelihood, in a column per sector; units, gases and the like only add noise.
+
+    If there are too few examples for any term to be significant, all terms count.
+    """
+    uses = examples.select("sector", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(*(F.count_if(F.col("sector") == sector).alias(sector) for sector in sizes))
+    expected = {sector: sum(map(F.col, sizes)) * (size / sum(sizes.values())) for sector, size in sizes.items()}
+    counts = pin(counts.withColumn("score", sum((F.col(sector) - n) ** 2 / n for sector, n in expected.items())))
+    significant = counts.filter(F.col("score") > _SIGNIFICANT)
+    telling = counts if significant.isEmpty() else significant
+    terms, *totals = telling.agg(F.count("*"), *map(F.sum, sizes)).first()
+    weights = {
+        sector: (F.log((F.col(sector) + _SMOOTHING) / (total + terms * _SMOOTHING)) / _WEIGHT_UNIT).cast("bigint")
+        for sector, total in zip(sizes, totals, strict=True)
+    }
+    return telling.withColumns(weights).drop("score")
 
 
 def propose_sectors(variables: DataFrame, records: DataFrame) -> DataFrame:
@@ -48,14 +59,15 @@ def propose_sectors(variables: DataFrame, records: DataFrame) -> DataFrame:
     if not sizes:
         raise ValueError("the stored catalogue has no named variable of a known sector to learn from")
 
-    vectors = CountVectorizerModel.from_vocabulary(_telling_terms(examples, sizes), "terms", "features")
-    label = recode(F.col("sector"), {sector: float(index) for index, sector in enumerate(sizes)})
-    learner = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    model = learner.fit(vectors.transform(examples.withColumn("label", label)))
-
-    named = records.filter("name != ''").select("orden", "role_node_uid", _terms("name").alias("terms"))
-    return model.transform(vectors.transform(named)).select(
-        "orden",
-        role_sector(F.col("role_node_uid")).alias("sector_declarado"),
-        F.lit(list(sizes))[F.col("prediction").cast("int")].alias("sector_propuesto"),
+    declared = role_sector(F.col("role_node_uid")).alias("sector_declarado")
+    uses = records.filter("name != ''").select("orden", declared, F.explode_outer(_terms("name")).alias("term"))
+    scores = (
+        F.struct(
+            (F.zeroifnull(F.sum(sector)) + int(math.log(size) / _WEIGHT_UNIT)).alias("score"),
+            F.lit(sector).alias("sector"),
+        )
+        for sector, size in sizes.items()
     )
+    weighed = join_by_key(uses, _term_weights(examples, sizes), ["term"], "left")
+    best = F.array_max(F.array(*scores))["sector"]
+    return weighed.groupBy("orden", "sector_declarado").agg(best.alias("sector_propuesto"))

@@ -14,7 +14,6 @@ from ghg_ledger.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_MAX_MESSAGE_LENGTH = 1000
 _AUDIT_DDL = (
     "log_id bigint, etapa string, version_id bigint, sector string, resultado string, "
     "mensaje string, detalle string, duracion_ms int"
@@ -59,7 +58,8 @@ def log_outcome(
 def audited(stage: str, sector: str | None = None, of_active_version: bool = False) -> Callable[[Job], Job]:
     """Make a job, which takes the warehouse first, log its outcome under ``stage``, or its failure as an ``error``.
 
-    Several jobs share a stage, so ``detalle`` names the job under ``trabajo``.
+    Several jobs share a stage, so ``detalle`` names the job under ``trabajo``. It holds a failure's whole text under
+    ``errores``; ``mensaje`` is the first line of that.
     """
 
     def decorate(job: Job) -> Job:
@@ -75,7 +75,8 @@ def audited(stage: str, sector: str | None = None, of_active_version: bool = Fal
             try:
                 outcome = job(warehouse, *args, **kwargs)
             except Exception as error:
-                log(Outcome(f"{type(error).__name__}: {error}"[:_MAX_MESSAGE_LENGTH], result="error"))
+                text = f"{type(error).__name__}: {error}"
+                log(Outcome(text.splitlines()[0], {"errores": [text]}, "error"))
                 raise
             log(outcome)
             return outcome

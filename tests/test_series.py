@@ -24,6 +24,10 @@ def test_outliers_match_exact_fractions_by_window_and_by_sort(spark, max_series_
     groups[40] = ["-1", "0", "0", "1", "10.000000000000000001"]
     groups[41] = ["0", "0", "1e-18", "2e-18", "2e-18", "12e-18"]
     groups[42] = ["9e19", "9.1e19", "9.2e19", "9.3e19", "-9e19"]
+    groups[43] = ["-1e14", "0", "0", "1e14", "1000000000000000.01"]
+    groups[44] = ["-9.9e19", "-8.9e19", "-8.9e19", "-7.9e19", "11000000000000000000.000000000000000001"]
+    groups[45] = ["-9.9e19", "-8e19", "-8e19", "-6.1e19", "9.9e19"]
+    groups[46] = ["-1.75", "-0.75", "-0.5", "0.75", "1.5", "19"]
     rows = list(enumerate((key, Decimal(text)) for key, texts in groups.items() for text in texts))
 
     expected = []
