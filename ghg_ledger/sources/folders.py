@@ -1,13 +1,17 @@
 """Folders on any file system that Spark can reach, and the whole files in them."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from datetime import UTC
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,11 @@ from ghg_ledger.execution import spread
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The paths that Spark's file sources take for their own bookkeeping.
+_HIDDEN_PATH = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
+# File systems allow 255 bytes in a name, and some add to it for a checksum file.
+_LONGEST_NAME = 200
+
 
 class Folder:
     """A path on the cluster's Hadoop file system, which need not exist yet."""
@@ -22,8 +31,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -47,8 +62,13 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """Return the sorted names that start with ``prefix``; a missing folder has none."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The paths come back as one text, since a call into the JVM per entry would cost more than the listing.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (posixpath.basename(path) for path in listed.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def rename(self, target: "Folder") -> None:
@@ -69,17 +89,48 @@ def as_files(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Return the whole files under ``folder`` whose names match ``pattern``, as in :func:`as_files`.
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return the file system and path by which Python reaches one of Spark's URIs."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    Like every Spark file source, this passes over empty files and names that start with ``.`` or ``_``.
-    """
+
+def _scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
     return as_files(reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(folder)), folder)
 
 
+def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = arrow_location(folder_uri)
+    for batch in batches:
+        for row, path in enumerate(batch["ruta"].to_pylist()):
+            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                yield batch[row : row + 1].append_column("contenido", pa.array([file.read()], pa.binary()))
+
+
+def passed_over(spark: SparkSession, folder: str, pattern: str = "*") -> pa.Table:
+    """List ``ruta`` and ``modificado_en`` of the files that Spark's file sources skip: empty and hidden ones."""
+    system, root = arrow_location(Folder(spark, folder).uri)
+    entries = system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
+    files = {e.path[len(root) + 1 :]: e for e in entries if e.is_file and fnmatchcase(e.base_name, pattern)}
+    skipped = {path: e.mtime.astimezone(UTC) for path, e in files.items() if not e.size or _HIDDEN_PATH.search(path)}
+    return pa.table({"ruta": list(skipped), "modificado_en": list(skipped.values())})
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Return all whole files under ``folder`` whose names match ``pattern``, as in :func:`as_files`.
+
+    That includes empty files and paths with a part that starts with ``.`` or ``_``, which executors open themselves.
+    """
+    scanned, skipped = _scan_files(spark, folder, pattern), passed_over(spark, folder, pattern)
+    if not len(skipped):
+        return scanned
+    listed = spark.createDataFrame(skipped, "ruta string, modificado_en timestamp")
+    opened = listed.mapInArrow(partial(_read_batches, Folder(spark, folder).uri), scanned.schema)
+    return scanned.filter(~F.col("ruta").rlike(_HIDDEN_PATH.pattern)).union(opened)
+
+
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    system, root = arrow_location(folder_uri)
     for batch in batches:
         for name, content in zip(batch["nombre"].to_pylist(), batch["contenido"], strict=True):
             with system.open_output_stream(f"{root}/{name}", compression=None) as file:
@@ -103,14 +154,23 @@ def write_files(files: DataFrame, folder: str) -> None:
 def restore_inbox(archive: DataFrame, folder: str) -> DataFrame:
     """Unpack a table of archived files into ``folder`` and return them as read from there.
 
-    Any ``ruta`` survives, since it is encoded into a flat file name. Empty files, which Spark does
-    not list, come straight from the archive.
+    Any ``ruta`` survives: it is encoded into a flat file name or, if that would be too long, the file
+    is named by its hash and the path joined back. Empty files, which Spark does not list, come straight
+    from the archive.
     """
-    prefix = "inbox-"
-    flat_name = F.concat(F.lit(prefix), F.replace(F.url_encode("ruta"), F.lit("*"), F.lit("%2A")))
-    write_files(spread(archive).select(flat_name.alias("nombre"), "contenido"), folder)
+    spark, plain, hashed = archive.sparkSession, "inbox-", "sha256-"
+    flat_name = F.concat(F.lit(plain), F.replace(F.url_encode("ruta"), F.lit("*"), F.lit("%2A")))
+    hashed_name = F.concat(F.lit(hashed), F.sha2("ruta", 256))
+    is_usable = (F.length(flat_name) <= _LONGEST_NAME) & ~flat_name.rlike(_HIDDEN_PATH.pattern)
+    name = F.when(is_usable, flat_name).otherwise(hashed_name)
+    write_files(spread(archive).select(name.alias("nombre"), "contenido"), folder)
+
     # Spark would give every few small files a task, and with it a Python call, of their own.
-    tasks = max(archive.rdd.getNumPartitions(), 2 * archive.sparkSession.sparkContext.defaultParallelism)
-    restored = read_files(archive.sparkSession, folder).coalesce(tasks)
-    original_name = F.url_decode(F.substr("ruta", F.lit(len(prefix) + 1)))
-    return restored.withColumn("ruta", original_name).unionByName(archive.filter("contenido = X''"))
+    tasks = max(archive.rdd.getNumPartitions(), 2 * spark.sparkContext.defaultParallelism)
+    original_name = F.url_decode(F.substr("ruta", F.lit(len(plain) + 1)))
+    restored = _scan_files(spark, folder, f"{plain}*").coalesce(tasks).withColumn("ruta", original_name)
+    if (renamed := _scan_files(spark, folder, f"{hashed}*")).inputFiles():
+        paths = archive.filter(~is_usable).select(hashed_name.alias("nombre"), "ruta").distinct()
+        named_again = renamed.withColumnRenamed("ruta", "nombre").join(paths, "nombre")
+        restored = restored.unionByName(named_again.drop("nombre"))
+    return restored.unionByName(archive.filter("contenido = X''"))

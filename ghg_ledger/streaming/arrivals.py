@@ -1,16 +1,25 @@
 """Streams to feed the jobs: a watched folder, and the replay of a stored table."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ghg_ledger.sources.folders import FILE_SCHEMA, as_files
+from ghg_ledger.sources.folders import FILE_SCHEMA, as_files, passed_over
+
+logger = logging.getLogger(__name__)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the files that arrive under ``folder``, as ``ruta``, ``modificado_en`` and ``contenido``."""
+    """Stream the files that arrive under ``folder``, as ``ruta``, ``modificado_en`` and ``contenido``.
+
+    A stream cannot see empty or hidden files. Those that are there when it is set up are logged;
+    :func:`ghg_ledger.plans.inbox.reconcile_inbox` accounts for them at any time.
+    """
+    for path in passed_over(spark, folder)["ruta"]:
+        logger.warning("the stream on %s passes over the empty or hidden file %s", folder, path)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     return as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder), folder)
 
