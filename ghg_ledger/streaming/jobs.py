@@ -179,6 +179,8 @@ class ActivityTotals(StreamJob):
     that it concerns are ever aggregated again.
     """
 
+    # A batch with up to this many rows has its keys broadcast, at 8 bytes each.
+    _BROADCAST_ROWS = 2_000_000
     _ROW_KEY = ("anho", "departamento", "municipio", "codigo_ipcc", "tipo_dato_actividad")
     _TOTAL_KEY = ("anho", "codigo_ipcc", "tipo_dato_actividad", "unidad_actividad")
     columns = ("id", *_ROW_KEY, "unidad_actividad", "dato_actividad")
@@ -191,6 +193,7 @@ class ActivityTotals(StreamJob):
             f"key_hash bigint, id bigint, departamento string, municipio string, {shared}, dato_actividad {DECIMAL}",
             keys=self._ROW_KEY,
             order=["id"],
+            sorted_by=["anho", "key_hash"],
         )
         self.totals = SummaryTable(self.folder / "totals", f"{shared}, filas bigint, con_valor bigint, total {DECIMAL}")
 
@@ -201,10 +204,23 @@ class ActivityTotals(StreamJob):
         )
         return counted.select(*self.columns, F.xxhash64(*self._ROW_KEY).alias("key_hash"))
 
+    def concerned_rows(self, batch: DataFrame) -> DataFrame:
+        """Return the stored rows that share a key's hash with the batch.
+
+        Only the pages of the batch's years and range of hashes are read. They are filtered where they
+        lie, unless the batch is too large to broadcast.
+        """
+        size, years, low, high = batch.agg(
+            F.count("*"), F.collect_set("anho"), F.min("key_hash"), F.max("key_hash")
+        ).first()
+        nearby = self.rows.read().filter(F.col("anho").isin(years) & F.col("key_hash").between(low, high))
+        keys = batch.select("key_hash").distinct()
+        keys = F.broadcast(keys) if size <= self._BROADCAST_ROWS else never_broadcast(keys)
+        return nearby.join(keys, "key_hash", "left_semi")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = never_broadcast(batch.select("key_hash").distinct())
         # A stored row that stays current, or only shares a hash, is withdrawn and added again.
-        before = pin(self.rows.latest(self.rows.read().join(touched, "key_hash", "left_semi")))
+        before = pin(self.rows.latest(self.concerned_rows(batch)))
         after = pin(self.rows.latest(before.unionByName(batch)))
         # The totals go first: were the rows stored first, a replay could no longer see what they replaced.
         self.totals.fold(batch_id, self._changes(before, after), self._add_up)

@@ -30,14 +30,28 @@ class UpsertTable(FolderTable):
     """A table in which the last row per ``keys``, in ``order``, is current.
 
     A batch writes only its own changes, so its cost does not grow with the table. Every
-    ``compact_every`` batches the superseded rows are dropped.
+    ``compact_every`` batches the superseded rows are dropped. Files are ``sorted_by`` some columns,
+    so that a filter on those skips most of their pages.
     """
 
-    def __init__(self, folder: Folder, ddl: str, keys: Sequence[str], order: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self,
+        folder: Folder,
+        ddl: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        compact_every: int = 32,
+        sorted_by: Sequence[str] = (),
+    ):
         super().__init__(folder, ddl)
         self.keys = keys
         self.order = order
         self.compact_every = compact_every
+        self.sorted_by = sorted_by
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        rows = super()._conform(rows)
+        return rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Return the rows that are current among ``rows``."""

@@ -11,7 +11,7 @@ from ghg_ledger.streaming import jobs
 from ghg_ledger.streaming.arrivals import replay, watch_folder
 from ghg_ledger.streaming.sinks import UpsertTable
 from tests.deliveries import document, element, sheet_xml, workbook
-from tests.support import assert_same_rows, connect, rows_of, sample_extract, sql_rows, stop_at, table_of, uid
+from tests.support import assert_same_rows, connect, plan_of, rows_of, sample_extract, sql_rows, stop_at, table_of, uid
 
 STREAMS = {
     "stream_sector_values_upsert": (jobs.CurrentValues, "raw_sector_json", "dim_variables_etf"),
@@ -91,6 +91,19 @@ def test_totals_survive_a_stop_between_their_two_tables(spark, tmp_path):
     assert rows_of(job.result(), "unidad_actividad", "filas", "total") == [("kt", 1, 3)]
 
 
+def test_a_small_batch_neither_shuffles_nor_reads_the_whole_history(spark, tmp_path):
+    job = jobs.ActivityTotals(spark, str(tmp_path))
+    rows = [{"anho": 1990 + number % 30, "municipio": str(number)} for number in range(90)]
+    history = table_of(spark, "raw_afolu_datos", rows, departamento="d", codigo_ipcc="3", tipo_dato_actividad="emision")
+    job.store(job.transform(history), 0)
+
+    concerned = job.concerned_rows(job.transform(history.filter("id = 2")))
+    assert rows_of(concerned, "id") == [(2,)]
+    above_history, _, scan = plan_of(concerned).partition("FileScan")
+    assert "BroadcastHashJoin" in above_history and "Exchange" not in above_history
+    assert "EqualTo(anho,1991)" in scan
+
+
 def test_compaction_drops_superseded_rows_and_still_recognises_replays(spark, tmp_path):
     ddl = "k int, v int"
     table = UpsertTable(Folder(spark, str(tmp_path)), ddl, keys=["k"], order=["v"], compact_every=2)
