@@ -10,6 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Parquet would buffer a hundred rows before it checks their size, which is too many whole documents.
+LONG_TEXT_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own process."""
@@ -43,6 +46,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as Parquet to the shared folder and read them back.
+
+    Unlike :func:`pin`, this lets readers prune columns and push filters, and tells the planner the rows' true size.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.options(**LONG_TEXT_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly decoding; a large one is left as it is.
 

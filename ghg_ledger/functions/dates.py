@@ -1,16 +1,20 @@
 """Inventory years and calendar days."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ghg_ledger.vocabulary import FIRST_YEAR, LAST_YEAR
+from ghg_ledger.vocabulary import INVENTORY_YEARS
 
 _SECONDS_PER_DAY = 86_400
 
 
-def in_inventory_years(column: str = "anho") -> Column:
-    """Tell whether the inventory reports the year in ``column``; false for null."""
-    return F.expr(f"{column} IS NOT NULL AND {column} >= {FIRST_YEAR} AND {column} <= {LAST_YEAR}")
+def in_inventory_years(years: Collection[int] = INVENTORY_YEARS) -> Column:
+    """Tell whether ``anho`` is one of the ``years`` that the inventory reports; false for null."""
+    first, last = min(years, default=1), max(years, default=0)
+    gaps = "".join(f" AND anho != {year}" for year in range(first, last) if year not in years)
+    return F.expr(f"anho IS NOT NULL AND anho >= {first} AND anho <= {last}{gaps}")
 
 
 def utc_day(moment: Column) -> Column:

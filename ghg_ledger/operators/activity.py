@@ -1,5 +1,7 @@
 """From staged municipal activity rows to departmental facts, and from those to national totals."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,18 @@ from ghg_ledger.functions.text import is_blank
 from ghg_ledger.operators.departments import with_department_id
 from ghg_ledger.operators.keyed import join_by_key, keep_last
 from ghg_ledger.schemas import ACTIVITY_KEY
+from ghg_ledger.vocabulary import INVENTORY_YEARS
 
 # The staged columns from which the required columns of a fact are made.
 REQUIRED_STAGING_COLUMNS = ("anho", "codigo_ipcc", "tipo_dato_actividad", "unidad_actividad")
 
 
-def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame) -> DataFrame:
+def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int]) -> DataFrame:
     """Return staged rows in the terms of the fact table, with the first fault that a row has by itself."""
     codes = categories.groupBy("codigo_ipcc").agg(F.min("categoria_id").alias("categoria_id"))
     placed = with_department_id(staged, departments).withColumn("codigo_ipcc", F.trim("codigo_ipcc"))
     fault = (
-        F.when(~in_inventory_years(), "bad_year")
+        F.when(~in_inventory_years(years), "bad_year")
         .when(F.col("departamento_id").isNull() & ~is_blank(F.col("departamento")), "unknown_department")
         .when(F.col("categoria_id").isNull(), "unknown_category")
         .when(is_blank(F.col("tipo_dato_actividad")) | is_blank(F.col("unidad_actividad")), "no_type_or_unit")
@@ -39,14 +42,17 @@ def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame) -
     )
 
 
-def standing_rows(staged: DataFrame, departments: DataFrame, categories: DataFrame) -> DataFrame:
+def standing_rows(
+    staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int] = INVENTORY_YEARS
+) -> DataFrame:
     """Return the staged rows that no later row supersedes, pinned, each with its own fault as ``motivo``.
 
     A row needs an inventory year, a known department (blank is national), a known category, a type
     and a unit. Of a municipality's sound rows for one fact, the highest id supersedes the others.
     """
+    resolved = _resolve(staged, departments, categories, years)
     # A faulty row is a group of its own here, so that it neither supersedes nor is superseded.
-    resolved = _resolve(staged, departments, categories).withColumn("_faulty_id", F.expr("nvl2(motivo, id, NULL)"))
+    resolved = resolved.withColumn("_faulty_id", F.expr("nvl2(motivo, id, NULL)"))
     return pin(keep_last(resolved, [*ACTIVITY_KEY, "municipio", "_faulty_id"], "id").drop("municipio", "_faulty_id"))
 
 

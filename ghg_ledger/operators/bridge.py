@@ -4,6 +4,8 @@ That key is not unique in the catalogue, so the catalogue is always reduced to o
 before a join: a code with thousands of variables never multiplies rows.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from ghg_ledger.functions.text import recode
 from ghg_ledger.operators.activity import national_totals
 from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 from ghg_ledger.operators.tree import closure
-from ghg_ledger.vocabulary import TYPE_MEASURES
+from ghg_ledger.vocabulary import INVENTORY_YEARS, TYPE_MEASURES
 
 BRIDGE_KEY = ("codigo_ipcc", "medida", "gas_codigo")
+MAPPING_DDL = "codigo_ipcc string, tipo_dato string, medida string, gas_codigo string"
 
 
 def _main_gas() -> Column:
@@ -50,19 +53,46 @@ def key_collisions(variables: DataFrame) -> DataFrame:
     )
 
 
-def bridge_totals(facts: DataFrame, categories: DataFrame, variables: DataFrame) -> DataFrame:
+def _mapped_targets(categories: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Return the measure and gas, as ``mapped``, of the longest entry that covers each category code and type."""
+    repeated = mapping.groupBy("codigo_ipcc", "tipo_dato").count().filter("count > 1").first()
+    if repeated:
+        raise ValueError(f"the mapping repeats code {repeated.codigo_ipcc} for {repeated.tipo_dato}")
+    codes = categories.select("codigo_ipcc").distinct()
+    levels = codes.selectExpr("codigo_ipcc", "explode(sequence(1, size(split(codigo_ipcc, '[.]')))) AS depth")
+    prefixes = levels.withColumn("prefix", F.expr("substring_index(codigo_ipcc, '.', depth)"))
+    entries = mapping.selectExpr("codigo_ipcc AS prefix", "tipo_dato", "struct(medida, gas_codigo) AS mapped")
+    covering = keep_first(prefixes.join(entries, "prefix"), ["codigo_ipcc", "tipo_dato"], F.desc("depth"))
+    return covering.select("codigo_ipcc", "tipo_dato", "mapped")
+
+
+def bridge_totals(
+    facts: DataFrame,
+    categories: DataFrame,
+    variables: DataFrame,
+    mapping: DataFrame | None = None,
+    years: Collection[int] = INVENTORY_YEARS,
+) -> DataFrame:
     """Return the national totals of one version's activity facts, each with its reporting variable.
 
-    ``estado`` is ``matched``, ``unmatched`` or ``ambiguous``; only matched totals name a variable.
+    A total's measure follows from its type, and its gas from its category's sector, unless an entry of
+    ``mapping`` (``MAPPING_DDL``) covers it. An entry covers its own code and those that continue it after
+    a dot; the longest wins, and a code and type may appear only once. ``estado`` is ``matched``,
+    ``unmatched`` or ``ambiguous``; only matched totals name a variable.
     """
-    totals = national_totals(facts.filter(in_inventory_years()))
+    totals = national_totals(facts.filter(in_inventory_years(years)))
     keyed = totals.join(categories.select("categoria_id", "codigo_ipcc", "sector"), "categoria_id").withColumns(
         {
             "medida": recode(F.col("tipo_dato"), TYPE_MEASURES),
             "gas_codigo": F.when(F.col("tipo_dato").isin("factor_emision", "emision"), _main_gas()),
         }
     )
-    candidates = _candidates(variables.filter(F.col("medida").isin(*TYPE_MEASURES.values())))
+    if mapping is None:
+        candidates = _candidates(variables.filter(F.col("medida").isin(*TYPE_MEASURES.values())))
+    else:
+        target = {column: F.expr(f"nvl2(mapped, mapped.{column}, {column})") for column in ("medida", "gas_codigo")}
+        keyed = keyed.join(_mapped_targets(categories, mapping), ["codigo_ipcc", "tipo_dato"], "left")
+        keyed, candidates = keyed.withColumns(target), _candidates(variables.filter("medida IS NOT NULL"))
     return join_by_key(keyed, candidates, BRIDGE_KEY, "left").selectExpr(
         "codigo_ipcc",
         "anho",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import once
@@ -10,7 +10,7 @@ from ghg_ledger.functions import names
 from ghg_ledger.functions.json_fields import json_boolean
 from ghg_ledger.functions.text import recode
 from ghg_ledger.functions.uids import canonical_uid, is_malformed_uid, is_valid_uid
-from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
+from ghg_ledger.operators.keyed import join_by_key, keep_first
 from ghg_ledger.operators.numbering import number_rows
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.vocabulary import GAS_CODES, RELEASE, ROLE_SECTORS, SECTORS
@@ -90,12 +90,14 @@ def with_canonical_uid(rows: DataFrame) -> DataFrame:
     return rows.withColumn("uid_canonico", once(canonical_uid(F.col("variable_uid"))))
 
 
-def with_stored_flag(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add ``stored``: whether ``variable_uid``, exactly as written, is that of a stored variable."""
+def with_stored_flag(
+    rows: DataFrame, stored: DataFrame | None, uid: str = "variable_uid", flag: str = "stored"
+) -> DataFrame:
+    """Add ``flag``: whether the column ``uid``, exactly as written, is the uid of a stored variable."""
     if stored is None:
-        return rows.withColumn("stored", F.lit(False))
-    uids = stored.select("variable_uid").distinct().withColumn("stored", F.lit(True))
-    return join_by_key(rows, uids, ["variable_uid"], "left").fillna({"stored": False})
+        return rows.withColumn(flag, F.lit(False))
+    uids = stored.select(F.col("variable_uid").alias(uid)).distinct().withColumn(flag, F.lit(True))
+    return join_by_key(rows, uids, [uid], "left").fillna({flag: False})
 
 
 def with_variable(rows: DataFrame, variables: DataFrame, *columns: str) -> DataFrame:
@@ -112,22 +114,18 @@ def screen_variables(parsed: DataFrame, stored: DataFrame | None = None) -> Data
     stored or seen before exactly as written is quarantined. One that only clashes once it is made
     canonical, such as an upper-case twin, is ``rejected``. The rest are ``loaded``.
     """
-    # Each uid's first row is found by aggregation and joined back on the source order, which has no hot value.
-    firsts = parsed.groupBy("variable_uid").agg(F.min("orden").alias("orden"))
-    winners = with_canonical_uid(firsts).groupBy("uid_canonico").agg(F.min("orden").alias("orden"))
-    if stored is not None:
-        winners = winners.join(stored.selectExpr("variable_uid AS uid_canonico"), "uid_canonico", "left_anti")
-    checked = (
-        with_stored_flag(with_canonical_uid(parsed), stored)
-        .join(never_broadcast(firsts).selectExpr("orden", "true AS _first"), "orden", "left")
-        .join(never_broadcast(winners).selectExpr("orden", "true AS _wins"), "orden", "left")
-    )
+    # Everything is decided on one narrow row per spelling of a uid, which is then joined back once.
+    firsts = parsed.groupBy("variable_uid").agg(F.min("orden").alias("_first"))
+    spellings = with_stored_flag(with_canonical_uid(firsts).filter("uid_canonico IS NOT NULL"), stored)
+    spellings = with_stored_flag(spellings, stored, "uid_canonico", "_taken")
+    spellings = spellings.withColumn("_winner", F.min("_first").over(Window.partitionBy("uid_canonico")))
+    checked = join_by_key(parsed, spellings, ["variable_uid"], "left")
     result = F.expr(
         """CASE WHEN variable_uid IS NULL THEN 'null_uid'
                 WHEN uid_canonico IS NULL THEN 'invalid_uid'
                 WHEN stored THEN 'already_loaded'
-                WHEN _first IS NULL THEN 'repeat'
-                WHEN _wins IS NULL THEN 'rejected'
+                WHEN orden != _first THEN 'repeat'
+                WHEN orden != _winner OR _taken THEN 'rejected'
                 ELSE 'loaded' END"""
     )
     verdict = [result.alias("resultado"), result.isin(*QUARANTINE_RESULTS).alias("en_cuarentena")]
@@ -162,3 +160,24 @@ def release_drift(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
     pairs = stored.join(incoming, "variable_uid").selectExpr("variable_uid", f"inline(array({fields}))")
     return pairs.filter("NOT guardado <=> entrante")
+
+
+def upgraded_dimension(screened: DataFrame, stored: DataFrame, first_id: int) -> DataFrame:
+    """Return the dimension after upserting the variables that a first load would take from ``screened``.
+
+    A stored variable keeps its id, and with it its reported values. New ones are numbered from ``first_id`` in
+    source order. ``cambio`` is ``added``, ``redefined``, ``confirmed`` or, for one that the release lacks, ``absent``.
+    """
+    uid, *described = _DIMENSION.columns[1:]
+    marked = with_stored_flag(screened.filter("resultado = 'loaded'"), stored, "uid_canonico")
+    added = dimension_rows(marked.filter("NOT stored"), first_id).withColumn("cambio", F.lit("added"))
+    matches = marked.filter("stored").withColumn("node_uid", canonical_uid(F.col("node_uid")))
+    incoming = matches.select(F.col("uid_canonico").alias(uid), F.struct(*described).alias("incoming"))
+    unchanged = " AND ".join(f"{column} <=> incoming.{column}" for column in described if column != "metadata_ver")
+    kept = stored.join(incoming, uid, "left").selectExpr(
+        _DIMENSION.id_column,
+        uid,
+        *(f"nvl2(incoming, incoming.{column}, {column}) AS {column}" for column in described),
+        f"CASE WHEN incoming IS NULL THEN 'absent' WHEN {unchanged} THEN 'confirmed' ELSE 'redefined' END AS cambio",
+    )
+    return kept.unionByName(added)

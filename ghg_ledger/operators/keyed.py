@@ -36,8 +36,3 @@ def keep_first(rows: DataFrame, keys: Sequence[str | Column], *order: str | Colu
 def keep_last(rows: DataFrame, keys: Sequence[str | Column], *order: str) -> DataFrame:
     """Keep the last row of each key in ``order``; a null sorts before any value."""
     return keep_first(rows, keys, *map(F.desc, order))
-
-
-def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Tell whether any key has more than ``limit`` rows."""
-    return not rows.groupBy(*keys).count().filter(F.col("count") > limit).isEmpty()

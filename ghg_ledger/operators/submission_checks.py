@@ -53,11 +53,15 @@ def checksums(documents: DataFrame) -> DataFrame:
     )
 
 
-def current_states(documents: DataFrame, log: DataFrame) -> DataFrame:
-    """Return each document's state after its latest logged validation or upload, if it has one."""
+def current_states(documents: DataFrame, log: DataFrame, *kept: str) -> DataFrame:
+    """Return each document's state after its latest logged validation or upload, if it has one.
+
+    The stored state comes along as ``estado_anterior`` and ``errores_anteriores``, as do the ``kept`` columns.
+    """
     results = log.filter("json_id IS NOT NULL AND etapa IN ('fix_cli', 'import_etf')")
     latest = keep_last(results.filter(F.col("resultado").isin(*RUN_RESULTS)), ["json_id"], "ejecutado_en", "log_id")
-    states = documents.select("json_id", "estado", "errores_cli").join(latest, "json_id", "left")
+    latest = latest.select("json_id", "log_id", "etapa", "resultado", "detalle")
+    states = documents.select("json_id", "estado", "errores_cli", *kept).join(latest, "json_id", "left")
     return states.selectExpr(
         "json_id",
         "estado AS estado_anterior",
@@ -67,6 +71,8 @@ def current_states(documents: DataFrame, log: DataFrame) -> DataFrame:
                 ELSE 'importado_etf' END AS estado""",
         "CASE WHEN log_id IS NULL THEN errores_cli WHEN resultado = 'error' THEN detalle END AS errores_cli",
         "log_id",
+        "errores_cli AS errores_anteriores",
+        *kept,
     )
 
 

@@ -3,16 +3,21 @@
 Facts whose version, year, variable or category is unknown appear in no view.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.functions.dates import in_inventory_years
 from ghg_ledger.functions.values import notation_labels, unknown_notation_bits, value_display
-from ghg_ledger.vocabulary import FIRST_YEAR
+from ghg_ledger.vocabulary import FIRST_YEAR, INVENTORY_YEARS
+
+# Coverage keeps one bit per year. These masks, each with its first year, span all that the year dimension allows.
+_YEAR_MASKS = {"anhos": FIRST_YEAR, "anhos_tardios": FIRST_YEAR + 64}
 
 COVERAGE_COUNTERS_DDL = (
     "nombre_version string, sector string, anho_desde int, anho_hasta int, anhos bigint, "
-    "valores_numericos bigint, valores_nk bigint, ultima_carga timestamp"
+    "anhos_tardios bigint, valores_numericos bigint, valores_nk bigint, ultima_carga timestamp"
 )
 
 
@@ -76,29 +81,34 @@ def decoded_notation_keys(values: DataFrame) -> DataFrame:
 
 
 def merge_coverage(counters: DataFrame, *keys: str) -> DataFrame:
-    """Merge coverage counters per ``keys``; ``anhos`` has one bit per year, so years stay distinct."""
+    """Merge coverage counters per ``keys``; the masks have one bit per year, so years stay distinct."""
     return counters.groupBy(*keys).agg(
         F.min("anho_desde").alias("anho_desde"),
         F.max("anho_hasta").alias("anho_hasta"),
-        F.bit_or("anhos").alias("anhos"),
+        *(F.bit_or(F.zeroifnull(mask)).alias(mask) for mask in _YEAR_MASKS),
         F.sum("valores_numericos").alias("valores_numericos"),
         F.sum("valores_nk").alias("valores_nk"),
         F.max("ultima_carga").alias("ultima_carga"),
     )
 
 
-def coverage_counters(values: DataFrame, versions: DataFrame, variables: DataFrame) -> DataFrame:
+def coverage_counters(
+    values: DataFrame, versions: DataFrame, variables: DataFrame, years: Collection[int] = INVENTORY_YEARS
+) -> DataFrame:
     """Return mergeable coverage counters with version name and sector, one row per series.
 
     Facts shrink to their series before they meet the catalogue, so neither a catalogue too large
     to broadcast nor a hot variable makes the fact table shuffle.
     """
-    single = values.filter(in_inventory_years()).selectExpr(
+    single = values.filter(in_inventory_years(years)).selectExpr(
         "version_id",
         "variable_etf_id",
         "anho AS anho_desde",
         "anho AS anho_hasta",
-        f"shiftleft(1L, anho - {FIRST_YEAR}) AS anhos",
+        *(
+            f"if(anho BETWEEN {first} AND {first + 63}, shiftleft(1L, anho - {first}), 0) AS {mask}"
+            for mask, first in _YEAR_MASKS.items()
+        ),
         "int(valor_tipo <=> 'numeric') AS valores_numericos",
         "int(valor_tipo <=> 'NK') AS valores_nk",
         "cargado_en AS ultima_carga",
@@ -111,9 +121,12 @@ def coverage_counters(values: DataFrame, versions: DataFrame, variables: DataFra
 def coverage_of_counters(counters: DataFrame) -> DataFrame:
     """Return the coverage per version and sector that some counters add up to."""
     merged = merge_coverage(counters, "nombre_version", "sector")
-    return merged.withColumn("anhos", F.bit_count("anhos").cast("bigint")).withColumnRenamed("anhos", "anhos_cubiertos")
+    covered = sum(map(F.bit_count, _YEAR_MASKS)).cast("bigint")
+    return merged.withColumn("anhos", covered).withColumnRenamed("anhos", "anhos_cubiertos").drop(*_YEAR_MASKS)
 
 
-def coverage(values: DataFrame, versions: DataFrame, variables: DataFrame) -> DataFrame:
+def coverage(
+    values: DataFrame, versions: DataFrame, variables: DataFrame, years: Collection[int] = INVENTORY_YEARS
+) -> DataFrame:
     """Return the years covered, the numbers and notation keys held and the last load per version and sector."""
-    return coverage_of_counters(coverage_counters(values, versions, variables))
+    return coverage_of_counters(coverage_counters(values, versions, variables, years))

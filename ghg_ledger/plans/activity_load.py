@@ -44,11 +44,12 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
 
 def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     version = warehouse.active_version()
-    standing = standing_rows(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES))
+    standing = standing_rows(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES), warehouse.years())
     groups = pin(fact_groups(standing))
     rejects = rejected_rows(staged, standing, groups)
-    # A measured value takes the place of a spliced one, so the splice method no longer applies.
-    updates = groups.filter("motivo IS NULL").selectExpr("* EXCEPT (motivo)", "string(NULL) AS metodo_empalme")
+    # The source and the splice method of an overwritten figure do not describe the one that takes its place.
+    cleared = {column: F.lit(None).cast("string") for column in ("fuente", "metodo_empalme")}
+    updates = groups.filter("motivo IS NULL").drop("motivo").withColumns(cleared)
     applied, rejected = concurrently(
         warehouse.spark,
         lambda: upsert_facts(warehouse, ACTIVITY, version, updates, ACTIVITY_KEY),

@@ -1,4 +1,4 @@
-"""Loading the variable catalogue: the land sectors afresh, the other sectors on top of them."""
+"""Loading the variable catalogue: the land sectors afresh, the other sectors on top of them, and new releases."""
 
 import logging
 import time
@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently, pin
-from ghg_ledger.operators.catalog import PARSED_COLUMNS, dimension_rows, parse_variables, screen_variables
+from ghg_ledger.operators.catalog import (
+    PARSED_COLUMNS,
+    dimension_rows,
+    parse_variables,
+    screen_variables,
+    upgraded_dimension,
+)
 from ghg_ledger.operators.catalog_profile import load_counters, sector_counts
 from ghg_ledger.plans.auditing import Outcome, audited, log_outcome, warning_if
 from ghg_ledger.plans.tables import reload_dimension, require_empty
 from ghg_ledger.sources.catalog_files import read_catalogs, records_of_files, unreadable_catalogs
 from ghg_ledger.sources.csv_files import write_csv
-from ghg_ledger.table_names import VARIABLES
+from ghg_ledger.table_names import VALUES, VARIABLES
 from ghg_ledger.vocabulary import LAND_SECTORS, OTHER_SECTORS, RELEASE
 from ghg_ledger.warehouse import Warehouse
 
@@ -31,11 +37,11 @@ class LoadKind:
     sectors: tuple[str, ...]
     keeps_stored: bool
 
-    def screen(self, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        parsed = parse_variables(records, self.sectors)
+    def screen(self, records: DataFrame, stored: DataFrame | None = None, release: str = RELEASE) -> DataFrame:
+        parsed = parse_variables(records, self.sectors, release)
         return pin(screen_variables(parsed, stored if self.keeps_stored else None))
 
-    def outcome(self, counters: Mapping[str, int], per_sector: Mapping[str, int]) -> Outcome:
+    def outcome(self, counters: Mapping[str, int], per_sector: Mapping[str, int], release: str) -> Outcome:
         """Sum up a load from its counters and the resulting dimension's rows per sector.
 
         Rejected records count as valid, so they make the stored and the valid count differ.
@@ -45,7 +51,7 @@ class LoadKind:
         if stored != valid:
             logger.warning("%s: %d records are valid, but %d are stored", self.stage, valid, stored)
         detail = {
-            "metadata_ver": RELEASE,
+            "metadata_ver": release,
             **counters,
             "conteo_coincide": stored == valid,
             # Rows are screened before the one write, so no batch is ever retried.
@@ -104,7 +110,7 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
     if not replace:
         require_empty(warehouse, VARIABLES)
     catalogs = pin(read_catalogs(files))
-    screened = FULL_LOAD.screen(records_of_files(catalogs))
+    screened = FULL_LOAD.screen(records_of_files(catalogs), release=warehouse.run.release)
     valid = screened.filter("NOT en_cuarentena").select(*PARSED_COLUMNS)
     unreadable, counters, _, variables = concurrently(
         warehouse.spark,
@@ -114,14 +120,15 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
         lambda: dimension_rows(screened),
     )
     reload_dimension(warehouse, VARIABLES, variables, replace)
-    return FULL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, _per_sector(warehouse.read(VARIABLES)))
+    per_sector = _per_sector(warehouse.read(VARIABLES))
+    return FULL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, per_sector, warehouse.run.release)
 
 
 @audited(INCREMENTAL_LOAD.stage)
 def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     """Append the energy, industry and waste variables in ``files`` that are not stored yet."""
     catalogs = pin(read_catalogs(files))
-    screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(VARIABLES))
+    screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(VARIABLES), warehouse.run.release)
     unreadable, counters, variables = concurrently(
         warehouse.spark,
         lambda: report_unreadable(warehouse, catalogs),
@@ -131,7 +138,7 @@ def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     if counters["total_insertadas"]:
         warehouse.append(VARIABLES, variables)
     per_sector = _per_sector(warehouse.read(VARIABLES))
-    return INCREMENTAL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, per_sector)
+    return INCREMENTAL_LOAD.outcome(counters | {"archivos_ilegibles": unreadable}, per_sector, warehouse.run.release)
 
 
 def audit_loads(warehouse: Warehouse, records: DataFrame, stored: DataFrame) -> None:
@@ -142,9 +149,47 @@ def audit_loads(warehouse: Warehouse, records: DataFrame, stored: DataFrame) ->
         screened = kind.screen(records, stored)
         loaded = screened.filter("resultado = 'loaded'").select("sector")
         resulting = loaded.union(stored.select("sector")) if kind.keeps_stored else loaded
-        outcome = kind.outcome(load_counters(screened).collect()[0].asDict(), _per_sector(resulting))
-        return outcome, time.monotonic() - started
+        counters = load_counters(screened).collect()[0].asDict()
+        return kind.outcome(counters, _per_sector(resulting), warehouse.run.release), time.monotonic() - started
 
     full, incremental = concurrently(warehouse.spark, lambda: assess(FULL_LOAD), lambda: assess(INCREMENTAL_LOAD))
     log_outcome(warehouse, FULL_LOAD.stage, *full)
     log_outcome(warehouse, INCREMENTAL_LOAD.stage, *incremental)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Upgrade(Outcome):
+    """The outcome of an upgrade; ``changes`` has each variable's id, ``cambio`` and number of reported values."""
+
+    changes: DataFrame
+
+
+@audited("load_catalog")
+def upgrade_catalog(warehouse: Warehouse, records: DataFrame) -> Upgrade:
+    """Move the stored catalogue to the run's release in one step, keeping every variable's id and reported values.
+
+    The first record of each canonical uid counts. Those with a null, invalid or repeated uid are reported.
+    """
+    screened = pin(screen_variables(parse_variables(records, release=warehouse.run.release)))
+    upgraded = pin(upgraded_dimension(screened, warehouse.read(VARIABLES), warehouse.next_id(VARIABLES)))
+    reason = "if(resultado = 'rejected', 'repeat', resultado) AS motivo"
+    unused = screened.filter("resultado != 'loaded'").selectExpr("orden", *PARSED_COLUMNS, reason)
+    uses = warehouse.read(VALUES).groupBy("variable_etf_id").count()
+    changes = upgraded.join(uses, "variable_etf_id", "left").selectExpr(
+        "variable_etf_id", "cambio", "if(cambio = 'added', 0, coalesce(count, 0)) AS valores"
+    )
+    changes, set_aside = concurrently(
+        warehouse.spark,
+        lambda: warehouse.report("catalog_upgrade", changes),
+        lambda: warehouse.report("catalog_upgrade_unused", unused).count(),
+    )
+    warehouse.replace(VARIABLES, upgraded)
+    per_change = dict(sorted(changes.groupBy("cambio").count().collect()))
+    counters = {
+        "metadata_ver": warehouse.run.release,
+        "total_insertadas": per_change.get("added", 0),
+        "filas_en_cuarentena": set_aside,
+        "por_cambio": per_change,
+        "filas": sum(per_change.values()),
+    }
+    return Upgrade(f"catálogo actualizado a la versión {warehouse.run.release}", counters, changes=changes)

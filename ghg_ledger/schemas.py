@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
-from ghg_ledger.vocabulary import DOCUMENT_STATES, RELEASE, RUN_RESULTS, SECTORS, VALUE_TYPES
+from ghg_ledger.vocabulary import DOCUMENT_STATES, RUN_RESULTS, SECTORS, VALUE_TYPES
 
 DECIMAL = "decimal(38,18)"
+POSSIBLE_YEARS = range(1990, 2101)
 
 
 class FromRun(Enum):
@@ -19,6 +20,7 @@ class FromRun(Enum):
     TIME = "time"
     USER = "user"
     BATCH = "batch_id"
+    RELEASE = "release"
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,16 @@ def ddl_of(fields: Iterable[Field]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its id. Each entry of ``unique`` lists the expressions of a key."""
+    """A table whose first field is its id. Each entry of ``unique`` lists the expressions of a key.
+
+    The rows of a table that is ``sliced_by`` some integer columns are stored, and rewritten, apart for their values.
+    """
 
     namespace: str
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
-    by_version: bool = False
+    sliced_by: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -62,7 +67,7 @@ class Table:
 
 
 ACTIVITY_SHEET_FIELDS = (
-    Field("anho", "int", allowed=range(1990, 2101)),
+    Field("anho", "int", allowed=POSSIBLE_YEARS),
     Field("departamento"),
     Field("municipio"),
     Field("sector_ipcc"),
@@ -143,7 +148,7 @@ _TABLES = (
     Table(
         "inventario",
         "dim_anhos",
-        (Field("anho_id", "int"), Field("anho", "int", required=True, allowed=range(1990, 2101))),
+        (Field("anho_id", "int"), Field("anho", "int", required=True, allowed=POSSIBLE_YEARS)),
         unique=(("anho",),),
     ),
     Table(
@@ -190,7 +195,7 @@ _TABLES = (
             Field("es_editable", "boolean", default=True),
             Field("nke_permitido", "boolean", default=True),
             Field("node_uid"),
-            Field("metadata_ver", default=RELEASE),
+            Field("metadata_ver", default=FromRun.RELEASE),
         ),
         unique=(("variable_uid",),),
     ),
@@ -224,7 +229,7 @@ _TABLES = (
             _LOADED_AT,
         ),
         unique=(("version_id", *ACTIVITY_KEY),),
-        by_version=True,
+        sliced_by=("version_id", "anho"),
     ),
     Table(
         "inventario",
@@ -243,7 +248,7 @@ _TABLES = (
             _LOADED_AT,
         ),
         unique=(("version_id", *VALUE_KEY),),
-        by_version=True,
+        sliced_by=("version_id", "anho"),
     ),
     Table(
         "inventario",
@@ -259,14 +264,16 @@ _TABLES = (
             Field("sector", required=True),
             Field("anho_desde", "int", required=True),
             Field("anho_hasta", "int", required=True),
-            Field("metadata_ver_etf", required=True, default=RELEASE),
+            Field("metadata_ver_etf", required=True, default=FromRun.RELEASE),
             Field("contenido", required=True),
             Field("checksum_sha256"),
             Field("estado", required=True, default="borrador", allowed=DOCUMENT_STATES),
             Field("errores_cli"),
             Field("generado_en", "timestamp", default=FromRun.TIME),
             Field("generado_por", default=FromRun.USER),
+            Field("construccion_id", "bigint"),
         ),
+        sliced_by=("version_id", "construccion_id"),
     ),
     Table(
         "auditoria",
@@ -306,13 +313,14 @@ _TABLES = (
 TABLES = {table.name: table for table in _TABLES}
 NAMESPACES = tuple(dict.fromkeys(table.namespace for table in _TABLES))
 
-# Deliveries that are kept outside the warehouse: archived files and unpacked catalogue records.
+# Deliveries that are kept outside the warehouse: archived files, unpacked catalogue records and survey series.
 DELIVERY_SCHEMAS = {
     "archivos_entrada": "ruta string, modificado_en timestamp, contenido binary",
     "raw_catalogo": (
         "registro_id bigint, archivo string, pos int, uid string, name string, "
         "role_node_uid string, node_uid string, atributos string"
     ),
+    "raw_series_actividad": f"id bigint, {ddl_of(TABLES['fact_datos_actividad'].fields[1:])}",
 }
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     # Inventory rows compress so well that the default sizes would leave cores idle on small inputs.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Facts lie in a folder per version and year, which are too few to be worth a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A whole run compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

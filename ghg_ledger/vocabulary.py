@@ -1,10 +1,11 @@
 """Fixed values of the reporting platform and of the inventory."""
 
-# The years that the inventory reports, both included.
+# The years that a new warehouse reports, both included. Its year dimension can be extended.
 FIRST_YEAR = 1990
 LAST_YEAR = 2024
+INVENTORY_YEARS = range(FIRST_YEAR, LAST_YEAR + 1)
 
-# The release of the platform's variable catalogue that loads and submissions are made for.
+# The release of the platform's variable catalogue that a run is made for, unless it names another.
 RELEASE = "1.30.4"
 
 # The role node of each sector in the variable catalogue.

@@ -6,18 +6,22 @@ disk. This needs one writer per table and a file system whose folder renames are
 """
 
 import uuid
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ghg_ledger.execution import LONG_TEXT_OPTIONS
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.sources.tables import literal_rows
 
 _GENERATION = "generation-"
 _LOAD = "load-"
-_VERSION = "version_id="
 _REVISION = "revision="
+# How Spark spells a null in the name of a partition's folder.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+Slice = tuple[int | None, ...]
 
 
 class FolderTable:
@@ -72,56 +76,86 @@ class FolderTable:
         """Select and cast the table's columns; those that ``rows`` lacks are null."""
         return rows.to(StructType.fromDDL(self.ddl))
 
-    def _publish(self, writer: DataFrameWriter, target: Folder, inside: str = "") -> None:
-        """Write to the subfolder ``inside`` of a hidden folder, which then becomes ``target``."""
+    def _publish(self, writer: DataFrameWriter, target: Folder, inside: str = "", holding: Iterable[str] = ()) -> None:
+        """Write to the subfolder ``inside`` of a hidden folder, which then becomes ``target``.
+
+        The subfolders ``holding`` exist afterwards, even if no row went to them.
+        """
         pending = self.folder / f"_pending/{uuid.uuid4().hex}"
-        # Parquet would buffer a hundred rows before it checks their size, which is too many whole documents.
-        writer.option("parquet.page.size.row.check.min", 1).parquet((pending / inside).path)
+        writer.options(**LONG_TEXT_OPTIONS).parquet((pending / inside).path)
+        for name in holding:
+            (pending / name).create()
         pending.rename(target)
 
 
-class VersionedTable(FolderTable):
-    """A fact table kept as ``generation-<n>/revision=<n>_<load>/version_id=<id>/``.
+def parse_slice(path: str) -> Slice:
+    """Return the values in a path such as ``version_id=3/anho=1990``."""
+    values = (part.partition("=")[2] for part in path.split("/"))
+    return tuple(None if value == _NULL_VALUE else int(value) for value in values)
+
+
+class SlicedTable(FolderTable):
+    """A table kept as ``generation-<n>/revision=<n>_<load>/<column>=<value>/...``, such as facts by version and year.
 
-    The last revision that holds an inventory version has all its rows, so one version can change
-    without the others being read or written.
+    The last revision that holds a slice has all its rows, so one slice can change without the
+    others being read or written.
     """
 
-    def partitions(self) -> dict[int, Folder]:
-        """Return the folder that holds each version's rows."""
-        location = self.location()
-        return {
-            int(version.removeprefix(_VERSION)): location / f"{revision}/{version}"
-            for revision in location.names(_REVISION)
-            for version in (location / revision).names(_VERSION)
-        }
+    def __init__(self, folder: Folder, ddl: str, sliced_by: Sequence[str]):
+        super().__init__(folder, ddl)
+        self.sliced_by = sliced_by
+        # A published revision never changes, so it is listed only once.
+        self._listed: dict[str, list[str]] = {}
 
-    def read(self) -> DataFrame:
-        paths = [folder.path for folder in self.partitions().values()]
+    def revisions(self) -> Iterator[dict[Slice, Folder]]:
+        """Yield the slices of each revision with their folders, the oldest first."""
+        location = self.location()
+        for revision in (location / name for name in location.names(_REVISION)):
+            if revision.path not in self._listed:
+                paths = [""]
+                for column in self.sliced_by:
+                    paths = [f"{path}{name}/" for path in paths for name in (revision / path).names(f"{column}=")]
+                self._listed[revision.path] = [path.rstrip("/") for path in paths]
+            yield {parse_slice(path): revision / path for path in self._listed[revision.path]}
+
+    def slices(self) -> dict[Slice, Folder]:
+        """Return the folder that holds each slice's rows."""
+        return {values: folder for revision in self.revisions() for values, folder in revision.items()}
+
+    def slices_of(self, rows: DataFrame) -> list[Slice]:
+        """Return the slices that ``rows`` belong to."""
+        return [tuple(row) for row in rows.select(*self.sliced_by).distinct().collect()]
+
+    def read(self, only: Collection[Slice] | None = None) -> DataFrame:
+        """Return all rows, or those of some slices."""
+        paths = [folder.path for values, folder in self.slices().items() if only is None or values in only]
         if not paths:
             return self.empty()
         reader = self.folder.spark.read.schema(self.ddl).option("basePath", self.location().path)
         return self._conform(reader.parquet(*paths))
 
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
-        writer = self._conform(rows).write.partitionBy("version_id")
-        self._publish(writer, self._successor(generation), inside=_revision_name(0, "base"))
+        self._publish(self._writer(rows), self._successor(generation), inside=_revision_name(0, "base"))
 
     def has_load(self, load: str) -> bool:
         return any(name.partition("_")[2] == load for name in self.location().names(_REVISION))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows`` by rewriting the versions they belong to; a named ``load`` is added only once."""
+        """Add ``rows`` by rewriting the slices they belong to; a named ``load`` is added only once."""
         if load is None or not self.has_load(load):
-            versions = [row.version_id for row in rows.select("version_id").distinct().collect()]
-            touched = self.read().filter(F.col("version_id").isin(versions))
-            writer = self._conform(rows).unionByName(touched).write.partitionBy("version_id")
-            self._publish(writer, self._next_revision(load))
-
-    def replace_version(self, version_id: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of one version."""
-        writer = self._conform(rows).drop("version_id").write
-        self._publish(writer, self._next_revision(), inside=f"{_VERSION}{version_id}")
+            touched = self.read(self.slices_of(rows))
+            self._publish(self._writer(self._conform(rows).unionByName(touched)), self._next_revision(load))
+
+    def replace_slices(self, slices: Collection[Slice], rows: DataFrame) -> None:
+        """Make ``rows`` the whole of ``slices``, and of any other slice that they belong to."""
+        spelt = ([_NULL_VALUE if value is None else value for value in values] for values in slices)
+        paths = ["/".join(map("{}={}".format, self.sliced_by, values)) for values in spelt]
+        self._publish(self._writer(rows, regroup=len(slices) != 1), self._next_revision(), holding=paths)
+
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+        """Regrouping keeps each task from writing a file to each slice; a large slice is still split over tasks."""
+        rows = self._conform(rows)
+        return (rows.hint("rebalance", *self.sliced_by) if regroup else rows).write.partitionBy(*self.sliced_by)
 
     def _next_revision(self, load: str | None = None) -> Folder:
         location = self.location()

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ghg_ledger.schemas import NAMESPACES, Table
 from ghg_ledger.sources.folders import Folder
-from ghg_ledger.warehouse.folder_tables import FolderTable, VersionedTable
+from ghg_ledger.warehouse.folder_tables import FolderTable, Slice, SlicedTable, parse_slice
 
 # SQL forms of ghg_ledger.operators.views, by namespace and name; {db} is the namespace of the facts.
 VIEWS = {
@@ -76,26 +76,33 @@ class SqlCatalog:
         if not self.has_namespace(namespace):
             raise ValueError(f"namespace {self.prefix}{namespace} is in use elsewhere; choose another prefix")
 
-    def add_table(self, table: Table, stored: FolderTable) -> None:
-        """Register a table, or bring its registration up to date."""
+    def add_table(self, table: Table, stored: FolderTable, last_change_only: bool = False) -> None:
+        """Register a table, or bring its registration up to date, which may lag by the ``last_change_only``."""
         name = self.qualified(table.namespace, table.name)
         location = _location(stored.location().create())
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
-            layout = "PARTITIONED BY (version_id)" if table.by_version else "OPTIONS (recursiveFileLookup true)"
+            partitioned = f"PARTITIONED BY ({', '.join(table.sliced_by)})"
+            layout = partitioned if table.sliced_by else "OPTIONS (recursiveFileLookup true)"
             self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} {location}")
-        if isinstance(stored, VersionedTable):
-            self._point_partitions(name, stored)
-
-    def _point_partitions(self, name: str, stored: VersionedTable) -> None:
-        registered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        current = {f"version_id={version_id}": folder for version_id, folder in stored.partitions().items()}
-        for partition in registered - current.keys():
-            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({partition})")
-        for partition, folder in current.items():
-            change = f"PARTITION ({partition}) SET" if partition in registered else f"ADD PARTITION ({partition})"
-            self.spark.sql(f"ALTER TABLE {name} {change} {_location(folder)}")
+        if isinstance(stored, SlicedTable):
+            self._point_partitions(name, stored, last_change_only)
+
+    def _point_partitions(self, name: str, stored: SlicedTable, last_change_only: bool) -> None:
+        def partition(values: Slice) -> str:
+            spelt = ("NULL" if value is None else value for value in values)
+            return f"PARTITION ({', '.join(map('{}={}'.format, stored.sliced_by, spelt))})"
+
+        registered = {parse_slice(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        current = stored.slices()
+        moved = [{}, *stored.revisions()][-1] if last_change_only else current
+        if gone := registered - current.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, gone))}")
+        if new := [f"{partition(values)} {_location(current[values])}" for values in current.keys() - registered]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+        for values in moved.keys() & registered:
+            self.spark.sql(f"ALTER TABLE {name} {partition(values)} SET {_location(moved[values])}")
 
     def add_view(self, namespace: str, name: str) -> None:
         query = VIEWS[namespace, name].format(db=f"{self.prefix}inventario")

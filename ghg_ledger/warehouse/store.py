@@ -2,6 +2,7 @@
 
 import getpass
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -12,18 +13,20 @@ from ghg_ledger.execution import concurrently
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.schemas import TABLES, FromRun, Table
 from ghg_ledger.sources.folders import Folder
-from ghg_ledger.table_names import VERSIONS
-from ghg_ledger.warehouse.folder_tables import FolderTable, VersionedTable
+from ghg_ledger.table_names import VERSIONS, YEARS
+from ghg_ledger.vocabulary import INVENTORY_YEARS, RELEASE
+from ghg_ledger.warehouse.folder_tables import FolderTable, Slice, SlicedTable
 from ghg_ledger.warehouse.sql_catalog import SqlCatalog
 
 
 @dataclass(frozen=True)
 class Run:
-    """Who changes the warehouse and when. A restart under the same ``name`` is the same run."""
+    """Who changes the warehouse, when, and for which catalogue release. A restart under one ``name`` is one run."""
 
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
     time: datetime = field(default_factory=lambda: datetime.now(UTC))
     user: str = field(default_factory=getpass.getuser)
+    release: str = RELEASE
 
     @property
     def batch_id(self) -> str:
@@ -55,11 +58,14 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.run = run or Run()
         self.catalog = SqlCatalog(spark, self.root, prefix)
+        self._tables = {name: self._open(table) for name, table in TABLES.items()}
+
+    def _open(self, table: Table) -> FolderTable:
+        folder = self.root / f"{table.namespace}/{table.name}"
+        return SlicedTable(folder, table.ddl, table.sliced_by) if table.sliced_by else FolderTable(folder, table.ddl)
 
     def table(self, name: str) -> FolderTable:
-        table = TABLES[name]
-        layout = VersionedTable if table.by_version else FolderTable
-        return layout(self.root / f"{table.namespace}/{name}", table.ddl)
+        return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -67,6 +73,12 @@ class Warehouse:
     def active_version(self) -> Row | None:
         return active_version(self.read(VERSIONS))
 
+    def years(self) -> Collection[int]:
+        """Return the years that the inventory reports: those of the year dimension, once that has been written."""
+        if self.table(YEARS).is_new():
+            return INVENTORY_YEARS
+        return {row.anho for row in self.read(YEARS).filter("anho IS NOT NULL").collect()}
+
     def count_rows(self, *names: str) -> list[int]:
         return concurrently(self.spark, *[self.read(name).count for name in names])
 
@@ -86,9 +98,9 @@ class Warehouse:
         self.table(name).append(with_defaults(rows, TABLES[name], self.run), load)
         self._announce(name)
 
-    def replace_version(self, name: str, version_id: int, rows: DataFrame) -> None:
-        """Replace one inventory version of a fact table."""
-        self.table(name).replace_version(version_id, with_defaults(rows, TABLES[name], self.run))
+    def replace_slices(self, name: str, slices: Collection[Slice], rows: DataFrame) -> None:
+        """Replace some slices of a table, such as some years of one version's facts, in one step."""
+        self.table(name).replace_slices(slices, with_defaults(rows, TABLES[name], self.run))
         self._announce(name)
 
     def truncate(self, name: str) -> None:
@@ -112,4 +124,4 @@ class Warehouse:
     def _announce(self, name: str) -> None:
         """Show a table's new state to SQL readers, if the warehouse is registered."""
         if self.catalog.has_namespace(TABLES[name].namespace):
-            self.catalog.add_table(TABLES[name], self.table(name))
+            self.catalog.add_table(TABLES[name], self.table(name), last_change_only=True)

@@ -8,7 +8,7 @@ from tests.support import audit_rows, connect, rows_of, sample_extract, sql_rows
 
 def test_a_failed_run_resumes_where_it_stopped_and_each_stage_sees_the_earlier_ones(spark, warehouse):
     data_dir = sample_extract("sf0.001")
-    with stop_at(warehouse, "replace_version", "fact_datos_actividad"):
+    with stop_at(warehouse, "replace_slices", "fact_datos_actividad"):
         run_inventory(warehouse, data_dir)
     assert rows_of(progress(warehouse), "orden", "terminada") == [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0)]
     assert audit_rows(warehouse)[-1]["resultado"] == "error"

@@ -9,13 +9,14 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ghg_ledger.plans import setup, versions
+from ghg_ledger.plans.auditing import audited
 from ghg_ledger.plans.tables import append_checked, upsert_facts
 from ghg_ledger.queries import administration
 from ghg_ledger.schemas import dependants
 from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.table_names import VALUES
 from ghg_ledger.warehouse import Run, Warehouse
-from tests.support import assert_same_rows, rows_of, sql_rows, stop_at, table_of
+from tests.support import assert_same_rows, audit_rows, rows_of, sql_rows, stop_at, table_of
 
 
 def test_a_new_warehouse_has_all_objects_and_passes_verification(spark, data_dir):
@@ -62,7 +63,8 @@ def test_sql_views_match_the_queries_and_follow_every_change(spark, data_dir, du
     )
     assert_same_rows(spark.table("followed_etf_output.v_cobertura_inventario"), sql_rows(duck, "coverage_view"))
 
-    warehouse.replace_version(VALUES, 3, warehouse.read(VALUES).filter("version_id = 3 AND anho = 2000"))
+    numbers = warehouse.read(VALUES).filter("version_id = 3 AND anho = 2000 AND valor_tipo = 'numeric'")
+    warehouse.replace_slices(VALUES, [(3, 2000), (3, 2001), (9, None)], numbers)
     assert_same_rows(
         spark.table(f"followed_inventario.{VALUES}").to(warehouse.read(VALUES).schema), warehouse.read(VALUES)
     )
@@ -101,7 +103,7 @@ def test_tasks_that_fail_once_neither_lose_nor_repeat_rows(spark, warehouse):
 def test_changing_one_version_leaves_the_files_of_the_others(spark, warehouse):
     warehouse.replace(VALUES, table_of(spark, VALUES, [{"version_id": n} for n in (1, 2, 2**40)]))
     before = warehouse.read(VALUES)
-    warehouse.replace_version(VALUES, 2, before.filter("false"))
+    warehouse.replace_slices(VALUES, [(2, None)], before.filter("false"))
     for _ in range(2):
         warehouse.append(VALUES, table_of(spark, VALUES, [{"valor_etf_id": 9, "version_id": 1}]), load="once")
 
@@ -110,6 +112,31 @@ def test_changing_one_version_leaves_the_files_of_the_others(spark, warehouse):
     assert rows_of(before, "version_id") == [(1,), (2,), (2**40,)]
 
 
+def test_a_correction_rewrites_only_its_own_year_and_years_with_repeated_keys(spark, warehouse):
+    facts = [{"anho": year, "descripcion": "old"} for year in (1990, 1991, 1992, 1992)]
+    warehouse.replace(VALUES, table_of(spark, VALUES, facts, version_id=1, variable_etf_id=7))
+    before = set(warehouse.read(VALUES).inputFiles())
+    correction = literal_rows(spark, [(7, 1991, "new")], "variable_etf_id bigint, anho int, descripcion string")
+    assert upsert_facts(warehouse, VALUES, Row(version_id=1), correction, ["variable_etf_id", "anho"]) == 1
+
+    assert rows_of(warehouse.read(VALUES), "valor_etf_id", "descripcion") == [(1, "old"), (2, "new"), (4, "old")]
+    (untouched,) = before & set(warehouse.read(VALUES).inputFiles())
+    assert "anho=1990" in untouched
+
+
+def test_the_audit_log_holds_the_whole_text_of_a_failure(warehouse):
+    reason = "first line\n" + "x" * 5000
+
+    @audited("transform")
+    def failing(warehouse):
+        raise ValueError(reason)
+
+    with pytest.raises(ValueError, match="first line"):
+        failing(warehouse)
+    (logged,) = audit_rows(warehouse)
+    assert (logged["mensaje"], logged["errores"]) == ("ValueError: first line", [f"ValueError: {reason}"])
+
+
 def test_defaults_fill_omitted_columns_but_not_nulls(spark, tmp_path):
     run = Run("nightly", datetime(2026, 1, 1, tzinfo=UTC), "analyst")
     warehouse = Warehouse(spark, str(tmp_path), run)
