@@ -9,24 +9,24 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ghg_ledger.execution import pin
+from ghg_ledger.operators.bridge import MAPPING_DDL
 from ghg_ledger.plans import activity_load, catalog_load, inventory_run, setup, submissions, values_load, versions
+from ghg_ledger.plans.inbox import reconcile_inbox
 from ghg_ledger.plans.quality import score_warehouse
+from ghg_ledger.plans.rollover import open_cycle
 from ghg_ledger.plans.tables import TableNotEmptyError, append_checked
 from ghg_ledger.queries import all_queries
 from ghg_ledger.schemas import TABLES
 from ghg_ledger.session import build_session
-from ghg_ledger.sources.catalog_files import CATALOG_SUFFIX
+from ghg_ledger.sources.catalog_files import CATALOG_SUFFIX, read_catalogs, records_of_files
+from ghg_ledger.sources.csv_files import read_csv
 from ghg_ledger.sources.folders import read_files
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX
 from ghg_ledger.table_names import VERSIONS
-from ghg_ledger.vocabulary import SECTORS
+from ghg_ledger.vocabulary import RELEASE, SECTORS
 from ghg_ledger.warehouse import Run, Warehouse
 
-_BUILDS = {
-    "sectors": submissions.build_sector_submissions,
-    "afolu": submissions.build_land_submission,
-    "unified": submissions.merge_submissions,
-}
 _SHOWN_ROWS = 50
 
 
@@ -57,6 +57,18 @@ def _extend_catalog(warehouse: Warehouse, folder: str) -> None:
     catalog_load.add_other_variables(warehouse, read_files(warehouse.spark, folder, f"*{CATALOG_SUFFIX}"))
 
 
+def _upgrade_catalog(warehouse: Warehouse, folder: str) -> None:
+    """Move the stored catalogue to the --release in a folder of compressed catalogue files."""
+    catalogs = pin(read_catalogs(read_files(warehouse.spark, folder, f"*{CATALOG_SUFFIX}")))
+    catalog_load.report_unreadable(warehouse, catalogs)
+    catalog_load.upgrade_catalog(warehouse, records_of_files(catalogs))
+
+
+def _reconcile_inbox(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Account for every file in a folder."""
+    return reconcile_inbox(warehouse, read_files(warehouse.spark, folder)).files
+
+
 def _load_documents(warehouse: Warehouse, folder: str, sector: str) -> None:
     """Load a folder of one sector's JSON documents into the active version."""
     values_load.load_sector_values(warehouse, values_load.deliveries_in_folder(warehouse, folder, sector))
@@ -80,14 +92,24 @@ def _append(warehouse: Warehouse, table: str, parquet: str, order: str) -> DataF
     return append_checked(warehouse, table, warehouse.spark.read.parquet(parquet), order)
 
 
-def _publish(warehouse: Warehouse) -> None:
+def _read_mapping(warehouse: Warehouse, path: str | None) -> DataFrame | None:
+    return read_csv(warehouse.spark, path, MAPPING_DDL) if path else None
+
+
+def _publish(warehouse: Warehouse, mapping: str | None) -> None:
     """Store the land sector's national totals as reported values."""
-    values_load.publish_land_values(warehouse)
+    values_load.publish_land_values(warehouse, _read_mapping(warehouse, mapping))
 
 
-def _build(warehouse: Warehouse, submission: str) -> DataFrame:
+def _build(warehouse: Warehouse, submission: str, uid_digits: int, mapping: str | None, all_drafts: bool) -> DataFrame:
     """Build, write and record a submission of the active version."""
-    return _BUILDS[submission](warehouse).documents.drop("contenido").orderBy("sector", "anho", "parte")
+    if submission == "sectors":
+        built = submissions.build_sector_submissions(warehouse, uid_digits)
+    elif submission == "afolu":
+        built = submissions.build_land_submission(warehouse, uid_digits, _read_mapping(warehouse, mapping))
+    else:
+        built = submissions.merge_submissions(warehouse, uid_digits, current_only=not all_drafts)
+    return built.documents.drop("contenido").orderBy("sector", "anho", "parte")
 
 
 def _update_states(warehouse: Warehouse) -> DataFrame:
@@ -106,6 +128,12 @@ def _open_version(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(VERSIONS).orderBy("version_id")
 
 
+def _open_cycle(warehouse: Warehouse, year: int) -> DataFrame:
+    """Add a year, and activate a copy of the active version that ends in it."""
+    open_cycle(warehouse, year)
+    return warehouse.read(VERSIONS).orderBy("version_id")
+
+
 def _activate_version(warehouse: Warehouse, version_id: int) -> DataFrame:
     """Make one version the only active one."""
     versions.activate_version(warehouse, version_id)
@@ -117,6 +145,8 @@ def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
+_MAPPING = {"--mapping": {"help": "CSV of codigo_ipcc, tipo_dato, medida and gas_codigo for the land sector"}}
+
 # Each command on a warehouse, with the arguments that its function takes besides the warehouse.
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str, Any]]]] = {
     "create": (_create, {}),
@@ -127,15 +157,26 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str,
     ),
     "load-catalog": (_load_catalog, {"folder": {}, "--replace": {"action": "store_true"}}),
     "extend-catalog": (_extend_catalog, {"folder": {}}),
+    "upgrade-catalog": (_upgrade_catalog, {"folder": {}}),
+    "reconcile-inbox": (_reconcile_inbox, {"folder": {}}),
     "load-documents": (_load_documents, {"folder": {}, "sector": {"choices": SECTORS}}),
     "load-workbooks": (_load_workbooks, {"folder": {}, "--sheet": {"default": ACTIVITY_SHEET.name}}),
     "load-exports": (_load_exports, {"folder": {}}),
     "append": (_append, {"table": {"choices": TABLES}, "parquet": {}, "order": {"help": "a unique column"}}),
-    "publish": (_publish, {}),
-    "build": (_build, {"submission": {"choices": _BUILDS}}),
+    "publish": (_publish, _MAPPING),
+    "build": (
+        _build,
+        {
+            "submission": {"choices": ("sectors", "afolu", "unified")},
+            "--uid-digits": {"type": int, "default": 0, "help": "split each year's document by this many uid digits"},
+            "--all-drafts": {"action": "store_true", "help": "unify superseded builds and deliveries too"},
+            **_MAPPING,
+        },
+    ),
     "update-states": (_update_states, {}),
     "score": (_score, {}),
     "open-version": (_open_version, {"name": {}}),
+    "open-cycle": (_open_cycle, {"year": {"type": int}}),
     "activate-version": (_activate_version, {"version_id": {"type": int}}),
     "sql": (_sql, {"statement": {}}),
 }
@@ -151,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(action), description=inspect.getdoc(action))
         command.add_argument("warehouse", help="the warehouse's folder")
         command.add_argument("--run-name", help="names the run, so that it can be resumed")
+        command.add_argument("--release", default=RELEASE, help="the catalogue release (default: %(default)s)")
         command.add_argument("--prefix", default="", help="put before the namespaces in Spark's catalog")
         for argument, options in arguments.items():
             command.add_argument(argument, **options)
@@ -161,9 +203,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _on_warehouse(
-    spark: SparkSession, command: str, warehouse: str, run_name: str | None, prefix: str, **arguments: Any
+    spark: SparkSession, command: str, warehouse: str, run_name: str | None, release: str, prefix: str, **arguments: Any
 ) -> DataFrame | None:
-    opened = Warehouse(spark, warehouse, Run(run_name) if run_name else Run(), prefix)
+    run = Run(run_name, release=release) if run_name else Run(release=release)
+    opened = Warehouse(spark, warehouse, run, prefix)
     if command not in ("create", "run"):
         if not opened.root.exists():
             raise SystemExit(f"there is no warehouse at {warehouse}")

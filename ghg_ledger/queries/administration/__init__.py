@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghg_ledger.operators import audit
-from ghg_ledger.plans import inventory_run, setup, versions
-from ghg_ledger.queries.trial import trial_warehouse
+from ghg_ledger.operators.submissions import ELEMENT_KEY
+from ghg_ledger.plans import inbox, inventory_run, rollover, setup, versions
+from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
+from ghg_ledger.sources.sector_json import VALUE_COLUMNS
 from ghg_ledger.sources.tables import read_table
-from ghg_ledger.table_names import AUDIT_LOG, DEPARTMENTS, VALUES, VERSIONS
+from ghg_ledger.table_names import AUDIT_LOG, DEPARTMENTS, STAGED_DOCUMENTS, VALUES, VARIABLES, VERSIONS
 from ghg_ledger.warehouse import Run, Warehouse
 
 
@@ -58,6 +60,21 @@ def inventory_run_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_run.progress(reopened)
 
 
+def inventory_year_rollover(spark: SparkSession, data_dir: str, year: int = 2025, release: str = "1.31.0") -> DataFrame:
+    """Open the next cycle with a new year, version and release, and return the elements of its unified submission."""
+    warehouse = trial_warehouse(spark, data_dir, copied=[VERSIONS, VARIABLES, VALUES], run=Run(release=release))
+    unified = rollover.roll_over(warehouse, year, read_table(spark, data_dir, STAGED_DOCUMENTS))
+    setup.create_warehouse(warehouse)
+    records = unified.records(warehouse).select("checksum_sha256", "version_id")
+    elements = unified.read_back("checksum_sha256", "metadata_ver").join(records, "checksum_sha256")
+    return elements.select(*ELEMENT_KEY, *VALUE_COLUMNS, "version_id", "metadata_ver")
+
+
+def inbox_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every file in the inbox: whether it could be read, what it gave and whether it came before."""
+    return inbox.reconcile_inbox(trial_warehouse(spark, data_dir), trial_inbox(spark, data_dir)).files
+
+
 def audit_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the audit log per stage and month."""
     return audit.monthly_summary(read_table(spark, data_dir, AUDIT_LOG))

@@ -16,6 +16,7 @@ from ghg_ledger.sources.csv_files import read_csv, write_csv
 from ghg_ledger.sources.database import Database, embedded_database
 from ghg_ledger.sources.tables import literal_rows, read_table
 from ghg_ledger.table_names import ACTIVITY, AUDIT_LOG, CATALOG_RECORDS, VALUES, VARIABLES
+from ghg_ledger.warehouse import Run
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +172,14 @@ def catalog_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.release_drift(_parsed(spark, data_dir), read_table(spark, data_dir, VARIABLES))
 
 
+def catalog_release_upgrade(spark: SparkSession, data_dir: str, release: str = "1.31.0") -> DataFrame:
+    """Move the stored catalogue to a new release in place, and return each variable with how it changed."""
+    warehouse = trial_warehouse(spark, data_dir, copied=[VARIABLES], borrowed=[VALUES], run=Run(release=release))
+    changes = catalog_load.upgrade_catalog(warehouse, _records(spark, data_dir)).changes
+    upgraded = warehouse.read(VARIABLES).join(changes, "variable_etf_id")
+    return upgraded.selectExpr("variable_uid", "* EXCEPT (variable_uid)")
+
+
 def variable_sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a sector for each named record from what the stored variables' names teach."""
     return _by_record(propose_sectors(read_table(spark, data_dir, VARIABLES), _records(spark, data_dir)))

@@ -3,23 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.operators import submission_checks
-from ghg_ledger.operators.submissions import ELEMENT_KEY, collapse, conflicts, documents_to_unify, elements_to_unify
+from ghg_ledger.operators.bridge import MAPPING_DDL
+from ghg_ledger.operators.submissions import (
+    ELEMENT_KEY,
+    collapse,
+    conflicts,
+    documents_to_unify,
+    element_changes,
+    elements_to_unify,
+)
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.plans import submissions
+from ghg_ledger.plans.activity_load import load_activity_facts
 from ghg_ledger.queries.trial import trial_warehouse
 from ghg_ledger.sources.sector_json import VALUE_COLUMNS
-from ghg_ledger.sources.tables import read_table, read_tables
+from ghg_ledger.sources.tables import literal_rows, read_table, read_tables
 from ghg_ledger.table_names import (
     ACTIVITY,
     AUDIT_LOG,
     CATEGORIES,
+    DEPARTMENTS,
     DOCUMENTS,
+    STAGED_ACTIVITY,
     STAGED_DOCUMENTS,
     VALUES,
     VARIABLES,
     VERSIONS,
 )
 
+# The land categories that report nitrous oxide: code, type of figure, measure and gas.
+NITROUS_OXIDE_MAPPING = (
+    ("3.C.7", "emision", "Emissions", "N2O"),
+    ("3.C.7", "factor_emision", "Implied emission factor", "N2O"),
+    ("3.D", "emision", "Emissions", "N2O"),
+    ("3.D", "factor_emision", "Implied emission factor", "N2O"),
+    ("4.B", "emision", "Indirect emissions", "N2O"),
+)
+
 
 def sector_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and record the active version's documents, one per submission sector and year."""
@@ -40,6 +60,27 @@ def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.merge_submissions(warehouse).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
 
 
+def gas_mapped_submission(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Submit the land sector's totals under their own gases, and show what each total's variable was sent."""
+    warehouse = trial_warehouse(spark, data_dir, borrowed=[ACTIVITY, CATEGORIES, VARIABLES, VERSIONS])
+    mapping = literal_rows(spark, NITROUS_OXIDE_MAPPING, MAPPING_DDL) if mapping is None else mapping
+    submission = submissions.build_land_submission(warehouse, mapping=mapping)
+    totals = submission.totals.drop("variable_etf_id")
+    sent = submission.read_back().selectExpr(*ELEMENT_KEY, "valor_numerico AS valor_enviado")
+    # Most totals have no variable, and their null keys would crowd into a few tasks of the join.
+    matched = totals.filter("variable_uid IS NOT NULL").join(sent, list(ELEMENT_KEY), "left")
+    return totals.filter("variable_uid IS NULL").unionByName(matched, allowMissingColumns=True)
+
+
+def submission_correction_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit, correct the facts from the staged rows, submit again, and compare the two unified submissions."""
+    unchanged = [STAGED_ACTIVITY, STAGED_DOCUMENTS, VERSIONS, DEPARTMENTS, CATEGORIES, VARIABLES]
+    warehouse = trial_warehouse(spark, data_dir, copied=[ACTIVITY, DOCUMENTS], borrowed=unchanged)
+    first = submissions.submit_current(warehouse)
+    load_activity_facts(warehouse)
+    return element_changes(first.read_back(), submissions.submit_current(warehouse).read_back())
+
+
 def submission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variables and years on which the documents to be unified disagree."""
     delivered, built, versions = read_tables(spark, data_dir, STAGED_DOCUMENTS, DOCUMENTS, VERSIONS)

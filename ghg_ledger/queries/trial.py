@@ -39,7 +39,7 @@ def trial_warehouse(
     return warehouse
 
 
-def trial_inbox(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    """Return the extract's archived files of one kind, restored to a folder and read from there."""
+def trial_inbox(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:
+    """Return the extract's archived files, or those of one kind, restored to a folder and read from there."""
     archive = read_table(spark, data_dir, INBOX).filter(F.col("ruta").endswith(suffix))
     return restore_inbox(archive, scratch_folder(spark, "inbox"))
