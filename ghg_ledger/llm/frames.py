@@ -5,11 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import scratch_folder
+from ghg_ledger.execution import materialize
 from ghg_ledger.session import setting
 
 # Once a result is written, nothing reads the shuffles behind it again.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,13 +39,11 @@ def document_key() -> Column:
 
 
 def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet to the shared folder and read them back.
-
-    The files outlive any executor. Unlike a checkpoint, they let readers prune columns, and they tell the planner
-    their true size, so that it broadcasts them only when they are small.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    with setting(spark, RELEASE_SHUFFLES):
-        rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows, label, *partition_by)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored rows of a fixed, small width for broadcast if they are few, which spares the texts a shuffle."""
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys

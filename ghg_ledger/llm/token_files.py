@@ -25,7 +25,7 @@ from ghg_ledger.llm.addressable_codes import AddressableCodes
 from ghg_ledger.llm.batches import bounded, share
 from ghg_ledger.llm.frames import store, whole_text
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
-from ghg_ledger.sources.folders import Folder
+from ghg_ledger.sources.folders import Folder, arrow_location
 
 _TEXT_BYTES_PER_BATCH = 2 << 20
 _TEXT_BYTES_PER_CALL = 1 << 13
@@ -37,7 +37,7 @@ _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 class ByteLevelEncoder:
     """A byte-level BPE of the tokenizers library, which is asked about each distinct word only once."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo: SegmentMemo | None = None):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -56,7 +56,7 @@ class ByteLevelEncoder:
         self._separable[33:, list(b" \n")] = True
         self._separable[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
         self._separable &= ~byte_pairs(token["content"] for token in spec["added_tokens"])
-        self._memo = SegmentMemo()
+        self._memo = memo or SegmentMemo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the library's ids for each text, with no special tokens added."""
@@ -77,13 +77,9 @@ class ByteLevelEncoder:
         return arrays.list_array(ids, np.searchsorted(token_bounds, arrays.bounds_of(sizes)))
 
 
-def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def open_token_file(uri: str) -> AddressableCodes:
     """Open one file of ids. A local one is memory-mapped, so that only the pages asked for are read."""
-    system, path = _resolve(uri)
+    system, path = arrow_location(uri)
     opened = pa.memory_map(path) if isinstance(system, pyarrow.fs.LocalFileSystem) else system.open_input_file(path)
     with opened as file:
         return AddressableCodes(file.read_buffer())
@@ -93,7 +89,7 @@ def _write_partition(
     encoder: Broadcast, ids_uri: str, end_id: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def write(name: str, parts: list[np.ndarray]) -> None:
-        system, path = _resolve(f"{ids_uri}/{name}")
+        system, path = arrow_location(f"{ids_uri}/{name}")
         with system.open_output_stream(path, compression=None) as file:
             file.write(addressable_codes.encode(np.concatenate(parts)))
 
