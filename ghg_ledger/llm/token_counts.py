@@ -64,17 +64,19 @@ def _run(transducer: CountingTransducer, states: np.ndarray, chunks: np.ndarray)
 
 def state_maps(transducer: CountingTransducer, chunks: np.ndarray, first_state: int) -> StateMaps:
     """Tabulate the maps of consecutive chunks so that each covers all the exits of the one before."""
-    guesses, _ = _run(transducer, np.full(len(chunks) - 1, START), chunks[:-1, -_LOOKBACK_CHARS:])
-    wanted = np.arange(len(chunks)) << 32 | np.append(first_state, guesses)
+    count, padded = len(chunks), np.pad(chunks.ravel(), (_LOOKBACK_CHARS, 0), constant_values=ord(END_OF_TEXT))
+    before = np.lib.stride_tricks.sliding_window_view(padded, _LOOKBACK_CHARS)[:: chunks.shape[1]][:count]
+    guesses, _ = _run(transducer, np.full(count, START), before)
+    wanted = np.arange(count) << 32 | np.append(first_state, guesses[1:])
     table, reach = np.zeros((3, 0), np.int64), 1
     while len(wanted):
         exits, emitted = _run(transducer, wanted & 0xFFFFFFFF, chunks[wanted >> 32])
         table = np.concatenate([table, [wanted, exits, emitted]], axis=1)
-        missed = np.setdiff1d((wanted >> 32) + 1 << 32 | exits, table[0])
-        # In periodic text one state is missed in chunk after chunk, so it is tried ever further ahead.
-        reach = min(reach, max(1, len(chunks) // max(1, len(missed))))
-        wanted = np.setdiff1d(missed[:, None] + (np.arange(reach) << 32), table[0])
-        wanted, reach = wanted[wanted >> 32 < len(chunks)], reach * 2
+        missed = np.setdiff1d((wanted >> 32) + 1 << 32 | exits, table[0])[:, None]
+        # In periodic text a state is missed again and again, so it is also tried ahead where the guess is the same.
+        ahead = missed + (np.arange(min(reach, max(1, count // max(1, len(missed))))) << 32)
+        alike = guesses.take(ahead >> 32, mode="clip") == guesses.take(missed >> 32, mode="clip")
+        wanted, reach = np.setdiff1d(ahead[alike & (ahead >> 32 < count)], table[0]), min(2 * reach, count)
     return StateMaps(*table[:, np.argsort(table[0])])
 
 
