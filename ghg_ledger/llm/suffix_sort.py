@@ -13,6 +13,8 @@ def equal_windows(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[n
     The second array marks the first suffix of each group of equal ones. Each pass refines the groups by the next
     digit of eight bytes. It sorts only the groups that the digit splits, and sets aside the suffixes left alone.
     """
+    if len(suffixes) < 2:
+        return suffixes[:0], np.zeros(0, bool)
     digits_at = eight_bytes(data).byteswap()
     suffixes, heads = suffixes.copy(), np.arange(len(suffixes)) == 0
     for done in range(0, depth, _DIGIT_BYTES):
