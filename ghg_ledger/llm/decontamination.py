@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Items are cut into passages of at most 64 words. Windows of about a passage's length slide over every whole document,
-and those whose cosine with the passage in the latent space is high enough are candidates. A candidate is a leak if
-the words around it hold most of the passage as a subsequence, or a good part of it and also its answer.
+Items, and their long lines by themselves, are cut into passages of at most 64 words. Windows of about a passage's
+length slide over every whole document, and those whose cosine with the passage in the latent space is high enough are
+candidates. A candidate is a leak if the words around it hold most of the passage as a subsequence, or a good part of
+it and also its answer.
 """
 
 from collections.abc import Iterator
@@ -43,8 +44,9 @@ class LeakRules:
 
     ``overlap`` is the longest common subsequence of words as a share of the passage. An item's ``answer``, up to its
     last 64 words, must stand unbroken near the window; without one, a passage's ``closing_words`` serve as its
-    answer. An item of fewer than ``min_words`` is no evidence of a leak. The corpus is searched once for every
-    ``passages_per_search`` passages, which bounds what is broadcast.
+    answer. An item of fewer than ``min_words`` is no evidence of a leak, nor is one line of an item that has fewer
+    than ``min_line_words``. The corpus is searched once for every ``passages_per_search`` passages, which bounds
+    what is broadcast.
     """
 
     min_cosine: float = 0.6
@@ -52,6 +54,7 @@ class LeakRules:
     overlap_with_answer: float = 0.55
     closing_words: int = 4
     min_words: int = 8
+    min_line_words: int = 13
     passages_per_search: int = 20_000
 
 
@@ -62,7 +65,7 @@ def _cut_items(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         rows, passages, expected = [], [], []
         items = zip(*(np.split(words.hashes(), words.bounds[1:-1]) for words in (texts, answers)), strict=True)
         for row, (words, answer) in enumerate(items):
-            if len(words) >= rules.min_words:
+            if len(words) >= batch["min_words"][row].as_py():
                 for passage in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
                     rows.append(row)
                     passages.append(passage.tobytes())
@@ -180,7 +183,9 @@ def find_leaks(
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
     items = items.distinct()
-    passages = items.mapInArrow(partial(_cut_items, rules), "item_id long, words binary, answer binary")
+    lines = items.select("item_id", F.explode(F.split("text", "\n")), "answer", F.lit(rules.min_line_words))
+    sought = items.withColumn("min_words", F.lit(rules.min_words)).union(lines)
+    passages = sought.mapInArrow(partial(_cut_items, rules), "item_id long, words binary, answer binary")
     passages = number_rows(passages.distinct(), passages.columns, "passage", start=0)
     space = fit_latent_space([docs, items], svd)
 

@@ -64,12 +64,13 @@ def test_reworded_items_are_found_as_by_comparing_everything(spark):
 
 def test_an_answer_confirms_a_paraphrase_and_odd_rows_stay(spark):
     random = Random(7)
-    question, long_item = prose(random, 30), prose(random, 200)
+    question, long_item = prose(random, 30), f"{prose(random, 200)}\n{prose(random, 14)}\n{prose(random, 12)}"
     paraphrase = reword(random, question, 9)
     items = [*[(1, question, "forty two")] * 2, (None, long_item, None), (3, None, None), (4, "a", "")]
-    clean = [(1, f"{paraphrase} nobody knows"), (2, "forty two"), *odd_rows()]
+    _, long_line, short_line = long_item.split("\n")
+    clean = [(1, f"{paraphrase} nobody knows"), (2, "forty two"), (3, short_line), *odd_rows()]
     restyled = question.upper().replace(" ", ",\u00a0")
-    leaking = [(1, f"{paraphrase}? It is Forty-two."), (None, f"“{restyled}”")]
+    leaking = [(1, f"{paraphrase}? It is Forty-two."), (None, f"“{restyled}”"), (8, long_line)]
     docs = documents(spark, [*clean, *leaking, (9, f"{prose(random, 20_000)} {long_item}")])
     benchmark = literal_rows(spark, items, "item_id int, text string, answer string")
     kept = drop_contaminated(docs, benchmark, svd=SMALL_SPACE)
