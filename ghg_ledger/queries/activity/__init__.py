@@ -19,7 +19,7 @@ from ghg_ledger.sources.workbooks import (
     scan_workbooks,
     sheet_rows,
 )
-from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS, INBOX, STAGED_ACTIVITY, SURVEY_SERIES, VERSIONS
+from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS, INBOX, RAW_SERIES, STAGED_ACTIVITY, VERSIONS
 from ghg_ledger.warehouse import Warehouse
 
 _DIMENSIONS = (VERSIONS, DEPARTMENTS, CATEGORIES)
@@ -105,10 +105,10 @@ def splice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return splicing.splice_by_variance(splicing.known_points(read_table(spark, data_dir, ACTIVITY)))
 
 
-def survey_series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete each department's survey series from the departments whose yearly swings it shares."""
-    surveys = read_table(spark, data_dir, SURVEY_SERIES).withColumnRenamed("id", "dato_actividad_id")
-    identified = surveys.dropna(subset=["version_id", "categoria_id", "tipo_dato", "unidad"])
+def department_series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete each department's delivered series from the departments whose yearly swings it shares."""
+    delivered = read_table(spark, data_dir, RAW_SERIES).withColumnRenamed("id", "dato_actividad_id")
+    identified = delivered.dropna(subset=["version_id", "categoria_id", "tipo_dato", "unidad"])
     return splicing.splice_by_variance(splicing.known_points(identified))
 
 

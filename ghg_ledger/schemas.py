@@ -313,7 +313,7 @@ _TABLES = (
 TABLES = {table.name: table for table in _TABLES}
 NAMESPACES = tuple(dict.fromkeys(table.namespace for table in _TABLES))
 
-# Deliveries that are kept outside the warehouse: archived files, unpacked catalogue records and survey series.
+# Deliveries that are kept outside the warehouse: archived files, unpacked catalogue records and departmental series.
 DELIVERY_SCHEMAS = {
     "archivos_entrada": "ruta string, modificado_en timestamp, contenido binary",
     "raw_catalogo": (

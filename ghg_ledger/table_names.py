@@ -2,7 +2,7 @@
 
 INBOX = "archivos_entrada"
 CATALOG_RECORDS = "raw_catalogo"
-SURVEY_SERIES = "raw_series_actividad"
+RAW_SERIES = "raw_series_actividad"
 STAGED_ACTIVITY = "raw_afolu_datos"
 STAGED_DOCUMENTS = "raw_sector_json"
 
