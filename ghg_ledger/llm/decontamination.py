@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import bounded, share
-from ghg_ledger.llm.frames import document_key, store, whole_text
+from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, whole_text
 from ghg_ledger.llm.latent_space import (
     BLOCK_WORDS,
     PASSAGE_WORDS,
@@ -225,4 +225,4 @@ def drop_contaminated(
     """Keep the rows, with all their columns, that :func:`contamination_report` finds clean."""
     leaks = store(find_leaks(docs, benchmark, rules, svd).select("key").distinct(), "leaks")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(leaks, "key", "left_anti").select("row.*")
+    return rows.join(broadcast_if_few(leaks), "key", "left_anti").select("row.*")

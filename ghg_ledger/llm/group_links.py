@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ghg_ledger.execution import pin
 from ghg_ledger.llm.batches import whole_groups
 from ghg_ledger.llm.frames import store
-from ghg_ledger.operators.keyed import join_by_key
+from ghg_ledger.operators.keyed import join_by_key, never_broadcast
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Tells for two arrays of row numbers which of these pairs of rows are linked."""
@@ -83,9 +83,9 @@ def _tiles_outside_cores(members: DataFrame, within_blocks: DataFrame, size: Blo
     """Pair each block of members outside their group's core with itself and with all the group's later blocks."""
     votes = within_blocks.groupBy("group", "root").count()
     core_roots = votes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    cores = join_by_key(within_blocks, core_roots, ["group", "root"]).select("group", "node").distinct()
-    marked = members.join(cores.withColumn("in_core", F.lit(True)), ["group", "node"], "left")
-    marked = store(marked.fillna(False, "in_core"), "large-groups")
+    cores = join_by_key(within_blocks, core_roots.withColumn("is_core", F.lit(True)), ["group", "root"], "left")
+    sides = cores.groupBy("group", "node", "blocks").agg((F.count("is_core") > 0).alias("in_core"))
+    marked = store(members.join(sides, ["group", "node"]), "large-groups")
     parts = marked.groupBy("group", "in_core").agg(size.blocks_needed().alias("needed"))
     layout = parts.groupBy("group").agg(
         F.sum(F.when(~F.col("in_core"), F.col("needed"))).alias("outer_blocks"), F.sum("needed").alias("all_blocks")
@@ -110,14 +110,14 @@ def link_within_groups(
     payloads into the test of their pairs.
     """
     members = store(members, "group-members")
-    members = join_by_key(members, members.groupBy("group").agg(size.blocks_needed().alias("blocks")), ["group"])
+    sizes = members.groupBy("group").agg(size.blocks_needed().alias("blocks"))
     blocks, salt = F.col("blocks"), F.xxhash64("node", "group")
     is_probe = (blocks > 1) & (F.pmod(salt, blocks * _MEMBERS_PER_PROBE) == 0)
     homes = F.when(is_probe, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(salt, blocks)))
-    dealt = members.withColumn("block", F.explode(homes))
+    dealt = join_by_key(members, never_broadcast(sizes), ["group"]).withColumn("block", F.explode(homes))
     dealt = dealt.withColumns({"tile": F.xxhash64("group", "block"), "side": F.lit(_NO_SIDE)})
     links = pin(_connect_tiles(dealt, make_test, is_probe))
     if links.where(blocks > 1).count():
-        tiles = _tiles_outside_cores(members.where(blocks > 1), links.where(blocks > 1), size)
+        tiles = _tiles_outside_cores(members, links.where(blocks > 1), size)
         links = links.union(_connect_tiles(tiles, make_test, F.col("in_core")))
     return links.where("node != root").select("node", "root")

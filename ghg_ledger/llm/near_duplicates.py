@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import apply_batched
 from ghg_ledger.llm.components import connected_components
-from ghg_ledger.llm.frames import document_key, store, text_digest
+from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, text_digest
 from ghg_ledger.llm.group_links import BlockSize, PairTest, link_within_groups
 from ghg_ledger.llm.words import Words
-from ghg_ledger.operators.keyed import join_by_key, keep_first
+from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 
 _SYMBOL = np.dtype("<u2")
 
@@ -102,7 +102,9 @@ def _buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     for pattern, errors in enumerate(combinations(range(index.chunk_symbols), index.chunk_errors)):
         blanked = reduce(lambda rest, at: F.overlay(rest, blank, 1 + at * _SYMBOL.itemsize), errors, F.col("symbols"))
         keys.append(F.xxhash64("chunk", F.lit(pattern), blanked))
-    entries = signatures.select("node", F.posexplode(chunks).alias("chunk", "symbols"))
+    # Every signature becomes many entries, so the number of tasks cannot be left to the size of the signatures.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = signatures.repartition(tasks, "node").select("node", F.posexplode(chunks).alias("chunk", "symbols"))
     entries = entries.select(F.explode(F.array(*keys)).alias("group"), "node")
     # Close copies share most of their buckets. Buckets with the same members need to be searched only once.
     contents = entries.groupBy("group").agg(
@@ -121,7 +123,7 @@ def hamming_links(
     signatures: DataFrame, index: HammingIndex, distance: int, block_size: BlockSize = BlockSize()
 ) -> DataFrame:
     """Connect signatures (``node``, ``payload``) at most ``distance`` apart, missing none within the index's radius."""
-    members = _buckets(signatures, index).join(signatures, "node")
+    members = _buckets(signatures, index).join(never_broadcast(signatures), "node")
     return link_within_groups(members, partial(_signatures_within, distance), block_size)
 
 
@@ -164,7 +166,7 @@ def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, bl
     near = connected_components(hamming_links(signatures, index, distance, block_size))
     neighbours = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
     wanted = store(neighbours.join(nodes.select("node", "digest"), "node"), "neighbours")
-    members = texts.join(wanted, "digest").select("group", "node", F.col("text").alias("payload"))
+    members = texts.join(broadcast_if_few(wanted), "digest").selectExpr("`group`", "node", "text AS payload")
     links = link_within_groups(keep_first(members, ["node"], "group"), partial(_texts_alike, similarity), block_size)
 
     roots = nodes.join(connected_components(links), "node", "left")
@@ -213,7 +215,7 @@ def drop_near_duplicates(
     verdicts = store(verdicts.where("count > 1 OR NOT stays"), "duplicates")
 
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    survivors = rows.join(verdicts, "key", "left_anti")
+    survivors = rows.join(broadcast_if_few(verdicts), "key", "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
         survivors = survivors.union(keep_first(rows.join(repeated, "key", "left_semi"), ["key"], F.to_json("row")))
     return survivors.select("row.*")
