@@ -11,6 +11,7 @@ from ghg_ledger.operators import series
 from ghg_ledger.operators.climate import rainfall_regression
 from ghg_ledger.operators.outliers import find_outliers
 from ghg_ledger.operators.splicing import SERIES_KEY, interpolate, known_points, splice_by_variance
+from ghg_ledger.queries.activity import department_series_splice
 from ghg_ledger.sources.tables import literal_rows, read_table, read_tables
 from tests.support import rows_of, sample_extract, table_of
 
@@ -89,6 +90,22 @@ def test_variance_splice_keeps_known_values_and_is_as_close_as_interpolation_on_
     assert by_variance < 1.1 * by_line
 
 
+def test_departments_that_swing_together_fill_held_out_years_better_than_straight_lines(spark, tmp_path):
+    rows = read_table(spark, sample_extract("sf0.01"), "raw_series_actividad")
+    held_out = "pmod(xxhash64(departamento_id, categoria_id, anho), 10) = 0"
+    rows.filter(f"NOT {held_out}").write.parquet(str(tmp_path / "raw_series_actividad.parquet"))
+    points = known_points(rows.withColumnRenamed("id", "dato_actividad_id"))
+    spliced = department_series_splice(spark, str(tmp_path)).filter("rellenado AND metodo_empalme = 'varianza'")
+    truth, lines, estimates = (
+        {row[:-1]: row[-1] for row in rows_of(found, *SERIES_KEY, "anho", "valor")}
+        for found in (points.filter(held_out), interpolate(points.filter(f"NOT {held_out}")), spliced)
+    )
+    compared = [key for key in truth.keys() & estimates.keys() & lines.keys() if truth[key]]
+    by_peers, by_line = (median(abs(guess[key] / truth[key] - 1) for key in compared) for guess in (estimates, lines))
+    assert len(compared) > 100
+    assert by_peers < 0.8 * by_line
+
+
 def test_regression_recovers_slopes_and_skips_what_it_cannot_fit(spark):
     rain = [900.5, 1200.0, 800.25, 1500.0, 1000.0, 1300.0, 700.0, 1100.0]
     rainfall = {1: rain, 2: rain, 3: [0.3, 0.1 + 0.2] * 4, 4: [1000 + 0.1 * n for n in range(8)], 5: [*rain[:7], None]}
