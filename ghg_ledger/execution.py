@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -82,3 +82,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action and return at once; the future's ``result`` waits for it and raises its failure."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    future = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future

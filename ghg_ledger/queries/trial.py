@@ -2,25 +2,40 @@
 
 import uuid
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import scratch_folder
-from ghg_ledger.plans.setup import import_tables
+from ghg_ledger.execution import in_background, scratch_folder
 from ghg_ledger.sources.folders import restore_inbox
 from ghg_ledger.sources.tables import read_table
 from ghg_ledger.table_names import INBOX
 from ghg_ledger.warehouse import Run, Warehouse
+from ghg_ledger.warehouse.folder_tables import FolderTable
 
 
 class TrialWarehouse(Warehouse):
-    """A new warehouse in the shared folder that reads its ``borrowed`` tables straight from an extract."""
+    """A new warehouse in the shared folder that reads its ``borrowed`` tables straight from an extract.
 
-    def __init__(self, spark: SparkSession, data_dir: str, borrowed: Collection[str], run: Run | None):
+    The ``copied`` tables are written while the job begins; it waits only when it first needs one of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, copied: Collection[str], borrowed: Collection[str], run: Run | None
+    ):
         super().__init__(spark, scratch_folder(spark, "warehouse"), run, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
         self.data_dir = data_dir
         self.borrowed = borrowed
+        self._copies = {}
+        for name in copied:
+            copy = partial(self.table(name).replace, read_table(spark, data_dir, name))
+            self._copies[name] = in_background(spark, copy)
+
+    def table(self, name: str) -> FolderTable:
+        if name in self._copies:
+            self._copies[name].result()
+        return super().table(name)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name) if name in self.borrowed else super().read(name)
@@ -34,9 +49,7 @@ def trial_warehouse(
     run: Run | None = None,
 ) -> Warehouse:
     """Return a trial warehouse; the tables that a job changes are ``copied``, those it only reads ``borrowed``."""
-    warehouse = TrialWarehouse(spark, data_dir, borrowed, run)
-    import_tables(warehouse, data_dir, copied)
-    return warehouse
+    return TrialWarehouse(spark, data_dir, copied, borrowed, run)
 
 
 def trial_inbox(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:

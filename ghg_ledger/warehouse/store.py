@@ -59,6 +59,7 @@ class Warehouse:
         self.run = run or Run()
         self.catalog = SqlCatalog(spark, self.root, prefix)
         self._tables = {name: self._open(table) for name, table in TABLES.items()}
+        self._active_versions: dict[frozenset[str], Row | None] = {}
 
     def _open(self, table: Table) -> FolderTable:
         folder = self.root / f"{table.namespace}/{table.name}"
@@ -71,7 +72,12 @@ class Warehouse:
         return self.table(name).read()
 
     def active_version(self) -> Row | None:
-        return active_version(self.read(VERSIONS))
+        versions = self.read(VERSIONS)
+        # Files are never changed, so the same files give the same answer.
+        files = frozenset(versions.inputFiles())
+        if files not in self._active_versions:
+            self._active_versions[files] = active_version(versions)
+        return self._active_versions[files]
 
     def years(self) -> Collection[int]:
         """Return the years that the inventory reports: those of the year dimension, once that has been written."""
@@ -86,8 +92,9 @@ class Warehouse:
         """Return the id after the highest that the table holds, or 1 if it is empty."""
         if self.table(name).is_new():
             return 1
-        highest = self.read(name).agg(F.max(TABLES[name].id_column)).collect()[0][0]
-        return (highest or 0) + 1
+        ids = self.read(name).select(TABLES[name].id_column).dropna()
+        highest = ids.orderBy(ids.columns, ascending=False).first()
+        return highest[0] + 1 if highest else 1
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.table(name).replace(with_defaults(rows, TABLES[name], self.run))
