@@ -200,3 +200,13 @@ def test_classifier_copes_with_sectors_missing_from_training(spark):
     incoming = table_of(spark, "raw_catalogo", [{"name": name} for name in ("old LANDFILLS", "[1.B Other]", "", None)])
     proposals = propose_sectors(variables, incoming.withColumnRenamed("registro_id", "orden"))
     assert rows_of(proposals) == [(1, None, "waste"), (2, None, "energy")]
+
+
+def test_classifier_keeps_every_telling_term_of_a_large_vocabulary(spark):
+    word = "'w' || translate(string(id DIV 12), '0123456789', 'abcdefghij')"
+    variables = spark.range(12 * 21_000).selectExpr(
+        "id", f"{word} AS nombre_completo", "if(id DIV 12 % 2 = 0, 'waste', 'energy') AS sector"
+    )
+    firsts = variables.filter("id % 12 = 0")
+    records = firsts.selectExpr("id AS orden", "nombre_completo AS name", "string(NULL) AS role_node_uid")
+    assert rows_of(propose_sectors(variables, records), "orden", "sector_propuesto") == rows_of(firsts, "id", "sector")

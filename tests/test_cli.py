@@ -43,7 +43,8 @@ def test_from_an_exported_sheet_to_a_submission_of_a_new_version(tmp_path):
     cli.main(["load-catalog", *warehouse, str(inbox)])
     cli.main(["append", *warehouse, "dim_categorias_ipcc", str(tree), "codigo_ipcc"])
     cli.main(["load-exports", *warehouse, str(inbox)])
-    cli.main(["publish", *warehouse])
+    (tmp_path / "gases.csv").write_text("codigo_ipcc,tipo_dato,medida,gas_codigo\n3.D,emision,Emissions,N2O\n")
+    cli.main(["publish", *warehouse, "--mapping", str(tmp_path / "gases.csv")])
     cli.main(["open-version", *warehouse, "next"])
     cli.main(["activate-version", *warehouse, "5"])
     cli.main(["--output", str(output), "build", *warehouse, "sectors"])
@@ -53,6 +54,27 @@ def test_from_an_exported_sheet_to_a_submission_of_a_new_version(tmp_path):
     assert json.loads(file.read_text()) == json.loads(document(element(uid(1), 2000, 3.5)))
 
 
+def test_a_corrected_file_of_a_new_cycle_reaches_the_unified_submission(tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "_release.json.lzma").write_bytes(catalog_file(record(uid(1), "waste")))
+    (inbox / "empty.xlsx").touch()
+    warehouse = [str(tmp_path / "warehouse"), "--prefix", "cycle_", "--release", "1.31.0"]
+
+    cli.main(["create", *warehouse])
+    cli.main(["--output", str(tmp_path / "files"), "reconcile-inbox", *warehouse, str(inbox)])
+    assert rows_of(pq.read_table(tmp_path / "files"), "estado") == [("empty",), ("read",)]
+    cli.main(["upgrade-catalog", *warehouse, str(inbox)])
+    cli.main(["open-cycle", *warehouse, "2025"])
+    for value in (1, 2):
+        (inbox / "waste.json").write_text(document(element(uid(1), 2025, value), release="1.31.0"))
+        cli.main(["load-documents", *warehouse, str(inbox), "waste"])
+    cli.main(["build", *warehouse, "unified"])
+
+    (file,) = tmp_path.glob("warehouse/submissions/unified/*/*.json")
+    assert json.loads(file.read_text()) == json.loads((inbox / "waste.json").read_text())
+
+
 def test_a_mistyped_warehouse_is_not_created(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["verify", str(tmp_path / "typo")])
