@@ -1,7 +1,9 @@
 import re
 from random import Random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ghg_ledger.llm.line_dedup import LineIndex, Run, drop_repeated_lines, repeated_line_report
 from ghg_ledger.llm.queries import REPEATED_LINE_REMOVAL_SQL, repeated_line_removal
@@ -53,6 +55,20 @@ def test_a_reopened_index_compacts_its_runs_and_takes_a_batch_once(spark, tmp_pa
         index.add(documents(spark, []), 6)
 
 
+def test_a_batch_merges_with_the_runs_without_shuffling_or_sorting_them(spark, tmp_path):
+    index, plans = LineIndex(spark, str(tmp_path), buckets=2), []
+    write = DataFrameWriter.saveAsTable
+
+    def note_plan(writer, table):
+        plans.append(plan_of(writer._df))
+        write(writer, table)
+
+    with patch.object(DataFrameWriter, "saveAsTable", note_plan):
+        for number in range(2):
+            index.add(documents(spark, random_rows(number, range(9))), number)
+    assert [plans[-1].count(step) for step in ("SortMergeJoin", "Exchange", "Sort [")] == [1, 1, 1]
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = documents(spark, [])
     assert_same_rows(drop_repeated_lines(docs), docs)
