@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import bounded
@@ -26,7 +25,7 @@ BLOCK_WORDS = 8
 PASSAGE_WORDS = 64
 
 _ROWS_PER_STEP = 512
-_PASSAGES_PER_STEP = 2048
+_PASSAGES_PER_STEP = 3072
 _RARE_COUNT = 32
 _CELLS_PER_ROW = 1 << 14
 _SPLITS_PER_SUM = 8
@@ -104,13 +103,14 @@ def _add_gram_product(shared: Broadcast, total: np.ndarray, passages: np.ndarray
 
 
 def _sum_over_passages(
-    texts: DataFrame, add: Callable[[np.ndarray, np.ndarray], None], shape: tuple[int, ...], kind: type
-) -> np.ndarray:
-    """Let each task ``add`` its passages to an array of ``shape``, and sum the arrays slice by slice across tasks."""
+    texts: DataFrame, add: Callable[[np.ndarray, np.ndarray], None], into: np.ndarray, weight: float = 1
+) -> None:
+    """Let each task ``add`` its passages to an array, and add the arrays' weighted sum ``into`` one of that shape."""
+    shape, kind = into.shape, into.dtype
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, kind)
-        for batch in bounded(batches, "text", 2 << 20):
+        for batch in bounded(batches, "text"):
             for passages in _passages(batch["text"], shape[0]):
                 add(total, passages)
         for first in range(0, total.size, _CELLS_PER_ROW):
@@ -129,10 +129,8 @@ def _sum_over_passages(
     texts = texts.select(whole_text().alias("text"))
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // _SPLITS_PER_SUM)
     slices = texts.coalesce(tasks).mapInArrow(accumulate, "first long, cells binary")
-    total = np.zeros(shape, kind)
     for first, cells in slices.repartition("first").mapInArrow(combine, slices.schema).collect():
-        total.ravel()[first : first + _CELLS_PER_ROW] = np.frombuffer(cells, kind)
-    return total
+        into.reshape(-1, copy=False)[first : first + _CELLS_PER_ROW] += weight * np.frombuffer(cells, kind)
 
 
 @dataclass(frozen=True)
@@ -159,12 +157,26 @@ class LatentSpace:
         return sum_rows(self.vectors, term_numbers(hashes, len(self.vectors)) * (hashes != 0))
 
 
-def _whiten(matrix: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return ``matrix`` times an inverse root of ``gram``, and the roots of its eigenvalues, largest first."""
+def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return what makes the columns behind ``gram`` orthonormal, and their singular values, largest first."""
     values, directions = np.linalg.eigh(gram.astype(np.float64))
     kept = np.flatnonzero(values > 1e-5 * values.max(initial=0))[::-1]
     roots = np.sqrt(values[kept])
-    return matrix @ (directions[:, kept] / roots).astype(matrix.dtype), roots
+    return (directions[:, kept] / roots).astype(gram.dtype), roots
+
+
+def _gram_product(
+    weighted: Sequence[tuple[DataFrame, float]], idf: np.ndarray, probe: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return ``A.T @ A @ probe`` and ``probe.T`` times that. To save memory, ``probe`` is overwritten."""
+    probe *= idf[:, None]
+    shared, product = weighted[0][0].sparkSession.sparkContext.broadcast((idf, probe)), np.zeros_like(probe)
+    for texts, weight in weighted:
+        _sum_over_passages(texts, partial(_add_gram_product, shared), product, weight)
+    shared.destroy()
+    gram = probe.T @ product
+    product *= idf[:, None]
+    return product, gram
 
 
 def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = SvdSettings()) -> LatentSpace:
@@ -172,27 +184,19 @@ def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = S
 
     Equal weights let a small benchmark shape the space as much as a huge corpus does.
     """
-    counts = [_sum_over_passages(texts, _add_frequencies, (settings.terms,), np.int64) for texts in collections]
-    frequencies = sum(counts)
+    frequencies, weighted = np.zeros(settings.terms, np.int64), []
+    for texts in collections:
+        passages_before = frequencies[0]
+        _sum_over_passages(texts, _add_frequencies, frequencies)
+        weighted.append((texts, 1 / max(1, int(frequencies[0] - passages_before))))
     idf = np.log1p((frequencies[0] + 1) / (frequencies + 1)).astype(np.float32)
     idf[0] = 0
 
-    def gram_product(probe: np.ndarray) -> np.ndarray:
-        shared = collections[0].sparkSession.sparkContext.broadcast((idf, idf[:, None] * probe))
-        parts = (
-            _sum_over_passages(texts, partial(_add_gram_product, shared), probe.shape, np.float32) / max(1, int(n[0]))
-            for texts, n in zip(collections, counts, strict=True)
-        )
-        product = idf[:, None] * sum(parts)
-        shared.destroy()
-        return product
-
     shape = (settings.terms, settings.rank + settings.oversampling)
-    probe = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-    product = gram_product(probe)
+    sketch, gram = _gram_product(weighted, idf, np.random.default_rng(settings.seed).standard_normal(shape, np.float32))
     for _ in range(settings.power_iterations):
-        probe, _ = _whiten(product, product.T @ product)
-        product = gram_product(probe)
-    projected, _ = _whiten(product, probe.T @ product)
-    right_vectors, singular_values = _whiten(projected, projected.T @ projected)
-    return LatentSpace(idf, singular_values[: settings.rank], idf[:, None] * right_vectors[:, : settings.rank])
+        sketch, gram = _gram_product(weighted, idf, sketch @ _inverse_root(sketch.T @ sketch)[0])
+    sketch = sketch @ _inverse_root(gram)[0]
+    to_right_vectors, singular_values = _inverse_root(sketch.T @ sketch)
+    sketch *= idf[:, None]
+    return LatentSpace(idf, singular_values[: settings.rank], sketch @ to_right_vectors[:, : settings.rank])

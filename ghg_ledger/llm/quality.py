@@ -25,7 +25,7 @@ _SHAPE_GRAMS = (1, 2, 3, 4)
 _FAMILY_BITS = 18
 _FEATURE_BITS = _FAMILY_BITS + 1
 _FEATURES = 1 << _FEATURE_BITS
-_FEATURES_PER_STEP = 1 << 20
+_FEATURES_PER_STEP = 1 << 17
 
 # The class of each byte in a shape: signs stand for themselves, and bytes outside ASCII count as small letters.
 _BYTE_CLASS = np.full(256, ord("a"), np.uint64)
@@ -136,16 +136,18 @@ def dual_coordinate_descent(
 
 def fit(features: pa.ListArray, is_good: np.ndarray, training: Training = Training()) -> QualityModel:
     """Fit a model to the ``indicators`` of labelled texts."""
-    lengths, numbers = features.value_lengths().to_numpy(), features.flatten().to_numpy()
-    in_good = np.repeat(is_good, lengths)
-    good, bad = (np.bincount(numbers[side], minlength=_FEATURES) for side in (in_good, ~in_good))
+    lengths, counts = features.value_lengths().to_numpy(), np.zeros((2, _FEATURES), np.int64)
+    steps = list(arrays.slabs(lengths, _FEATURES_PER_STEP))
+    for part in steps:
+        np.add.at(counts.ravel(), np.repeat(is_good[part] * _FEATURES, lengths[part]) + features[part].flatten(), 1)
+    bad, good = counts
     # Smoothing in proportion to the classes' sizes gives an unseen feature a ratio of 0, however unequal they are.
     share = (is_good.sum() + 1) / (len(is_good) + 2)
     good, bad = good / (2 * share) + training.smoothing, bad / (2 - 2 * share) + training.smoothing
     ratios = np.log(good / bad).astype(np.float32)
 
     examples = []
-    for part in arrays.slabs(lengths, _FEATURES_PER_STEP):
+    for part in steps:
         _, numbers, values = _scaled(features[part], ratios)
         cuts = np.cumsum(lengths[part])[:-1]
         examples += zip(np.split(numbers, cuts), np.split(values, cuts), strict=True)
@@ -176,9 +178,10 @@ def train_quality_model(
     affordable = np.searchsorted(np.cumsum([row.size for row in sizes]), training.max_features, "right")
     last = sizes[affordable - 1] if affordable else None
     within = F.col("rank") <= F.struct(*(F.lit(part).cast("long") for part in last[:2])) if last else F.lit(False)
-    table = sample.where(within).select("rank.*", "label", "features").toArrow()
-    table = table.sort_by([("by_id", "ascending"), ("by_text", "ascending")])
-    return fit(table["features"].combine_chunks(), table["label"].to_numpy() == 1, training)
+    table = sample.where(within).orderBy("rank").select("label", "features").toArrow().combine_chunks()
+    pa.default_memory_pool().release_unused()
+    features = table["features"].chunk(0) if len(table) else pa.array([], pa.list_(pa.int32()))
+    return fit(features, table["label"].to_numpy() == 1, training)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
