@@ -15,6 +15,17 @@ from ghg_ledger.llm.arrays import bounds_of, run_heads, slabs
 BATCH_BYTES = 1 << 20
 # What a row counts for besides its value, so that a batch of empty values is bounded too.
 _ROW_BYTES = 64
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB at a time, unless it already names a size of its own.
+
+    Spark's default of 64 MB is held several times over by each task, outside the heap. The setting has to outlast
+    the call that builds a plan, since it is read when the plan runs.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "4m")
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
@@ -58,6 +69,7 @@ def apply_batched(
             for part in slabs(_sizes(values) + _ROW_BYTES, limit):
                 yield kernel(values[part])
 
+    limit_transfers(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 
@@ -76,4 +88,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
     A worker keeps the model from one task to the next, and with it whatever the model has remembered.
     """
+    # Making a model leaves Arrow holding on to freed memory, which nothing after this needs.
+    pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(_WithCode(model))

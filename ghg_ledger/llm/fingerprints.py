@@ -20,7 +20,7 @@ from ghg_ledger.llm.words import Words
 
 _SAMPLE = np.dtype("<u4")
 _DRAWS_PER_SAMPLE = 5
-_TEXT_BYTES_PER_BATCH = 4 << 20
+_TEXT_BYTES_PER_BATCH = 5 << 20
 
 
 def _uniform(seeds: np.ndarray, multiplier: np.uint32) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import bounded
+from ghg_ledger.llm.batches import bounded, limit_transfers
 from ghg_ledger.llm.frames import whole_text
 from ghg_ledger.llm.words import Words
 
@@ -125,6 +125,7 @@ def _sum_over_passages(
         for first, cells in sums.items():
             yield pa.record_batch({"first": [first], "cells": [cells.astype(kind).tobytes()]})
 
+    limit_transfers(texts.sparkSession)
     # Every task sends one array, so a task takes several splits as long as that leaves work for all cores.
     texts = texts.select(whole_text().alias("text"))
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // _SPLITS_PER_SUM)

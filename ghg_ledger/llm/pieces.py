@@ -24,7 +24,7 @@ from ghg_ledger.llm.merges import MergeRules
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
 
 _SPACE_MARK = "\u2581"
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 5 << 19
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import bounded, whole_groups
+from ghg_ledger.llm.batches import bounded, limit_transfers, whole_groups
 from ghg_ledger.llm.frames import store, text_digest
 from ghg_ledger.llm.suffix_sort import equal_windows
 from ghg_ledger.operators.keyed import join_by_key, keep_first
@@ -215,6 +215,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 400, block_bytes: int =
     """
     if window < 2:
         raise ValueError("a window must have 2 bytes or more")
+    limit_transfers(docs.sparkSession)
     content = F.col("text").cast("binary").alias("content")
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), content)
     ranges = _repeated_ranges(texts.drop("doc_id").where(F.length("content") >= window), window, block_bytes)

@@ -22,12 +22,12 @@ from tokenizers import Tokenizer
 
 from ghg_ledger.llm import addressable_codes, arrays
 from ghg_ledger.llm.addressable_codes import AddressableCodes
-from ghg_ledger.llm.batches import bounded, share
+from ghg_ledger.llm.batches import bounded, limit_transfers, share
 from ghg_ledger.llm.frames import store, whole_text
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
 from ghg_ledger.sources.folders import Folder, arrow_location
 
-_TEXT_BYTES_PER_BATCH = 2 << 20
+_TEXT_BYTES_PER_BATCH = 5 << 19
 _TEXT_BYTES_PER_CALL = 1 << 13
 _TOKENS_PER_READ = 1 << 17
 # The last byte but one, in UTF-8, of every white space character outside ASCII.
@@ -123,6 +123,7 @@ def write_token_files(
     spark = docs.sparkSession
     if Folder(spark, f"{folder}/index").exists():
         raise FileExistsError(f"{folder} already holds token files")
+    limit_transfers(spark)
     ids_uri = Folder(spark, f"{folder}/ids").create().uri
     encoder = share(spark, ByteLevelEncoder(tokenizer_path))
     # The last part of the order lets a row that is repeated very often span several tasks.
