@@ -65,9 +65,12 @@ def apply_batched(
     """Apply ``kernel`` to a column of texts or lists, at most ``limit`` bytes or one value at a time."""
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Arrow's own allocator keeps what it frees to itself, which adds up in a worker that serves many stages.
+        pa.set_memory_pool(pa.system_memory_pool())
         for values in columns:
             for part in slabs(_sizes(values) + _ROW_BYTES, limit):
                 yield kernel(values[part])
+        pa.default_memory_pool().release_unused()
 
     limit_transfers(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)

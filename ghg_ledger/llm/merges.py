@@ -8,7 +8,7 @@ from the last tokens of the shorter prefixes, without running the merges.
 from collections.abc import Mapping
 from math import inf
 
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_PAIRS = 170_000
 
 Step = tuple[float, str, str]
 """The rank of the next merge in a token, and the token's first and last part until then."""

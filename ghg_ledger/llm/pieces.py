@@ -24,7 +24,6 @@ from ghg_ledger.llm.merges import MergeRules
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
 
 _SPACE_MARK = "\u2581"
-_BATCH_BYTES = 5 << 19
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -145,7 +144,7 @@ class PieceCodec:
     def encode(self, text: Column) -> Column:
         """The ids of a whole text."""
         model = self._model
-        return apply_batched(lambda texts: model.value.encode(texts), whole_text(text), "array<int>", _BATCH_BYTES)
+        return apply_batched(lambda texts: model.value.encode(texts), whole_text(text), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. An id that the model lacks is an error."""
@@ -160,7 +159,7 @@ class PieceCodec:
             ids = model.value.encode(texts)
             return pa.StructArray.from_arrays([ids, model.value.decode(ids)], ["ids", "decoded"])
 
-        return apply_batched(kernel, whole_text(text), "struct<ids: array<int>, decoded: string>", _BATCH_BYTES)
+        return apply_batched(kernel, whole_text(text), "struct<ids: array<int>, decoded: string>")
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
