@@ -34,3 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = pin(_small_star(_large_star(edges)))
     return edges
+
+
+def component_members(links: DataFrame) -> DataFrame:
+    """Return every ``node`` that is linked with another, and as its ``group`` the smallest node that it reaches."""
+    rooted = connected_components(links)
+    return rooted.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()

@@ -4,12 +4,13 @@ Pairs are tested inside tasks and never become rows: a task reports one link per
 A group that exceeds a block is dealt out to several blocks, which all get the same few probe members. Most of a large
 group of copies connects through the probes and forms the group's core, within which nothing is left to test. Only
 the other members then meet every block. The result is exact; the work is linear in the core, and quadratic only in
-the members that share the group without joining it.
+the members that share the group without joining it. Where those are many, a caller that knows more about its test can
+have the group split into finer ones first.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _MEMBERS_PER_PROBE = 16
 _NO_SIDE = -1
+# Every member of a group travels once for each block outside the core. Beyond this many, splitting costs less.
+_CROWDED_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -101,13 +104,24 @@ def _tiles_outside_cores(members: DataFrame, within_blocks: DataFrame, size: Blo
     )
 
 
+def _crowded_groups(within_blocks: DataFrame) -> DataFrame:
+    """Return the groups whose members outside the core fill many blocks."""
+    votes = within_blocks.groupBy("group", "blocks", "root").count()
+    shares = votes.groupBy("group", "blocks").agg((1 - F.max("count") / F.sum("count")).alias("outside"))
+    return shares.where(F.col("outside") * F.col("blocks") > _CROWDED_BLOCKS).select("group")
+
+
 def link_within_groups(
-    members: DataFrame, make_test: Callable[[pa.Array], PairTest], size: BlockSize = BlockSize()
+    members: DataFrame,
+    make_test: Callable[[pa.Array], PairTest],
+    size: BlockSize = BlockSize(),
+    split: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Return links (``node``, ``root``) that connect exactly what the linked pairs within groups connect.
 
     ``members`` has the longs ``group`` and ``node`` and a text or binary ``payload``. ``make_test`` turns a task's
-    payloads into the test of their pairs.
+    payloads into the test of their pairs. ``split`` regroups the members of crowded groups; it must keep every
+    linked pair together, and may leave out members that have no link.
     """
     members = store(members, "group-members")
     sizes = members.groupBy("group").agg(size.blocks_needed().alias("blocks"))
@@ -117,7 +131,10 @@ def link_within_groups(
     dealt = join_by_key(members, never_broadcast(sizes), ["group"]).withColumn("block", F.explode(homes))
     dealt = dealt.withColumns({"tile": F.xxhash64("group", "block"), "side": F.lit(_NO_SIDE)})
     links = pin(_connect_tiles(dealt, make_test, is_probe))
-    if links.where(blocks > 1).count():
-        tiles = _tiles_outside_cores(members, links.where(blocks > 1), size)
-        links = links.union(_connect_tiles(tiles, make_test, F.col("in_core")))
-    return links.where("node != root").select("node", "root")
+    found, unfinished = [links], links.where(blocks > 1)
+    if unfinished.count():
+        if split and (crowded := store(_crowded_groups(unfinished), "crowded-groups")).count():
+            found.append(link_within_groups(split(members.join(crowded, "group", "left_semi")), make_test, size))
+            unfinished = unfinished.join(crowded, "group", "left_anti")
+        found.append(_connect_tiles(_tiles_outside_cores(members, unfinished, size), make_test, F.col("in_core")))
+    return reduce(DataFrame.union, (part.select("node", "root") for part in found)).where("node != root")

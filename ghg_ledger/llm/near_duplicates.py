@@ -6,7 +6,8 @@ holds at most ``chunk_errors`` of the differences. Every chunk is therefore inde
 many symbols, and any two signatures within that distance are certain to share a bucket (Norouzi et al., 2012).
 
 Signatures that share a bucket and are close connect into neighbourhoods. Each text then travels once, to its
-neighbourhood, where links are confirmed on the full shingle sets.
+neighbourhood, where links are confirmed on the full shingle sets. A large neighbourhood of texts that resemble each
+other without being copies, such as pages of one template, is first split by its rare shingles, which loses no link.
 """
 
 from dataclasses import dataclass
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import apply_batched
-from ghg_ledger.llm.components import connected_components
+from ghg_ledger.llm.components import component_members, connected_components
 from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, text_digest
 from ghg_ledger.llm.group_links import BlockSize, PairTest, link_within_groups
+from ghg_ledger.llm.prefix_filter import split_by_rare_elements
 from ghg_ledger.llm.words import Words
 from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 
@@ -69,7 +71,8 @@ class HammingIndex:
         return max(self.radius, next(distance for distance, chance in enumerate(within) if chance >= 1 - risk))
 
 
-def _sketch(shingle_words: int, index: HammingIndex, texts: pa.Array) -> pa.StructArray:
+def _shingle_sets(shingle_words: int, texts: pa.Array) -> pa.ListArray:
+    """Return the 64-bit hashes of each text's distinct shingles."""
     words = Words(pc.ascii_lower(texts))
     columns = words.shingle_columns(words.hashes(), shingle_words)
     shingles = reduce(lambda so_far, column: arrays.mix(so_far * arrays.GOLDEN + column), columns)
@@ -80,12 +83,17 @@ def _sketch(shingle_words: int, index: HammingIndex, texts: pa.Array) -> pa.Stru
         shingles[first:last].sort()
     distinct = arrays.run_heads(shingles)
     distinct[firsts] = True
+    return arrays.list_array(shingles[distinct].view(np.int64), arrays.bounds_of(distinct)[bounds])
+
 
+def _sketch(shingle_words: int, index: HammingIndex, texts: pa.Array) -> pa.StructArray:
+    sets = _shingle_sets(shingle_words, texts)
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    filled = np.flatnonzero(sizes)
+    elements, firsts = sets.flatten().to_numpy().astype(np.uint32) | 1, sets.offsets.to_numpy()[filled]
     signatures = np.zeros((len(texts), index.symbols), _SYMBOL)
-    elements = shingles.astype(np.uint32) | 1
     for symbol, multiplier in enumerate(arrays.odd_multipliers(index.symbols, index.seed)):
         signatures[filled, symbol] = np.minimum.reduceat(elements * multiplier, firsts) >> 1
-    sizes = np.diff(arrays.bounds_of(distinct)[bounds])
     return pa.StructArray.from_arrays([sizes, [row.tobytes() for row in signatures]], ["n_shingles", "signature"])
 
 
@@ -152,6 +160,12 @@ def _texts_alike(similarity: Similarity, texts: pa.Array) -> PairTest:
     return linked
 
 
+def _split_neighbourhoods(similarity: Similarity, members: DataFrame) -> DataFrame:
+    shingles = apply_batched(partial(_shingle_sets, similarity.shingle_words), F.col("payload"), "array<long>")
+    finer = split_by_rare_elements(members.select("group", "node", shingles.alias("elements")), similarity.threshold)
+    return never_broadcast(members.drop("group")).join(finer, "node")
+
+
 def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize) -> DataFrame:
     """Return ``doc_id``, ``digest``, ``n_shingles`` and ``component_id`` for each row."""
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
@@ -163,11 +177,11 @@ def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, bl
 
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     distance = index.plausible_distance(similarity.threshold)
-    near = connected_components(hamming_links(signatures, index, distance, block_size))
-    neighbours = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
+    neighbours = component_members(hamming_links(signatures, index, distance, block_size))
     wanted = store(neighbours.join(nodes.select("node", "digest"), "node"), "neighbours")
     members = texts.join(broadcast_if_few(wanted), "digest").selectExpr("`group`", "node", "text AS payload")
-    links = link_within_groups(keep_first(members, ["node"], "group"), partial(_texts_alike, similarity), block_size)
+    alike, split = partial(_texts_alike, similarity), partial(_split_neighbourhoods, similarity)
+    links = link_within_groups(keep_first(members, ["node"], "group"), alike, block_size, split)
 
     roots = nodes.join(connected_components(links), "node", "left")
     roots = roots.select("digest", F.coalesce("root", "node").alias("root"))

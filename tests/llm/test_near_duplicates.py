@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from ghg_ledger.llm.near_duplicates import (
     hamming_links,
     near_duplicate_components,
 )
+from ghg_ledger.llm.prefix_filter import split_by_rare_elements
 from ghg_ledger.sources.tables import literal_rows
 from tests.llm.corpus import documents, in_order, odd_rows, prose, reword
 from tests.support import rows_of
@@ -55,6 +57,19 @@ def test_components_are_those_of_all_pairs_however_groups_are_split(spark, width
     assert rows_of(found) == in_order(compare_all_pairs(rows, width))
 
 
+def test_pages_of_one_template_are_split_without_losing_a_link(spark):
+    random = Random(4)
+    template = prose(random, 78)
+    pages = [f"{template} {prose(random, 22)}" for _ in range(150)]
+    pages += [reword(random, page, changes) for page in pages[:3] for changes in [1, 2, 3, 4] * 3]
+    pages += [f"{template} {prose(random, words)}" for words in range(5, 20, 2)]
+    rows = list(enumerate(random.sample(pages, len(pages))))
+    with patch("ghg_ledger.llm.near_duplicates.split_by_rare_elements", wraps=split_by_rare_elements) as split:
+        found = near_duplicate_components(documents(spark, rows), block_size=BlockSize(rows=8))
+    split.assert_called_once()
+    assert rows_of(found) == in_order(compare_all_pairs(rows, 5))
+
+
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(chunks=3, chunk_symbols=5, chunk_errors=2)])
 def test_signatures_within_the_radius_meet_even_if_their_errors_are_spread_evenly(spark, index):
     random, rows = np.random.default_rng(0), []
