@@ -5,16 +5,28 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import pin
+from ghg_ledger.execution import materialize
 from ghg_ledger.functions.dates import in_inventory_years
 from ghg_ledger.functions.text import is_blank
 from ghg_ledger.operators.departments import with_department_id
-from ghg_ledger.operators.keyed import join_by_key, keep_last
+from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.vocabulary import INVENTORY_YEARS
 
 # The staged columns from which the required columns of a fact are made.
 REQUIRED_STAGING_COLUMNS = ("anho", "codigo_ipcc", "tipo_dato_actividad", "unidad_actividad")
+# Every reason for which a staged row is not loaded, in the order in which they are tested.
+REJECT_REASONS = (
+    "bad_year",
+    "unknown_department",
+    "unknown_category",
+    "no_type_or_unit",
+    "superseded",
+    "mixed_units",
+    "factor_conflict",
+)
+
+_MUNICIPAL_KEY = (*ACTIVITY_KEY, "municipio")
 
 
 def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int]) -> DataFrame:
@@ -42,26 +54,29 @@ def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame, y
     )
 
 
-def standing_rows(
+def screen_activity(
     staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int] = INVENTORY_YEARS
 ) -> DataFrame:
-    """Return the staged rows that no later row supersedes, pinned, each with its own fault as ``motivo``.
+    """Return each staged row in the terms of the fact table, with a ``motivo`` if it is faulty or superseded.
 
     A row needs an inventory year, a known department (blank is national), a known category, a type
     and a unit. Of a municipality's sound rows for one fact, the highest id supersedes the others.
+    ``staged`` is read once, and only the keys that were sent again are joined back.
     """
-    resolved = _resolve(staged, departments, categories, years)
-    # A faulty row is a group of its own here, so that it neither supersedes nor is superseded.
-    resolved = resolved.withColumn("_faulty_id", F.expr("nvl2(motivo, id, NULL)"))
-    return pin(keep_last(resolved, [*ACTIVITY_KEY, "municipio", "_faulty_id"], "id").drop("municipio", "_faulty_id"))
+    resolved = materialize(_resolve(staged, departments, categories, years), "activity-rows")
+    sent = resolved.filter("motivo IS NULL").groupBy(*_MUNICIPAL_KEY)
+    resent = sent.agg(F.expr("if(count(*) > 1, max(id), NULL) AS last_id")).dropna(subset="last_id")
+    marked = join_by_key(resolved, materialize(resent, "resent-keys"), _MUNICIPAL_KEY, "left")
+    reason = F.coalesce("motivo", F.expr("if(id < last_id, 'superseded', NULL)"))
+    return marked.withColumn("motivo", reason).drop("municipio", "last_id")
 
 
-def fact_groups(standing: DataFrame) -> DataFrame:
+def fact_groups(screened: DataFrame) -> DataFrame:
     """Return the fact that the sound rows of each key add up to, with a ``motivo`` if they contradict each other.
 
     Values are summed over municipalities and must share their unit; factors are not summed and must agree.
     """
-    sound = standing.filter("motivo IS NULL")
+    sound = screened.filter("motivo IS NULL")
     return sound.groupBy(*ACTIVITY_KEY).agg(
         F.expr("coalesce(sum(valor) FILTER (WHERE tipo_dato != 'factor_emision'), max(valor)) AS valor"),
         F.expr("max(unidad) AS unidad"),
@@ -75,13 +90,11 @@ def fact_groups(standing: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(staged: DataFrame, standing: DataFrame, groups: DataFrame) -> DataFrame:
+def rejected_rows(screened: DataFrame, groups: DataFrame) -> DataFrame:
     """Return ``id`` and ``motivo`` of each staged row that is faulty, superseded or in a contradictory group."""
-    faulty = standing.filter("motivo IS NOT NULL").select("id", "motivo")
-    superseded = staged.join(standing.select("id"), "id", "left_anti").selectExpr("id", "'superseded' AS motivo")
-    contradictory = groups.filter("motivo IS NOT NULL").select(*ACTIVITY_KEY, "motivo")
-    contradicted = join_by_key(standing.filter("motivo IS NULL").drop("motivo"), contradictory, ACTIVITY_KEY)
-    return faulty.union(superseded).union(contradicted.select("id", "motivo"))
+    contradictory = groups.filter("motivo IS NOT NULL").selectExpr(*ACTIVITY_KEY, "motivo AS contradiction")
+    judged = join_by_key(screened, contradictory, ACTIVITY_KEY, "left")
+    return judged.selectExpr("id", "coalesce(motivo, contradiction) AS motivo").filter("motivo IS NOT NULL")
 
 
 def national_and_departmental(facts: DataFrame, *keys: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently, pin
-from ghg_ledger.operators.activity import fact_groups, rejected_rows, standing_rows
+from ghg_ledger.operators.activity import REJECT_REASONS, fact_groups, rejected_rows, screen_activity
 from ghg_ledger.operators.numbering import number_rows
 from ghg_ledger.operators.versions import of_version
 from ghg_ledger.plans.auditing import Outcome, audited, warning_if
-from ghg_ledger.plans.tables import upsert_facts
+from ghg_ledger.plans.tables import prepare_updates, upsert_facts
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, Sheet, scan_workbooks, sheet_rows, workbook_status
 from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS
@@ -44,16 +44,15 @@ def stage_sheet(warehouse: Warehouse, files: DataFrame, sheet: Sheet) -> DataFra
 
 def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     version = warehouse.active_version()
-    standing = standing_rows(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES), warehouse.years())
-    groups = pin(fact_groups(standing))
-    rejects = rejected_rows(staged, standing, groups)
+    screened = screen_activity(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES), warehouse.years())
     # The source and the splice method of an overwritten figure do not describe the one that takes its place.
     cleared = {column: F.lit(None).cast("string") for column in ("fuente", "metodo_empalme")}
-    updates = groups.filter("motivo IS NULL").drop("motivo").withColumns(cleared)
+    updates = prepare_updates(fact_groups(screened).withColumns(cleared), "motivo IS NULL")
+    rejects = rejected_rows(screened, updates.held_back)
     applied, rejected = concurrently(
         warehouse.spark,
         lambda: upsert_facts(warehouse, ACTIVITY, version, updates, ACTIVITY_KEY),
-        lambda: dict(warehouse.report("activity_rejects", rejects).groupBy("motivo").count().collect()),
+        lambda: warehouse.set_aside_by_reason("activity_rejects", rejects, REJECT_REASONS),
     )
     counters = {
         "total_insertadas": applied,

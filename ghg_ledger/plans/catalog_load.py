@@ -80,7 +80,7 @@ INCREMENTAL_LOAD = LoadKind(
 
 def report_unreadable(warehouse: Warehouse, catalogs: DataFrame) -> int:
     """Report the catalogue files that could not be read, and return how many they are."""
-    return warehouse.report("catalog_unreadable", unreadable_catalogs(catalogs)).count()
+    return warehouse.set_aside("catalog_unreadable", unreadable_catalogs(catalogs))
 
 
 def _write_set_aside(warehouse: Warehouse, screened: DataFrame) -> dict[str, int]:
@@ -181,7 +181,7 @@ def upgrade_catalog(warehouse: Warehouse, records: DataFrame) -> Upgrade:
     changes, set_aside = concurrently(
         warehouse.spark,
         lambda: warehouse.report("catalog_upgrade", changes),
-        lambda: warehouse.report("catalog_upgrade_unused", unused).count(),
+        lambda: warehouse.set_aside("catalog_upgrade_unused", unused),
     )
     warehouse.replace(VARIABLES, upgraded)
     per_change = dict(sorted(changes.groupBy("cambio").count().collect()))

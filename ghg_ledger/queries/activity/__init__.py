@@ -71,8 +71,8 @@ def activity_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that cannot become facts, each with its reason."""
     staged, *dimensions = read_tables(spark, data_dir, STAGED_ACTIVITY, DEPARTMENTS, CATEGORIES)
-    standing = activity.standing_rows(staged, *dimensions)
-    return activity.rejected_rows(staged, standing, activity.fact_groups(standing))
+    screened = activity.screen_activity(staged, *dimensions)
+    return activity.rejected_rows(screened, activity.fact_groups(screened))
 
 
 def department_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently
@@ -128,6 +128,21 @@ class Warehouse:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def set_aside(self, name: str, rows: DataFrame) -> int:
+        """Write ``rows`` as a Parquet report and return how many they are."""
+        return self._report_counting(name, rows, F.count("*").alias("rows"))["rows"]
+
+    def set_aside_by_reason(self, name: str, rows: DataFrame, reasons: Collection[str]) -> dict[str, int]:
+        """Write ``rows`` as a Parquet report and return how many have each ``motivo`` that occurs of ``reasons``."""
+        counters = (F.count_if(F.col("motivo") == reason).alias(reason) for reason in reasons)
+        return {reason: count for reason, count in self._report_counting(name, rows, *counters).items() if count}
+
+    def _report_counting(self, name: str, rows: DataFrame, *counters: Column) -> dict[str, int]:
+        """Count in the tasks that write, each of which counts once however often it is tried."""
+        counts = Observation()
+        rows.observe(counts, *counters).write.parquet(self.report_path(name))
+        return counts.get
+
     def _announce(self, name: str) -> None:
         """Show a table's new state to SQL readers, if the warehouse is registered."""
         if self.catalog.has_namespace(TABLES[name].namespace):

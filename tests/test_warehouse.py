@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.plans import setup, versions
 from ghg_ledger.plans.auditing import audited
-from ghg_ledger.plans.tables import append_checked, upsert_facts
+from ghg_ledger.plans.tables import append_checked, prepare_updates, upsert_facts
 from ghg_ledger.queries import administration
 from ghg_ledger.schemas import dependants
 from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.table_names import VALUES
 from ghg_ledger.warehouse import Run, Warehouse
-from tests.support import assert_same_rows, audit_rows, rows_of, sql_rows, stop_at, table_of
+from tests.support import assert_same_rows, audit_rows, reported, rows_of, sql_rows, stop_at, table_of
 
 
 def test_a_new_warehouse_has_all_objects_and_passes_verification(spark, data_dir):
@@ -96,7 +96,8 @@ def test_tasks_that_fail_once_neither_lose_nor_repeat_rows(spark, warehouse):
     keys = spark.range(0, 200, 1, 2).selectExpr("id AS variable_etf_id", "2000 AS anho")
     facts = keys.selectExpr("*", "variable_etf_id AS valor_etf_id", "1 AS version_id")
     warehouse.append(VALUES, flaky(facts.filter("valor_etf_id < 100")))
-    assert upsert_facts(warehouse, VALUES, Row(version_id=1), flaky(keys), keys.columns) == 200
+    assert upsert_facts(warehouse, VALUES, Row(version_id=1), prepare_updates(flaky(keys)), keys.columns) == 200
+    assert warehouse.set_aside("retried", flaky(keys)) == len(reported(warehouse, "retried")) == 200
     assert rows_of(warehouse.read(VALUES), "valor_etf_id", "variable_etf_id") == [(n, n) for n in range(200)]
 
 
@@ -117,13 +118,33 @@ def test_a_correction_rewrites_only_its_own_year_and_years_with_repeated_keys(sp
     warehouse.replace(VALUES, table_of(spark, VALUES, facts, version_id=1, variable_etf_id=7))
     before = set(warehouse.read(VALUES).inputFiles())
     correction = literal_rows(spark, [(7, 1991, "new")], "variable_etf_id bigint, anho int, descripcion string")
-    assert upsert_facts(warehouse, VALUES, Row(version_id=1), correction, ["variable_etf_id", "anho"]) == 1
+    updates = prepare_updates(correction)
+    assert upsert_facts(warehouse, VALUES, Row(version_id=1), updates, ["variable_etf_id", "anho"]) == 1
 
     assert rows_of(warehouse.read(VALUES), "valor_etf_id", "descripcion") == [(1, "old"), (2, "new"), (4, "old")]
     (untouched,) = before & set(warehouse.read(VALUES).inputFiles())
     assert "anho=1990" in untouched
 
 
+@pytest.mark.parametrize(
+    ("condition", "count", "years"), [("sound", 3, {None, 1990}), ("NOT sound", 1, {1991}), ("false", 0, set())]
+)
+def test_updates_know_their_number_and_years_and_hold_the_other_rows_back(spark, condition, count, years):
+    rows = [(1990, True), (1990, True), (None, True), (1991, False), (1992, None)]
+    updates = prepare_updates(literal_rows(spark, rows, "anho int, sound boolean"), condition)
+    assert (updates.count, updates.years) == (count, years)
+    assert (updates.rows.count(), updates.held_back.count()) == (count, len(rows) - count)
+
+
+def test_reports_are_counted_as_they_are_written_even_when_they_turn_out_empty(spark, warehouse):
+    rows = spark.range(5).selectExpr("id", "if(id < 2, 'late', 'wrong') AS motivo")
+    assert warehouse.set_aside_by_reason("some", rows, ["late", "wrong", "unused"]) == {"late": 2, "wrong": 3}
+    for nothing in (rows.filter("false"), rows.join(rows.groupBy("id").count().filter("count > 1"), "id")):
+        assert warehouse.set_aside("none", nothing) == 0
+        assert warehouse.set_aside_by_reason("none", nothing, ["late"]) == {}
+        assert prepare_updates(nothing.withColumn("anho", F.lit(1990))).years == set()
+
+
 def test_the_audit_log_holds_the_whole_text_of_a_failure(warehouse):
     reason = "first line\n" + "x" * 5000
 
