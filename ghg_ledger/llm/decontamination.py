@@ -2,8 +2,8 @@
 
 Items, and their long lines by themselves, are cut into passages of at most 64 words. Windows of about a passage's
 length slide over every whole document, and those whose cosine with the passage in the latent space is high enough are
-candidates. A candidate is a leak if the words around it hold most of the passage as a subsequence, or a good part of
-it and also its answer.
+candidates. A candidate is a leak if the words around it hold most of the passage as a subsequence, a good part of it
+and also its answer, or a long unbroken quotation from it.
 """
 
 from collections.abc import Iterator
@@ -44,15 +44,16 @@ class LeakRules:
 
     ``overlap`` is the longest common subsequence of words as a share of the passage. An item's ``answer``, up to its
     last 64 words, must stand unbroken near the window; without one, a passage's ``closing_words`` serve as its
-    answer. An item of fewer than ``min_words`` is no evidence of a leak, nor is one line of an item that has fewer
-    than ``min_line_words``. The corpus is searched once for every ``passages_per_search`` passages, which bounds
-    what is broadcast.
+    answer. ``quoted_words`` consecutive words of the passage need no answer. An item of fewer than ``min_words`` is
+    no evidence of a leak, nor is one line of an item that has fewer than ``min_line_words``. The corpus is searched
+    once for every ``passages_per_search`` passages, which bounds what is broadcast.
     """
 
     min_cosine: float = 0.6
     overlap_alone: float = 0.75
     overlap_with_answer: float = 0.55
     closing_words: int = 4
+    quoted_words: int = 20
     min_words: int = 8
     min_line_words: int = 13
     passages_per_search: int = 20_000
@@ -115,16 +116,27 @@ class _Search:
                     passage, window = np.divmod(np.flatnonzero(products > self._rules.min_cosine * norms), len(norms))
                     yield first + window, some[passage], products[passage, window] / norms[window]
 
-    def _overlaps(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
-        """Return the longest common subsequences, by the bit-vector method of Crochemore et al. (2001)."""
+    def _places_in(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
+        """Return, by position and candidate, the bits of the places where the passage has the word at that position."""
         keys = np.ascontiguousarray(surroundings.T) + passages.astype(np.uint64)
         slots = pc.index_in(keys.ravel(), pa.array(self._keys)).fill_null(len(self._keys)).to_numpy()
+        return np.append(self._places, np.uint64(0))[slots].reshape(keys.shape)
+
+    def _overlaps(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
+        """Return the longest common subsequences, by the bit-vector method of Crochemore et al. (2001)."""
         unmatched = np.full(len(passages), ~np.uint64(0))
-        for places in np.append(self._places, np.uint64(0))[slots].reshape(keys.shape):
+        for places in self._places_in(passages, surroundings):
             matches = unmatched & places
             unmatched = (unmatched + matches) | (unmatched - matches)
         return np.bitwise_count(~unmatched) / self._lengths[passages]
 
+    def _has_quotation(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
+        """Each step keeps the places at which the passage goes on as the text does for one word more."""
+        starts = self._places_in(passages, surroundings)
+        for _ in range(self._rules.quoted_words - 1):
+            starts = starts[:-1] & (starts[1:] >> np.uint64(1))
+        return starts.any(axis=0)
+
     def _has_answer(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
         padded, width = np.pad(surroundings, [(0, 0), (0, PASSAGE_WORDS)]), surroundings.shape[1]
         starts_here = np.ones(surroundings.shape, bool)
@@ -150,12 +162,16 @@ class _Search:
                 window, passage, cosine = (part[start : start + _CANDIDATES_PER_STEP] for part in candidates)
                 size = self._window_blocks[passage[0]]
                 overlap = self._overlaps(passage, words_around(window, size // 2 + 1, size + size // 2 + 1))
-                close = overlap >= min(rules.overlap_with_answer, rules.overlap_alone)
+                least_quote = rules.quoted_words / self._lengths[passage]
+                close = overlap >= np.minimum(least_quote, min(rules.overlap_with_answer, rules.overlap_alone))
                 window, passage, cosine, overlap = window[close], passage[close], cosine[close], overlap[close]
                 if not len(window):
                     continue
-                has_answer = self._has_answer(passage, words_around(window, size, 2 * size + _WINDOW_BLOCKS[-1]))
-                leak = has_answer | (overlap >= rules.overlap_alone)
+                context = words_around(window, size, 2 * size + _WINDOW_BLOCKS[-1])
+                has_answer = self._has_answer(passage, context)
+                leak = (overlap >= rules.overlap_alone) | (has_answer & (overlap >= rules.overlap_with_answer))
+                if not leak.all():
+                    leak |= self._has_quotation(passage, context)
                 yield {
                     "row": owners[window[leak]],
                     "passage": self._numbers[passage[leak]],

@@ -78,6 +78,16 @@ def test_an_answer_confirms_a_paraphrase_and_odd_rows_stay(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_long_quotation_is_a_leak_without_the_answer_but_the_same_words_broken_up_are_not(spark):
+    random = Random(8)
+    items = [prose(random, 32).split() for _ in range(12)]
+    excerpts = [excerpt for item in items for excerpt in (item[:20], item[:19], [*item[:10], "aside", *item[10:20]])]
+    rows = [(number, " ".join([prose(random, 40), *excerpt])) for number, excerpt in enumerate(excerpts)]
+    benchmark = literal_rows(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    report = contamination_report(documents(spark, rows), benchmark, svd=SMALL_SPACE)
+    assert rows_of(report.where("contaminated")) == [(3 * item, True, [item], 20 / 32) for item in range(12)]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = literal_rows(spark, [], "item_id long, text string")
     report = contamination_report(documents(spark, [(1, None)]), benchmark, svd=SMALL_SPACE)
