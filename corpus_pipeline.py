@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter by quality, remove repeats and benchmark leaks, then encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--work FOLDER]
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, extra ones included. An empty table passes
@@ -8,19 +8,24 @@ through all of them; the operators in ``ghg_ledger.llm`` say how null and repeat
 """
 
 import argparse
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import spread
+from ghg_ledger.execution import scratch_folder, spread
 from ghg_ledger.llm.decontamination import drop_contaminated
-from ghg_ledger.llm.frames import read_table, store, tokenizer_file
+from ghg_ledger.llm.frames import files_digest, read_table, store_once, tokenizer_file
 from ghg_ledger.llm.line_dedup import drop_repeated_lines
 from ghg_ledger.llm.near_duplicates import drop_near_duplicates
 from ghg_ledger.llm.pieces import encode_documents
 from ghg_ledger.llm.quality import keep_good_documents
 from ghg_ledger.llm.queries import PIECE_MODEL, quality_model
 from ghg_ledger.session import build_session
+from ghg_ledger.sources.folders import Folder
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,20 +66,38 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to ``documents`` in turn, and yield the name of each with the Parquet table that it wrote.
+
+    The tables go to a new place in the shared folder. With ``work_dir`` they go there instead, and a later run skips
+    the stages that were finished for the same input files. Take a new ``work_dir`` after changing a stage.
+    """
+    if work_dir:
+        digest = files_digest(*(read_table(spark, sf_dir, name) for name in _INPUT_TABLES))
+        folder = Folder(spark, work_dir) / f"corpus-{digest}"
+    else:
+        folder = Folder(spark, scratch_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = store_once(folder / f"{number}-{name}", partial(stage, spark, docs, sf_dir))
+        yield name, docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads what the one before it wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, (_, encoded) = run_stages(spark, sf_dir)
+    return encoded
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work", help="shared folder for the stages' results, from which a stopped run resumes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    for name, docs in run_stages(build_session(), arguments.corpus, arguments.work):
+        print(f"{name}: {docs.count():,} documents", flush=True)
+    docs.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

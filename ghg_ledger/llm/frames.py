@@ -1,12 +1,16 @@
 """Reading documents, telling them apart, and keeping intermediate results."""
 
 import os
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import materialize
+from ghg_ledger.execution import LONG_TEXT_OPTIONS, materialize
 from ghg_ledger.session import setting
+from ghg_ledger.sources.folders import Folder
 
 # Once a result is written, nothing reads the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -44,6 +48,27 @@ def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
         return materialize(rows, label, *partition_by)
 
 
+def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the rows that an earlier call finished writing under ``folder``, or else ``compute`` and write them.
+
+    Every attempt has a subfolder of its own, so an unfinished one is neither read nor in the way.
+    """
+    for name in folder.names("attempt-"):
+        if (folder / name / "_SUCCESS").exists():
+            return folder.spark.read.parquet((folder / name).path)
+    rows, attempt = compute(), folder / f"attempt-{uuid.uuid4().hex}"
+    with setting(folder.spark, _RELEASE_SHUFFLES):
+        rows.write.options(**LONG_TEXT_OPTIONS).parquet(attempt.path)
+    return folder.spark.read.schema(rows.schema).parquet(attempt.path)
+
+
+def files_digest(*scans: DataFrame) -> str:
+    """Digest the paths, sizes and times of the files that hold the rows of some scans."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.union, (scan.select(file) for scan in scans)).distinct()
+    return files.select(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark stored rows of a fixed, small width for broadcast if they are few, which spares the texts a shuffle."""
     return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys

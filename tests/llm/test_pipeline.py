@@ -57,6 +57,31 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    corpus, started = tmp_path / "corpus", []
+    for name in ("documents", "labels", "benchmark"):
+        spark.range(0, 4, 1, 2).write.parquet(str(corpus / f"{name}.parquet"))
+
+    def run(second_step):
+        def stage(expression):
+            def apply(spark, docs, sf_dir):
+                started.append(expression)
+                return docs.selectExpr(f"{expression} AS id")
+
+            return apply
+
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("id + 1")), ("second", stage(second_step))])
+        return rows_of(dict(corpus_pipeline.run_stages(spark, str(corpus), str(tmp_path / "work")))["second"])
+
+    with pytest.raises(Exception, match="stopped"):
+        run("if(id < 4, id * 10, raise_error('stopped'))")
+    assert (run("id * 10"), started) == ([(10,), (20,), (30,), (40,)], ["id * 10"])
+    assert (len(run("id * 10")), started) == (4, [])
+    spark.range(4, 5).write.mode("append").parquet(str(corpus / "documents.parquet"))
+    assert (len(run("id * 10")), started) == (5, ["id + 1", "id * 10"])
+
+
 @pytest.fixture
 def flaky_documents(spark):
     def lost_at_the_end_of_the_first_attempt(batches):
