@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,19 @@ def apply_batched(
     return F.arrow_udf(run, result_type)(column)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the operating system back what a block, such as the making of a model, has freed in Arrow or NumPy."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        # Only the default pool can be released. While that is the system's, this trims NumPy's heap too.
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(before)
+
+
 class _WithCode:
     """Unpickles as the value that it holds, bringing that value's classes along."""
 

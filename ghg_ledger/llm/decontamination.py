@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import bounded, share
+from ghg_ledger.llm.batches import bounded, returning_memory, share
 from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, whole_text
 from ghg_ledger.llm.latent_space import (
     BLOCK_WORDS,
@@ -187,6 +187,7 @@ def _search_batches(search: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
 
 
+@returning_memory()
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), svd: SvdSettings = SvdSettings()
 ) -> DataFrame:

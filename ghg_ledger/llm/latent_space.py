@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import bounded, limit_transfers
+from ghg_ledger.llm.batches import bounded, limit_transfers, returning_memory
 from ghg_ledger.llm.frames import whole_text
 from ghg_ledger.llm.words import Words
 
@@ -166,6 +166,14 @@ def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (directions[:, kept] / roots).astype(gram.dtype), roots
 
 
+def _project(tall: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Return ``tall @ directions`` in the place of ``tall``. Taken whole, BLAS would keep a packed copy of it."""
+    projected = tall[:, : directions.shape[1]]
+    for first in range(0, len(tall), _ROWS_PER_STEP):
+        projected[first : first + _ROWS_PER_STEP] = tall[first : first + _ROWS_PER_STEP] @ directions
+    return projected
+
+
 def _gram_product(
     weighted: Sequence[tuple[DataFrame, float]], idf: np.ndarray, probe: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -180,6 +188,7 @@ def _gram_product(
     return product, gram
 
 
+@returning_memory()
 def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = SvdSettings()) -> LatentSpace:
     """Fit a space to all passages of the ``text`` of several collections, each of which weighs the same in total.
 
@@ -196,8 +205,9 @@ def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = S
     shape = (settings.terms, settings.rank + settings.oversampling)
     sketch, gram = _gram_product(weighted, idf, np.random.default_rng(settings.seed).standard_normal(shape, np.float32))
     for _ in range(settings.power_iterations):
-        sketch, gram = _gram_product(weighted, idf, sketch @ _inverse_root(sketch.T @ sketch)[0])
-    sketch = sketch @ _inverse_root(gram)[0]
+        sketch, gram = _gram_product(weighted, idf, _project(sketch, _inverse_root(sketch.T @ sketch)[0]))
+    sketch = _project(sketch, _inverse_root(gram)[0])
     to_right_vectors, singular_values = _inverse_root(sketch.T @ sketch)
     sketch *= idf[:, None]
-    return LatentSpace(idf, singular_values[: settings.rank], sketch @ to_right_vectors[:, : settings.rank])
+    vectors = np.ascontiguousarray(_project(sketch, to_right_vectors[:, : settings.rank]))
+    return LatentSpace(idf, singular_values[: settings.rank], vectors)

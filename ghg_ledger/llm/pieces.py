@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import apply_batched, share
+from ghg_ledger.llm.batches import apply_batched, returning_memory, share
 from ghg_ledger.llm.frames import whole_text
 from ghg_ledger.llm.merges import MergeRules
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
@@ -139,7 +139,8 @@ class PieceCodec:
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self._model = share(spark, load_piece_model(model_path))
+        with returning_memory():
+            self._model = share(spark, load_piece_model(model_path))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import apply_batched, share
+from ghg_ledger.llm.batches import apply_batched, returning_memory, share
 from ghg_ledger.llm.frames import store
 from ghg_ledger.llm.words import Words
 from ghg_ledger.operators.keyed import keep_first
@@ -156,6 +156,7 @@ def fit(features: pa.ListArray, is_good: np.ndarray, training: Training = Traini
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
+@returning_memory()
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
 ) -> QualityModel:
