@@ -2,17 +2,18 @@
 
 Items, and their long lines by themselves, are cut into passages of at most 64 words. Windows of about a passage's
 length slide over every whole document, and those whose cosine with the passage in the latent space is high enough are
-candidates. A candidate is a leak if the words around it hold most of the passage as a subsequence, a good part of it
-and also its answer, or a long unbroken quotation from it.
+candidates. So is every window that shares a short run of words with the passage, whatever its cosine, so that no
+word-for-word leak depends on the latent space. A candidate is a leak if the words around it hold most of the passage
+as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,14 @@ from ghg_ledger.llm.latent_space import (
     padded_rows,
     plain_words,
 )
+from ghg_ledger.llm.word_runs import RunIndex
 from ghg_ledger.operators.numbering import number_rows
 
 _WINDOW_BLOCKS = np.array([2, 4, 8])
 _COSINES_PER_STEP = 1 << 21
 _WINDOWS_PER_STEP = 2048
 _CANDIDATES_PER_STEP = 2048
+_MARKS = 256
 _LEAK = "key struct<doc_id: long, digest: binary>, passage long, cosine double, overlap double, has_answer boolean"
 
 
@@ -49,7 +52,7 @@ class LeakRules:
     once for every ``passages_per_search`` passages, which bounds what is broadcast.
     """
 
-    min_cosine: float = 0.6
+    min_cosine: float = 0.5
     overlap_alone: float = 0.75
     overlap_with_answer: float = 0.55
     closing_words: int = 4
@@ -88,18 +91,24 @@ class _Search:
     def __init__(self, passages: pa.Table, space: LatentSpace, rules: LeakRules):
         self._space, self._rules, self._numbers = space, rules, passages["passage"].to_numpy()
         (words, self._lengths), (self._answers, _) = _word_rows(passages["words"]), _word_rows(passages["answer"])
-        vectors = space.embed(words)
-        self._directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-20)
+        self._directions = self._directions_of(words)
         misfit = np.abs(np.log(self._lengths[:, None] / (_WINDOW_BLOCKS * BLOCK_WORDS)))
         self._window_blocks = _WINDOW_BLOCKS[misfit.argmin(axis=1)]
         # For each passage and word of it, the bits of the places where the passage has that word.
         passage, place = np.nonzero(words)
         self._keys, slots = np.unique(words[passage, place] + passage.astype(np.uint64), return_inverse=True)
         self._places = np.zeros(len(self._keys), np.uint64)
-        np.bitwise_or.at(self._places, slots, np.uint64(1) << place.astype(np.uint64))
-
-    def _candidates(self, blocks: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield the first block, the passage and the cosine of windows that are close to a passage."""
+        np.bitwise_or.at(self._places, slots, bits := np.uint64(1) << place.astype(np.uint64))
+        # The same by a word's mark, the lowest byte of its hash, which needs no search.
+        self._marked_places = np.zeros(len(words) * _MARKS, np.uint64)
+        np.bitwise_or.at(self._marked_places, passage * _MARKS + words[passage, place].astype(np.uint8), bits)
+        # Every passage and every quotation is at least one run long.
+        width = max(1, min(rules.min_words, rules.min_line_words, rules.quoted_words))
+        self._run_starts = (passage * PASSAGE_WORDS + place)[place + width <= self._lengths[passage]]
+        self._runs = RunIndex(words.ravel(), self._run_starts, width)
+
+    def _close_windows(self, blocks: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the first block and the passage of windows that are close to a passage, one window size at a time."""
         for first in range(0, len(blocks), _WINDOWS_PER_STEP):
             reach = slice(first, first + _WINDOWS_PER_STEP + _WINDOW_BLOCKS[-1])
             sums, texts = self._space.embed(blocks[reach]), owners[reach]
@@ -114,18 +123,39 @@ class _Search:
                     some = passages[start : start + step]
                     products = self._directions[some] @ windows.T
                     passage, window = np.divmod(np.flatnonzero(products > self._rules.min_cosine * norms), len(norms))
-                    yield first + window, some[passage], products[passage, window] / norms[window]
+                    yield first + window, some[passage]
+
+    def _sharing_windows(self, blocks: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the same for each run that a text shares with a passage, from where the passage would begin there."""
+        for position, run in self._runs.find(blocks.ravel()):
+            passage, place = np.divmod(self._run_starts[run], PASSAGE_WORDS)
+            text = owners[position // BLOCK_WORDS]
+            window = np.maximum((position - place) // BLOCK_WORDS, np.searchsorted(owners, text))
+            in_one_text = text == owners[(position + self._runs.width - 1) // BLOCK_WORDS]
+            passage, window = np.divmod(np.unique((passage * len(blocks) + window)[in_one_text]), len(blocks))
+            for size in _WINDOW_BLOCKS:
+                of_size = self._window_blocks[passage] == size
+                yield window[of_size], passage[of_size]
+
+    def _directions_of(self, words: np.ndarray) -> np.ndarray:
+        vectors = self._space.embed(words)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-20)
 
     def _places_in(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
         """Return, by position and candidate, the bits of the places where the passage has the word at that position."""
         keys = np.ascontiguousarray(surroundings.T) + passages.astype(np.uint64)
-        slots = pc.index_in(keys.ravel(), pa.array(self._keys)).fill_null(len(self._keys)).to_numpy()
-        return np.append(self._places, np.uint64(0))[slots].reshape(keys.shape)
+        slots = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
+        return self._places[slots] * (self._keys[slots] == keys)
+
+    def _overlap_limits(self, passages: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Return the overlaps by ``marks``. Equal words have equal marks, so no overlap by words is greater."""
+        firsts = passages * _MARKS
+        return self._overlaps(passages, (self._marked_places.take(firsts + column) for column in marks.T))
 
-    def _overlaps(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
+    def _overlaps(self, passages: np.ndarray, places_by_position: Iterable[np.ndarray]) -> np.ndarray:
         """Return the longest common subsequences, by the bit-vector method of Crochemore et al. (2001)."""
         unmatched = np.full(len(passages), ~np.uint64(0))
-        for places in self._places_in(passages, surroundings):
+        for places in places_by_position:
             matches = unmatched & places
             unmatched = (unmatched + matches) | (unmatched - matches)
         return np.bitwise_count(~unmatched) / self._lengths[passages]
@@ -149,33 +179,36 @@ class _Search:
         """Yield the confirmed windows of ``texts``; ``row`` is the text's number."""
         words, rules = plain_words(texts), self._rules
         blocks, block_counts = padded_rows(words.hashes(), words.counts, BLOCK_WORDS)
-        owners = arrays.owners_of(block_counts)
+        owners, marks = arrays.owners_of(block_counts), blocks.astype(np.uint8).view(np.uint64)
 
-        def words_around(windows: np.ndarray, before: int, after: int) -> np.ndarray:
+        def words_around(windows: np.ndarray, before: int, after: int, of: np.ndarray = blocks) -> np.ndarray:
             near = windows[:, None] + np.arange(-before, after)
             inside = (near >= 0) & (near < len(blocks)) & (owners.take(near, mode="clip") == owners[windows, None])
-            found = blocks.take(near, axis=0, mode="clip") * inside[:, :, None]
-            return found.reshape(len(windows), (before + after) * BLOCK_WORDS)
+            found = of.take(near, axis=0, mode="clip") * inside[:, :, None]
+            return found.reshape(len(windows), (before + after) * of.shape[1])
 
-        for candidates in self._candidates(blocks, owners):
+        for candidates in chain(self._close_windows(blocks, owners), self._sharing_windows(blocks, owners)):
             for start in range(0, len(candidates[0]), _CANDIDATES_PER_STEP):
-                window, passage, cosine = (part[start : start + _CANDIDATES_PER_STEP] for part in candidates)
+                window, passage = (part[start : start + _CANDIDATES_PER_STEP] for part in candidates)
                 size = self._window_blocks[passage[0]]
-                overlap = self._overlaps(passage, words_around(window, size // 2 + 1, size + size // 2 + 1))
+                reach = size // 2 + 1, size + size // 2 + 1
+                limit = self._overlap_limits(passage, words_around(window, *reach, of=marks).view(np.uint8))
                 least_quote = rules.quoted_words / self._lengths[passage]
-                close = overlap >= np.minimum(least_quote, min(rules.overlap_with_answer, rules.overlap_alone))
-                window, passage, cosine, overlap = window[close], passage[close], cosine[close], overlap[close]
+                close = limit >= np.minimum(least_quote, min(rules.overlap_with_answer, rules.overlap_alone))
+                window, passage = window[close], passage[close]
                 if not len(window):
                     continue
+                overlap = self._overlaps(passage, self._places_in(passage, words_around(window, *reach)))
                 context = words_around(window, size, 2 * size + _WINDOW_BLOCKS[-1])
                 has_answer = self._has_answer(passage, context)
                 leak = (overlap >= rules.overlap_alone) | (has_answer & (overlap >= rules.overlap_with_answer))
                 if not leak.all():
                     leak |= self._has_quotation(passage, context)
+                directions = self._directions_of(words_around(window[leak], 0, size))
                 yield {
                     "row": owners[window[leak]],
                     "passage": self._numbers[passage[leak]],
-                    "cosine": cosine[leak].astype(float),
+                    "cosine": np.einsum("ij,ij->i", directions, self._directions[passage[leak]]).astype(float),
                     "overlap": overlap[leak],
                     "has_answer": has_answer[leak],
                 }

@@ -88,6 +88,30 @@ def test_a_long_quotation_is_a_leak_without_the_answer_but_the_same_words_broken
     assert rows_of(report.where("contaminated")) == [(3 * item, True, [item], 20 / 32) for item in range(12)]
 
 
+def test_every_quotation_inside_a_text_is_found_in_a_large_benchmark(spark):
+    random = Random(9)
+    items = [prose(random, random.randrange(46, 65)).split() for _ in range(2000)]
+    rows = []
+    for number, item in enumerate(items[:200]):
+        first = random.randrange(len(item) - 19)
+        rows.append((number, " ".join([prose(random, number % 50), *item[first : first + 20], prose(random, 40)])))
+    benchmark = literal_rows(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    report = contamination_report(documents(spark, rows), benchmark, svd=SMALL_SPACE)
+    assert rows_of(report, "doc_id", "item_ids") == [(number, [number]) for number in range(200)]
+
+
+def test_word_for_word_leaks_need_no_cosine_and_name_every_item_that_they_quote(spark):
+    random = Random(10)
+    items, shared = [prose(random, length) for length in range(8, 65)], prose(random, 20)
+    rows = [(number, f"{prose(random, number)} {item} {prose(random, 9)}") for number, item in enumerate(items)]
+    sharing = [(number, f"{prose(random, number - 99)} {shared} {prose(random, 30)}") for number in range(100, 110)]
+    benchmark = literal_rows(spark, [*enumerate(items), *sharing], "item_id long, text string")
+    docs = documents(spark, [*rows, (100, shared)])
+    report = contamination_report(docs, benchmark, LeakRules(min_cosine=2), SMALL_SPACE)
+    expected = [(number, [number]) for number in range(len(items))]
+    assert rows_of(report, "doc_id", "item_ids") == [*expected, (100, list(range(100, 110)))]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = literal_rows(spark, [], "item_id long, text string")
     report = contamination_report(documents(spark, [(1, None)]), benchmark, svd=SMALL_SPACE)
