@@ -1,10 +1,10 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Items, and their long lines by themselves, are cut into passages of at most 64 words. Windows of about a passage's
-length slide over every whole document, and those whose cosine with the passage in the latent space is high enough are
-candidates. So is every window that shares a short run of words with the passage, whatever its cosine, so that no
-word-for-word leak depends on the latent space. A candidate is a leak if the words around it hold most of the passage
-as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it.
+Items, and their long lines by themselves, are cut into overlapping passages of at most 64 words. Windows of about a
+passage's length slide over every whole document, and those whose cosine with the passage in the latent space is high
+enough are candidates. So is every window that shares a short run of words with the passage, whatever its cosine, so
+that no word-for-word leak depends on the latent space. A candidate is a leak if the words around it hold most of the
+passage as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -62,6 +62,14 @@ class LeakRules:
     passages_per_search: int = 20_000
 
 
+def _overlapping_passages(words: np.ndarray, quoted_words: int) -> list[np.ndarray]:
+    """Cut ``words`` into the fewest passages such that any ``quoted_words`` in a row stand whole in one of them."""
+    shared = min(quoted_words, PASSAGE_WORDS, len(words)) - 1
+    starts = np.arange(len(words) - shared)
+    parts = np.array_split(starts, -(-len(starts) // (PASSAGE_WORDS - shared)))
+    return [words[part[0] : part[-1] + 1 + shared] for part in parts]
+
+
 def _cut_items(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each item into passages of equal length, as the hashes of their ``words`` and of their ``answer``."""
     for batch in bounded(batches, "text"):
@@ -70,7 +78,7 @@ def _cut_items(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
         items = zip(*(np.split(words.hashes(), words.bounds[1:-1]) for words in (texts, answers)), strict=True)
         for row, (words, answer) in enumerate(items):
             if len(words) >= batch["min_words"][row].as_py():
-                for passage in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
+                for passage in _overlapping_passages(words, rules.quoted_words):
                     rows.append(row)
                     passages.append(passage.tobytes())
                     ending = answer[-PASSAGE_WORDS:] if len(answer) else passage[-rules.closing_words :]

@@ -112,6 +112,18 @@ def test_word_for_word_leaks_need_no_cosine_and_name_every_item_that_they_quote(
     assert rows_of(report, "doc_id", "item_ids") == [*expected, (100, list(range(100, 110)))]
 
 
+def test_a_quotation_is_found_wherever_a_long_item_is_cut(spark):
+    random = Random(11)
+    items = [prose(random, length).split() for length in (65, 128, 200)]
+    quoted = [(item, words[at : at + 20]) for item, words in enumerate(items) for at in range(len(words) - 19)]
+    rows = [(number, " ".join(words)) for number, (_, words) in enumerate(quoted)]
+    too_short = [(-1, " ".join(words[:19])) for _, words in quoted]
+    benchmark = literal_rows(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    report = contamination_report(documents(spark, rows + too_short), benchmark, svd=SMALL_SPACE)
+    expected = [(number, [item]) for number, (item, _) in enumerate(quoted)]
+    assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == expected
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = literal_rows(spark, [], "item_id long, text string")
     report = contamination_report(documents(spark, [(1, None)]), benchmark, svd=SMALL_SPACE)
