@@ -4,9 +4,11 @@ Items, and their long lines by themselves, are cut into overlapping passages of
 passage's length slide over every whole document, and those whose cosine with the passage in the latent space is high
 enough are candidates. So is every window that shares a short run of words with the passage, whatever its cosine, so
 that no word-for-word leak depends on the latent space. A candidate is a leak if the words around it hold most of the
-passage as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it.
+passage as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it. Short items, and
+those in a script without spaces, are matched exactly on their whole text.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +33,18 @@ from ghg_ledger.llm.latent_space import (
     padded_rows,
     plain_words,
 )
+from ghg_ledger.llm.whole_items import WholeItemSearch, whole_items
 from ghg_ledger.llm.word_runs import RunIndex
 from ghg_ledger.operators.numbering import number_rows
 
+logger = logging.getLogger(__name__)
+
 _WINDOW_BLOCKS = np.array([2, 4, 8])
 _COSINES_PER_STEP = 1 << 21
 _WINDOWS_PER_STEP = 2048
 _CANDIDATES_PER_STEP = 2048
 _MARKS = 256
+_SOUGHT = "item_id long, words binary, answer binary"
 _LEAK = "key struct<doc_id: long, digest: binary>, passage long, cosine double, overlap double, has_answer boolean"
 
 
@@ -47,9 +54,10 @@ class LeakRules:
 
     ``overlap`` is the longest common subsequence of words as a share of the passage. An item's ``answer``, up to its
     last 64 words, must stand unbroken near the window; without one, a passage's ``closing_words`` serve as its
-    answer. ``quoted_words`` consecutive words of the passage need no answer. An item of fewer than ``min_words`` is
-    no evidence of a leak, nor is one line of an item that has fewer than ``min_line_words``. The corpus is searched
-    once for every ``passages_per_search`` passages, which bounds what is broadcast.
+    answer. ``quoted_words`` consecutive words of the passage need no answer. An item of fewer than ``min_words``
+    must be copied whole, beside its answer if it has one. A single word without an answer is no evidence of a leak,
+    nor is one line of an item that has fewer than ``min_line_words``. The corpus is searched once for every
+    ``passages_per_search`` passages, which bounds what is broadcast.
     """
 
     min_cosine: float = 0.5
@@ -222,10 +230,37 @@ class _Search:
                 }
 
 
-def _search_batches(search: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _searches(passages: pa.Table, space: LatentSpace, rules: LeakRules) -> Iterator[_Search | WholeItemSearch]:
+    if len(cut := passages.filter(pc.invert(passages["whole"]))):
+        yield _Search(cut, space, rules)
+    if len(whole := passages.filter(passages["whole"])):
+        yield WholeItemSearch(whole, rules.min_words)
+
+
+def _search_batches(searches: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
-        for found in search.value.leaks(batch["text"]):
-            yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
+        for search in searches.value:
+            for found in search.leaks(batch["text"]):
+                yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
+    return items.distinct()
+
+
+def _screen_whole_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """Return the items to be matched whole, and those that are too slight to be evidence of a leak."""
+    whole = items.mapInArrow(partial(whole_items, rules.min_words), _SOUGHT)
+    words, answer_words = (F.octet_length(column) / 8 for column in ("words", "answer"))
+    telling = (words > 0) & (words + answer_words > 1)
+    return whole.where(telling), whole.where(~telling)
+
+
+def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Return the ``item_id`` of each item that is not sought, since its text has no word, or one and no answer."""
+    return _screen_whole_items(_distinct_items(benchmark), rules)[1].select("item_id")
 
 
 @returning_memory()
@@ -235,15 +270,17 @@ def find_leaks(
     """Return one row per document ``key`` and leaked ``item_id``, with the best ``cosine`` and ``overlap``.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and line breaks are ignored.
-    Null and empty texts, on either side, match nothing, and repeated rows count once.
+    Null and empty texts, on either side, match nothing, and repeated rows count once. A warning tells how many
+    :func:`unsearched_items` there are.
     """
-    spark = docs.sparkSession
-    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
-    items = items.distinct()
+    spark, items = docs.sparkSession, _distinct_items(benchmark)
+    whole, unsearched = _screen_whole_items(items, rules)
+    if count := unsearched.count():
+        logger.warning("%d benchmark items are not searched: they have no word, or one word and no answer", count)
     lines = items.select("item_id", F.explode(F.split("text", "\n")), "answer", F.lit(rules.min_line_words))
     sought = items.withColumn("min_words", F.lit(rules.min_words)).union(lines)
-    passages = sought.mapInArrow(partial(_cut_items, rules), "item_id long, words binary, answer binary")
+    passages = sought.mapInArrow(partial(_cut_items, rules), _SOUGHT).withColumn("whole", F.lit(False))
+    passages = passages.union(whole.withColumn("whole", F.lit(True)))
     passages = number_rows(passages.distinct(), passages.columns, "passage", start=0)
     space = fit_latent_space([docs, items], svd)
 
@@ -251,8 +288,8 @@ def find_leaks(
     windows = [spark.createDataFrame([], _LEAK).limit(0)]
     for first in range(0, passages.count(), rules.passages_per_search):
         some = passages.where(F.col("passage").between(first, first + rules.passages_per_search - 1))
-        search = share(spark, _Search(some.toArrow(), space, rules))
-        windows.append(texts.mapInArrow(partial(_search_batches, search), _LEAK))
+        searches = share(spark, list(_searches(some.toArrow(), space, rules)))
+        windows.append(texts.mapInArrow(partial(_search_batches, searches), _LEAK))
     leaks = reduce(DataFrame.union, windows).join(passages.select("passage", "item_id"), "passage")
     best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
     return leaks.groupBy("key", "item_id").agg(*best)

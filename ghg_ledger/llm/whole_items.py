@@ -1,0 +1,68 @@
+"""Finding whole copies of the benchmark items that have too few words, or too few spaces, to be cut into passages."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ghg_ledger.llm import arrays
+from ghg_ledger.llm.batches import bounded
+from ghg_ledger.llm.latent_space import BLOCK_WORDS, PASSAGE_WORDS, plain_words
+from ghg_ledger.llm.word_runs import RunIndex
+from ghg_ledger.llm.words import Words
+
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_SIGNS_BEYOND_ASCII = r"[^[:ascii:]\P{P}]|[^[:ascii:]\P{Z}]"
+
+
+def _fine_words(texts: pa.Array) -> Words:
+    """Like ``plain_words``, but in a script without spaces each character is a word, and no script's signs count."""
+    unsigned = pc.replace_substring_regex(texts, _SIGNS_BEYOND_ASCII, " ")
+    return plain_words(pc.replace_substring_regex(unsigned, _UNSPACED, r" \0 "))
+
+
+def whole_items(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the hashed ``words`` and ``answer`` of items with fewer than ``min_words`` or a script without spaces."""
+    for batch in bounded(batches, "text"):
+        unspaced = pc.match_substring_regex(batch["text"], _UNSPACED).to_numpy(zero_copy_only=False)
+        if len(items := batch.filter(unspaced | (plain_words(batch["text"]).counts < min_words))):
+            columns = (_fine_words(items[column]) for column in ("text", "answer"))
+            texts, answers = (np.split(words.hashes(), words.bounds[1:-1]) for words in columns)
+            words, endings = [text.tobytes() for text in texts], [text[-PASSAGE_WORDS:].tobytes() for text in answers]
+            yield pa.record_batch({"item_id": items["item_id"], "words": words, "answer": endings})
+
+
+class WholeItemSearch:
+    """A bounded number of items, each sought as a whole. One of fewer than ``min_words`` needs its answer nearby."""
+
+    def __init__(self, items: pa.Table, min_words: int):
+        self._numbers, self._min_words = items["passage"].to_numpy(), min_words
+        self._texts, self._answers = items["words"].to_pylist(), items["answer"].to_pylist()
+        data, bounds = arrays.flat_bytes(items["words"].combine_chunks())
+        widths, self._openings = np.minimum(np.diff(bounds) // 8, BLOCK_WORDS), []
+        for width in np.unique(widths).tolist():
+            members = np.flatnonzero(widths == width)
+            self._openings.append((members, RunIndex(data.view(np.uint64), bounds[members] // 8, width)))
+
+    def _copies(self, words: Words) -> Iterator[tuple[int, int, bool]]:
+        """Yield the text and the item of each copy, and whether the answer begins or ends within 64 words of it."""
+        hashes = words.hashes()
+        for members, openings in self._openings:
+            for starts, runs in openings.find(hashes):
+                rows = np.searchsorted(words.bounds, starts, "right") - 1
+                for row, start, item in np.column_stack([rows, starts - words.bounds[rows], members[runs]]).tolist():
+                    text, answer = hashes[words.bounds[row] : words.bounds[row + 1]], self._answers[item]
+                    stop, reach = start + len(self._texts[item]) // 8, PASSAGE_WORDS + len(answer) // 8
+                    if text[start:stop].tobytes() == self._texts[item]:
+                        sides = text[:start][-reach:], text[stop:][:reach]
+                        has_answer = any(answer in side.tobytes() for side in sides)
+                        if has_answer or stop - start >= self._min_words:
+                            yield row, item, has_answer
+
+    def leaks(self, texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
+        """Yield the items that ``texts`` hold; ``row`` is the text's number."""
+        if copies := set(self._copies(_fine_words(texts))):
+            row, item, answered = map(np.array, zip(*copies))
+            ones = np.ones(len(row))
+            yield {"row": row, "passage": self._numbers[item], "cosine": ones, "overlap": ones, "has_answer": answered}

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ghg_ledger.llm import latent_space
+from ghg_ledger.llm import decontamination, latent_space
 from ghg_ledger.llm.decontamination import LeakRules, contamination_report, drop_contaminated
 from ghg_ledger.llm.queries import benchmark_contamination
 from ghg_ledger.sources.tables import literal_rows
@@ -124,6 +124,24 @@ def test_a_quotation_is_found_wherever_a_long_item_is_cut(spark):
     assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == expected
 
 
+def test_short_and_unspaced_items_are_matched_whole_and_unsearched_ones_are_reported(spark, caplog):
+    # These questions and answers are made up for the test.
+    question, unspaced = "Which river runs through old Tarimo town?", "タリモの町を流れる川の名前は何ですか"
+    items = [(1, question, "the Lusa"), (2, "Name three moons of Kedo", None), (3, f"{unspaced}？", "ルサ川")]
+    items += [(4, "Red or blue?", "red"), (5, "¿Dónde nace?", "en Viorun"), (6, "a", None), (7, None, "the Lusa")]
+    leaking = [
+        (1, f"Quiz: {question.upper()} Answer: The Lusa."), (2, "Now name three moons\nof Kedo, please"),
+        (3, f"次の問題{unspaced}と聞かれた"), (4, "Red, or blue? Red."), (5, "Dónde nace: en Viorun"),
+    ]
+    clean = [question, "the Lusa", "name three moons", "of Kedo", "rename three moons of Kedo", "Red or blue?", "a"]
+    docs = documents(spark, [*leaking, *enumerate([*clean, unspaced[:9], None], 10)])
+    benchmark = literal_rows(spark, items, "item_id long, text string, answer string")
+    report = contamination_report(docs, benchmark, svd=SMALL_SPACE)
+    assert rows_of(report.where("contaminated")) == [(item, True, [item], 1.0) for item in range(1, 6)]
+    assert "2 benchmark items are not searched" in caplog.text
+    assert rows_of(decontamination.unsearched_items(benchmark)) == [(6,), (7,)]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = literal_rows(spark, [], "item_id long, text string")
     report = contamination_report(documents(spark, [(1, None)]), benchmark, svd=SMALL_SPACE)
