@@ -39,6 +39,8 @@ NITROUS_OXIDE_MAPPING = (
     ("3.D", "factor_emision", "Implied emission factor", "N2O"),
     ("4.B", "emision", "Indirect emissions", "N2O"),
 )
+# Sixteen documents a year, so that no one task has to assemble a whole year.
+_UID_DIGITS = 1
 
 
 def sector_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +53,14 @@ def afolu_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the land-sector submission from the activity facts, and return the elements of its files."""
     sources = [ACTIVITY, CATEGORIES, VARIABLES, VERSIONS]
     warehouse = trial_warehouse(spark, data_dir, borrowed=sources)
-    return submissions.build_land_submission(warehouse).read_back().select(*ELEMENT_KEY, "valor_tipo", "valor_numerico")
+    submission = submissions.build_land_submission(warehouse, _UID_DIGITS)
+    return submission.read_back().select(*ELEMENT_KEY, "valor_tipo", "valor_numerico")
 
 
 def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sectors into the unified submission, and return the elements of its files."""
     warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS], borrowed=[STAGED_DOCUMENTS, VERSIONS])
-    return submissions.merge_submissions(warehouse).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
+    return submissions.merge_submissions(warehouse, _UID_DIGITS).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
 
 
 def gas_mapped_submission(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None) -> DataFrame:
