@@ -45,6 +45,18 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             yield batch[part]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold ``limit`` bytes, for work that gains from seeing many rows at once."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -53,17 +53,21 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _connect(tiles: np.ndarray, sides: np.ndarray, linked: PairTest) -> np.ndarray:
-    """Return the first row that each row reaches in its tile. Rows of one side are not tested against each other."""
-    roots, left, gap = np.arange(len(tiles)), np.arange(len(tiles)), 1
-    tile_ends = np.searchsorted(tiles, tiles, "right")
+def _pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Yield the rows to test against the row a ``gap`` later in their tile. Rows of one side are not tested."""
+    left, gap, tile_ends = np.arange(len(tiles)), 1, np.searchsorted(tiles, tiles, "right")
     while len(left := left[left + gap < tile_ends[left]]):
-        across = (sides[left] != sides[left + gap]) | (sides[left] == _NO_SIDE)
-        undecided = left[across & (roots[left] != roots[left + gap])]
-        if len(undecided):
+        yield left[(sides[left] != sides[left + gap]) | (sides[left] == _NO_SIDE)], gap
+        gap += 1
+
+
+def _connect(tiles: np.ndarray, sides: np.ndarray, linked: PairTest) -> np.ndarray:
+    """Return the first row that each row reaches in its tile."""
+    roots = np.arange(len(tiles))
+    for left, gap in _pairs(tiles, sides):
+        if len(undecided := left[roots[left] != roots[left + gap]]):
             hits = undecided[linked(undecided, undecided + gap)]
             roots = _unite(roots, hits, hits + gap)
-        gap += 1
     return roots
 
 
@@ -138,3 +142,39 @@ def link_within_groups(
             unfinished = unfinished.join(crowded, "group", "left_anti")
         found.append(_connect_tiles(_tiles_outside_cores(members, unfinished, size), make_test, F.col("in_core")))
     return reduce(DataFrame.union, (part.select("node", "root") for part in found)).where("node != root")
+
+
+def _count_batches(
+    make_test: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "tile", "payload"):
+        linked, weights = make_test(batch["payload"]), batch["weight"].to_numpy()
+        partners = np.zeros(len(batch), np.int64)
+        for left, gap in _pairs(batch["tile"].to_numpy(), batch["side"].to_numpy()):
+            hits = left[linked(left, left + gap)]
+            partners[hits] += weights[hits + gap]
+            partners[hits + gap] += weights[hits]
+        yield pa.record_batch({"node": batch["node"], "partners": partners})
+
+
+def count_partners(
+    members: DataFrame, make_test: Callable[[pa.Array], PairTest], size: BlockSize = BlockSize()
+) -> DataFrame:
+    """Return each ``node`` with the total ``weight`` of the ``partners`` that it is linked with in its group.
+
+    A count cannot skip the pairs that are connected already, so every two blocks of a group meet in some task.
+    """
+    blocks, block, partner = F.col("blocks"), F.col("block"), F.col("partner")
+    sizes = members.groupBy("group").agg(size.blocks_needed().alias("blocks"))
+    dealt = join_by_key(members, never_broadcast(sizes), ["group"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    tiles = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+        F.when(block != partner, block).otherwise(_NO_SIDE).alias("side"),
+        "node",
+        "weight",
+        "payload",
+    )
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+    counts = tiles.mapInArrow(partial(_count_batches, make_test), "node long, partners long")
+    return counts.groupBy("node").agg(F.sum("partners").alias("partners"))

@@ -11,37 +11,26 @@ other without being copies, such as pages of one template, is first split by its
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial, reduce
 from itertools import accumulate, combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import apply_batched
-from ghg_ledger.llm.components import component_members, connected_components
+from ghg_ledger.llm.components import component_members
 from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, text_digest
 from ghg_ledger.llm.group_links import BlockSize, PairTest, link_within_groups
-from ghg_ledger.llm.prefix_filter import split_by_rare_elements
-from ghg_ledger.llm.words import Words
+from ghg_ledger.llm.shingles import Similarity, confirm_links, shingle_sets, with_components
 from ghg_ledger.operators.keyed import join_by_key, keep_first, never_broadcast
 
 _SYMBOL = np.dtype("<u2")
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``shingle_words``-word shingles have this Jaccard similarity or more."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-
 @dataclass(frozen=True)
 class HammingIndex:
     """The shape of signatures and their index.
@@ -71,23 +60,8 @@ class HammingIndex:
         return max(self.radius, next(distance for distance, chance in enumerate(within) if chance >= 1 - risk))
 
 
-def _shingle_sets(shingle_words: int, texts: pa.Array) -> pa.ListArray:
-    """Return the 64-bit hashes of each text's distinct shingles."""
-    words = Words(pc.ascii_lower(texts))
-    columns = words.shingle_columns(words.hashes(), shingle_words)
-    shingles = reduce(lambda so_far, column: arrays.mix(so_far * arrays.GOLDEN + column), columns)
-    counts = words.shingle_counts(shingle_words)
-    bounds, filled = arrays.bounds_of(counts), np.flatnonzero(counts)
-    firsts = bounds[filled]
-    for first, last in zip(firsts, bounds[filled + 1], strict=True):
-        shingles[first:last].sort()
-    distinct = arrays.run_heads(shingles)
-    distinct[firsts] = True
-    return arrays.list_array(shingles[distinct].view(np.int64), arrays.bounds_of(distinct)[bounds])
-
-
 def _sketch(shingle_words: int, index: HammingIndex, texts: pa.Array) -> pa.StructArray:
-    sets = _shingle_sets(shingle_words, texts)
+    sets = shingle_sets(shingle_words, texts)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     filled = np.flatnonzero(sizes)
     elements, firsts = sets.flatten().to_numpy().astype(np.uint32) | 1, sets.offsets.to_numpy()[filled]
@@ -135,39 +109,8 @@ def hamming_links(
     return link_within_groups(members, partial(_signatures_within, distance), block_size)
 
 
-def _texts_alike(similarity: Similarity, texts: pa.Array) -> PairTest:
-    """Build the exact test of a batch of texts; shingles are numbered, not hashed."""
-    words = Words(pc.ascii_lower(texts))
-    columns = words.shingle_columns(words.numbers(), similarity.shingle_words)
-    shingles = reduce(lambda so_far, column: arrays.factorize(so_far << 32 | column)[1], columns)
-    cells = np.sort(arrays.owners_of(words.shingle_counts(similarity.shingle_words)) << 32 | shingles)
-    cells = cells[arrays.run_heads(cells)]
-    sizes = np.bincount(cells >> 32, minlength=len(texts))
-    shingles = cells & 0xFFFFFFFF
-    in_several = np.bincount(shingles)[shingles] > 1
-    cells, shingles = cells[in_several], shingles[in_several]
-    shared = np.bincount(cells >> 32, minlength=len(texts))
-    firsts = arrays.bounds_of(shared)
-    numerator, denominator = Fraction(similarity.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        needed = -(-numerator * (sizes[left] + sizes[right]) // (numerator + denominator))
-        probes = np.where(np.minimum(shared[left], shared[right]) >= needed, shared[left], 0)
-        wanted = np.repeat(right << 32, probes) | shingles[arrays.ranges(firsts[left], probes)]
-        found = cells.take(np.searchsorted(cells, wanted), mode="clip") == wanted
-        return np.diff(arrays.bounds_of(found)[arrays.bounds_of(probes)]) >= needed
-
-    return linked
-
-
-def _split_neighbourhoods(similarity: Similarity, members: DataFrame) -> DataFrame:
-    shingles = apply_batched(partial(_shingle_sets, similarity.shingle_words), F.col("payload"), "array<long>")
-    finer = split_by_rare_elements(members.select("group", "node", shingles.alias("elements")), similarity.threshold)
-    return never_broadcast(members.drop("group")).join(finer, "node")
-
-
 def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize) -> DataFrame:
-    """Return ``doc_id``, ``digest``, ``n_shingles`` and ``component_id`` for each row."""
+    """Return ``doc_id``, ``digest``, ``n_shingles``, ``root`` and ``component_id`` for each row."""
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
     sketch = minhash_sketch(F.col("text"), similarity.shingle_words, index)
     sketches = store(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"), "minhash")
@@ -180,15 +123,8 @@ def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, bl
     neighbours = component_members(hamming_links(signatures, index, distance, block_size))
     wanted = store(neighbours.join(nodes.select("node", "digest"), "node"), "neighbours")
     members = texts.join(broadcast_if_few(wanted), "digest").selectExpr("`group`", "node", "text AS payload")
-    alike, split = partial(_texts_alike, similarity), partial(_split_neighbourhoods, similarity)
-    links = link_within_groups(keep_first(members, ["node"], "group"), alike, block_size, split)
-
-    roots = nodes.join(connected_components(links), "node", "left")
-    roots = roots.select("digest", F.coalesce("root", "node").alias("root"))
-    rooted = sketches.drop("signature").join(roots, "digest", "left")
-    lowest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    component_id = F.coalesce("lowest", "doc_id").alias("component_id")
-    return join_by_key(rooted, lowest, ["root"], "left").select("doc_id", "digest", "root", "n_shingles", component_id)
+    links = confirm_links(keep_first(members, ["node"], "group"), similarity, block_size)
+    return with_components(sketches.drop("signature"), nodes, links)
 
 
 def near_duplicate_components(

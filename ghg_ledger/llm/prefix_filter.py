@@ -21,17 +21,24 @@ def _with_total(cells: DataFrame, combine: Callable[[Column], Column], value: Co
     return cells.join(never_broadcast(cells.groupBy("element", "salt").agg(total)), ["element", "salt"])
 
 
-def split_by_rare_elements(sets: DataFrame, threshold: float) -> DataFrame:
-    """Return a finer ``group`` for each ``node`` that may be ``threshold`` alike with another of its group.
+def group_by_rare_elements(sets: DataFrame) -> DataFrame:
+    """Connect the nodes whose sets meet within their rarest elements, and return each ``node`` with its new ``group``.
 
-    ``sets`` has one row per ``node``, with its ``group`` and the array of its distinct ``elements``. Sets that are
-    alike get the same group, named after its smallest node. The work is linear in the number of elements.
+    ``sets`` has one row per ``group`` and ``node``, with the array of its distinct ``elements`` and the number of
+    them that count, its ``prefix``. Only sets of one group can meet. A new group is named after its smallest node,
+    and nodes that meet no other are left out. The work is linear in the number of elements.
     """
-    cells = sets.select("group", "node", F.size("elements").alias("size"), F.explode_outer("elements").alias("element"))
-    cells = store(cells.select("node", "size", F.xxhash64("group", "element").alias("element")), "set-elements")
+    cells = sets.select("group", "node", "prefix", F.explode_outer("elements").alias("element"))
+    cells = store(cells.withColumn("element", F.xxhash64("group", "element")), "set-elements")
     salts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = _with_total(cells.withColumn("salt", F.pmod(F.hash("node"), salts)), F.sum, F.lit(1), "holders")
-    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("holders", "element")))
-    is_rare = F.col("rank") <= F.col("size") - F.floor(F.col("size") * threshold) + 1
-    shared = store(ranked.where(is_rare & (F.col("holders") > 1)).select("node", "element", "salt"), "rare-elements")
+    rank = F.row_number().over(Window.partitionBy("node", "group").orderBy("holders", "element"))
+    rare = counted.withColumn("rank", rank).where("rank <= prefix AND holders > 1")
+    shared = store(rare.select("node", "element", "salt"), "rare-elements")
     return component_members(_with_total(shared, F.min, F.col("node"), "lowest").select("node", "lowest"))
+
+
+def split_by_rare_elements(sets: DataFrame, threshold: float) -> DataFrame:
+    """Return a finer ``group`` for each ``node`` whose ``elements`` may be ``threshold`` alike with another's."""
+    size = F.size("elements")
+    return group_by_rare_elements(sets.withColumn("prefix", size - F.floor(size * threshold) + 1))

@@ -64,7 +64,7 @@ def test_pages_of_one_template_are_split_without_losing_a_link(spark):
     pages += [reword(random, page, changes) for page in pages[:3] for changes in [1, 2, 3, 4] * 3]
     pages += [f"{template} {prose(random, words)}" for words in range(5, 20, 2)]
     rows = list(enumerate(random.sample(pages, len(pages))))
-    with patch("ghg_ledger.llm.near_duplicates.split_by_rare_elements", wraps=split_by_rare_elements) as split:
+    with patch("ghg_ledger.llm.shingles.split_by_rare_elements", wraps=split_by_rare_elements) as split:
         found = near_duplicate_components(documents(spark, rows), block_size=BlockSize(rows=8))
     split.assert_called_once()
     assert rows_of(found) == in_order(compare_all_pairs(rows, 5))
