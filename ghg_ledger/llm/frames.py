@@ -48,6 +48,13 @@ def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
         return materialize(rows, label, *partition_by)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store`, but to a new ``path`` of the caller's choice."""
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.options(**LONG_TEXT_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
     """Return the rows that an earlier call finished writing under ``folder``, or else ``compute`` and write them.
 
@@ -56,10 +63,7 @@ def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
     for name in folder.names("attempt-"):
         if (folder / name / "_SUCCESS").exists():
             return folder.spark.read.parquet((folder / name).path)
-    rows, attempt = compute(), folder / f"attempt-{uuid.uuid4().hex}"
-    with setting(folder.spark, _RELEASE_SHUFFLES):
-        rows.write.options(**LONG_TEXT_OPTIONS).parquet(attempt.path)
-    return folder.spark.read.schema(rows.schema).parquet(attempt.path)
+    return write_table(compute(), (folder / f"attempt-{uuid.uuid4().hex}").path)
 
 
 def files_digest(*scans: DataFrame) -> str:
