@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ghg_ledger.execution import scratch_folder, spread
 from ghg_ledger.llm import decontamination, line_dedup, pieces, quality, repeated_spans, sharding, token_files
 from ghg_ledger.llm.frames import read_table, tokenizer_file
-from ghg_ledger.llm.near_duplicates import Similarity, near_duplicate_components
+from ghg_ledger.llm.jaccard_join import JaccardJoin
+from ghg_ledger.llm.near_duplicates import near_duplicate_components
+from ghg_ledger.llm.shingles import Similarity
 from ghg_ledger.llm.token_counts import count_tokens
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -112,6 +114,38 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect all documents whose sets of five-word shingles are 80% alike, without missing a link."""
+    return JaccardJoin(spread(_documents(spark, data_dir))).components()
+
+
+SIMILAR_DOCUMENT_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^ \t-\r]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(1, n_words - 4)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS member FROM sizes
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, n_shingles, min(member) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 REPEATED_LINE_REMOVAL_SQL = r"""
 WITH split AS (
     SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
