@@ -1,11 +1,50 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
+Links are first contracted within tasks (Lattanzi et al., 2011), so that the steps see about one link per node however
+many ways there were to find it.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
+from ghg_ledger.llm.batches import gathered
 from ghg_ledger.operators.keyed import join_by_key
 
+_BYTES_PER_CONTRACTION = 1 << 23
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the first row that each row reaches, return the same once the rows ``left`` and ``right`` are linked."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in gathered(batches, _BYTES_PER_CONTRACTION):
+        nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
+        roots = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def contract(links: DataFrame) -> DataFrame:
+    """Return links from a ``node`` to a smaller ``root`` that connect the same as ``links`` with few to spare.
+
+    The links are dealt out by their first column, which should be the end with few of them. A task replaces half a
+    million at a time by one star for each component that they form.
+    """
+    ends = links.toDF("node", "root").select(F.col("node").cast("long"), F.col("root").cast("long"))
+    dealt = ends.where("node != root").repartition("node").sortWithinPartitions("node")
+    return dealt.mapInArrow(_contract_batches, "node long, root long").distinct()
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
@@ -27,10 +66,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``root``, the smallest node that it reaches, for all nodes that are not their own root.
 
-    ``links`` has two integer columns. No step gathers the neighbours of a node, so a component can have any size.
+    ``links`` are as for :func:`contract`. No step gathers the neighbours of a node, so components can have any size.
     """
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = pin(edges.where("node != root").distinct())
+    edges = pin(contract(links))
     while not _are_stars(edges):
         edges = pin(_small_star(_large_star(edges)))
     return edges

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
 from ghg_ledger.llm.batches import whole_groups
+from ghg_ledger.llm.components import unite
 from ghg_ledger.llm.frames import store
 from ghg_ledger.operators.keyed import join_by_key, never_broadcast
 
@@ -44,15 +45,6 @@ class BlockSize:
         return F.least(F.ceil(filled), F.count("*"))
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots
-
-
 def _pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Yield the rows to test against the row a ``gap`` later in their tile. Rows of one side are not tested."""
     left, gap, tile_ends = np.arange(len(tiles)), 1, np.searchsorted(tiles, tiles, "right")
@@ -67,7 +59,7 @@ def _connect(tiles: np.ndarray, sides: np.ndarray, linked: PairTest) -> np.ndarr
     for left, gap in _pairs(tiles, sides):
         if len(undecided := left[roots[left] != roots[left + gap]]):
             hits = undecided[linked(undecided, undecided + gap)]
-            roots = _unite(roots, hits, hits + gap)
+            roots = unite(roots, hits, hits + gap)
     return roots
 
 

@@ -7,16 +7,19 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from ghg_ledger.llm.components import connected_components
+from ghg_ledger.llm.components import connected_components, contract
+from ghg_ledger.llm.frames import store
 from ghg_ledger.llm.group_links import BlockSize
 from ghg_ledger.llm.near_duplicates import (
     HammingIndex,
     Similarity,
     drop_near_duplicates,
     hamming_links,
+    minhash_sketch,
     near_duplicate_components,
 )
 from ghg_ledger.llm.prefix_filter import split_by_rare_elements
+from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
 from tests.llm.corpus import documents, in_order, odd_rows, prose, reword
 from tests.support import rows_of
@@ -85,6 +88,17 @@ def test_signatures_within_the_radius_meet_even_if_their_errors_are_spread_evenl
     assert rows_of(links) == [(2 * pair + 1, 2 * pair) for pair in range(40)]
 
 
+@pytest.mark.parametrize("copies", [1000, 4000])
+def test_a_group_of_near_copies_leaves_about_one_link_per_copy(spark, copies):
+    random, index = Random(5), HammingIndex()
+    base = prose(random, 150)
+    docs = documents(spark, [(node, reword(random, base, 2)) for node in range(copies)])
+    signatures = docs.select(docs.doc_id.alias("node"), minhash_sketch(docs.text, 2)["signature"].alias("payload"))
+    links = hamming_links(store(signatures, "signatures"), index, index.radius)
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert copies - 1 <= contract(links).count() <= 1.25 * copies
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = Random(2).sample(range(40), 40)
     links = literal_rows(spark, [*zip(nodes, nodes[1:], strict=False), (50, 51), (60, 60)], "a long, b long")
