@@ -1,4 +1,4 @@
-"""The sixteen warehouse tables: columns, defaults and constraints.
+"""The sixteen warehouse tables and the jobs' working tables: columns, defaults and constraints.
 
 Parquet enforces no constraint, so they are declared here as data and checked by
 :mod:`ghg_ledger.operators.constraints`.
@@ -25,7 +25,10 @@ class FromRun(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``parent`` is the table and column in which its values must occur."""
+    """A column. ``parent`` is the table and column in which its values must occur.
+
+    A ``derived`` column is computed from the row by that SQL expression when it is first stored.
+    """
 
     name: str
     type: str = "string"
@@ -33,6 +36,7 @@ class Field:
     default: object = None
     allowed: range | tuple[str, ...] | None = None
     parent: tuple[str, str] | None = None
+    derived: str | None = None
 
 
 def ddl_of(fields: Iterable[Field]) -> str:
@@ -45,6 +49,7 @@ class Table:
     """A table whose first field is its id. Each entry of ``unique`` lists the expressions of a key.
 
     The rows of a table that is ``sliced_by`` some integer columns are stored, and rewritten, apart for their values.
+    Its slices can be cut further by the hash of a ``bucket_key``.
     """
 
     namespace: str
@@ -52,6 +57,7 @@ class Table:
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
     sliced_by: tuple[str, ...] = ()
+    bucket_key: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -102,6 +108,7 @@ VALUE_KEY = ("variable_etf_id", "anho")
 _LOADED_AT = Field("cargado_en", "timestamp", default=FromRun.TIME)
 _VERSION = Field("version_id", "bigint", required=True, parent=("dim_versiones", "version_id"))
 _YEAR = Field("anho", "int", required=True, parent=("dim_anhos", "anho"))
+_BY_ACTIVITY_KEY = {"sliced_by": ("version_id", "anho"), "bucket_key": ACTIVITY_KEY[1:]}
 
 _TABLES = (
     Table(
@@ -129,7 +136,10 @@ _TABLES = (
             Field("contenido", required=True),
             Field("archivo_origen"),
             _LOADED_AT,
+            Field("checksum_sha256", derived="sha2(contenido, 256)"),
+            Field("tramo", "bigint", derived="id DIV 4096"),
         ),
+        sliced_by=("tramo",),
     ),
     Table(
         "inventario",
@@ -207,6 +217,7 @@ _TABLES = (
             Field("codigo", required=True),
             Field("descripcion", required=True),
             Field("unidad_base"),
+            Field("tipo_dato"),
         ),
         unique=(("codigo",),),
     ),
@@ -229,7 +240,7 @@ _TABLES = (
             _LOADED_AT,
         ),
         unique=(("version_id", *ACTIVITY_KEY),),
-        sliced_by=("version_id", "anho"),
+        **_BY_ACTIVITY_KEY,
     ),
     Table(
         "inventario",
@@ -249,6 +260,7 @@ _TABLES = (
         ),
         unique=(("version_id", *VALUE_KEY),),
         sliced_by=("version_id", "anho"),
+        bucket_key=("variable_etf_id",),
     ),
     Table(
         "inventario",
@@ -272,6 +284,7 @@ _TABLES = (
             Field("generado_en", "timestamp", default=FromRun.TIME),
             Field("generado_por", default=FromRun.USER),
             Field("construccion_id", "bigint"),
+            Field("ubicacion"),
         ),
         sliced_by=("version_id", "construccion_id"),
     ),
@@ -302,6 +315,8 @@ _TABLES = (
             Field("sector"),
             Field("dimension_calidad", required=True),
             Field("indicador", required=True),
+            Field("evaluados", "bigint"),
+            Field("afectados", "bigint"),
             Field("valor_obtenido", "double"),
             Field("umbral_aceptable", "double"),
             Field("aprobado", "boolean"),
@@ -313,6 +328,61 @@ _TABLES = (
 TABLES = {table.name: table for table in _TABLES}
 NAMESPACES = tuple(dict.fromkeys(table.namespace for table in _TABLES))
 
+
+def _fields(**types: str) -> tuple[Field, ...]:
+    return tuple(Field(name, kind) for name, kind in types.items())
+
+
+_FACT_KEY = (_VERSION, _YEAR, *_fields(departamento_id="bigint", categoria_id="bigint", tipo_dato="string"))
+_FIGURE = _fields(valor=DECIMAL, unidad="string", tier="string", id_lote_carga="string")
+
+_WORKING_TABLES = (
+    Table(
+        "staging",
+        "archivos_sector",
+        (
+            *_fields(archivo_id="bigint", carga_id="bigint", sector="string", ruta="string", ubicacion="string"),
+            *_fields(bytes="bigint", modificado_en="timestamp", huella="bigint", valores="bigint"),
+            *_fields(anho_desde="int", anho_hasta="int", metadata_ver="string", data_version="string"),
+            _LOADED_AT,
+        ),
+    ),
+    Table(
+        "staging",
+        "elementos_sector",
+        (
+            *_fields(carga_id="bigint", archivo_id="bigint", pos="bigint", variable_uid="string", anho="int"),
+            *_fields(valor_tipo="string", valor_numerico=DECIMAL, valor_nk="int", valor_dropdown="string"),
+            *_fields(descripcion="string", variable_etf_id="bigint", motivo="string", vigente="boolean"),
+        ),
+        sliced_by=("carga_id",),
+    ),
+    Table(
+        "staging",
+        "cargas_actividad",
+        (*_fields(carga="int", version_id="bigint", entregas="array<string>", terminada="boolean"), _LOADED_AT),
+    ),
+    Table(
+        "staging",
+        "aportes_actividad",
+        (*_fields(id="bigint", carga="int"), *_FACT_KEY, Field("municipio"), *_FIGURE),
+        **_BY_ACTIVITY_KEY,
+    ),
+    Table(
+        "staging",
+        "actividad_original",
+        (*_FACT_KEY, Field("original", f"struct<{ddl_of(_FIGURE)}, fuente string, metodo_empalme string>")),
+        **_BY_ACTIVITY_KEY,
+    ),
+    Table(
+        "auditoria",
+        "cambios_actividad",
+        (Field("carga", "int"), *_FACT_KEY, *_fields(cambio="string", valor_anterior=DECIMAL), *_FIGURE),
+    ),
+)
+# What jobs keep between their runs. These tables are not registered for SQL.
+WORKING_TABLES = {table.name: table for table in _WORKING_TABLES}
+
 # Deliveries that are kept outside the warehouse: archived files, unpacked catalogue records and departmental series.
 DELIVERY_SCHEMAS = {
     "archivos_entrada": "ruta string, modificado_en timestamp, contenido binary",

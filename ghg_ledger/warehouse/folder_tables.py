@@ -8,7 +8,8 @@ disk. This needs one writer per table and a file system whose folder renames are
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ghg_ledger.execution import LONG_TEXT_OPTIONS
@@ -46,11 +47,27 @@ class FolderTable:
     def empty(self) -> DataFrame:
         return literal_rows(self.folder.spark, [], self.ddl)
 
-    def read(self) -> DataFrame:
+    def paths(self) -> list[str]:
+        """Return the folders under which the table's current files lie."""
         location = self.location()
-        if not location.exists():
+        return [location.path] if location.exists() else []
+
+    def read(self) -> DataFrame:
+        return self._read_folders(self.paths())
+
+    def loads(self) -> list[str]:
+        """Name the writes that make up the table. A name is never used again, and its rows never change."""
+        generation = f"{_GENERATION}{self.generation():06d}"
+        return [f"{generation}/{name}" for name in (self.folder / generation).names()]
+
+    def read_loads(self, loads: Iterable[str]) -> DataFrame:
+        """Return the rows of some :meth:`loads` without looking at the others."""
+        return self._read_folders([(self.folder / name).path for name in loads])
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.empty()
-        return self.folder.spark.read.schema(self.ddl).option("recursiveFileLookup", True).parquet(location.path)
+        return self.folder.spark.read.schema(self.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
         """Make ``rows`` the whole table, as the next generation or as a given higher one."""
@@ -103,14 +120,24 @@ class SlicedTable(FolderTable):
 
     def __init__(self, folder: Folder, ddl: str, sliced_by: Sequence[str]):
         super().__init__(folder, ddl)
-        self.sliced_by = sliced_by
+        self._slice_columns = sliced_by
         # A published revision never changes, so it is listed only once.
         self._listed: dict[str, list[str]] = {}
 
-    def revisions(self) -> Iterator[dict[Slice, Folder]]:
-        """Yield the slices of each revision with their folders, the oldest first."""
+    @property
+    def sliced_by(self) -> list[str]:
+        return list(self._slicing())
+
+    def _slicing(self, generation: int | None = None) -> dict[str, Column]:
+        """Return the levels of a generation's folders, each with a row's value there."""
+        return {name: F.col(name) for name in self._slice_columns}
+
+    def revisions(self, after: str | None = None) -> Iterator[dict[Slice, Folder]]:
+        """Yield the slices of each revision with their folders, from the oldest or ``after`` the last load so named."""
         location = self.location()
-        for revision in (location / name for name in location.names(_REVISION)):
+        names = location.names(_REVISION)
+        first = max((number for number, name in enumerate(names, 1) if name.partition("_")[2] == after), default=0)
+        for revision in (location / name for name in names[first:]):
             if revision.path not in self._listed:
                 paths = [""]
                 for column in self.sliced_by:
@@ -124,18 +151,22 @@ class SlicedTable(FolderTable):
 
     def slices_of(self, rows: DataFrame) -> list[Slice]:
         """Return the slices that ``rows`` belong to."""
-        return [tuple(row) for row in rows.select(*self.sliced_by).distinct().collect()]
+        return [tuple(row) for row in rows.select(*self._slicing().values()).distinct().collect()]
+
+    def paths(self, only: Collection[Slice] | None = None) -> list[str]:
+        return [folder.path for values, folder in self.slices().items() if only is None or values in only]
 
     def read(self, only: Collection[Slice] | None = None) -> DataFrame:
         """Return all rows, or those of some slices."""
-        paths = [folder.path for values, folder in self.slices().items() if only is None or values in only]
-        if not paths:
+        if not (paths := self.paths(only)):
             return self.empty()
         reader = self.folder.spark.read.schema(self.ddl).option("basePath", self.location().path)
         return self._conform(reader.parquet(*paths))
 
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
-        self._publish(self._writer(rows), self._successor(generation), inside=_revision_name(0, "base"))
+        generation = self.generation() + 1 if generation is None else generation
+        writer = self._writer(rows, generation=generation)
+        self._publish(writer, self.location(generation), inside=_revision_name(0, "base"))
 
     def has_load(self, load: str) -> bool:
         return any(name.partition("_")[2] == load for name in self.location().names(_REVISION))
@@ -146,16 +177,18 @@ class SlicedTable(FolderTable):
             touched = self.read(self.slices_of(rows))
             self._publish(self._writer(self._conform(rows).unionByName(touched)), self._next_revision(load))
 
-    def replace_slices(self, slices: Collection[Slice], rows: DataFrame) -> None:
+    def replace_slices(self, slices: Collection[Slice], rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole of ``slices``, and of any other slice that they belong to."""
         spelt = ([_NULL_VALUE if value is None else value for value in values] for values in slices)
-        paths = ["/".join(map("{}={}".format, self.sliced_by, values)) for values in spelt]
-        self._publish(self._writer(rows, regroup=len(slices) != 1), self._next_revision(), holding=paths)
+        levels = self.sliced_by
+        paths = ["/".join(map("{}={}".format, levels, values)) for values in spelt]
+        self._publish(self._writer(rows, regroup=len(slices) != 1), self._next_revision(load), holding=paths)
 
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool = True, generation: int | None = None) -> DataFrameWriter:
         """Regrouping keeps each task from writing a file to each slice; a large slice is still split over tasks."""
-        rows = self._conform(rows)
-        return (rows.hint("rebalance", *self.sliced_by) if regroup else rows).write.partitionBy(*self.sliced_by)
+        slicing = self._slicing(generation)
+        rows = self._conform(rows).withColumns(slicing)
+        return (rows.hint("rebalance", *slicing) if regroup else rows).write.partitionBy(*slicing)
 
     def _next_revision(self, load: str | None = None) -> Folder:
         location = self.location()

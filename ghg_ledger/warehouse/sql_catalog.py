@@ -82,13 +82,21 @@ class SqlCatalog:
         location = _location(stored.location().create())
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
+        elif isinstance(stored, SlicedTable):
+            levels = stored.sliced_by
+            ddl = ", ".join([table.ddl, *(f"{level} int" for level in levels if level not in table.columns)])
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({', '.join(levels)}) {location}")
         else:
-            partitioned = f"PARTITIONED BY ({', '.join(table.sliced_by)})"
-            layout = partitioned if table.sliced_by else "OPTIONS (recursiveFileLookup true)"
-            self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} {location}")
+            options = "OPTIONS (recursiveFileLookup true)"
+            self.spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {options} {location}")
         if isinstance(stored, SlicedTable):
             self._point_partitions(name, stored, last_change_only)
 
+    def forget_table(self, table: Table) -> None:
+        """Take a table's registration back, which leaves its files alone."""
+        if self.has_namespace(table.namespace):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.namespace, table.name)}")
+
     def _point_partitions(self, name: str, stored: SlicedTable, last_change_only: bool) -> None:
         def partition(values: Slice) -> str:
             spelt = ("NULL" if value is None else value for value in values)

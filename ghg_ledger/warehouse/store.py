@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently
 from ghg_ledger.operators.versions import active_version
-from ghg_ledger.schemas import TABLES, FromRun, Table
+from ghg_ledger.schemas import TABLES, WORKING_TABLES, FromRun, Table
 from ghg_ledger.sources.folders import Folder
 from ghg_ledger.table_names import VERSIONS, YEARS
 from ghg_ledger.vocabulary import INVENTORY_YEARS, RELEASE
+from ghg_ledger.warehouse.buckets import BucketedTable
 from ghg_ledger.warehouse.folder_tables import FolderTable, Slice, SlicedTable
+from ghg_ledger.warehouse.footers import highest
 from ghg_ledger.warehouse.sql_catalog import SqlCatalog
 
+_DECLARED = TABLES | WORKING_TABLES
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,14 +39,16 @@ class Run:
 
 
 def with_defaults(rows: DataFrame, table: Table, run: Run) -> DataFrame:
-    """Fill in the columns of ``table`` that ``rows`` omits; nulls in the columns it has stay null."""
+    """Fill in the columns of ``table`` that ``rows`` omits, and the derived ones; other nulls stay null."""
     given = set(rows.columns)
     defaults = {
         column: getattr(run, column.default.value) if isinstance(column.default, FromRun) else column.default
         for column in table.fields
         if column.name not in given
     }
-    return rows.withColumns({column.name: F.lit(value).cast(column.type) for column, value in defaults.items()})
+    filled = rows.withColumns({column.name: F.lit(value).cast(column.type) for column, value in defaults.items()})
+    derived = [column for column in table.fields if column.derived]
+    return filled.withColumns({column.name: F.coalesce(column.name, F.expr(column.derived)) for column in derived})
 
 
 class Warehouse:
@@ -58,11 +64,13 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.run = run or Run()
         self.catalog = SqlCatalog(spark, self.root, prefix)
-        self._tables = {name: self._open(table) for name, table in TABLES.items()}
+        self._tables = {name: self._open(table) for name, table in _DECLARED.items()}
         self._active_versions: dict[frozenset[str], Row | None] = {}
 
     def _open(self, table: Table) -> FolderTable:
         folder = self.root / f"{table.namespace}/{table.name}"
+        if key := [column for column in table.fields if column.name in table.bucket_key]:
+            return BucketedTable(folder, table.ddl, table.sliced_by, key)
         return SlicedTable(folder, table.ddl, table.sliced_by) if table.sliced_by else FolderTable(folder, table.ddl)
 
     def table(self, name: str) -> FolderTable:
@@ -89,25 +97,29 @@ class Warehouse:
         return concurrently(self.spark, *[self.read(name).count for name in names])
 
     def next_id(self, name: str) -> int:
-        """Return the id after the highest that the table holds, or 1 if it is empty."""
-        if self.table(name).is_new():
-            return 1
-        ids = self.read(name).select(TABLES[name].id_column).dropna()
-        highest = ids.orderBy(ids.columns, ascending=False).first()
-        return highest[0] + 1 if highest else 1
+        """Return the id after the highest that the table holds, or 1 if it is empty. Only file footers are read."""
+        paths = self.table(name).paths()
+        last = highest(self.spark, paths, _DECLARED[name].fields[0]) if paths else None
+        return 1 if last is None else last + 1
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.table(name).replace(with_defaults(rows, TABLES[name], self.run))
+        self.table(name).replace(with_defaults(rows, _DECLARED[name], self.run))
         self._announce(name)
 
     def append(self, name: str, rows: DataFrame, load: str | None = None) -> None:
         """Add rows that have their ids; a named ``load`` is added only once."""
-        self.table(name).append(with_defaults(rows, TABLES[name], self.run), load)
+        self.table(name).append(with_defaults(rows, _DECLARED[name], self.run), load)
         self._announce(name)
 
-    def replace_slices(self, name: str, slices: Collection[Slice], rows: DataFrame) -> None:
+    def replace_slices(self, name: str, slices: Collection[Slice], rows: DataFrame, load: str | None = None) -> None:
         """Replace some slices of a table, such as some years of one version's facts, in one step."""
-        self.table(name).replace_slices(slices, with_defaults(rows, TABLES[name], self.run))
+        self.table(name).replace_slices(slices, with_defaults(rows, _DECLARED[name], self.run), load)
+        self._announce(name)
+
+    def rebucket(self, name: str, buckets: int) -> None:
+        """Cut each version and year of a fact table into ``buckets`` by key; aim at a few hundred MB in each."""
+        self.table(name).rebucket(buckets)
+        self.catalog.forget_table(_DECLARED[name])
         self._announce(name)
 
     def truncate(self, name: str) -> None:
@@ -145,5 +157,5 @@ class Warehouse:
 
     def _announce(self, name: str) -> None:
         """Show a table's new state to SQL readers, if the warehouse is registered."""
-        if self.catalog.has_namespace(TABLES[name].namespace):
+        if name in TABLES and self.catalog.has_namespace(TABLES[name].namespace):
             self.catalog.add_table(TABLES[name], self.table(name), last_change_only=True)

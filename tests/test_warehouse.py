@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -12,11 +13,12 @@ from ghg_ledger.plans import setup, versions
 from ghg_ledger.plans.auditing import audited
 from ghg_ledger.plans.tables import append_checked, prepare_updates, upsert_facts
 from ghg_ledger.queries import administration
-from ghg_ledger.schemas import dependants
+from ghg_ledger.schemas import TABLES, dependants
 from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.table_names import VALUES
 from ghg_ledger.warehouse import Run, Warehouse
-from tests.support import assert_same_rows, audit_rows, reported, rows_of, sql_rows, stop_at, table_of
+from ghg_ledger.warehouse.footers import footer_maximum
+from tests.support import assert_same_rows, audit_rows, plan_of, reported, rows_of, sql_rows, stop_at, table_of
 
 
 def test_a_new_warehouse_has_all_objects_and_passes_verification(spark, data_dir):
@@ -126,6 +128,40 @@ def test_a_correction_rewrites_only_its_own_year_and_years_with_repeated_keys(sp
     assert "anho=1990" in untouched
 
 
+def test_a_one_row_correction_reads_and_rewrites_one_bucket(spark, warehouse):
+    def correct(variable, text):
+        rows = literal_rows(spark, [(variable, 1991, text)], "variable_etf_id int, anho int, descripcion string")
+        upsert_facts(warehouse, VALUES, Row(version_id=1), prepare_updates(rows), ["variable_etf_id", "anho"])
+        return set(warehouse.read(VALUES).inputFiles())
+
+    facts = [{"variable_etf_id": variable, "anho": year} for year in (1990, 1990, 1991) for variable in range(40)]
+    warehouse.replace(VALUES, table_of(spark, VALUES, facts, version_id=1))
+    setup.register_warehouse(warehouse)
+    warehouse.rebucket(VALUES, 4)
+    before, table = correct(40, "added"), warehouse.table(VALUES)
+    with patch.object(table, "read", wraps=table.read) as read:
+        after = correct(7, "corrected")
+
+    ((bucket,),) = (call.args[0] for call in read.call_args_list if call.args)
+    assert len(before) >= 8
+    assert all("version_id={}/anho={}/cubo={}/".format(*bucket) in file for file in before ^ after)
+    stored = spark.table(warehouse.catalog.qualified("inventario", VALUES))
+    assert stored.count() == Warehouse(spark, warehouse.root.path).read(VALUES).count() == 81
+    changed = rows_of(stored.filter("descripcion IS NOT NULL"), "valor_etf_id", "descripcion")
+    assert changed == [(88, "corrected"), (121, "added")]
+
+
+def test_the_next_id_comes_from_footers_unless_they_state_none(spark, warehouse):
+    assert warehouse.next_id(VALUES) == 1
+    warehouse.replace(VALUES, table_of(spark, VALUES, [{"anho": 1990}, {"valor_etf_id": 2**40, "anho": 1991}]))
+    warehouse.replace_slices(VALUES, [(7, 2000)], warehouse.table(VALUES).empty())
+    maximum = footer_maximum(spark, warehouse.table(VALUES).paths(), TABLES[VALUES].fields[0])
+    assert "PushedAggregation: [MAX(valor_etf_id)]" in plan_of(maximum)
+    assert rows_of(maximum) == [(warehouse.next_id(VALUES) - 1,)] == [(2**40,)]
+    warehouse.append(VALUES, table_of(spark, VALUES, [{"valor_etf_id": None, "anho": 1992}]))
+    assert warehouse.next_id(VALUES) == 2**40 + 1
+
+
 @pytest.mark.parametrize(
     ("condition", "count", "years"), [("sound", 3, {None, 1990}), ("NOT sound", 1, {1991}), ("false", 0, set())]
 )
