@@ -16,6 +16,7 @@ from ghg_ledger.functions.text import recode
 from ghg_ledger.sources.folders import read_files
 from ghg_ledger.vocabulary import PAYLOAD_COLUMNS, RELEASE
 
+VERSION_FIELDS = ("metadata_ver", "data_version")
 VALUE_COLUMNS = ("valor_tipo", *PAYLOAD_COLUMNS.values())
 ELEMENT_COLUMNS = ("variable_uid", "anho", *VALUE_COLUMNS, "descripcion")
 
@@ -30,20 +31,24 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, "*.json").selectExpr("ruta AS archivo_origen", "string(contenido) AS contenido")
 
 
+def parse_parts(texts: DataFrame) -> DataFrame:
+    """Parse ``contenido`` and add whether it is a ``valid`` JSON object, its version fields and its ``elementos``."""
+    parsed = texts.withColumn("document", once(parse_json(keep_digits(F.col("contenido"), "value"), _LAYOUT)))
+    versions = {key: json_string(F.col(f"document.version.{key}")) for key in VERSION_FIELDS}
+    parts = {"valid": F.isnotnull("document"), **versions, "elementos": F.col("document.data.values")}
+    return parsed.withColumns(parts).drop("document")
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse ``contenido`` and add ``legible``, ``metadata_ver``, ``data_version`` and ``elementos``.
 
     A document is readable if all of it is valid JSON with a list at ``data.values``; otherwise the
     other three columns are null.
     """
-    text = keep_digits(F.col("contenido"), "value")
-    parsed = spread(documents).withColumn("document", once(parse_json(text, _LAYOUT)))
-    elements = F.col("document.data.values")
-    versions = {
-        key: F.when(elements.isNotNull(), json_string(F.col(f"document.version.{key}")))
-        for key in ("metadata_ver", "data_version")
-    }
-    return parsed.withColumns({"legible": elements.isNotNull(), **versions, "elementos": elements}).drop("document")
+    legible = F.isnotnull("elementos")
+    versions = {key: F.when(legible, F.col(key)) for key in VERSION_FIELDS}
+    parsed = parse_parts(spread(documents)).withColumnRenamed("valid", "legible")
+    return parsed.withColumns({"legible": legible, **versions})
 
 
 def describe_documents(parsed: DataFrame) -> DataFrame:
@@ -93,7 +98,13 @@ def element_json() -> Column:
     return F.concat_ws("", F.rtrim(texts, F.lit("}")), F.concat(F.lit(',"value":'), digits), F.lit("}"))
 
 
+def document_frame(release: str = RELEASE) -> tuple[str, str]:
+    """Return the texts before and after the elements in a document of a catalogue ``release``."""
+    version = json.dumps({"metadata_ver": release, "data_version": "1"}, separators=(",", ":"))
+    return f'{{"version":{version},"data":{{"values":[', "]}}"
+
+
 def document_json(elements: Column, release: str = RELEASE) -> Column:
     """Return the document of a catalogue ``release`` that holds an array of element texts."""
-    version = json.dumps({"metadata_ver": release, "data_version": "1"}, separators=(",", ":"))
-    return F.concat(F.lit(f'{{"version":{version},"data":{{"values":['), F.array_join(elements, ","), F.lit("]}}"))
+    head, tail = document_frame(release)
+    return F.concat(F.lit(head), F.array_join(elements, ","), F.lit(tail))
