@@ -1,10 +1,8 @@
 """Folders on any file system that Spark can reach, and the whole files in them."""
 
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator
-from datetime import UTC
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import cached_property, partial
 from urllib.parse import urlsplit
@@ -12,15 +10,16 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.fs
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import spread
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "ruta string, bytes bigint, modificado_en timestamp"
 
 # The paths that Spark's file sources take for their own bookkeeping.
-_HIDDEN_PATH = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
+_HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
 # File systems allow 255 bytes in a name, and some add to it for a checksum file.
 _LONGEST_NAME = 200
 
@@ -72,7 +71,7 @@ class Folder:
         return sorted(name for name in names if name.startswith(prefix))
 
     def rename(self, target: "Folder") -> None:
-        """Make the whole folder appear at ``target`` in one step; ``target`` must be unused."""
+        """Make the whole folder, or file, appear at ``target`` in one step; ``target`` must be unused."""
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
@@ -107,13 +106,41 @@ def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield batch[row : row + 1].append_column("contenido", pa.array([file.read()], pa.binary()))
 
 
-def passed_over(spark: SparkSession, folder: str, pattern: str = "*") -> pa.Table:
+def is_hidden(path: Column) -> Column:
+    """Tell whether Spark's file sources would take a relative path for their own bookkeeping."""
+    return path.rlike(_HIDDEN_PATH)
+
+
+def listing_of(entries: Iterable[pyarrow.fs.FileInfo], root: str) -> pa.Table:
+    """Return the files among ``entries`` in the ``LISTING_SCHEMA``, with paths relative to ``root``."""
+    files = [entry for entry in entries if entry.is_file]
+    return pa.table(
+        {
+            "ruta": pa.array([file.path[len(root) + 1 :] for file in files], pa.string()),
+            "bytes": pa.array([file.size for file in files], pa.int64()),
+            "modificado_en": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        }
+    )
+
+
+def _walk(folder_uri: str, pattern: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = arrow_location(folder_uri)
+    folders = [root]
+    while folders:
+        entries = system.get_file_info(pyarrow.fs.FileSelector(folders.pop()))
+        folders += [entry.path for entry in entries if entry.type == pyarrow.fs.FileType.Directory]
+        yield from listing_of((entry for entry in entries if fnmatchcase(entry.base_name, pattern)), root).to_batches()
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Have an executor list every file under ``folder`` whose name matches ``pattern``, one subfolder at a time."""
+    walk = partial(_walk, Folder(spark, folder).uri, pattern)
+    return spark.range(1, numPartitions=1).mapInArrow(walk, LISTING_SCHEMA)
+
+
+def passed_over(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """List ``ruta`` and ``modificado_en`` of the files that Spark's file sources skip: empty and hidden ones."""
-    system, root = arrow_location(Folder(spark, folder).uri)
-    entries = system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    files = {e.path[len(root) + 1 :]: e for e in entries if e.is_file and fnmatchcase(e.base_name, pattern)}
-    skipped = {path: e.mtime.astimezone(UTC) for path, e in files.items() if not e.size or _HIDDEN_PATH.search(path)}
-    return pa.table({"ruta": list(skipped), "modificado_en": list(skipped.values())})
+    return list_files(spark, folder, pattern).filter((F.col("bytes") == 0) | is_hidden(F.col("ruta"))).drop("bytes")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -122,11 +149,8 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     That includes empty files and paths with a part that starts with ``.`` or ``_``, which executors open themselves.
     """
     scanned, skipped = _scan_files(spark, folder, pattern), passed_over(spark, folder, pattern)
-    if not len(skipped):
-        return scanned
-    listed = spark.createDataFrame(skipped, "ruta string, modificado_en timestamp")
-    opened = listed.mapInArrow(partial(_read_batches, Folder(spark, folder).uri), scanned.schema)
-    return scanned.filter(~F.col("ruta").rlike(_HIDDEN_PATH.pattern)).union(opened)
+    opened = skipped.mapInArrow(partial(_read_batches, Folder(spark, folder).uri), scanned.schema)
+    return scanned.filter(~is_hidden(F.col("ruta"))).union(opened)
 
 
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,22 +179,23 @@ def restore_inbox(archive: DataFrame, folder: str) -> DataFrame:
     """Unpack a table of archived files into ``folder`` and return them as read from there.
 
     Any ``ruta`` survives: it is encoded into a flat file name or, if that would be too long, the file
-    is named by its hash and the path joined back. Empty files, which Spark does not list, come straight
-    from the archive.
+    is named by its hash and the path joined back.
     """
     spark, plain, hashed = archive.sparkSession, "inbox-", "sha256-"
     flat_name = F.concat(F.lit(plain), F.replace(F.url_encode("ruta"), F.lit("*"), F.lit("%2A")))
     hashed_name = F.concat(F.lit(hashed), F.sha2("ruta", 256))
-    is_usable = (F.length(flat_name) <= _LONGEST_NAME) & ~flat_name.rlike(_HIDDEN_PATH.pattern)
+    is_usable = (F.length(flat_name) <= _LONGEST_NAME) & ~is_hidden(flat_name)
     name = F.when(is_usable, flat_name).otherwise(hashed_name)
-    write_files(spread(archive).select(name.alias("nombre"), "contenido"), folder)
+    renaming = Observation()
+    counted = spread(archive).observe(renaming, F.count_if(~is_usable).alias("files"))
+    write_files(counted.select(name.alias("nombre"), "contenido"), folder)
 
     # Spark would give every few small files a task, and with it a Python call, of their own.
     tasks = max(archive.rdd.getNumPartitions(), 2 * spark.sparkContext.defaultParallelism)
     original_name = F.url_decode(F.substr("ruta", F.lit(len(plain) + 1)))
-    restored = _scan_files(spark, folder, f"{plain}*").coalesce(tasks).withColumn("ruta", original_name)
-    if (renamed := _scan_files(spark, folder, f"{hashed}*")).inputFiles():
-        paths = archive.filter(~is_usable).select(hashed_name.alias("nombre"), "ruta").distinct()
-        named_again = renamed.withColumnRenamed("ruta", "nombre").join(paths, "nombre")
-        restored = restored.unionByName(named_again.drop("nombre"))
-    return restored.unionByName(archive.filter("contenido = X''"))
+    restored = read_files(spark, folder, f"{plain}*").coalesce(tasks).withColumn("ruta", original_name)
+    if not renaming.get["files"]:
+        return restored
+    paths = archive.filter(~is_usable).select(hashed_name.alias("nombre"), "ruta").distinct()
+    renamed = read_files(spark, folder, f"{hashed}*").withColumnRenamed("ruta", "nombre").join(paths, "nombre")
+    return restored.unionByName(renamed.drop("nombre"))

@@ -15,10 +15,10 @@ logger = logging.getLogger(__name__)
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files that arrive under ``folder``, as ``ruta``, ``modificado_en`` and ``contenido``.
 
-    A stream cannot see empty or hidden files. Those that are there when it is set up are logged;
-    :func:`ghg_ledger.plans.inbox.reconcile_inbox` accounts for them at any time.
+    This stream cannot see empty or hidden files, and logs those that are there when it is set up.
+    :func:`ghg_ledger.streaming.sector_inbox.watch_arrivals` names every file whenever it comes.
     """
-    for path in passed_over(spark, folder)["ruta"]:
+    for path, _ in passed_over(spark, folder).toLocalIterator():
         logger.warning("the stream on %s passes over the empty or hidden file %s", folder, path)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     return as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder), folder)
