@@ -109,7 +109,7 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
     """
     if not replace:
         require_empty(warehouse, VARIABLES)
-    catalogs = pin(read_catalogs(files))
+    catalogs = read_catalogs(files)
     screened = FULL_LOAD.screen(records_of_files(catalogs), release=warehouse.run.release)
     valid = screened.filter("NOT en_cuarentena").select(*PARSED_COLUMNS)
     unreadable, counters, _, variables = concurrently(
@@ -127,7 +127,7 @@ def load_land_variables(warehouse: Warehouse, files: DataFrame, replace: bool =
 @audited(INCREMENTAL_LOAD.stage)
 def add_other_variables(warehouse: Warehouse, files: DataFrame) -> Outcome:
     """Append the energy, industry and waste variables in ``files`` that are not stored yet."""
-    catalogs = pin(read_catalogs(files))
+    catalogs = read_catalogs(files)
     screened = INCREMENTAL_LOAD.screen(records_of_files(catalogs), warehouse.read(VARIABLES), warehouse.run.release)
     unreadable, counters, variables = concurrently(
         warehouse.spark,

@@ -46,7 +46,7 @@ def catalog_release_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the readable catalogue files into one row per record, and report the unreadable ones."""
-    catalogs = pin(catalog_files.read_catalogs(_files(spark, data_dir)))
+    catalogs = catalog_files.read_catalogs(_files(spark, data_dir))
     catalog_load.report_unreadable(trial_warehouse(spark, data_dir), catalogs)
     return catalog_files.with_plain_flags(catalog_files.records_of_files(catalogs)).drop("orden")
 

@@ -6,13 +6,16 @@ flags as variants (null only if the key is missing) and ``orden``, a unique key
 
 import lzma
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import once, spread
+from ghg_ledger.execution import once, pin, spread
 from ghg_ledger.functions.json_fields import json_boolean, parse_json
+from ghg_ledger.sources.json_pieces import CARRIED, stitch
+from ghg_ledger.sources.json_structure import cut_stream
 
 CATALOG_SUFFIX = ".json.lzma"
 RECORD_TEXTS = ("uid", "name", "role_node_uid", "node_uid")
@@ -23,50 +26,64 @@ _FLAG_FIELDS = ", ".join(f"{key}: variant" for key in RECORD_FLAGS)
 _FILE_LAYOUT = f"""struct<Metadata: array<struct<
     version: struct<name: string, publication_date: string>,
     variable: array<struct<{_TEXT_FIELDS}, {_FLAG_FIELDS}>>>>>"""
+_RELEASE_FIELDS = ("name", "publication_date")
+_OUTLINE = {"Metadata": [{"version": dict.fromkeys(_RELEASE_FIELDS, CARRIED), "variable": [{"uid": CARRIED}]}]}
 
 
-def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield each file's text, or null if it has none, holding one unpacked file at a time."""
+def _texts_of(packed: pa.Buffer, piece_bytes: int) -> Iterator[str | None]:
+    """Yield a file's pieces as they are unpacked, and a last null if the file turns out to be broken."""
+    try:
+        with lzma.open(pa.BufferReader(packed)) as unpacked:
+            for piece in cut_stream(iter(partial(unpacked.read, piece_bytes), b""), _OUTLINE):
+                yield piece.decode("utf-8-sig")
+    except (lzma.LZMAError, EOFError, UnicodeDecodeError):
+        yield None
+
+
+def _decompress(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for index, content in enumerate(batch["contenido"]):
-            try:
-                text = lzma.decompress(content.as_py()).decode("utf-8-sig")
-            except (lzma.LZMAError, UnicodeDecodeError):
-                text = None
-            yield pa.record_batch({"ruta": batch["ruta"].take([index]), "texto": pa.array([text], pa.string())})
+        for path, content in zip(batch["ruta"].to_pylist(), batch["contenido"], strict=True):
+            for part, text in enumerate(_texts_of(content.as_buffer(), piece_bytes)):
+                yield pa.record_batch({"ruta": [path], "parte": [part], "texto": pa.array([text], pa.string())})
 
 
-def read_catalogs(files: DataFrame) -> DataFrame:
-    """Return ``ruta``, ``version`` and the list ``variable`` of each catalogue among ``files``.
+def read_catalogs(files: DataFrame, piece_bytes: int = 16 << 20) -> DataFrame:
+    """Unpack and parse the catalogues among ``files`` once, about ``piece_bytes`` at a time, however large they are.
 
-    The list is null for a file that does not decompress wholly to JSON with such a list in its
-    first ``Metadata`` element. Python only decompresses; Spark parses.
+    A row is a piece with its records in ``variable`` and the columns of :func:`ghg_ledger.sources.json_pieces.stitch`.
+    A file is ``legible`` if it decompresses wholly to JSON with a list of records in its first ``Metadata`` element.
+    Python only decompresses and cuts; Spark parses.
     """
     packed = spread(files.filter(F.col("ruta").endswith(CATALOG_SUFFIX)).select("ruta", "contenido"))
-    texts = packed.mapInArrow(_decompress, "ruta string, texto string")
-    release = F.get(parse_json(F.col("texto"), _FILE_LAYOUT)["Metadata"], 0)
-    return texts.select("ruta", once(release).alias("release")).select("ruta", "release.*")
+    texts = packed.mapInArrow(partial(_decompress, piece_bytes), "ruta string, parte long, texto string")
+    parsed = texts.select("ruta", "parte", once(parse_json(F.col("texto"), _FILE_LAYOUT)).alias("document"))
+    releases = parsed.selectExpr("*", "document IS NOT NULL AS valid", "get(document.Metadata, 0) AS release")
+    pieces, extent = releases.select("ruta", "parte", "valid", "release.version.*", "release.variable"), Observation()
+    pieces = pin(pieces.observe(extent, F.max("parte").alias("last_part")))
+    if not extent.get["last_part"]:
+        known = (f"if(variable IS NULL, NULL, {name}) AS {name}" for name in _RELEASE_FIELDS)
+        whole = ("variable IS NOT NULL AS legible", "bigint(array_size(variable)) AS total", *known, "0L AS shift")
+        return pieces.selectExpr("ruta", "parte", "variable", *whole)
+    lists = {"items": F.array_size("variable"), "carried": F.get("variable", 0)["uid"].eqNullSafe(CARRIED)}
+    stitched = stitch(pieces.withColumns(lists).drop("variable"), _RELEASE_FIELDS)
+    return pin(pieces.select("ruta", "parte", "variable").join(stitched, ["ruta", "parte"]))
 
 
 def release_info(catalogs: DataFrame) -> DataFrame:
     """Return each file's release, publication date and number of variables, if it is readable."""
-    return catalogs.selectExpr(
-        "ruta",
-        "variable IS NOT NULL AS legible",
-        "if(variable IS NULL, NULL, version.name) AS version_nombre",
-        "if(variable IS NULL, NULL, version.publication_date) AS fecha_publicacion",
-        "bigint(array_size(variable)) AS variables",
-    )
+    files = catalogs.filter("parte = 0").select("ruta", "legible", *_RELEASE_FIELDS, "total")
+    return files.toDF("ruta", "legible", "version_nombre", "fecha_publicacion", "variables")
 
 
 def unreadable_catalogs(catalogs: DataFrame) -> DataFrame:
     """Return the ``ruta`` of each file that could not be read."""
-    return catalogs.filter("variable IS NULL").select("ruta")
+    return catalogs.filter("parte = 0 AND NOT legible").select("ruta")
 
 
 def records_of_files(catalogs: DataFrame) -> DataFrame:
     """Return the records of all readable files, with ``ruta`` and their place ``pos``."""
-    records = catalogs.select("ruta", F.posexplode("variable").alias("pos", "record"))
+    listed = catalogs.dropna(subset="shift").select("ruta", "shift", F.posexplode("variable").alias("pos", "record"))
+    records = listed.filter(~F.col("record.uid").eqNullSafe(CARRIED)).withColumn("pos", F.expr("int(shift + pos)"))
     return records.select("ruta", "pos", F.struct("ruta", "pos").alias("orden"), "record.*")
 
 
