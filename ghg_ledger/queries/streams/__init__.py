@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ghg_ledger.execution import scratch_folder
+from ghg_ledger.execution import scratch_folder, spread
+from ghg_ledger.queries.trial import trial_warehouse
+from ghg_ledger.sources.folders import write_files
 from ghg_ledger.sources.tables import read_table, read_tables
 from ghg_ledger.streaming import jobs
 from ghg_ledger.streaming.arrivals import replay
+from ghg_ledger.streaming.sector_inbox import SectorInbox
 from ghg_ledger.table_names import (
     AUDIT_LOG,
     CATALOG_RECORDS,
@@ -29,6 +32,16 @@ def stream_sector_values_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     return _backfill(jobs.CurrentValues, spark, data_dir, STAGED_DOCUMENTS, VARIABLES)
 
 
+def stream_sector_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a folder that receives the sector documents as files, take each in once, and account for all of them."""
+    inbox = scratch_folder(spark, "inbox")
+    sector = "replace(replace(url_encode(sector), '+', '%20'), '.', '%2E')"
+    documents = spread(read_table(spark, data_dir, STAGED_DOCUMENTS))
+    write_files(documents.selectExpr(f"concat_ws('.', {sector}, string(id), 'json') AS nombre", "contenido"), inbox)
+    job = SectorInbox(trial_warehouse(spark, data_dir, borrowed=[VARIABLES]), inbox)
+    return job.catch_up(job.arrivals())
+
+
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the activity rows of each arriving workbook once, and count them per file."""
     return _backfill(jobs.WorkbookInbox, spark, data_dir, INBOX)
