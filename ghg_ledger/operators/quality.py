@@ -5,25 +5,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import pin
 from ghg_ledger.functions.numbers import exact_difference, ratio, ratio_at_most
 from ghg_ledger.functions.values import has_payload, submission_sector
 from ghg_ledger.operators.activity import national_and_departmental
 from ghg_ledger.operators.keyed import join_by_key
-from ghg_ledger.operators.outliers import find_outliers
-from ghg_ledger.vocabulary import LAND_SUBMISSION, OTHER_SECTORS, UNIFIED_SUBMISSION
+from ghg_ledger.operators.series import outlying_values, reported_numbers
+from ghg_ledger.vocabulary import LAND_SUBMISSION
 
 SCORE_KEY = ("indicador", "version_id", "anho", "sector")
-SCORE_COLUMNS = (*SCORE_KEY, "dimension_calidad", "valor_obtenido", "umbral_aceptable", "aprobado")
+SCORE_COUNTS = ("evaluados", "afectados")
+SCORE_COLUMNS = (*SCORE_KEY, "dimension_calidad", *SCORE_COUNTS, "valor_obtenido", "umbral_aceptable", "aprobado")
 
 # The quality dimension of each indicator, and the highest value that passes by default.
 DIMENSIONS = {
     "pct_valores_nulos": "completitud",
     "sum_ha_vs_total": "consistencia",
     "pct_valores_atipicos": "exactitud",
-    "pct_sin_publicar": "actualidad",
+    "pct_carga_tardia": "actualidad",
 }
-THRESHOLDS = {"pct_valores_nulos": 5.0, "sum_ha_vs_total": 0.05, "pct_valores_atipicos": 1.0, "pct_sin_publicar": 5.0}
+THRESHOLDS = {"pct_valores_nulos": 5.0, "sum_ha_vs_total": 0.05, "pct_valores_atipicos": 1.0, "pct_carga_tardia": 0.0}
 
 _CELL = ("version_id", "anho", "sector")
 
@@ -60,12 +60,17 @@ def _score(cells: DataFrame, indicator: str, thresholds: Mapping[str, float]) ->
         F.lit(indicator).alias("indicador"),
         *_CELL,
         F.lit(DIMENSIONS[indicator]).alias("dimension_calidad"),
+        *(count if count in cells.columns else F.lit(None).cast("bigint").alias(count) for count in SCORE_COUNTS),
         ratio(part, whole).alias("valor_obtenido"),
         F.lit(limit).alias("umbral_aceptable"),
         ratio_at_most(part, whole, limit).alias("aprobado"),
     )
 
 
+def _as_percentage(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("*", "100 * afectados AS part", "evaluados AS whole")
+
+
 def completeness_and_consistency(
     values: DataFrame,
     variables: DataFrame,
@@ -74,7 +79,7 @@ def completeness_and_consistency(
     thresholds: Mapping[str, float] = THRESHOLDS,
 ) -> DataFrame:
     """Score empty values and area gaps per version, year and sector; area gaps are weighted by area."""
-    empty = completeness(values, variables).selectExpr(*_CELL, "100 * nulos AS part", "valores AS whole")
+    empty = _as_percentage(completeness(values, variables).selectExpr(*_CELL, "valores evaluados", "nulos afectados"))
     gaps = (
         area_consistency(facts)
         .join(categories.select("categoria_id", "sector"), "categoria_id")
@@ -84,48 +89,24 @@ def completeness_and_consistency(
     return _score(empty, "pct_valores_nulos", thresholds).unionByName(_score(gaps, "sum_ha_vs_total", thresholds))
 
 
-def _figures(values: DataFrame, variables: DataFrame, facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Return reported values and activity facts alike, within their version's years and by submission sector."""
-    sectors = variables.select("variable_etf_id", submission_sector(F.col("sector")).alias("sector"))
-    reported = values.join(sectors.filter("sector IS NOT NULL"), "variable_etf_id").selectExpr(
-        *_CELL,
-        "valor_etf_id AS id",
-        "variable_etf_id",
-        "if(valor_tipo = 'numeric', valor_numerico, NULL) AS valor",
-        "cargado_en",
-    )
-    measured = facts.withColumns({"sector": F.lit(LAND_SUBMISSION), "id": F.col("dato_actividad_id")}).select(
-        *_CELL, "id", "departamento_id", "categoria_id", "tipo_dato", "unidad", "valor", "cargado_en"
-    )
-    figures = reported.unionByName(measured, allowMissingColumns=True)
-    ranged = figures.join(versions.select("version_id", "anho_base_desde", "anho_base_hasta"), "version_id")
-    return ranged.filter("anho >= anho_base_desde AND anho <= anho_base_hasta").select(*figures.columns)
-
-
-def _outlying(figures: DataFrame) -> DataFrame:
-    """Return per cell the percentage of numbers that are outliers in their own series, as part and whole."""
-    series = ["version_id", "variable_etf_id", "departamento_id", "categoria_id", "tipo_dato", "unidad"]
-    numbers = figures.filter("valor IS NOT NULL").drop("cargado_en")
-    outliers = find_outliers(numbers, series, "valor", "id").groupBy(*_CELL).agg((100 * F.count("*")).alias("part"))
-    counted = numbers.groupBy(*_CELL).agg(F.count("*").alias("whole"))
-    return counted.join(outliers, list(_CELL), "left").fillna({"part": 0})
-
-
-def _unpublished(figures: DataFrame, log: DataFrame) -> DataFrame:
-    """Return per cell the percentage of dated figures loaded after their last build, as part and whole."""
-    every_sector = F.lit([LAND_SUBMISSION, *OTHER_SECTORS])
-    covered = F.when(F.col("sector") != UNIFIED_SUBMISSION, F.array("sector")).otherwise(every_sector)
-    last_builds = (
-        log.filter("etapa = 'generate_json' AND resultado IN ('ok', 'warning')")
-        .withColumn("sector", F.explode(covered))
-        .groupBy("version_id", "sector")
-        .agg(F.max("ejecutado_en").alias("built_at"))
-    )
-    return (
-        join_by_key(figures.filter("cargado_en IS NOT NULL"), last_builds, ["version_id", "sector"], "left")
-        .groupBy(*_CELL)
-        .agg(F.expr("100 * count_if(built_at IS NULL OR cargado_en > built_at) AS part"), F.count("*").alias("whole"))
-    )
+def _outlying(values: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Count per cell the reported numbers, and those of them that are outliers in their whole series."""
+
+    def per_cell(numbers: DataFrame, name: str) -> DataFrame:
+        return numbers.join(sectors, "variable_etf_id").groupBy(*_CELL).agg(F.count("*").alias(name))
+
+    evaluated = per_cell(reported_numbers(values), "evaluados")
+    outlying = per_cell(outlying_values(values), "afectados")
+    return join_by_key(evaluated, outlying, _CELL, "left").fillna({"afectados": 0})
+
+
+def _loaded_late(figures: DataFrame, log: DataFrame) -> DataFrame:
+    """Count per cell the dated figures and, if the sector was ever built, those loaded after its last build."""
+    builds = log.filter("etapa = 'generate_json' AND resultado IN ('ok', 'warning')")
+    last_builds = builds.groupBy("version_id", "sector").agg(F.max("ejecutado_en").alias("built_at"))
+    dated = figures.filter("cargado_en IS NOT NULL").join(last_builds, ["version_id", "sector"], "left")
+    is_late = F.expr("int(cargado_en > built_at)")
+    return dated.groupBy(*_CELL).agg(F.count("*").alias("evaluados"), F.sum(is_late).alias("afectados"))
 
 
 def accuracy_and_timeliness(
@@ -136,13 +117,17 @@ def accuracy_and_timeliness(
     log: DataFrame,
     thresholds: Mapping[str, float] = THRESHOLDS,
 ) -> DataFrame:
-    """Score reported values and activity facts per version, year and submission sector.
+    """Score the figures of known versions and variables per version, year and sector, whatever their year.
 
-    Accuracy is the percentage of numbers that are outliers in their own series. Timeliness is the
-    percentage of figures that no submission holds yet: they were loaded after the last successful
-    ``generate_json`` run for their version and sector, or there has been none. A run without a
-    sector, or a unified one, covers all sectors. Figures without a load time do not count.
+    Activity facts and the land sectors' values count under ``afolu``, other values under their variable's sector,
+    even a null one. Accuracy is the percentage of reported numbers that are outliers in their own series. Timeliness
+    is the percentage of dated figures that were loaded after the last successful ``generate_json`` run for exactly
+    their version and sector. Where there has been no such run, it has no value and no verdict.
     """
-    figures = pin(_figures(values, variables, facts, versions))
-    accuracy = _score(_outlying(figures), "pct_valores_atipicos", thresholds)
-    return accuracy.unionByName(_score(_unpublished(figures, log), "pct_sin_publicar", thresholds))
+    values, facts = (rows.join(versions, "version_id", "left_semi") for rows in (values, facts))
+    sector = F.coalesce(submission_sector(F.col("sector")), "sector").alias("sector")
+    sectors = variables.select("variable_etf_id", sector)
+    reported = values.join(sectors, "variable_etf_id").select(*_CELL, "cargado_en")
+    figures = reported.union(facts.withColumn("sector", F.lit(LAND_SUBMISSION)).select(reported.columns))
+    accuracy = _score(_as_percentage(_outlying(values, sectors)), "pct_valores_atipicos", thresholds)
+    return accuracy.unionByName(_score(_as_percentage(_loaded_late(figures, log)), "pct_carga_tardia", thresholds))

@@ -9,6 +9,7 @@ from ghg_ledger.functions.numbers import exact_difference, percent_change
 from ghg_ledger.functions.values import has_payload, payload
 from ghg_ledger.operators.keyed import keep_last
 from ghg_ledger.operators.numbering import with_running_total
+from ghg_ledger.operators.outliers import find_outliers
 from ghg_ledger.operators.versions import of_version
 from ghg_ledger.operators.views import with_version_name
 from ghg_ledger.schemas import VALUE_KEY
@@ -20,16 +21,27 @@ def reported_numbers(values: DataFrame) -> DataFrame:
     return values.filter("valor_tipo = 'numeric' AND valor_numerico IS NOT NULL")
 
 
-def reported_emissions(values: DataFrame, variables: DataFrame) -> DataFrame:
-    """Return the numbers that are emissions in kilotonnes, with their sector, category code and gas.
+def outlying_values(values: DataFrame) -> DataFrame:
+    """Return the reported numbers that lie far from the others of their version and variable."""
+    keys = ["version_id", "variable_etf_id"]
+    numbers = reported_numbers(values).select("valor_etf_id", *keys, "anho", "valor_numerico")
+    return find_outliers(numbers, keys, "valor_numerico", "valor_etf_id")
+
+
+def emission_variables(variables: DataFrame) -> DataFrame:
+    """Return the variables that are emissions in kilotonnes, with their sector, category code and gas.
 
     Calculated variables are left out, since they are subtotals of the others.
     """
-    sources = variables.filter(
+    return variables.filter(
         """medida = 'Emissions' AND unidad = 'kt' AND gas_codigo IS NOT NULL AND sector IS NOT NULL
            AND es_calculada IS NOT TRUE"""
     ).select("variable_etf_id", "sector", "codigo_ipcc", "gas_codigo")
-    return reported_numbers(values).filter(in_inventory_years()).join(sources, "variable_etf_id")
+
+
+def reported_emissions(values: DataFrame, variables: DataFrame) -> DataFrame:
+    """Return the numbers that are reported for :func:`emission_variables`, with what describes those."""
+    return reported_numbers(values).filter(in_inventory_years()).join(emission_variables(variables), "variable_etf_id")
 
 
 def emission_trends(values: DataFrame, versions: DataFrame, variables: DataFrame) -> DataFrame:

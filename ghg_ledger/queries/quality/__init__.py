@@ -1,11 +1,12 @@
 """Constraint checks and quality scores."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.operators import constraints, quality
 from ghg_ledger.operators.activity import REQUIRED_STAGING_COLUMNS
+from ghg_ledger.plans.data_types import USUAL_DATA_TYPES, DataType, check_units, set_data_types
 from ghg_ledger.plans.quality import record_scores
 from ghg_ledger.plans.tables import append_checked
 from ghg_ledger.queries.trial import trial_warehouse
@@ -66,6 +67,13 @@ def check_reporting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.reporting_rule_breaks(*read_tables(spark, data_dir, VALUES, VARIABLES, VERSIONS))
 
 
+def check_base_units(spark: SparkSession, data_dir: str, types: Sequence[DataType] = USUAL_DATA_TYPES) -> DataFrame:
+    """Find staged and stored activity figures that match none of the data ``types``, and name the unit expected."""
+    warehouse = trial_warehouse(spark, data_dir, borrowed=[STAGED_ACTIVITY, ACTIVITY])
+    set_data_types(warehouse, types)
+    return check_units(warehouse)
+
+
 def activity_facts_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the activity facts to an empty table under all its constraints, and return those it refuses."""
     warehouse = trial_warehouse(spark, data_dir, borrowed=[VERSIONS, DEPARTMENTS, CATEGORIES])
@@ -89,12 +97,13 @@ def quality_scorecard(
 ) -> DataFrame:
     """Judge completeness and consistency against ``thresholds``, and return the verdicts as recorded."""
     tables = read_tables(spark, data_dir, VALUES, VARIABLES, ACTIVITY, CATEGORIES)
-    return _recorded(spark, data_dir, quality.completeness_and_consistency(*tables, thresholds))
+    scores = quality.completeness_and_consistency(*tables, thresholds)
+    return _recorded(spark, data_dir, scores).drop(*quality.SCORE_COUNTS)
 
 
 def quality_accuracy_timeliness(
     spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] = quality.THRESHOLDS
 ) -> DataFrame:
-    """Judge the shares of outlying and of not yet submitted figures, and return the verdicts as recorded."""
+    """Judge the shares of outlying numbers and of figures loaded after a build, and return the verdicts as recorded."""
     tables = read_tables(spark, data_dir, VALUES, VARIABLES, ACTIVITY, VERSIONS, AUDIT_LOG)
     return _recorded(spark, data_dir, quality.accuracy_and_timeliness(*tables, thresholds))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ghg_ledger.operators import sector_values, series, views
-from ghg_ledger.operators.outliers import find_outliers
 from ghg_ledger.operators.versions import active_version, of_version, previous_version
 from ghg_ledger.plans import values_load
 from ghg_ledger.queries.trial import trial_warehouse
@@ -118,8 +117,4 @@ def series_trend_extrapolate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag reported numbers that lie far from the rest of their own series, such as unit slips."""
-    keys = ["version_id", "variable_etf_id"]
-    numbers = series.reported_numbers(read_table(spark, data_dir, VALUES))
-    return find_outliers(
-        numbers.select("valor_etf_id", *keys, "anho", "valor_numerico"), keys, "valor_numerico", "valor_etf_id"
-    )
+    return series.outlying_values(read_table(spark, data_dir, VALUES))

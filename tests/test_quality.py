@@ -1,6 +1,8 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pytest
+
 from ghg_ledger.operators.quality import accuracy_and_timeliness
 from ghg_ledger.plans.quality import score_warehouse
 from ghg_ledger.plans.setup import import_tables
@@ -10,30 +12,66 @@ from tests.support import rows_of, sample_extract, table_of
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1, tzinfo=UTC) for month in range(1, 5))
 
 
-def test_outliers_lower_accuracy_and_loads_after_the_last_build_lower_timeliness(spark):
+@pytest.fixture(scope="module")
+def scores(spark):
+    """Version 1 ends in 1992. Variables 1 to 4 are of waste, lulucf, no sector and an unlisted one; 9 is unknown."""
     numbers = enumerate([10, 11, 12, 13, 9000], 1990)
     series = [{"anho": year, "valor": Decimal(number), "valor_numerico": Decimal(number)} for year, number in numbers]
-    late = {"anho": 1994, "variable_etf_id": 2, "valor_numerico": Decimal(1), "cargado_en": MARCH}
-    common = {"version_id": 1, "variable_etf_id": 1, "valor_tipo": "numeric", "cargado_en": JANUARY}
-    builds = [{"resultado": "ok", "ejecutado_en": FEBRUARY}, {"resultado": "error", "ejecutado_en": APRIL}]
-    scores = accuracy_and_timeliness(
-        table_of(spark, "fact_valores_etf", [*series, late, {"anho": 1995}], **common),
-        table_of(spark, "dim_variables_etf", [{}, {}], sector="waste"),
-        table_of(spark, "fact_datos_actividad", series, **common),
-        table_of(spark, "dim_versiones", [{"anho_base_desde": 1990, "anho_base_hasta": 1994}]),
-        table_of(spark, "log_etapas", builds, etapa="generate_json", version_id=1, sector="waste"),
-    )
-    last_years = scores.filter("anho >= 1993")
-    assert rows_of(last_years, "dimension_calidad", "sector", "anho", "valor_obtenido", "aprobado") == [
-        ("actualidad", "afolu", 1993, 100.0, False),
-        ("actualidad", "afolu", 1994, 100.0, False),
-        ("actualidad", "waste", 1993, 0.0, True),
-        ("actualidad", "waste", 1994, 50.0, False),
-        ("exactitud", "afolu", 1993, 0.0, True),
-        ("exactitud", "afolu", 1994, 100.0, False),
-        ("exactitud", "waste", 1993, 0.0, True),
-        ("exactitud", "waste", 1994, 50.0, False),
+    others = [
+        {"variable_etf_id": 2, "cargado_en": MARCH},
+        {"variable_etf_id": 3},
+        {"variable_etf_id": 4, "cargado_en": MARCH},
+        {"variable_etf_id": 9},
+        {"version_id": 9},
+        {"anho": 1994, "valor_tipo": "NK", "cargado_en": MARCH},
+        {"anho": 1995, "valor_numerico": None, "cargado_en": FEBRUARY},
+        {"anho": 1996, "variable_etf_id": 2, "cargado_en": None},
+    ]
+    common = {"version_id": 1, "variable_etf_id": 1, "anho": 1994, "valor_tipo": "numeric", "cargado_en": JANUARY}
+    runs = [
+        {"sector": "waste", "ejecutado_en": JANUARY},
+        {"sector": "waste", "ejecutado_en": FEBRUARY, "resultado": "warning"},
+        {"sector": "waste", "ejecutado_en": None},
+        {"sector": "Waste", "ejecutado_en": FEBRUARY},
+        {"sector": "waste", "etapa": "fix_cli"},
+        *({"sector": "waste", "resultado": result} for result in ("error", "OK")),
+        *({"sector": sector} for sector in (None, "unified", "lulucf")),
+        {"sector": "afolu", "version_id": 9},
     ]
+    scored = accuracy_and_timeliness(
+        table_of(spark, "fact_valores_etf", series + others, **common, valor_numerico=Decimal(1)),
+        table_of(spark, "dim_variables_etf", [{"sector": sector} for sector in ("waste", "lulucf", None, "Waste")]),
+        table_of(spark, "fact_datos_actividad", [*series, series[-1]], **common),
+        table_of(spark, "dim_versiones", [{"anho_base_desde": 1990, "anho_base_hasta": 1992}]),
+        table_of(spark, "log_etapas", runs, etapa="generate_json", version_id=1, resultado="ok", ejecutado_en=APRIL),
+    )
+    by_indicator = {}
+    for indicator, version, year, sector, dimension, *figures, threshold, verdict in rows_of(scored):
+        by_indicator.setdefault((indicator, dimension, threshold, version), {})[sector, year] = (*figures, verdict)
+    assert list(by_indicator) == [("pct_carga_tardia", "actualidad", 0, 1), ("pct_valores_atipicos", "exactitud", 1, 1)]
+    return dict(zip(["timeliness", "accuracy"], by_indicator.values(), strict=True))
+
+
+def test_outliers_are_judged_in_their_whole_series_even_past_the_versions_years(scores):
+    waste = {year: score for (sector, year), score in scores["accuracy"].items() if sector == "waste"}
+    assert waste == {**dict.fromkeys(range(1990, 1994), (1, 0, 0, True)), 1994: (1, 1, 100, False)}
+
+
+def test_accuracy_covers_the_numbers_of_any_known_variable_and_no_activity_fact(scores):
+    others = {cell: score for cell, score in scores["accuracy"].items() if cell[0] != "waste"}
+    assert others == dict.fromkeys([("afolu", 1994), ("afolu", 1996), (None, 1994), ("Waste", 1994)], (1, 0, 0, True))
+
+
+def test_only_figures_loaded_strictly_after_the_last_successful_build_are_late(scores):
+    assert scores["timeliness"]["waste", 1994] == (2, 1, 50, False)
+    assert scores["timeliness"]["waste", 1995] == (1, 0, 0, True)
+    assert scores["timeliness"]["Waste", 1994] == (1, 1, 100, False)
+
+
+def test_without_a_build_of_exactly_that_sector_and_version_there_is_no_verdict(scores):
+    assert scores["timeliness"]["afolu", 1994] == (3, None, None, None)
+    assert scores["timeliness"][None, 1994] == (1, None, None, None)
+    assert ("afolu", 1996) not in scores["timeliness"]
 
 
 def test_scoring_again_updates_the_recorded_rows_in_place(warehouse):
@@ -43,7 +81,7 @@ def test_scoring_again_updates_the_recorded_rows_in_place(warehouse):
 
     strict = score_warehouse(warehouse)
     recorded = rows_of(warehouse.read(CONTROLS), *identity)
-    lenient = score_warehouse(warehouse, {"pct_sin_publicar": 100})
+    lenient = score_warehouse(warehouse, {"pct_valores_atipicos": 100})
 
     assert {row[1] for row in recorded} == {"completitud", "consistencia", "exactitud", "actualidad"}
     assert rows_of(warehouse.read(CONTROLS).filter("evaluado_en IS NOT NULL"), *identity) == recorded
