@@ -15,8 +15,9 @@ from ghg_ledger.operators.submissions import (
 from ghg_ledger.operators.versions import active_version
 from ghg_ledger.plans import submissions
 from ghg_ledger.plans.activity_load import load_activity_facts
+from ghg_ledger.plans.reporting_tables import build_reporting_tables
 from ghg_ledger.queries.trial import trial_warehouse
-from ghg_ledger.sources.sector_json import VALUE_COLUMNS
+from ghg_ledger.sources.sector_json import ELEMENT_COLUMNS, VALUE_COLUMNS
 from ghg_ledger.sources.tables import literal_rows, read_table, read_tables
 from ghg_ledger.table_names import (
     ACTIVITY,
@@ -39,28 +40,38 @@ NITROUS_OXIDE_MAPPING = (
     ("3.D", "factor_emision", "Implied emission factor", "N2O"),
     ("4.B", "emision", "Indirect emissions", "N2O"),
 )
-# Sixteen documents a year, so that no one task has to assemble a whole year.
-_UID_DIGITS = 1
 
 
 def sector_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and record the active version's documents, one per submission sector and year."""
     warehouse = trial_warehouse(spark, data_dir, borrowed=[VALUES, VARIABLES, VERSIONS])
-    return submissions.build_sector_submissions(warehouse).documents.drop("parte")
+    return submissions.build_sector_submissions(warehouse, uid_digits=0).documents.drop("parte")
+
+
+def series_submission_file(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Write the active version's whole series as one checksummed file, and return the elements read back from it."""
+    warehouse = trial_warehouse(spark, data_dir, borrowed=[VALUES, VARIABLES, VERSIONS])
+    elements = submissions.build_series_file(warehouse, years).read_back("checksum_sha256")
+    return elements.select("pos", *ELEMENT_COLUMNS, "checksum_sha256")
+
+
+def reporting_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each year's table of emissions by category and gas, with subtotals, and return the tables' cells."""
+    return build_reporting_tables(trial_warehouse(spark, data_dir, borrowed=[VALUES, VARIABLES, VERSIONS])).cells
 
 
 def afolu_submission_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the land-sector submission from the activity facts, and return the elements of its files."""
     sources = [ACTIVITY, CATEGORIES, VARIABLES, VERSIONS]
     warehouse = trial_warehouse(spark, data_dir, borrowed=sources)
-    submission = submissions.build_land_submission(warehouse, _UID_DIGITS)
+    submission = submissions.build_land_submission(warehouse)
     return submission.read_back().select(*ELEMENT_KEY, "valor_tipo", "valor_numerico")
 
 
 def unified_submission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sectors into the unified submission, and return the elements of its files."""
     warehouse = trial_warehouse(spark, data_dir, copied=[DOCUMENTS], borrowed=[STAGED_DOCUMENTS, VERSIONS])
-    return submissions.merge_submissions(warehouse, _UID_DIGITS).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
+    return submissions.merge_submissions(warehouse).read_back().select(*ELEMENT_KEY, *VALUE_COLUMNS)
 
 
 def gas_mapped_submission(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None) -> DataFrame:

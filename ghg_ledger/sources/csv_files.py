@@ -14,15 +14,15 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, *split_by: str) -> None:
     """Write ``rows`` to a new folder; every file starts with a byte-order mark and a header.
 
-    Null and empty text are both written as an empty field.
+    Null and empty text are both written as an empty field. The columns ``split_by`` name subfolders instead.
     """
     # Spark has no encoding that writes the mark, but every file begins with the first column's name.
-    first = rows.columns[0]
+    first = next(column for column in rows.columns if column not in split_by)
     marked = rows.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
-    marked.write.options(**_DIALECT, emptyValue="").csv(folder)
+    marked.write.options(**_DIALECT, emptyValue="").partitionBy(*split_by).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
