@@ -26,10 +26,11 @@ REJECT_REASONS = (
     "factor_conflict",
 )
 
-_MUNICIPAL_KEY = (*ACTIVITY_KEY, "municipio")
+# A municipality has one share in a fact.
+SHARE_KEY = (*ACTIVITY_KEY, "municipio")
 
 
-def _resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int]) -> DataFrame:
+def resolve(staged: DataFrame, departments: DataFrame, categories: DataFrame, years: Collection[int]) -> DataFrame:
     """Return staged rows in the terms of the fact table, with the first fault that a row has by itself."""
     codes = categories.groupBy("codigo_ipcc").agg(F.min("categoria_id").alias("categoria_id"))
     placed = with_department_id(staged, departments).withColumn("codigo_ipcc", F.trim("codigo_ipcc"))
@@ -63,10 +64,14 @@ def screen_activity(
     and a unit. Of a municipality's sound rows for one fact, the highest id supersedes the others.
     ``staged`` is read once, and only the keys that were sent again are joined back.
     """
-    resolved = materialize(_resolve(staged, departments, categories, years), "activity-rows")
-    sent = resolved.filter("motivo IS NULL").groupBy(*_MUNICIPAL_KEY)
+    return mark_superseded(materialize(resolve(staged, departments, categories, years), "activity-rows"))
+
+
+def mark_superseded(resolved: DataFrame) -> DataFrame:
+    """Give the stored, resolved rows whose share was sent again under a higher id the ``motivo`` superseded."""
+    sent = resolved.filter("motivo IS NULL").groupBy(*SHARE_KEY)
     resent = sent.agg(F.expr("if(count(*) > 1, max(id), NULL) AS last_id")).dropna(subset="last_id")
-    marked = join_by_key(resolved, materialize(resent, "resent-keys"), _MUNICIPAL_KEY, "left")
+    marked = join_by_key(resolved, materialize(resent, "resent-keys"), SHARE_KEY, "left")
     reason = F.coalesce("motivo", F.expr("if(id < last_id, 'superseded', NULL)"))
     return marked.withColumn("motivo", reason).drop("municipio", "last_id")
 
