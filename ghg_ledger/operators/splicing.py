@@ -13,7 +13,7 @@ from ghg_ledger.operators.keyed import join_by_key
 SERIES_KEY = ("version_id", "departamento_id", "categoria_id", "tipo_dato", "unidad")
 
 # Series that measure the same thing in other departments, or for the whole country, are peers.
-_PEER_KEY = ("version_id", "categoria_id", "tipo_dato", "unidad")
+PEER_KEY = ("version_id", "categoria_id", "tipo_dato", "unidad")
 
 # Peers whose relative level varies by less than this are constant but for floating-point noise.
 _FLAT_SPREAD = 1e-9
@@ -48,8 +48,8 @@ def _with_peer_index(lines: DataFrame) -> DataFrame:
     """
     known = F.when(~F.col("rellenado"), F.col("valor"))
     own = pin(lines.withColumn("level", F.try_divide(known, F.avg(known).over(Window.partitionBy(*SERIES_KEY)))))
-    pool = own.groupBy(*_PEER_KEY, "anho").agg(F.sum("level").alias("pooled"), F.count("level").alias("members"))
-    offered = join_by_key(own.select(*SERIES_KEY).distinct(), pool, _PEER_KEY)
+    pool = own.groupBy(*PEER_KEY, "anho").agg(F.sum("level").alias("pooled"), F.count("level").alias("members"))
+    offered = join_by_key(own.select(*SERIES_KEY).distinct(), pool, PEER_KEY)
     merged = own.unionByName(offered, allowMissingColumns=True).repartition(*SERIES_KEY)
     others = [column for column in merged.columns if column not in (*SERIES_KEY, "anho")]
     years = merged.groupBy(*SERIES_KEY, "anho").agg(*[F.max(column).alias(column) for column in others])

@@ -1,13 +1,19 @@
 """Activity data: workbooks, staged rows, facts, their series and the climate beside them."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ghg_ledger.execution import concurrently
 from ghg_ledger.operators import activity, climate, sketches, splicing
 from ghg_ledger.operators.departments import name_suggestions
+from ghg_ledger.operators.robust_splicing import splice_by_low_rank
 from ghg_ledger.operators.versions import active_version, of_version
 from ghg_ledger.operators.views import named_activity
 from ghg_ledger.plans import activity_load
+from ghg_ledger.plans.activity_increments import load_new_activity
 from ghg_ledger.queries.trial import trial_inbox, trial_warehouse
 from ghg_ledger.schemas import ACTIVITY_KEY
 from ghg_ledger.sources.tables import read_table, read_tables
@@ -19,10 +25,20 @@ from ghg_ledger.sources.workbooks import (
     scan_workbooks,
     sheet_rows,
 )
-from ghg_ledger.table_names import ACTIVITY, CATEGORIES, DEPARTMENTS, INBOX, RAW_SERIES, STAGED_ACTIVITY, VERSIONS
+from ghg_ledger.table_names import (
+    ACTIVITY,
+    ACTIVITY_CHANGES,
+    CATEGORIES,
+    DEPARTMENTS,
+    INBOX,
+    RAW_SERIES,
+    STAGED_ACTIVITY,
+    VERSIONS,
+)
 from ghg_ledger.warehouse import Warehouse
 
 _DIMENSIONS = (VERSIONS, DEPARTMENTS, CATEGORIES)
+_DEADLINES = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC))
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +84,19 @@ def activity_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _active_facts(warehouse)
 
 
+def activity_incremental_load(
+    spark: SparkSession, data_dir: str, deadlines: Sequence[datetime] = _DEADLINES
+) -> DataFrame:
+    """Load the staged rows in a run per deadline and one for the rest, and list the facts that each run altered."""
+    warehouse, rows = _fact_warehouse(spark, data_dir), read_table(spark, data_dir, STAGED_ACTIVITY)
+    for deadline in deadlines:
+        in_time = F.col("cargado_en") < deadline
+        load_new_activity(warehouse, rows.filter(in_time))
+        rows = rows.filter(~in_time | F.isnull("cargado_en"))
+    load_new_activity(warehouse, rows)
+    return warehouse.read(ACTIVITY_CHANGES).drop("version_id")
+
+
 def activity_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that cannot become facts, each with its reason."""
     staged, *dimensions = read_tables(spark, data_dir, STAGED_ACTIVITY, DEPARTMENTS, CATEGORIES)
@@ -105,11 +134,19 @@ def splice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return splicing.splice_by_variance(splicing.known_points(read_table(spark, data_dir, ACTIVITY)))
 
 
+def _delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = read_table(spark, data_dir, RAW_SERIES).withColumnRenamed("id", "dato_actividad_id")
+    return splicing.known_points(delivered.dropna(subset=splicing.PEER_KEY))
+
+
 def department_series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each department's delivered series from the departments whose yearly swings it shares."""
-    delivered = read_table(spark, data_dir, RAW_SERIES).withColumnRenamed("id", "dato_actividad_id")
-    identified = delivered.dropna(subset=["version_id", "categoria_id", "tipo_dato", "unidad"])
-    return splicing.splice_by_variance(splicing.known_points(identified))
+    return splicing.splice_by_variance(_delivered_points(spark, data_dir))
+
+
+def robust_series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the delivered series by a fit that neither slips nor contrary departments mislead, and mark slips."""
+    return splice_by_low_rank(_delivered_points(spark, data_dir), read_table(spark, data_dir, DEPARTMENTS))
 
 
 def climate_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
