@@ -9,21 +9,25 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ghg_ledger.execution import pin
 from ghg_ledger.operators.bridge import MAPPING_DDL
 from ghg_ledger.plans import activity_load, catalog_load, inventory_run, setup, submissions, values_load, versions
+from ghg_ledger.plans.activity_increments import load_new_activity
+from ghg_ledger.plans.data_types import DATA_TYPE_DDL, check_units, set_data_types
 from ghg_ledger.plans.inbox import reconcile_inbox
 from ghg_ledger.plans.quality import score_warehouse
+from ghg_ledger.plans.reporting_tables import build_reporting_tables
 from ghg_ledger.plans.rollover import open_cycle
+from ghg_ledger.plans.sector_files import load_sector_files
 from ghg_ledger.plans.tables import TableNotEmptyError, append_checked
 from ghg_ledger.queries import all_queries
-from ghg_ledger.schemas import TABLES
+from ghg_ledger.schemas import TABLES, WORKING_TABLES
 from ghg_ledger.session import build_session
 from ghg_ledger.sources.catalog_files import CATALOG_SUFFIX, read_catalogs, records_of_files
 from ghg_ledger.sources.csv_files import read_csv
 from ghg_ledger.sources.folders import read_files
 from ghg_ledger.sources.workbooks import ACTIVITY_SHEET, CLIMATE_SHEET, WORKBOOK_SUFFIX
-from ghg_ledger.table_names import VERSIONS
+from ghg_ledger.streaming.sector_inbox import SectorInbox
+from ghg_ledger.table_names import DATA_TYPES, VERSIONS
 from ghg_ledger.vocabulary import RELEASE, SECTORS
 from ghg_ledger.warehouse import Run, Warehouse
 
@@ -59,7 +63,7 @@ def _extend_catalog(warehouse: Warehouse, folder: str) -> None:
 
 def _upgrade_catalog(warehouse: Warehouse, folder: str) -> None:
     """Move the stored catalogue to the --release in a folder of compressed catalogue files."""
-    catalogs = pin(read_catalogs(read_files(warehouse.spark, folder, f"*{CATALOG_SUFFIX}")))
+    catalogs = read_catalogs(read_files(warehouse.spark, folder, f"*{CATALOG_SUFFIX}"))
     catalog_load.report_unreadable(warehouse, catalogs)
     catalog_load.upgrade_catalog(warehouse, records_of_files(catalogs))
 
@@ -74,6 +78,23 @@ def _load_documents(warehouse: Warehouse, folder: str, sector: str) -> None:
     values_load.load_sector_values(warehouse, values_load.deliveries_in_folder(warehouse, folder, sector))
 
 
+def _load_sector_files(warehouse: Warehouse, folder: str) -> None:
+    """Load a folder of JSON files of any size, each named <sector>.<anything>.json, into the active version."""
+    load_sector_files(warehouse, folder)
+
+
+def _watch_sector_files(warehouse: Warehouse, folder: str, interval: str | None) -> DataFrame:
+    """Take in the sector files that have arrived in a folder since the last time, or keep doing so at an --interval."""
+    inbox = SectorInbox(warehouse, folder)
+    inbox.start(inbox.arrivals(), interval).awaitTermination()
+    return inbox.result().orderBy("ruta")
+
+
+def _load_activity(warehouse: Warehouse, parquet: str | None) -> None:
+    """Stage the new activity rows of a --parquet delivery, and apply whatever is staged but not loaded yet."""
+    load_new_activity(warehouse, warehouse.spark.read.parquet(parquet) if parquet else None)
+
+
 def _load_workbooks(warehouse: Warehouse, folder: str, sheet: str) -> None:
     """Load the activity sheets of a folder of workbooks into the active version, and stage their climate sheets."""
     files = read_files(warehouse.spark, folder, f"*{WORKBOOK_SUFFIX}")
@@ -101,15 +122,43 @@ def _publish(warehouse: Warehouse, mapping: str | None) -> None:
     values_load.publish_land_values(warehouse, _read_mapping(warehouse, mapping))
 
 
-def _build(warehouse: Warehouse, submission: str, uid_digits: int, mapping: str | None, all_drafts: bool) -> DataFrame:
+def _build(
+    warehouse: Warehouse, submission: str, uid_digits: int | None, mapping: str | None, all_drafts: bool
+) -> DataFrame:
     """Build, write and record a submission of the active version."""
+    draft_digits = submissions.DRAFT_UID_DIGITS if uid_digits is None else uid_digits
     if submission == "sectors":
-        built = submissions.build_sector_submissions(warehouse, uid_digits)
+        built = submissions.build_sector_submissions(warehouse, draft_digits)
     elif submission == "afolu":
-        built = submissions.build_land_submission(warehouse, uid_digits, _read_mapping(warehouse, mapping))
+        built = submissions.build_land_submission(warehouse, draft_digits, _read_mapping(warehouse, mapping))
     else:
         built = submissions.merge_submissions(warehouse, uid_digits, current_only=not all_drafts)
-    return built.documents.drop("contenido").orderBy("sector", "anho", "parte")
+    listed = built.documents.drop("contenido")
+    return listed.orderBy(listed.columns)
+
+
+def _build_series(warehouse: Warehouse, years: Sequence[int] | None) -> DataFrame:
+    """Write and record the active version's reported values of all sectors and years as one file."""
+    return submissions.build_series_file(warehouse, years and tuple(years)).documents
+
+
+def _build_tables(warehouse: Warehouse) -> None:
+    """Write the active version's yearly tables of emissions by category and gas."""
+    build_reporting_tables(warehouse)
+
+
+def _check_units(warehouse: Warehouse, types: str | None) -> DataFrame:
+    """List the activity figures that are not in a base unit of the stored data types, or of new --types."""
+    if types:
+        set_data_types(warehouse, read_csv(warehouse.spark, types, DATA_TYPE_DDL).collect())
+    elif warehouse.table(DATA_TYPES).is_new():
+        set_data_types(warehouse)
+    return check_units(warehouse)
+
+
+def _rebucket(warehouse: Warehouse, table: str, buckets: int) -> None:
+    """Cut each year of a large table into buckets by key, so that corrections rewrite less."""
+    warehouse.rebucket(table, buckets)
 
 
 def _update_states(warehouse: Warehouse) -> DataFrame:
@@ -146,6 +195,7 @@ def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 _MAPPING = {"--mapping": {"help": "CSV of codigo_ipcc, tipo_dato, medida and gas_codigo for the land sector"}}
+_BUCKETED = [name for name, table in (TABLES | WORKING_TABLES).items() if table.bucket_key]
 
 # Each command on a warehouse, with the arguments that its function takes besides the warehouse.
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str, Any]]]] = {
@@ -160,6 +210,9 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str,
     "upgrade-catalog": (_upgrade_catalog, {"folder": {}}),
     "reconcile-inbox": (_reconcile_inbox, {"folder": {}}),
     "load-documents": (_load_documents, {"folder": {}, "sector": {"choices": SECTORS}}),
+    "load-sector-files": (_load_sector_files, {"folder": {}}),
+    "watch-sector-files": (_watch_sector_files, {"folder": {}, "--interval": {"help": 'such as "1 minute"'}}),
+    "load-activity": (_load_activity, {"--parquet": {"help": "rows with the columns of raw_afolu_datos"}}),
     "load-workbooks": (_load_workbooks, {"folder": {}, "--sheet": {"default": ACTIVITY_SHEET.name}}),
     "load-exports": (_load_exports, {"folder": {}}),
     "append": (_append, {"table": {"choices": TABLES}, "parquet": {}, "order": {"help": "a unique column"}}),
@@ -168,11 +221,15 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str,
         _build,
         {
             "submission": {"choices": ("sectors", "afolu", "unified")},
-            "--uid-digits": {"type": int, "default": 0, "help": "split each year's document by this many uid digits"},
+            "--uid-digits": {"type": int, "help": "write a document per year and this many leading digits of the uid"},
             "--all-drafts": {"action": "store_true", "help": "unify superseded builds and deliveries too"},
             **_MAPPING,
         },
     ),
+    "build-series": (_build_series, {"--years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}}),
+    "build-tables": (_build_tables, {}),
+    "check-units": (_check_units, {"--types": {"help": "CSV of codigo, tipo_dato, unidad_base and descripcion"}}),
+    "rebucket": (_rebucket, {"table": {"choices": _BUCKETED}, "buckets": {"type": int}}),
     "update-states": (_update_states, {}),
     "score": (_score, {}),
     "open-version": (_open_version, {"name": {}}),

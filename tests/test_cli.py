@@ -75,6 +75,27 @@ def test_a_corrected_file_of_a_new_cycle_reaches_the_unified_submission(tmp_path
     assert json.loads(file.read_text()) == json.loads((inbox / "waste.json").read_text())
 
 
+def test_from_a_whole_sector_file_to_the_series_file_and_its_tables(tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "release.json.lzma").write_bytes(catalog_file(record(uid(1), "waste")))
+    (inbox / "waste.all.json").write_text(document(element(uid(1), 1990, 2.5), element(uid(1), 1992, 256, "NK")))
+    warehouse = [str(tmp_path / "warehouse"), "--prefix", "series_"]
+
+    cli.main(["create", *warehouse])
+    cli.main(["rebucket", *warehouse, "fact_valores_etf", "2"])
+    cli.main(["extend-catalog", *warehouse, str(inbox)])
+    cli.main(["load-sector-files", *warehouse, str(inbox)])
+    cli.main(["build-series", *warehouse, "--years", "1990", "1995"])
+    cli.main(["build-tables", *warehouse])
+    cli.main(["--output", str(tmp_path / "faults"), "check-units", *warehouse])
+
+    (file,) = tmp_path.glob("warehouse/submissions/unified/*/unified_1990-1995.json")
+    assert json.loads(file.read_text()) == json.loads((inbox / "waste.all.json").read_text())
+    assert len(list(tmp_path.glob("warehouse/reports/reporting_tables/*/anho=*/*.csv"))) == 2
+    assert pq.read_table(tmp_path / "faults").num_rows == 0
+
+
 def test_a_mistyped_warehouse_is_not_created(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["verify", str(tmp_path / "typo")])
