@@ -1,7 +1,7 @@
 """Proposing a variable's sector from its name, for records whose role is missing or unknown.
 
-The model is multinomial naive Bayes over all terms that tell the sectors apart. It is a table of weights, made by
-aggregation and applied by a join, so its vocabulary can have any size.
+The model is multinomial naive Bayes over all terms, each counting as far as it tells the sectors apart. It is a
+table of weights, made by aggregation and applied by a join, so its vocabulary can have any size.
 """
 
 import math
@@ -29,22 +29,21 @@ def _terms(name: str) -> Column:
 
 
 def _term_weights(examples: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Return each telling term's log-likelihood, in a column per sector; units, gases and the like only add noise.
+    """Return each term's log-likelihood, in a column per sector, shrunk by how likely its spread is mere chance.
 
-    If there are too few examples for any term to be significant, all terms count.
+    A term that is just significant counts half. Units, gases and the like, which only add noise, hardly count.
     """
     uses = examples.select("sector", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(*(F.count_if(F.col("sector") == sector).alias(sector) for sector in sizes))
     expected = {sector: sum(map(F.col, sizes)) * (size / sum(sizes.values())) for sector, size in sizes.items()}
     counts = pin(counts.withColumn("score", sum((F.col(sector) - n) ** 2 / n for sector, n in expected.items())))
-    significant = counts.filter(F.col("score") > _SIGNIFICANT)
-    telling = counts if significant.isEmpty() else significant
-    terms, *totals = telling.agg(F.count("*"), *map(F.sum, sizes)).first()
+    terms, *totals = counts.agg(F.count("*"), *map(F.sum, sizes)).first()
+    trust = F.col("score") ** 2 / (F.col("score") ** 2 + _SIGNIFICANT**2)
     weights = {
-        sector: (F.log((F.col(sector) + _SMOOTHING) / (total + terms * _SMOOTHING)) / _WEIGHT_UNIT).cast("bigint")
+        sector: (trust * F.log((F.col(sector) + _SMOOTHING) / (total + terms * _SMOOTHING)) / _WEIGHT_UNIT).cast("long")
         for sector, total in zip(sizes, totals, strict=True)
     }
-    return telling.withColumns(weights).drop("score")
+    return counts.withColumns(weights).drop("score")
 
 
 def propose_sectors(variables: DataFrame, records: DataFrame) -> DataFrame:
