@@ -4,25 +4,24 @@ Items, and their long lines by themselves, are cut into overlapping passages of
 passage's length slide over every whole document, and those whose cosine with the passage in the latent space is high
 enough are candidates. So is every window that shares a short run of words with the passage, whatever its cosine, so
 that no word-for-word leak depends on the latent space. A candidate is a leak if the words around it hold most of the
-passage as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it. Short items, and
-those in a script without spaces, are matched exactly on their whole text.
+passage as a subsequence, a good part of it and also its answer, or a long unbroken quotation from it. Items of every
+length and script go this one way; :mod:`ghg_ledger.llm.benchmark_passages` works out how much of each has to match.
 """
 
 import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import bounded, returning_memory, share
+from ghg_ledger.llm.benchmark_passages import LeakRules, distinct_items, sought_passages
 from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, whole_text
 from ghg_ledger.llm.latent_space import (
     BLOCK_WORDS,
@@ -33,81 +32,77 @@ from ghg_ledger.llm.latent_space import (
     padded_rows,
     plain_words,
 )
-from ghg_ledger.llm.whole_items import WholeItemSearch, whole_items
-from ghg_ledger.llm.word_runs import RunIndex
+from ghg_ledger.llm.word_runs import RunIndex, RunningHashes
+from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.operators.numbering import number_rows
 
 logger = logging.getLogger(__name__)
 
 _WINDOW_BLOCKS = np.array([2, 4, 8])
-_COSINES_PER_STEP = 1 << 21
+_COSINES_PER_STEP = 1 << 19
 _WINDOWS_PER_STEP = 2048
 _CANDIDATES_PER_STEP = 2048
 _MARKS = 256
-_SOUGHT = "item_id long, words binary, answer binary"
 _LEAK = "key struct<doc_id: long, digest: binary>, passage long, cosine double, overlap double, has_answer boolean"
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """When a window is a candidate, and when a candidate is a leak.
+def _word_rows(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.flat_bytes(packed.combine_chunks())
+    lengths = np.diff(bounds) // 8
+    return padded_rows(data.view(np.uint64), lengths, PASSAGE_WORDS)[0], lengths
 
-    ``overlap`` is the longest common subsequence of words as a share of the passage. An item's ``answer``, up to its
-    last 64 words, must stand unbroken near the window; without one, a passage's ``closing_words`` serve as its
-    answer. ``quoted_words`` consecutive words of the passage need no answer. An item of fewer than ``min_words``
-    must be copied whole, beside its answer if it has one. A single word without an answer is no evidence of a leak,
-    nor is one line of an item that has fewer than ``min_line_words``. The corpus is searched once for every
-    ``passages_per_search`` passages, which bounds what is broadcast.
-    """
 
-    min_cosine: float = 0.5
-    overlap_alone: float = 0.75
-    overlap_with_answer: float = 0.55
-    closing_words: int = 4
-    quoted_words: int = 20
-    min_words: int = 8
-    min_line_words: int = 13
-    passages_per_search: int = 20_000
+def _directions_of(space: LatentSpace, words: np.ndarray) -> np.ndarray:
+    vectors = space.embed(words)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-20)
 
 
-def _overlapping_passages(words: np.ndarray, quoted_words: int) -> list[np.ndarray]:
-    """Cut ``words`` into the fewest passages such that any ``quoted_words`` in a row stand whole in one of them."""
-    shared = min(quoted_words, PASSAGE_WORDS, len(words)) - 1
-    starts = np.arange(len(words) - shared)
-    parts = np.array_split(starts, -(-len(starts) // (PASSAGE_WORDS - shared)))
-    return [words[part[0] : part[-1] + 1 + shared] for part in parts]
+class _Texts:
+    """A batch of texts as rows of ``BLOCK_WORDS`` word hashes; ``owners`` has the text of each row."""
 
+    def __init__(self, texts: pa.Array):
+        words = plain_words(texts)
+        self.blocks, block_counts = padded_rows(words.hashes(), words.counts, BLOCK_WORDS)
+        self.owners, self._bounds = arrays.owners_of(block_counts), arrays.bounds_of(block_counts)
+        self._marks = self.blocks.astype(np.uint8).view(np.uint64)
 
-def _cut_items(rules: LeakRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each item into passages of equal length, as the hashes of their ``words`` and of their ``answer``."""
-    for batch in bounded(batches, "text"):
-        texts, answers = (plain_words(batch[column]) for column in ("text", "answer"))
-        rows, passages, expected = [], [], []
-        items = zip(*(np.split(words.hashes(), words.bounds[1:-1]) for words in (texts, answers)), strict=True)
-        for row, (words, answer) in enumerate(items):
-            if len(words) >= batch["min_words"][row].as_py():
-                for passage in _overlapping_passages(words, rules.quoted_words):
-                    rows.append(row)
-                    passages.append(passage.tobytes())
-                    ending = answer[-PASSAGE_WORDS:] if len(answer) else passage[-rules.closing_words :]
-                    expected.append(ending.tobytes())
-        if rows:
-            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "words": passages, "answer": expected})
+    @cached_property
+    def _running(self) -> RunningHashes:
+        return RunningHashes(self.blocks.ravel())
 
+    def _around(self, rows: np.ndarray, windows: np.ndarray, before: int, after: int) -> np.ndarray:
+        near, text = windows[:, None] + np.arange(-before, after), self.owners[windows, None]
+        inside = (near >= self._bounds[text]) & (near < self._bounds[text + 1])
+        found = rows.take(near, axis=0, mode="clip") * inside[:, :, None]
+        return found.reshape(len(windows), (before + after) * rows.shape[1])
 
-def _word_rows(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.flat_bytes(packed.combine_chunks())
-    lengths = np.diff(bounds) // 8
-    return padded_rows(data.view(np.uint64), lengths, PASSAGE_WORDS)[0], lengths
+    def words_around(self, windows: np.ndarray, before: int, after: int) -> np.ndarray:
+        """Return the words from ``before`` blocks ahead of each window's first to ``after``, 0 outside its text."""
+        return self._around(self.blocks, windows, before, after)
+
+    def marks_around(self, windows: np.ndarray, before: int, after: int) -> np.ndarray:
+        """Return the lowest byte of each of those."""
+        return self._around(self._marks, windows, before, after).view(np.uint8)
+
+    def count_runs(self, windows: np.ndarray, reach: tuple, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Count for each window the copies of its run of words that begin or end within ``reach`` of it."""
+        first, stop = (self._bounds[self.owners[windows, None] + end] * BLOCK_WORDS for end in (0, 1))
+        near = windows[:, None] * BLOCK_WORDS + np.arange(-reach[0] * BLOCK_WORDS, reach[1] * BLOCK_WORDS)
+        lengths, hashes, earlier = lengths[:, None], hashes.view(np.uint64)[:, None], near - lengths[:, None] + 1
+
+        def copies(starts: np.ndarray) -> np.ndarray:
+            return (starts >= first) & (starts + lengths <= stop) & self._running.match(starts, lengths, hashes)
+
+        return copies(near).sum(axis=1) + (copies(earlier) & (earlier < near[:, :1])).sum(axis=1)
 
 
 class _Search:
-    """A bounded number of passages, ready to be looked for in any texts."""
+    """A bounded number of passages, ready to be looked for in any texts by way of the ``space`` they were made in."""
 
     def __init__(self, passages: pa.Table, space: LatentSpace, rules: LeakRules):
-        self._space, self._rules, self._numbers = space, rules, passages["passage"].to_numpy()
-        (words, self._lengths), (self._answers, _) = _word_rows(passages["words"]), _word_rows(passages["answer"])
-        self._directions = self._directions_of(words)
+        self._rules, (words, self._lengths) = rules, _word_rows(passages["words"])
+        self._of = {name: passages[name].to_numpy() for name in {*passages.column_names} - {"item_id", "words"}}
+        self._directions = _directions_of(space, words)
         misfit = np.abs(np.log(self._lengths[:, None] / (_WINDOW_BLOCKS * BLOCK_WORDS)))
         self._window_blocks = _WINDOW_BLOCKS[misfit.argmin(axis=1)]
         # For each passage and word of it, the bits of the places where the passage has that word.
@@ -118,44 +113,52 @@ class _Search:
         # The same by a word's mark, the lowest byte of its hash, which needs no search.
         self._marked_places = np.zeros(len(words) * _MARKS, np.uint64)
         np.bitwise_or.at(self._marked_places, passage * _MARKS + words[passage, place].astype(np.uint8), bits)
-        # Every passage and every quotation is at least one run long.
-        width = max(1, min(rules.min_words, rules.min_line_words, rules.quoted_words))
-        self._run_starts = (passage * PASSAGE_WORDS + place)[place + width <= self._lengths[passage]]
-        self._runs = RunIndex(words.ravel(), self._run_starts, width)
-
-    def _close_windows(self, blocks: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the first block and the passage of windows that are close to a passage, one window size at a time."""
-        for first in range(0, len(blocks), _WINDOWS_PER_STEP):
+        # Every quotation is at least one run long, and a passage shorter than a run is one by itself.
+        widths = np.minimum(self._lengths, min(rules.run_words, rules.quoted_words))[passage]
+        starts, fits, self._runs = passage * PASSAGE_WORDS + place, place + widths <= self._lengths[passage], []
+        for width in np.unique(widths[widths > 0]).tolist():
+            chosen = starts[fits & (widths == width)]
+            self._runs.append((chosen, RunIndex(words.ravel(), chosen, width)))
+
+    def _close_windows(self, space: LatentSpace, texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the first block and the passage of windows that are close to a passage."""
+        for first in range(0, len(texts.blocks), _WINDOWS_PER_STEP):
             reach = slice(first, first + _WINDOWS_PER_STEP + _WINDOW_BLOCKS[-1])
-            sums, texts = self._space.embed(blocks[reach]), owners[reach]
+            sums, owners = space.embed(texts.blocks[reach]), texts.owners[reach]
             for size in _WINDOW_BLOCKS:
                 half = size // 2
                 following = sums[half:].copy()
-                following[texts[half:] != texts[:-half]] = 0
+                following[owners[half:] != owners[:-half]] = 0
                 sums[:-half] += following
                 windows, passages = sums[:_WINDOWS_PER_STEP], np.flatnonzero(self._window_blocks == size)
-                norms = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+                least = self._rules.min_cosine * np.sqrt(np.einsum("ij,ij->i", windows, windows))
                 for start in range(0, len(passages), step := _COSINES_PER_STEP // _WINDOWS_PER_STEP):
                     some = passages[start : start + step]
-                    products = self._directions[some] @ windows.T
-                    passage, window = np.divmod(np.flatnonzero(products > self._rules.min_cosine * norms), len(norms))
+                    passage, window = np.divmod(np.flatnonzero(self._directions[some] @ windows.T > least), len(least))
                     yield first + window, some[passage]
 
-    def _sharing_windows(self, blocks: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _sharing_windows(self, texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the same for each run that a text shares with a passage, from where the passage would begin there."""
-        for position, run in self._runs.find(blocks.ravel()):
-            passage, place = np.divmod(self._run_starts[run], PASSAGE_WORDS)
-            text = owners[position // BLOCK_WORDS]
-            window = np.maximum((position - place) // BLOCK_WORDS, np.searchsorted(owners, text))
-            in_one_text = text == owners[(position + self._runs.width - 1) // BLOCK_WORDS]
-            passage, window = np.divmod(np.unique((passage * len(blocks) + window)[in_one_text]), len(blocks))
-            for size in _WINDOW_BLOCKS:
-                of_size = self._window_blocks[passage] == size
-                yield window[of_size], passage[of_size]
-
-    def _directions_of(self, words: np.ndarray) -> np.ndarray:
-        vectors = self._space.embed(words)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-20)
+        blocks, owners = texts.blocks, texts.owners
+        for starts, runs in self._runs:
+            for position, run in runs.find(blocks.ravel()):
+                passage, place = np.divmod(starts[run], PASSAGE_WORDS)
+                text = owners[position // BLOCK_WORDS]
+                window = np.maximum((position - place) // BLOCK_WORDS, np.searchsorted(owners, text))
+                in_one_text = text == owners[(position + runs.width - 1) // BLOCK_WORDS]
+                yield np.divmod(np.unique((passage * len(blocks) + window)[in_one_text]), len(blocks))[::-1]
+
+    def _in_steps(self, candidates: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """Regroup candidates into steps that are worth their cost and have windows of one size."""
+        held = np.zeros((2, 0), np.int64)
+        for found in chain(candidates, [None]):
+            held = held if found is None else np.hstack([held, found])
+            if found is None or held.shape[1] >= 4 * _CANDIDATES_PER_STEP:
+                for size in _WINDOW_BLOCKS:
+                    of_size = held[:, self._window_blocks[held[1]] == size]
+                    for start in range(0, of_size.shape[1], _CANDIDATES_PER_STEP):
+                        yield of_size[:, start : start + _CANDIDATES_PER_STEP]
+                held = held[:, :0]
 
     def _places_in(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
         """Return, by position and candidate, the bits of the places where the passage has the word at that position."""
@@ -163,18 +166,18 @@ class _Search:
         slots = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
         return self._places[slots] * (self._keys[slots] == keys)
 
-    def _overlap_limits(self, passages: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """Return the overlaps by ``marks``. Equal words have equal marks, so no overlap by words is greater."""
+    def _match_limits(self, passages: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Return the matches by ``marks``. Equal words have equal marks, so no match by words is longer."""
         firsts = passages * _MARKS
-        return self._overlaps(passages, (self._marked_places.take(firsts + column) for column in marks.T))
+        return self._matches(passages, (self._marked_places.take(firsts + column) for column in marks.T))
 
-    def _overlaps(self, passages: np.ndarray, places_by_position: Iterable[np.ndarray]) -> np.ndarray:
-        """Return the longest common subsequences, by the bit-vector method of Crochemore et al. (2001)."""
+    def _matches(self, passages: np.ndarray, places_by_position: Iterable[np.ndarray]) -> np.ndarray:
+        """Count the longest common subsequences' words, by the bit-vector method of Crochemore et al. (2001)."""
         unmatched = np.full(len(passages), ~np.uint64(0))
         for places in places_by_position:
             matches = unmatched & places
             unmatched = (unmatched + matches) | (unmatched - matches)
-        return np.bitwise_count(~unmatched) / self._lengths[passages]
+        return np.bitwise_count(~unmatched)
 
     def _has_quotation(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
         """Each step keeps the places at which the passage goes on as the text does for one word more."""
@@ -183,84 +186,51 @@ class _Search:
             starts = starts[:-1] & (starts[1:] >> np.uint64(1))
         return starts.any(axis=0)
 
-    def _has_answer(self, passages: np.ndarray, surroundings: np.ndarray) -> np.ndarray:
-        padded, width = np.pad(surroundings, [(0, 0), (0, PASSAGE_WORDS)]), surroundings.shape[1]
-        starts_here = np.ones(surroundings.shape, bool)
-        for place, expected in enumerate(self._answers[passages].T[:, :, None]):
-            if expected.any():
-                starts_here &= (padded[:, place : place + width] == expected) | (expected == 0)
-        return starts_here.any(axis=1)
-
-    def leaks(self, texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
+    def leaks(self, space: LatentSpace, texts: _Texts) -> Iterator[dict[str, np.ndarray]]:
         """Yield the confirmed windows of ``texts``; ``row`` is the text's number."""
-        words, rules = plain_words(texts), self._rules
-        blocks, block_counts = padded_rows(words.hashes(), words.counts, BLOCK_WORDS)
-        owners, marks = arrays.owners_of(block_counts), blocks.astype(np.uint8).view(np.uint64)
-
-        def words_around(windows: np.ndarray, before: int, after: int, of: np.ndarray = blocks) -> np.ndarray:
-            near = windows[:, None] + np.arange(-before, after)
-            inside = (near >= 0) & (near < len(blocks)) & (owners.take(near, mode="clip") == owners[windows, None])
-            found = of.take(near, axis=0, mode="clip") * inside[:, :, None]
-            return found.reshape(len(windows), (before + after) * of.shape[1])
-
-        for candidates in chain(self._close_windows(blocks, owners), self._sharing_windows(blocks, owners)):
-            for start in range(0, len(candidates[0]), _CANDIDATES_PER_STEP):
-                window, passage = (part[start : start + _CANDIDATES_PER_STEP] for part in candidates)
-                size = self._window_blocks[passage[0]]
-                reach = size // 2 + 1, size + size // 2 + 1
-                limit = self._overlap_limits(passage, words_around(window, *reach, of=marks).view(np.uint8))
-                least_quote = rules.quoted_words / self._lengths[passage]
-                close = limit >= np.minimum(least_quote, min(rules.overlap_with_answer, rules.overlap_alone))
-                window, passage = window[close], passage[close]
-                if not len(window):
-                    continue
-                overlap = self._overlaps(passage, self._places_in(passage, words_around(window, *reach)))
-                context = words_around(window, size, 2 * size + _WINDOW_BLOCKS[-1])
-                has_answer = self._has_answer(passage, context)
-                leak = (overlap >= rules.overlap_alone) | (has_answer & (overlap >= rules.overlap_with_answer))
-                if not leak.all():
-                    leak |= self._has_quotation(passage, context)
-                directions = self._directions_of(words_around(window[leak], 0, size))
-                yield {
-                    "row": owners[window[leak]],
-                    "passage": self._numbers[passage[leak]],
-                    "cosine": np.einsum("ij,ij->i", directions, self._directions[passage[leak]]).astype(float),
-                    "overlap": overlap[leak],
-                    "has_answer": has_answer[leak],
-                }
-
-
-def _searches(passages: pa.Table, space: LatentSpace, rules: LeakRules) -> Iterator[_Search | WholeItemSearch]:
-    if len(cut := passages.filter(pc.invert(passages["whole"]))):
-        yield _Search(cut, space, rules)
-    if len(whole := passages.filter(passages["whole"])):
-        yield WholeItemSearch(whole, rules.min_words)
-
-
-def _search_batches(searches: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = self._of
+        fewest = np.minimum(of["needed_alone"], of["needed_with_further_answer"]).clip(max=self._rules.quoted_words)
+        for window, passage in self._in_steps(chain(self._close_windows(space, texts), self._sharing_windows(texts))):
+            size = self._window_blocks[passage[0]]
+            reach, context = (size // 2 + 1, size + size // 2 + 1), (_WINDOW_BLOCKS[-1], 2 * size + _WINDOW_BLOCKS[-1])
+            close = self._match_limits(passage, texts.marks_around(window, *reach)) >= fewest[passage]
+            window, passage = window[close], passage[close]
+            if not len(window):
+                continue
+            matched = self._matches(passage, self._places_in(passage, texts.words_around(window, *reach)))
+            answers = texts.count_runs(window, context, of["answer_words"][passage], of["answer_hash"][passage])
+            leak = matched >= of["needed_alone"][passage]
+            leak |= (answers > 0) & (matched >= of["needed_with_answer"][passage])
+            leak |= (answers > of["answers_within"][passage]) & (matched >= of["needed_with_further_answer"][passage])
+            if not leak.all():
+                leak[~leak] = self._has_quotation(passage[~leak], texts.words_around(window[~leak], *context))
+            directions = _directions_of(space, texts.words_around(window[leak], 0, size))
+            yield {
+                "row": texts.owners[window[leak]],
+                "passage": of["passage"][passage[leak]],
+                "cosine": np.einsum("ij,ij->i", directions, self._directions[passage[leak]]).astype(float),
+                "overlap": matched[leak] / self._lengths[passage[leak]],
+                "has_answer": answers[leak] > 0,
+            }
+
+
+def _search_batches(space: Broadcast, search: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
-        for search in searches.value:
-            for found in search.leaks(batch["text"]):
-                yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
-
-
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
-    return items.distinct()
+        for found in search.value.leaks(space.value, _Texts(batch["text"])):
+            yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
 
 
-def _screen_whole_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
-    """Return the items to be matched whole, and those that are too slight to be evidence of a leak."""
-    whole = items.mapInArrow(partial(whole_items, rules.min_words), _SOUGHT)
-    words, answer_words = (F.octet_length(column) / 8 for column in ("words", "answer"))
-    telling = (words > 0) & (words + answer_words > 1)
-    return whole.where(telling), whole.where(~telling)
+def _without_passage(items: DataFrame, passages: DataFrame) -> DataFrame:
+    return join_by_key(items.select("item_id").distinct(), passages.select("item_id"), ["item_id"], "left_anti")
 
 
-def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Return the ``item_id`` of each item that is not sought, since its text has no word, or one and no answer."""
-    return _screen_whole_items(_distinct_items(benchmark), rules)[1].select("item_id")
+def unsearched_items(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), svd: SvdSettings = SvdSettings()
+) -> DataFrame:
+    """Return the ``item_id`` of each item that has no word, or whose words and answer are common in ``docs`` anyway."""
+    items = distinct_items(benchmark)
+    space = share(docs.sparkSession, fit_latent_space([docs, items], svd))
+    return _without_passage(items, sought_passages(items, space, rules))
 
 
 @returning_memory()
@@ -273,23 +243,20 @@ def find_leaks(
     Null and empty texts, on either side, match nothing, and repeated rows count once. A warning tells how many
     :func:`unsearched_items` there are.
     """
-    spark, items = docs.sparkSession, _distinct_items(benchmark)
-    whole, unsearched = _screen_whole_items(items, rules)
-    if count := unsearched.count():
-        logger.warning("%d benchmark items are not searched: they have no word, or one word and no answer", count)
-    lines = items.select("item_id", F.explode(F.split("text", "\n")), "answer", F.lit(rules.min_line_words))
-    sought = items.withColumn("min_words", F.lit(rules.min_words)).union(lines)
-    passages = sought.mapInArrow(partial(_cut_items, rules), _SOUGHT).withColumn("whole", F.lit(False))
-    passages = passages.union(whole.withColumn("whole", F.lit(True)))
-    passages = number_rows(passages.distinct(), passages.columns, "passage", start=0)
-    space = fit_latent_space([docs, items], svd)
+    spark, items = docs.sparkSession, distinct_items(benchmark)
+    shared_space = share(spark, space := fit_latent_space([docs, items], svd))
+    passages = sought_passages(items, shared_space, rules)
+    passages = number_rows(passages, passages.columns, "passage", start=0)
+    if count := _without_passage(items, passages).count():
+        logger.warning("%d benchmark items are not searched: they have no word, or are too common to tell", count)
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     windows = [spark.createDataFrame([], _LEAK).limit(0)]
     for first in range(0, passages.count(), rules.passages_per_search):
         some = passages.where(F.col("passage").between(first, first + rules.passages_per_search - 1))
-        searches = share(spark, list(_searches(some.toArrow(), space, rules)))
-        windows.append(texts.mapInArrow(partial(_search_batches, searches), _LEAK))
+        search = share(spark, _Search(some.toArrow(), space, rules))
+        windows.append(store(texts.mapInArrow(partial(_search_batches, shared_space, search), _LEAK), "windows"))
+        search.destroy()
     leaks = reduce(DataFrame.union, windows).join(passages.select("passage", "item_id"), "passage")
     best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
     return leaks.groupBy("key", "item_id").agg(*best)

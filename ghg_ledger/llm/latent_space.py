@@ -29,16 +29,19 @@ _PASSAGES_PER_STEP = 3072
 _RARE_COUNT = 32
 _CELLS_PER_ROW = 1 << 14
 _SPLITS_PER_SUM = 8
-# The first two bytes, in UTF-8, of typographic spaces, dashes and quotation marks; and a no-break space.
-_WIDE_SIGN_STARTS = (b"\xe2\x80", b"\xc2\xa0")
-_WIDE_SIGNS = "[\u00a0\u2000-\u203f]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_SIGNS_BEYOND_ASCII = r"[^[:ascii:]\P{P}]|[^[:ascii:]\P{Z}]"
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Split texts into lower-case words, ignoring punctuation and the kind of white space."""
-    content = arrays.flat_bytes(texts)[0].tobytes()
-    if any(start in content for start in _WIDE_SIGN_STARTS):
-        texts = pc.replace_substring_regex(texts, _WIDE_SIGNS, " ")
+    """Split texts into lower-case words, ignoring punctuation. In a script without spaces, each character is one."""
+    data, bounds = arrays.flat_bytes(texts)
+    # ASCII and the Latin letters, whose UTF-8 begins with C3 to CC, need no pattern.
+    others = np.zeros(len(texts), bool)
+    others[np.searchsorted(bounds, np.flatnonzero((data > 0xCC) | (data == 0xC2)), "right") - 1] = True
+    if others.any():
+        unsigned = pc.replace_substring_regex(texts.filter(others), _SIGNS_BEYOND_ASCII, " ")
+        texts = pc.replace_with_mask(texts, others, pc.replace_substring_regex(unsigned, _UNSPACED, r" \0 "))
     return Words(pc.utf8_lower(texts), punctuation=False)
 
 
@@ -147,12 +150,21 @@ class SvdSettings:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``vectors`` has each term's singular coordinates times its IDF; a passage's vector is the sum of its words'."""
+    """``vectors`` has each term's singular coordinates times its IDF; a passage's vector is the sum of its words'.
 
+    The space keeps nearly all of a common word's length and little of a rare one's, which would make any two passages
+    of one language look close. So each term is also divided by the root of the length that it keeps.
+    """
+
+    passages: int
     idf: np.ndarray
     singular_values: np.ndarray
     vectors: np.ndarray
 
+    def rarity(self, hashes: np.ndarray) -> float:
+        """Return the total IDF of some words, about minus the logarithm of the chance that a passage has them all."""
+        return float(self.idf[term_numbers(hashes, len(self.idf))].sum())
+
     def embed(self, hashes: np.ndarray) -> np.ndarray:
         """Return the vector of each row of word hashes, in which 0 is no word."""
         return sum_rows(self.vectors, term_numbers(hashes, len(self.vectors)) * (hashes != 0))
@@ -208,6 +220,6 @@ def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = S
         sketch, gram = _gram_product(weighted, idf, _project(sketch, _inverse_root(sketch.T @ sketch)[0]))
     sketch = _project(sketch, _inverse_root(gram)[0])
     to_right_vectors, singular_values = _inverse_root(sketch.T @ sketch)
-    sketch *= idf[:, None]
     vectors = np.ascontiguousarray(_project(sketch, to_right_vectors[:, : settings.rank]))
-    return LatentSpace(idf, singular_values[: settings.rank], vectors)
+    vectors *= (idf / np.einsum("ij,ij->i", vectors, vectors).clip(min=1e-20) ** 0.25)[:, None]
+    return LatentSpace(int(frequencies[0]), idf, singular_values[: settings.rank], vectors)

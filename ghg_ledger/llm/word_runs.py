@@ -38,3 +38,25 @@ class RunIndex:
         counts = np.searchsorted(self._hashes, hashes[positions], "right") - firsts
         for some in arrays.slabs(counts, _MATCHES_PER_STEP):
             yield np.repeat(positions[some], counts[some]), self._runs[arrays.ranges(firsts[some], counts[some])]
+
+
+def _powers(count: int) -> np.ndarray:
+    return np.cumulative_prod(np.full(count, arrays.GOLDEN))
+
+
+def whole_run_hash(words: np.ndarray) -> np.uint64:
+    """Hash a run of any number of word hashes for :class:`RunningHashes`."""
+    return (words * _powers(len(words))).sum()
+
+
+class RunningHashes:
+    """Tells in constant time whether a run of any length stands at a position of ``words``."""
+
+    def __init__(self, words: np.ndarray):
+        self._powers = np.append(np.uint64(1), _powers(len(words)))
+        self._sums = np.cumulative_sum(words * self._powers[1:], include_initial=True)
+
+    def match(self, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Compare the runs at ``starts`` with their :func:`whole_run_hash`; they must lie inside the words."""
+        found = self._sums.take(starts + lengths, mode="clip") - self._sums.take(starts, mode="clip")
+        return found == hashes * self._powers.take(starts, mode="clip")

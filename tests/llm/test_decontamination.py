@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ghg_ledger.llm import decontamination, latent_space
@@ -11,7 +12,7 @@ from ghg_ledger.llm.decontamination import LeakRules, contamination_report, drop
 from ghg_ledger.llm.queries import benchmark_contamination
 from ghg_ledger.sources.tables import literal_rows
 from tests.llm.corpus import documents, in_order, odd_rows, prose, reword
-from tests.support import rows_of
+from tests.support import rows_of, sample_extract
 
 SMALL_SPACE = latent_space.SvdSettings(terms=2048, rank=56)
 
@@ -124,7 +125,7 @@ def test_a_quotation_is_found_wherever_a_long_item_is_cut(spark):
     assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == expected
 
 
-def test_short_and_unspaced_items_are_matched_whole_and_unsearched_ones_are_reported(spark, caplog):
+def test_short_items_count_by_their_rarity_or_their_answer_and_unsearched_ones_are_reported(spark, caplog):
     # These questions and answers are made up for the test.
     question, unspaced = "Which river runs through old Tarimo town?", "タリモの町を流れる川の名前は何ですか"
     items = [(1, question, "the Lusa"), (2, "Name three moons of Kedo", None), (3, f"{unspaced}？", "ルサ川")]
@@ -132,14 +133,48 @@ def test_short_and_unspaced_items_are_matched_whole_and_unsearched_ones_are_repo
     leaking = [
         (1, f"Quiz: {question.upper()} Answer: The Lusa."), (2, "Now name three moons\nof Kedo, please"),
         (3, f"次の問題{unspaced}と聞かれた"), (4, "Red, or blue? Red."), (5, "Dónde nace: en Viorun"),
+        (6, question),
     ]
-    clean = [question, "the Lusa", "name three moons", "of Kedo", "rename three moons of Kedo", "Red or blue?", "a"]
+    clean = ["the Lusa", "name three moons", "of Kedo", "rename three moons of Kedo", "Red or blue?", "a"]
     docs = documents(spark, [*leaking, *enumerate([*clean, unspaced[:9], None], 10)])
     benchmark = literal_rows(spark, items, "item_id long, text string, answer string")
     report = contamination_report(docs, benchmark, svd=SMALL_SPACE)
-    assert rows_of(report.where("contaminated")) == [(item, True, [item], 1.0) for item in range(1, 6)]
+    expected = [(doc_id, True, [item], 1.0) for doc_id, item in enumerate([1, 2, 3, 4, 5, 1], 1)]
+    assert rows_of(report.where("contaminated")) == expected
     assert "2 benchmark items are not searched" in caplog.text
-    assert rows_of(decontamination.unsearched_items(benchmark)) == [(6,), (7,)]
+    assert rows_of(decontamination.unsearched_items(docs, benchmark, svd=SMALL_SPACE)) == [(6,), (7,)]
+
+
+def test_whole_long_answers_and_altered_unspaced_items_are_leaks_and_common_words_are_not(spark, caplog):
+    random = Random(12)
+    question, answer = prose(random, 30), prose(random, 100)
+    paraphrase, unspaced = reword(random, question, 11), "".join(map(chr, random.sample(range(0x4E00, 0x5E00), 200)))
+    altered = "".join("。" if place % 7 == 3 else sign for place, sign in enumerate(unspaced[:120]))
+    items = [(1, question, answer), (2, unspaced[:120], None), (3, "of the", None)]
+    leaking = [f"{paraphrase} {answer}", f"{answer} {paraphrase}"]
+    leaking += [unspaced[:60] + unspaced[61:], unspaced[5:115], altered]
+    clean = [paraphrase, f"{paraphrase} {reword(random, answer, 1)}", unspaced[120:]]
+    clean += [f"{prose(random, 40)} of the {prose(random, 40)}" for _ in range(50)]
+    benchmark = literal_rows(spark, items, "item_id long, text string, answer string")
+    # Here an answer is not sought by itself, so that only the check of the whole answer can confirm the paraphrase.
+    rules = LeakRules(min_line_words=1000)
+    report = contamination_report(documents(spark, list(enumerate(leaking + clean))), benchmark, rules, SMALL_SPACE)
+    assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == list(enumerate([[1], [1], [2], [2], [2]]))
+    assert "1 benchmark items are not searched" in caplog.text
+
+
+def test_the_latent_space_alone_finds_nine_in_ten_reworded_items_of_a_large_benchmark(spark):
+    random, corpus = Random(13), pq.read_table(f"{sample_extract('sf0.1')}/documents.parquet")["text"].to_pylist()
+    texts = [words for words in map(str.split, corpus) if len(words) >= 80 and len(set(words[:80])) >= 40]
+    items = [words[8 : random.randrange(23, 72)] for words in texts[:2000]]
+    rows = []
+    for number, (item, host) in enumerate(zip(items[:500], texts[2000:], strict=False)):
+        reworded = reword(random, " ".join(item), len(item) // 5)
+        rows.append((number, " ".join([*host[: number % 70], reworded, *host[number % 70 :]])))
+        assert common_subsequence(item, rows[-1][1].split()[:140]) >= 0.8 * len(item)
+    benchmark = literal_rows(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    report = contamination_report(documents(spark, rows), benchmark, LeakRules(run_words=0))
+    assert report.where("array_contains(item_ids, doc_id)").count() >= 0.9 * len(rows)
 
 
 def test_an_empty_benchmark_leaks_nowhere(spark):
