@@ -4,12 +4,12 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,11 @@ _HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
 _LONGEST_NAME = 200
 
 
+@lru_cache(maxsize=16)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 class Folder:
     """A path on the cluster's Hadoop file system, which need not exist yet."""
 
@@ -33,7 +38,7 @@ class Folder:
 
     @cached_property
     def _location(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:
@@ -56,7 +61,9 @@ class Folder:
         return self._system.exists(self._location)
 
     def create(self) -> "Folder":
-        self._system.mkdirs(self._location)
+        # Hadoop would set the permissions of an existing folder again, which can cost it a new process.
+        if not self.exists():
+            self._system.mkdirs(self._location)
         return self
 
     def names(self, prefix: str = "") -> list[str]:
@@ -64,9 +71,9 @@ class Folder:
         if not self.exists():
             return []
         # The paths come back as one text, since a call into the JVM per entry would cost more than the listing.
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
-        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        entries = self._system.listStatus(self._location)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (posixpath.basename(path) for path in listed.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
@@ -101,9 +108,13 @@ def _scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = arrow_location(folder_uri)
     for batch in batches:
-        for row, path in enumerate(batch["ruta"].to_pylist()):
-            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
-                yield batch[row : row + 1].append_column("contenido", pa.array([file.read()], pa.binary()))
+        for row, (path, size) in enumerate(zip(batch["ruta"].to_pylist(), batch["bytes"].to_pylist(), strict=True)):
+            content = b""
+            # A file that was listed empty and has grown since is one for Spark's own source.
+            if size:
+                with system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                    content = file.read()
+            yield batch[row : row + 1].drop_columns("bytes").append_column("contenido", pa.array([content]))
 
 
 def is_hidden(path: Column) -> Column:
@@ -138,9 +149,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return spark.range(1, numPartitions=1).mapInArrow(walk, LISTING_SCHEMA)
 
 
-def passed_over(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """List ``ruta`` and ``modificado_en`` of the files that Spark's file sources skip: empty and hidden ones."""
-    return list_files(spark, folder, pattern).filter((F.col("bytes") == 0) | is_hidden(F.col("ruta"))).drop("bytes")
+def passed_over(listed: DataFrame) -> DataFrame:
+    """Return the listed files that Spark's file sources skip: empty and hidden ones."""
+    return listed.filter((F.col("bytes") == 0) | is_hidden(F.col("ruta")))
+
+
+def with_passed_over(scanned: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+    """Complete the files that Spark has ``scanned`` in ``folder`` by having executors open the other listed ones."""
+    read = partial(_read_batches, Folder(scanned.sparkSession, folder).uri)
+    return scanned.filter(~is_hidden(F.col("ruta"))).union(passed_over(listed).mapInArrow(read, scanned.schema))
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -148,9 +165,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
     That includes empty files and paths with a part that starts with ``.`` or ``_``, which executors open themselves.
     """
-    scanned, skipped = _scan_files(spark, folder, pattern), passed_over(spark, folder, pattern)
-    opened = skipped.mapInArrow(partial(_read_batches, Folder(spark, folder).uri), scanned.schema)
-    return scanned.filter(~is_hidden(F.col("ruta"))).union(opened)
+    return with_passed_over(_scan_files(spark, folder, pattern), list_files(spark, folder, pattern), folder)
 
 
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

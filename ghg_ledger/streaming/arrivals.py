@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ghg_ledger.sources.folders import FILE_SCHEMA, as_files, passed_over
+from ghg_ledger.sources.folders import FILE_SCHEMA, as_files, list_files, passed_over, with_passed_over
+from ghg_ledger.streaming.folder_source import watch_arrivals
 
 logger = logging.getLogger(__name__)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000, journal: str | None = None
+) -> DataFrame:
     """Stream the files that arrive under ``folder``, as ``ruta``, ``modificado_en`` and ``contenido``.
 
-    This stream cannot see empty or hidden files, and logs those that are there when it is set up.
-    :func:`ghg_ledger.streaming.sector_inbox.watch_arrivals` names every file whenever it comes.
+    With a ``journal``, a folder that is kept with the stream's checkpoint, that includes empty and hidden files.
+    Without one they are passed over, and those that are there at the start are logged.
     """
-    for path, _ in passed_over(spark, folder).toLocalIterator():
-        logger.warning("the stream on %s passes over the empty or hidden file %s", folder, path)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder), folder)
+    files = as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder), folder)
+    if journal:
+        return with_passed_over(files, watch_arrivals(spark, folder, journal), folder)
+    for file in passed_over(list_files(spark, folder)).toLocalIterator():
+        logger.warning("the stream on %s passes over the empty or hidden file %s", folder, file.ruta)
+    return files
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:

@@ -61,6 +61,17 @@ def test_a_watched_folder_stages_each_workbook_once(spark, tmp_path):
     assert rows_of(result) == [("cut.xlsx", False, 0, 0), ("first one.xlsx", True, 2, 1), ("second.xlsx", True, 2, 1)]
 
 
+def test_with_a_journal_a_watched_folder_also_gives_empty_and_hidden_files_that_come_later(spark, tmp_path):
+    folder, content = tmp_path / "inbox", workbook({"Datos_Actividad": sheet_xml(["anho"], [2000])})
+    folder.mkdir()
+    for files in ({"a.xlsx": content}, {"_b.xlsx": content, "c.xlsx": content, "empty.xlsx": b""}):
+        for name, data in files.items():
+            (folder / name).write_bytes(data)
+        arrivals = watch_folder(spark, str(folder), journal=str(tmp_path / "journal"))
+        result = rows_of(jobs.WorkbookInbox(spark, str(tmp_path / "job")).catch_up(arrivals), "ruta", "aceptadas")
+    assert result == [("_b.xlsx", 1), ("a.xlsx", 1), ("c.xlsx", 1), ("empty.xlsx", 0)]
+
+
 def test_a_late_document_never_overwrites_and_rejects_are_kept_apart(spark, tmp_path):
     job = jobs.CurrentValues(spark, str(tmp_path), table_of(spark, "dim_variables_etf", [{"variable_uid": uid(1)}]))
     early = [{"id": 9, "contenido": document(element(uid(1), 1990, None))}, {"id": 8, "contenido": document()}]
