@@ -12,15 +12,24 @@ from ghg_ledger.operators.keyed import join_by_key
 
 # monotonically_increasing_id keeps the place within a partition in this many low bits.
 _PLACE_BITS = 33
+# Up to this many rows, sorting them in one task is quicker than the jobs that spread a sort.
+_ROWS_PER_TASK = 250_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], column: str, start: int = 1, at_most: int | None = None
+) -> DataFrame:
     """Set ``column`` to ``start``, ``start + 1``, ... in ``order``, which should have no ties.
 
     The rows are range-sorted and pinned, so a lost executor cannot change their numbers. Only one
     count per partition is collected, to shift that partition's local numbers. The sort samples its
-    input first: pin ``rows`` beforehand if they are costly to compute.
+    input first: pin ``rows`` beforehand if they are costly to compute. Rows that are known to be few,
+    ``at_most`` some number, get the same numbers without any job of their own.
     """
+    if at_most is not None and at_most <= _ROWS_PER_TASK:
+        # Spark warns of a window without a key, however few its rows.
+        together = Window.partitionBy(F.hash(*order) % 1).orderBy(*order)
+        return rows.withColumn(column, F.row_number().over(together).cast("bigint") + (start - 1))
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = pin(ranged.withColumn("_slot", F.monotonically_increasing_id()))
     block = F.shiftright("_slot", _PLACE_BITS).cast("int")

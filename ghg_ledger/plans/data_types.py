@@ -40,7 +40,8 @@ def set_data_types(warehouse: Warehouse, types: Sequence[DataType] = USUAL_DATA_
         raise ValueError(f"data types are listed more than once: {', '.join(map(str, repeated))}")
     listed = literal_rows(warehouse.spark, types, DATA_TYPE_DDL)
     staying = warehouse.read(DATA_TYPES).join(listed, "codigo", "left_semi")
-    warehouse.replace(DATA_TYPES, upsert(staying, listed, ["codigo"], "tipo_dato_id", warehouse.next_id(DATA_TYPES)))
+    next_id = warehouse.next_id(DATA_TYPES)
+    warehouse.replace(DATA_TYPES, upsert(staying, listed, ["codigo"], "tipo_dato_id", next_id, len(types)))
 
 
 def check_units(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,9 @@ and an element has ``variable_uid``, ``year``, ``type``, ``value`` and an option
 """
 
 import json
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,15 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, "*.json").selectExpr("ruta AS archivo_origen", "string(contenido) AS contenido")
 
 
+@lru_cache(maxsize=1)
+def _parsed_content(_: SparkContext) -> Column:
+    """Building this expression takes some 700 calls into the JVM, so it is kept for as long as that is in use."""
+    return once(parse_json(keep_digits(F.col("contenido"), "value"), _LAYOUT))
+
+
 def parse_parts(texts: DataFrame) -> DataFrame:
     """Parse ``contenido`` and add whether it is a ``valid`` JSON object, its version fields and its ``elementos``."""
-    parsed = texts.withColumn("document", once(parse_json(keep_digits(F.col("contenido"), "value"), _LAYOUT)))
+    parsed = texts.withColumn("document", _parsed_content(texts.sparkSession.sparkContext))
     versions = {key: json_string(F.col(f"document.version.{key}")) for key in VERSION_FIELDS}
     parts = {"valid": F.isnotnull("document"), **versions, "elementos": F.col("document.data.values")}
     return parsed.withColumns(parts).drop("document")

@@ -94,7 +94,7 @@ def _tables(random):
             es_editable=_FLAGS,
             nke_permitido=_FLAGS,
         )
-        + keyed(["variable_uid"], [[uid(31)], [uid(32)]], **emissions),
+        + keyed(["variable_uid", "codigo_ipcc"], [[uid(31), "4.A.1.."], [uid(32), "4..B"]], **emissions),
         "raw_catalogo": draw(
             120,
             archivo=["a", "b"],

@@ -19,6 +19,7 @@ def test_numbers_have_no_gaps_across_partitions_and_a_hot_group_is_spread(spark)
         numbered = number_rows(rows, ["k", "id"], "n", start=2**40)
         assert [n for *_, n in rows_of(numbered)] == list(range(2**40, 2**40 + 3000))
         assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) < 1000
+        assert rows_of(number_rows(rows, ["k", "id"], "n", start=2**40, at_most=3000)) == rows_of(numbered)
 
 
 def test_numbering_no_rows(spark):
