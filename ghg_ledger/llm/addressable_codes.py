@@ -8,9 +8,12 @@ The bytes are little-endian 64-bit words: the number of levels; the chunk width
 level its packed chunks and, except on the last, its bitmap and directory.
 """
 
+import copy
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 _WORD = np.dtype("<u8")
 # The directory has two words per 512 marks: the marks before them, and 9 bits for those before each of their words.
@@ -73,6 +76,33 @@ def encode(values: np.ndarray, widths: list[int] | None = None) -> bytes:
     return np.concatenate([np.array(header, _WORD), *body], dtype=_WORD).tobytes()
 
 
+class FileWords:
+    """The words of a file that cannot be mapped into memory. A page is fetched when a word on it is first read."""
+
+    def __init__(self, file: pa.NativeFile, page_words: int = 1 << 13):
+        self._file, self._page_words, self._places = file, page_words, range(file.size() // _WORD.itemsize)
+        self._words, self._fetched = np.zeros(len(self), _WORD), np.zeros(len(self) // page_words + 1, bool)
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def __getitem__(self, places: slice | np.ndarray) -> "FileWords | np.ndarray":
+        if not isinstance(places, slice):
+            return self.take(places)
+        section = copy.copy(self)
+        section._places = self._places[places]
+        return section
+
+    def take(self, places: np.ndarray | int, mode: str = "raise") -> np.ndarray:
+        places = self._places.start + (np.clip(places, 0, len(self) - 1) if mode == "clip" else places)
+        pages = np.atleast_1d(places) // self._page_words
+        for page in np.unique(pages[~self._fetched[pages]]).tolist():
+            words = self._words[page * self._page_words : (page + 1) * self._page_words]
+            words[:] = np.frombuffer(self._file.read_at(words.nbytes, page * self._page_words * _WORD.itemsize), _WORD)
+            self._fetched[page] = True
+        return self._words[places]
+
+
 @dataclass(frozen=True)
 class _Level:
     width: int
@@ -101,10 +131,10 @@ class _Level:
 class AddressableCodes:
     """A view of encoded bytes, such as a memory-mapped file. A read touches a few words per level and no others."""
 
-    def __init__(self, buffer: bytes | memoryview):
-        words = np.frombuffer(buffer, _WORD)
-        header_end = 1 + 2 * int(words[0])
-        shapes, words = words[1:header_end].reshape(-1, 2).tolist(), words[header_end:]
+    def __init__(self, buffer: bytes | memoryview | FileWords):
+        words = buffer if isinstance(buffer, FileWords) else np.frombuffer(buffer, _WORD)
+        header_end = 1 + 2 * int(words.take(0))
+        shapes, words = words.take(np.arange(1, header_end)).reshape(-1, 2).tolist(), words[header_end:]
         self._length = shapes[0][1]
         self._levels = []
         for level, (width, count) in enumerate(shapes, 1):
@@ -112,7 +142,7 @@ class AddressableCodes:
             sizes = [_word_count(count * width), entries * _WORDS_PER_ENTRY, entries * 2]
             if len(words) < sum(sizes):
                 raise ValueError("the codes are cut short")
-            *sections, words = np.split(words, np.cumsum(sizes))
+            *sections, words = (words[start:stop] for start, stop in pairwise([0, *accumulate(sizes), len(words)]))
             self._levels.append(_Level(width, *sections))
 
     def __len__(self) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ghg_ledger.llm import addressable_codes, arrays
-from ghg_ledger.llm.addressable_codes import AddressableCodes
+from ghg_ledger.llm.addressable_codes import AddressableCodes, FileWords
 from ghg_ledger.llm.batches import bounded, limit_transfers, share
 from ghg_ledger.llm.frames import store, whole_text
 from ghg_ledger.llm.segments import SegmentMemo, byte_pairs, look_up_pairs
@@ -78,10 +78,11 @@ class ByteLevelEncoder:
 
 
 def open_token_file(uri: str) -> AddressableCodes:
-    """Open one file of ids. A local one is memory-mapped, so that only the pages asked for are read."""
+    """Open one file of ids so that only the pages asked for are read: mapped if it is local, else by byte ranges."""
     system, path = arrow_location(uri)
-    opened = pa.memory_map(path) if isinstance(system, pyarrow.fs.LocalFileSystem) else system.open_input_file(path)
-    with opened as file:
+    if not isinstance(system, pyarrow.fs.LocalFileSystem):
+        return AddressableCodes(FileWords(system.open_input_file(path)))
+    with pa.memory_map(path) as file:
         return AddressableCodes(file.read_buffer())
 
 

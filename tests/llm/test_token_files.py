@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ghg_ledger.llm import token_files
-from ghg_ledger.llm.addressable_codes import AddressableCodes, encode
+from ghg_ledger.llm.addressable_codes import AddressableCodes, FileWords, encode
 from ghg_ledger.llm.frames import tokenizer_file
 from ghg_ledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from ghg_ledger.llm.segments import SegmentMemo
@@ -83,3 +83,17 @@ def test_an_empty_table_gives_an_empty_index_that_is_not_overwritten(spark, tmp_
     assert rows_of(token_files.read_token_files(spark, str(tmp_path))) == []
     with pytest.raises(FileExistsError):
         token_files.write_token_files(*arguments)
+
+
+def test_a_file_that_cannot_be_mapped_is_read_only_where_it_is_asked():
+    class CountingFile(pa.BufferReader):
+        def read_at(self, size, offset):
+            fetched.append(size)
+            return super().read_at(size, offset)
+
+    values, fetched = np.random.default_rng(1).zipf(1.3, 200_000).astype(np.uint64) % 50_000, []
+    content = encode(values)
+    codes = AddressableCodes(FileWords(CountingFile(content), page_words=64))
+    assert codes[int(values.argmax())] == values.max()
+    assert sum(fetched) < len(content) / 20
+    assert codes.take(np.arange(len(values))).tolist() == values.tolist()
