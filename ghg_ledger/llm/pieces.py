@@ -167,7 +167,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``ids`` and the ``decoded`` text for each row of ``docs``.
 
     Every row gives one, whatever its id and however often it is repeated. Other columns are ignored. ``decoded``
-    differs from the text only where that is null or holds the space mark U+2581.
+    differs from the text only where that is null or holds the space mark U+2581. An empty table gives no rows.
     """
     coded = docs.select("doc_id", PieceCodec(docs.sparkSession, model_path).round_trip(F.col("text")).alias("coded"))
     return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.*")

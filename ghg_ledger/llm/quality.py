@@ -186,11 +186,17 @@ def train_quality_model(
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` and ``predicted`` (1 from a score of 0.5) to every row, replacing columns of those names."""
+    """Add ``score`` and ``predicted`` (1 from a score of 0.5) to every row, replacing columns of those names.
+
+    A score depends on the text alone, so repeated rows get the same one. An empty table gives no rows.
+    """
     scored = docs.withColumn("score", model.score(docs.sparkSession, F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Keep the rows, with all their columns, whose text scores 0.5 or more."""
+    """Keep the rows, with all their columns, whose text scores 0.5 or more.
+
+    Repeated rows all stay or all go, and an empty table gives no rows.
+    """
     return docs.where(model.score(docs.sparkSession, F.col("text")) >= 0.5)

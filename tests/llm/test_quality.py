@@ -34,6 +34,24 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-3)
 
 
+def test_the_model_is_that_of_a_dense_fit_by_projected_gradient():
+    random = Random(3)
+    texts = pa.array([prose(random, 12) + " BUY NOW!!!" * random.randrange(3) * (n % 2) for n in range(40)])
+    is_good, features = np.arange(40) % 2 == 0, quality.indicators(texts)
+    used = np.unique(features.flatten())
+    present = np.array([np.isin(used, numbers) for numbers in features.to_pylist()])
+    dense = present * np.log((present[is_good].sum(axis=0) + 1) / (present[~is_good].sum(axis=0) + 1))
+    model = quality.fit(features, is_good, quality.Training(tolerance=1e-6, max_epochs=5000))
+    for family in (used < len(model.weights) / 2, used >= len(model.weights) / 2):
+        dense[:, family] /= np.linalg.norm(dense[:, family], axis=1, keepdims=True).clip(min=1e-9)
+    dense = np.column_stack([dense, np.ones(40)])
+    signed, duals = dense * np.where(is_good, 1, -1)[:, None], np.zeros(40)
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        duals = (duals + (1 - gram @ duals) / np.trace(gram)).clip(0, 1)
+    assert model.scores(texts).to_numpy() == pytest.approx((1 + np.tanh(dense @ (duals @ signed))) / 2, abs=1e-3)
+
+
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = [*ODD_TEXTS, "same", "same same", "same"]
     alone = [quality.indicators(pa.array([text], pa.string()))[0].as_py() for text in texts]

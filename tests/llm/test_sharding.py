@@ -1,13 +1,30 @@
+import math
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ghg_ledger.llm.sharding import assign_shards, moved_records, rendezvous_shard, write_shards
 from tests.llm.corpus import documents, odd_rows
 from tests.support import rows_of
 
 
+def plain_rendezvous(key, weights):
+    # Spark hashes from the seed 42, passes each column's hash on as the next seed, and skips nulls.
+    key_hash = 42 if key is None else xxh64_intdigest(str(key).encode(), 42)
+    seed = xxh64_intdigest(struct.pack("<Q", key_hash), 42)
+    draws = [((xxh64_intdigest(struct.pack("<i", shard), seed) >> 12) + 0.5) / 2**52 for shard in range(len(weights))]
+    return min((-math.log(draws[shard]) / weight, shard) for shard, weight in enumerate(weights) if weight)[1]
+
+
+def test_every_key_goes_where_plain_python_sends_it(spark):
+    keys, weights = [None, *range(-300, 300), 2**62], [1, 0, 2.5, 1, 4]
+    placed = documents(spark, [(key, "") for key in keys]).select("doc_id", rendezvous_shard(F.col("doc_id"), weights))
+    assert rows_of(placed.toDF("key", "shard")) == [(key, plain_rendezvous(key, weights)) for key in keys]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     shards = spark.range(20_000).groupBy(rendezvous_shard(F.col("id"), [1, 0, 3, 4]).alias("shard"))
     assert dict(rows_of(shards.count())) == pytest.approx({0: 2500, 2: 7500, 3: 10_000}, rel=0.06)
