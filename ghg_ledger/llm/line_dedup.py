@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghg_ledger.execution import scratch_folder
+from ghg_ledger.execution import once, scratch_folder
 from ghg_ledger.llm.frames import document_key, store
 from ghg_ledger.session import setting
 from ghg_ledger.sources.folders import Folder
@@ -183,12 +183,19 @@ def repeated_line_report(docs: DataFrame, min_chars: int = MIN_LINE_CHARS, batch
     return _clean_corpus(docs, min_chars, batches).select("row.doc_id", "n_lines", "n_dropped", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS, batches: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_LINE_CHARS, batches: int = 3, keep_emptied: bool = True
+) -> DataFrame:
     """Return every row and column of ``docs``, with each repeated line left only in the smallest ``doc_id``.
 
     Lines end at a line feed. They are compared with ASCII white space stripped and A-Z lower-cased, and count from
     ``min_chars`` code points. The document that keeps a line keeps all its copies of it. Rows that share an id are
     one document, and so are those with a null id, which comes last. A null text is one empty line and stays null;
-    a text that loses all its lines becomes empty. An empty table gives no rows.
+    a text that loses all its lines becomes empty. Without ``keep_emptied``, a row goes if it loses lines and has only
+    white space left. An empty table gives no rows.
     """
-    return _as_documents(_clean_corpus(docs, min_chars, batches))
+    cleaned = _clean_corpus(docs, min_chars, batches)
+    if not keep_emptied:
+        has_content = (F.col("n_dropped") == 0) | (F.btrim("text", F.lit(_BLANKS)) != "")
+        cleaned = cleaned.withColumn("text", once(F.col("text"))).where(has_content)
+    return _as_documents(cleaned)

@@ -109,11 +109,16 @@ def hamming_links(
     return link_within_groups(members, partial(_signatures_within, distance), block_size)
 
 
-def _components(docs: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize) -> DataFrame:
-    """Return ``doc_id``, ``digest``, ``n_shingles``, ``root`` and ``component_id`` for each row."""
+def _components(
+    docs: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize, ids: DataFrame | None = None
+) -> DataFrame:
+    """Return ``doc_id``, ``digest``, ``n_shingles``, ``root`` and ``component_id`` of all rows or those of ``ids``."""
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
     sketch = minhash_sketch(F.col("text"), similarity.shingle_words, index)
     sketches = store(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"), "minhash")
+    if ids is not None:
+        # Choosing among sketches instead of texts spares the texts a shuffle.
+        sketches = store(sketches.join(never_broadcast(ids), "doc_id", "left_semi"), "minhash")
     # Exact copies, however many, are one node.
     distinct = keep_first(sketches.where("n_shingles > 0"), ["digest"], "doc_id")
     nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "signature"), "nodes")
@@ -146,16 +151,29 @@ def near_duplicate_components(
     return components.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
+def _former_copies(
+    docs: DataFrame, originals: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize
+) -> DataFrame:
+    """Return the ids in ``docs`` all of whose ``originals`` reach the original of a smaller id in ``docs``."""
+    components = _components(originals, similarity, index, block_size, docs.select("doc_id"))
+    reached = components.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+    return store(reached.where("component_id < doc_id").select("doc_id"), "former-copies")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     index: HammingIndex = HammingIndex(),
     block_size: BlockSize = BlockSize(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each component of :func:`near_duplicate_components`, with all its columns.
 
     It is the row with the smallest ``doc_id``; of several such rows, even identical ones, one stays. Rows without
     words all stay.
+
+    ``originals`` may have the texts of the same ids before something, such as the removal of shared lines, made
+    copies unlike. Rows that were near duplicates of a smaller id then go too; those without an original do not.
     """
     linked = _components(docs, similarity, index, block_size).where("root IS NOT NULL")
     keys = linked.groupBy("root", F.struct("doc_id", "digest").alias("key")).count()
@@ -168,4 +186,7 @@ def drop_near_duplicates(
     survivors = rows.join(broadcast_if_few(verdicts), "key", "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
         survivors = survivors.union(keep_first(rows.join(repeated, "key", "left_semi"), ["key"], F.to_json("row")))
+    if originals is not None:
+        former = _former_copies(docs, originals, similarity, index, block_size)
+        survivors = survivors.join(broadcast_if_few(former), F.col("key.doc_id") == former["doc_id"], "left_anti")
     return survivors.select("row.*")
