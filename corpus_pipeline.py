@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter by quality, remove repeats and benchmark leaks, then encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--work FOLDER]
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS OUTPUT [--work FOLDER]
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, extra ones included. An empty table passes
@@ -34,8 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document and recount ``n_chars``. All rows stay, emptied or not."""
-    cleaned = drop_repeated_lines(docs)
+    """Leave each repeated line only in its first document and recount ``n_chars``. Rows that this empties go."""
+    cleaned = drop_repeated_lines(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return cleaned
     recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -43,8 +43,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles are 80% alike, and all rows without words."""
-    return drop_near_duplicates(docs)
+    """Keep one row of each group whose five-word shingles are 80% alike, and all rows without words.
+
+    Line removal leaves only scraps of a near copy, so rows are compared both as they are and as the folder has them.
+    """
+    return drop_near_duplicates(docs, originals=spread(read_table(spark, sf_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
