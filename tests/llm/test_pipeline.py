@@ -19,24 +19,34 @@ def stage_outputs(spark, docs, corpus):
         yield (docs := store(stage(spark, docs, corpus), name))
 
 
-def test_each_stage_removes_what_it_should_from_what_it_was_given(spark):
+def test_each_stage_removes_what_it_should_from_what_it_was_given(spark, tmp_path):
     corpus = sample_extract("sf0.001")
     duck = connect(corpus)
     junk = {doc_id for (doc_id,) in duck.sql("SELECT doc_id FROM labels WHERE quality = 0").fetchall()}
     good = dict(duck.sql("SELECT doc_id, text FROM documents JOIN labels USING (doc_id) WHERE quality = 1").fetchall())
     items = [text for (text,) in duck.sql("SELECT text FROM benchmark").fetchall()]
-    # Made up for the test: two near copies that share no whole line, and a leak.
+    # Made up for the test: near copies that share no whole line or all but one, an exact copy, and a leak.
     words = max(good.values(), key=len).split()
     original, host = " ".join(words[::-2][:300]), " ".join(words[::3][:200])
     leak = " ".join([host, *items[0].split()])
     planted = [(5001, original), (5002, reword(Random(14), original, 2)), (5003, leak)]
+    page = "\n".join(" ".join(words[::-3][at : at + 20]) for at in range(0, 200, 20))
+    planted += [(5004, page), (5005, f"{page} indeed"), (5006, page)]
     docs = read_table(spark, corpus, "documents").unionByName(documents(spark, planted + odd_rows()), True)
+    for name in ("documents", "labels", "benchmark"):
+        rows = docs if name == "documents" else read_table(spark, corpus, name)
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    *outputs, encoded = stage_outputs(spark, docs, corpus)
+    *outputs, encoded = stage_outputs(spark, docs, str(tmp_path))
     assert all(output.dtypes == docs.dtypes for output in outputs)
     scored, shortened, distinct, clean = (dict(rows_of(output, "doc_id", "text")) for output in outputs)
     assert len(junk & scored.keys()) <= 0.2 * len(junk)
-    assert good.keys() <= scored.keys() == shortened.keys()
+    assert good.keys() <= scored.keys() >= shortened.keys()
+    kept_lines = {line.strip().lower() for text in shortened.values() for line in (text or "").split("\n")} | {""}
+    assert all(line.strip().lower() in kept_lines for n in scored.keys() - shortened for line in scored[n].split("\n"))
+    assert [[doc_id in stage for stage in (scored, shortened, distinct)] for doc_id in (5004, 5005, 5006)] == [
+        [True, True, True], [True, True, False], [True, False, False],
+    ]
     lines = Counter(line for text in shortened.values() for line in set((text or "").split("\n")))
     assert all(count == 1 for line, count in lines.items() if len(line.strip()) >= 10)
     assert outputs[1].where("n_chars != length(text)").isEmpty()
@@ -48,6 +58,7 @@ def test_each_stage_removes_what_it_should_from_what_it_was_given(spark):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     texts = [text or "" for (text,) in rows_of(outputs[-1], "text")]
     assert [ids for (ids,) in rows_of(encoded, "ids")] == sorted(library.encode(texts))
+    assert all(not scored[doc_id] for doc_id, count in rows_of(encoded, "doc_id", "n_tokens") if doc_id and not count)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir, tmp_path):
