@@ -1,13 +1,13 @@
 """Cutting each slice of a large table into buckets by key, so that a small change reads and rewrites little."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.schemas import Field
 from ghg_ledger.sources.folders import Folder
-from ghg_ledger.warehouse.folder_tables import SlicedTable
+from ghg_ledger.warehouse.folder_tables import Slice, SlicedTable
 
 BUCKET = "cubo"
 
@@ -17,6 +17,8 @@ _SETTING = "buckets-"
 class BucketedTable(SlicedTable):
     """A sliced table that can have the hash of ``key`` as a last level of folders; it starts without.
 
+    A slice that is named without a bucket means all its buckets.
+
     An empty folder ``buckets-<n>-<generation>-<count>`` says how many buckets there are from a generation on.
     """
 
@@ -41,6 +43,17 @@ class BucketedTable(SlicedTable):
         if since:
             self.replace(self.read(), since)
 
+    def paths(self, only: Collection[Slice] | None = None) -> list[str]:
+        return super().paths(only and self._with_buckets(only))
+
+    def replace_slices(self, slices: Collection[Slice], rows: DataFrame, load: str | None = None) -> None:
+        super().replace_slices(self._with_buckets(slices), rows, load)
+
+    def _with_buckets(self, slices: Collection[Slice]) -> set[Slice]:
+        levels, buckets = len(self.sliced_by), range(self.buckets())
+        whole = {values for values in slices if len(values) < levels}
+        return {*slices} - whole | {(*values, bucket) for values in whole for bucket in buckets}
+
     def _slicing(self, generation: int | None = None) -> dict[str, Column]:
         if (count := self.buckets(generation)) == 1:
             return super()._slicing()

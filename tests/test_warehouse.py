@@ -149,6 +149,8 @@ def test_a_one_row_correction_reads_and_rewrites_one_bucket(spark, warehouse):
     assert stored.count() == Warehouse(spark, warehouse.root.path).read(VALUES).count() == 81
     changed = rows_of(stored.filter("descripcion IS NOT NULL"), "valor_etf_id", "descripcion")
     assert changed == [(88, "corrected"), (121, "added")]
+    warehouse.replace_slices(VALUES, [(1, 1990)], table.read([(1, 1990)]).filter("variable_etf_id = 0"))
+    assert warehouse.count_rows(VALUES) == [42]
 
 
 def test_the_next_id_comes_from_footers_unless_they_state_none(spark, warehouse):
