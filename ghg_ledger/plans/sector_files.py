@@ -1,7 +1,8 @@
 """Taking in deliveries of real size: a whole sector's series in one JSON file.
 
-Such a file fits no cell of ``raw_sector_json``. It stays where it was delivered; ``archivos_sector`` records it and
-``elementos_sector`` holds its elements, each checked against the catalogue.
+Such a file fits no cell of ``raw_sector_json``. It stays where it was delivered; ``archivos_sector`` records each
+delivery and ``elementos_sector`` holds the elements, each checked against the catalogue. Deliveries of a file that say
+the same share their ``archivo_id``, and with it their elements.
 """
 
 from dataclasses import replace
@@ -34,7 +35,7 @@ def _named_sector() -> Column:
 
 def current_files(warehouse: Warehouse) -> DataFrame:
     """Return the record of the last readable delivery of each file."""
-    return keep_last(warehouse.read(SECTOR_FILES), ["ruta"], "archivo_id")
+    return keep_last(warehouse.read(SECTOR_FILES), ["ruta"], "entrega_id")
 
 
 def stored_elements(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:
@@ -44,8 +45,8 @@ def stored_elements(warehouse: Warehouse, files: DataFrame | None = None) -> Dat
     return warehouse.read(SECTOR_ELEMENTS).join(described, ["carga_id", "archivo_id"])
 
 
-def _new_deliveries(warehouse: Warehouse, listed: DataFrame, read: SectorFiles) -> DataFrame:
-    """Describe the readable files that say something else than they did when last recorded."""
+def _deliveries(warehouse: Warehouse, listed: DataFrame, read: SectorFiles) -> DataFrame:
+    """Describe the readable files; one that says what it did when last recorded has its ids from then."""
     contents = read.elements.groupBy("ruta").agg(
         F.min("anho").alias("anho_desde"),
         F.max("anho").alias("anho_hasta"),
@@ -53,32 +54,43 @@ def _new_deliveries(warehouse: Warehouse, listed: DataFrame, read: SectorFiles)
     )
     described = read.files.filter("legible").join(listed, "ruta").join(contents, "ruta", "left")
     identity = ["ruta", "huella", *VERSION_FIELDS]
-    return join_by_key(described, current_files(warehouse).select(identity), identity, "left_anti")
+    recorded = current_files(warehouse).select(*identity, "archivo_id", "carga_id")
+    return join_by_key(described, recorded, identity, "left")
 
 
-def _store(warehouse: Warehouse, folder: str, listed: DataFrame, read: SectorFiles) -> dict[str, int]:
-    """Store the elements and only then the records, through which alone they are read.
-
-    A load is named after its first id, so one that is run again after a stop replaces what the first attempt left.
-    """
-    new, first_id = materialize(_new_deliveries(warehouse, listed, read), "files"), warehouse.next_id(SECTOR_FILES)
-    if not (count := new.count()):
-        return {}
-    location = F.concat(F.lit(f"{Folder(warehouse.spark, folder).absolute_path}/"), "ruta")
-    records = number_rows(new, ["modificado_en", "ruta"], "archivo_id", first_id).withColumns(
-        {"carga_id": F.lit(first_id), "sector": _named_sector(), "ubicacion": location}
-    )
-    elements = read.elements.join(records.select("ruta", "carga_id", "archivo_id"), "ruta").drop("ruta")
+def _store_elements(warehouse: Warehouse, load_id: int, elements: DataFrame) -> dict[str, int]:
     counted = Observation()
     screened = screen_elements(elements, warehouse.read(VARIABLES), warehouse.years()).observe(
         counted,
         F.count_if(F.isnull("motivo")).alias("total_insertadas"),
         F.count("motivo").alias("filas_con_error_insercion"),
     )
-    marked = mark_current(materialize(screened, "elements"), "archivo_id")
-    warehouse.replace_slices(SECTOR_ELEMENTS, [(first_id,)], marked)
-    warehouse.append(SECTOR_FILES, records)
-    return {"archivos": count, **counted.get}
+    marked = mark_current(materialize(screened.drop("ruta"), "elements"), "archivo_id")
+    warehouse.replace_slices(SECTOR_ELEMENTS, [(load_id,)], marked)
+    return counted.get
+
+
+def _store(warehouse: Warehouse, folder: str, listed: DataFrame, read: SectorFiles) -> dict[str, int]:
+    """Store the elements and only then the records, through which alone they are read.
+
+    A load is named after its first id, so one that is run again after a stop replaces what the first attempt left.
+    """
+    sizes, first_id = Observation(), warehouse.next_id(SECTOR_FILES)
+    counts = F.count("*").alias("all"), F.count_if(F.isnull("archivo_id")).alias("new")
+    deliveries = materialize(_deliveries(warehouse, listed, read).observe(sizes, *counts), "files")
+    records = number_rows(deliveries, ["modificado_en", "ruta"], "entrega_id", first_id, sizes.get["all"]).withColumns(
+        {
+            "archivo_id": F.coalesce("archivo_id", "entrega_id"),
+            "carga_id": F.coalesce("carga_id", F.lit(first_id)),
+            "sector": _named_sector(),
+            "ubicacion": F.concat(F.lit(f"{Folder(warehouse.spark, folder).absolute_path}/"), "ruta"),
+        }
+    )
+    new = records.filter(F.col("carga_id") == first_id).select("ruta", "carga_id", "archivo_id")
+    counters = _store_elements(warehouse, first_id, read.elements.join(new, "ruta")) if sizes.get["new"] else {}
+    if sizes.get["all"]:
+        warehouse.append(SECTOR_FILES, records)
+    return {"archivos": sizes.get["new"], **counters}
 
 
 def _ingest(warehouse: Warehouse, folder: str, listed: DataFrame, piece_bytes: int) -> Outcome:

@@ -341,8 +341,8 @@ _WORKING_TABLES = (
         "staging",
         "archivos_sector",
         (
-            *_fields(archivo_id="bigint", carga_id="bigint", sector="string", ruta="string", ubicacion="string"),
-            *_fields(bytes="bigint", modificado_en="timestamp", huella="bigint", valores="bigint"),
+            *_fields(entrega_id="bigint", archivo_id="bigint", carga_id="bigint", sector="string", ruta="string"),
+            *_fields(ubicacion="string", bytes="bigint", modificado_en="timestamp", huella="bigint", valores="bigint"),
             *_fields(anho_desde="int", anho_hasta="int", metadata_ver="string", data_version="string"),
             _LOADED_AT,
         ),
@@ -365,7 +365,7 @@ _WORKING_TABLES = (
     Table(
         "staging",
         "aportes_actividad",
-        (*_fields(id="bigint", carga="int"), *_FACT_KEY, Field("municipio"), *_FIGURE),
+        (Field("id", "bigint"), *_FACT_KEY, Field("municipio"), *_FIGURE),
         **_BY_ACTIVITY_KEY,
     ),
     Table(

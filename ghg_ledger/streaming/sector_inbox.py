@@ -49,9 +49,8 @@ class SectorInbox(StreamJob):
         ingest_sector_files(self.warehouse, self.inbox, unchanged)
 
     def result(self) -> DataFrame:
-        """Return every file seen so far with its ``estado``, and what is recorded of its last readable delivery."""
-        recorded = current_files(self.warehouse).drop("bytes")
-        return self.seen.current().join(recorded, "ruta", "left").selectExpr(
+        """Return every file as it was last seen, with its ``estado`` and, if it was taken in, what it holds."""
+        return self.seen.current().join(current_files(self.warehouse), list(self.columns), "left").selectExpr(
             "ruta",
             "bytes",
             "coalesce(omitido, nvl2(archivo_id, 'staged', 'unreadable')) AS estado",
