@@ -81,7 +81,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes, and tell what each document lost and kept."""
+    """Remove all repeated strings of 400 bytes, and tell what each document lost and kept.
+
+    ``n_bytes`` is the size before. In the ``text`` that is left, a character that a cut has split is U+FFFD.
+    """
     cut = repeated_spans.remove_repeated_spans(spread(_documents(spark, data_dir)))
     return cut.select(
         "doc_id",
@@ -89,6 +92,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
