@@ -89,9 +89,22 @@ def apply_batched(
     return F.arrow_udf(run, result_type)(column)
 
 
+def release_finished_jobs() -> None:
+    """Have the session's JVM drop what finished jobs left behind, as Spark itself does only every half hour.
+
+    That frees their shuffle files and broadcasts, and returns the heap that planning them took to the system.
+    """
+    if spark := SparkSession.getActiveSession():
+        spark._jvm.System.gc()
+
+
 @contextmanager
 def returning_memory() -> Iterator[None]:
-    """Give the operating system back what a block, such as the making of a model, has freed in Arrow or NumPy."""
+    """Give the operating system back what a block, such as the making of a model, has freed in Arrow or NumPy.
+
+    The JVM, which shares the machine, makes room first.
+    """
+    release_finished_jobs()
     before = pa.default_memory_pool()
     pa.set_memory_pool(pa.system_memory_pool())
     try:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import bounded, limit_transfers, returning_memory
+from ghg_ledger.llm.batches import bounded, limit_transfers, release_finished_jobs, returning_memory
 from ghg_ledger.llm.frames import whole_text
 from ghg_ledger.llm.words import Words
 
@@ -194,6 +194,7 @@ def _gram_product(
     shared, product = weighted[0][0].sparkSession.sparkContext.broadcast((idf, probe)), np.zeros_like(probe)
     for texts, weight in weighted:
         _sum_over_passages(texts, partial(_add_gram_product, shared), product, weight)
+        release_finished_jobs()
     shared.destroy()
     gram = probe.T @ product
     product *= idf[:, None]
