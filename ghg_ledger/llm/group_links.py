@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ghg_ledger.execution import pin
@@ -126,9 +126,10 @@ def link_within_groups(
     homes = F.when(is_probe, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(salt, blocks)))
     dealt = join_by_key(members, never_broadcast(sizes), ["group"]).withColumn("block", F.explode(homes))
     dealt = dealt.withColumns({"tile": F.xxhash64("group", "block"), "side": F.lit(_NO_SIDE)})
-    links = pin(_connect_tiles(dealt, make_test, is_probe))
+    large = Observation()
+    links = pin(_connect_tiles(dealt, make_test, is_probe).observe(large, F.count_if(blocks > 1).alias("members")))
     found, unfinished = [links], links.where(blocks > 1)
-    if unfinished.count():
+    if large.get["members"]:
         if split and (crowded := store(_crowded_groups(unfinished), "crowded-groups")).count():
             found.append(link_within_groups(split(members.join(crowded, "group", "left_semi")), make_test, size))
             unfinished = unfinished.join(crowded, "group", "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghg_ledger.llm import arrays
-from ghg_ledger.llm.batches import apply_batched
+from ghg_ledger.llm.batches import apply_batched, release_finished_jobs
 from ghg_ledger.llm.components import component_members
 from ghg_ledger.llm.frames import broadcast_if_few, document_key, store, text_digest
 from ghg_ledger.llm.group_links import BlockSize, PairTest, link_within_groups
@@ -77,7 +77,11 @@ def minhash_sketch(text: Column, shingle_words: int, index: HammingIndex = Hammi
 
 
 def _buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """Return the members (``group``, ``node``) of the buckets that hold several, leaving out repeats of a bucket."""
+    """Return the members (``group``, ``node``) of the buckets that hold several.
+
+    Close copies share most of their buckets. Buckets with the same smallest member are one group, which parts no
+    pair and has a copy tested a few times instead of once for each bucket.
+    """
     blank, chunk_bytes = F.lit(bytes(_SYMBOL.itemsize)), index.chunk_symbols * _SYMBOL.itemsize
     chunks = F.array(*(F.substring("payload", 1 + chunk * chunk_bytes, chunk_bytes) for chunk in range(index.chunks)))
     keys = []
@@ -87,13 +91,9 @@ def _buckets(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     # Every signature becomes many entries, so the number of tasks cannot be left to the size of the signatures.
     tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = signatures.repartition(tasks, "node").select("node", F.posexplode(chunks).alias("chunk", "symbols"))
-    entries = entries.select(F.explode(F.array(*keys)).alias("group"), "node")
-    # Close copies share most of their buckets. Buckets with the same members need to be searched only once.
-    contents = entries.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("members")
-    )
-    searched = contents.where("size > 1").groupBy("size", "lowest", "members").agg(F.min("group").alias("group"))
-    return entries.join(searched.hint("shuffle_hash"), "group")
+    entries = entries.select(F.explode(F.array(*keys)).alias("bucket"), "node")
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size")).where("size > 1")
+    return join_by_key(entries, shared.hint("shuffle_hash"), ["bucket"]).select("group", "node").distinct()
 
 
 def _signatures_within(distance: int, signatures: pa.Array) -> PairTest:
@@ -187,6 +187,7 @@ def drop_near_duplicates(
     if not (repeated := verdicts.where("stays")).isEmpty():
         survivors = survivors.union(keep_first(rows.join(repeated, "key", "left_semi"), ["key"], F.to_json("row")))
     if originals is not None:
+        release_finished_jobs()
         former = _former_copies(docs, originals, similarity, index, block_size)
         survivors = survivors.join(broadcast_if_few(former), F.col("key.doc_id") == former["doc_id"], "left_anti")
     return survivors.select("row.*")

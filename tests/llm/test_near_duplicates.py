@@ -95,6 +95,7 @@ def test_a_group_of_near_copies_leaves_about_one_link_per_copy(spark, copies):
     docs = documents(spark, [(node, reword(random, base, 2)) for node in range(copies)])
     signatures = docs.select(docs.doc_id.alias("node"), minhash_sketch(docs.text, 2)["signature"].alias("payload"))
     links = hamming_links(store(signatures, "signatures"), index, index.radius)
+    assert links.count() <= 10 * copies
     with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert copies - 1 <= contract(links).count() <= 1.25 * copies
 
