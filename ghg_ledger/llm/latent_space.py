@@ -28,7 +28,7 @@ _ROWS_PER_STEP = 512
 _PASSAGES_PER_STEP = 3072
 _RARE_COUNT = 32
 _CELLS_PER_ROW = 1 << 14
-_SPLITS_PER_SUM = 8
+_SPLITS_PER_SUM = 16
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _SIGNS_BEYOND_ASCII = r"[^[:ascii:]\P{P}]|[^[:ascii:]\P{Z}]"
 
