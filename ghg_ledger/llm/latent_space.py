@@ -29,6 +29,7 @@ _PASSAGES_PER_STEP = 3072
 _RARE_COUNT = 32
 _CELLS_PER_ROW = 1 << 14
 _SPLITS_PER_SUM = 16
+_PASSAGES_PER_SUM = 1 << 20
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _SIGNS_BEYOND_ASCII = r"[^[:ascii:]\P{P}]|[^[:ascii:]\P{Z}]"
 
@@ -137,6 +138,12 @@ def _sum_over_passages(
         into.reshape(-1, copy=False)[first : first + _CELLS_PER_ROW] += weight * np.frombuffer(cells, kind)
 
 
+def _worth_their_sums(texts: DataFrame, passages: int) -> DataFrame:
+    """Merge small splits, so that the sums that tasks send grow with the ``passages`` and not with the files."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(max(cores, passages * _SPLITS_PER_SUM // _PASSAGES_PER_SUM))
+
+
 @dataclass(frozen=True)
 class SvdSettings:
     """The number of hashed ``terms`` and of latent dimensions. Each power iteration reads the corpus once more."""
@@ -211,7 +218,8 @@ def fit_latent_space(collections: Sequence[DataFrame], settings: SvdSettings = S
     for texts in collections:
         passages_before = frequencies[0]
         _sum_over_passages(texts, _add_frequencies, frequencies)
-        weighted.append((texts, 1 / max(1, int(frequencies[0] - passages_before))))
+        passages = max(1, int(frequencies[0] - passages_before))
+        weighted.append((_worth_their_sums(texts, passages), 1 / passages))
     idf = np.log1p((frequencies[0] + 1) / (frequencies + 1)).astype(np.float32)
     idf[0] = 0
 

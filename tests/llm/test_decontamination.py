@@ -45,6 +45,23 @@ def test_the_singular_values_are_those_of_the_whole_matrix(spark):
     assert space.singular_values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:4], rel=0.01)
 
 
+def test_many_small_splits_send_one_sum_per_core_and_give_the_same_space(spark, monkeypatch):
+    random, cores = Random(7), spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(number, prose(random, 30)) for number in range(400)])
+    whole = latent_space.fit_latent_space([docs], SMALL_SPACE)
+    splits, gram_product = [], latent_space._gram_product
+
+    def watched(weighted, *rest):
+        splits.extend(texts.rdd.getNumPartitions() for texts, _ in weighted)
+        return gram_product(weighted, *rest)
+
+    monkeypatch.setattr(latent_space, "_gram_product", watched)
+    scattered = latent_space.fit_latent_space([docs.repartition(40 * cores)], SMALL_SPACE)
+    assert splits == [cores]
+    assert scattered.passages == whole.passages == 400
+    assert scattered.singular_values == pytest.approx(whole.singular_values, rel=1e-3)
+
+
 def test_reworded_items_are_found_as_by_comparing_everything(spark):
     random = Random(6)
     items = [prose(random, random.randrange(12, 64)) for _ in range(30)]
