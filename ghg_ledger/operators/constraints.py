@@ -70,18 +70,25 @@ def _parent_keys(read: TableReader, field: Field) -> DataFrame:
     return read(parent).select(F.col(column).alias(field.name))
 
 
+def _orphans_in(read: TableReader, table: Table, links: Sequence[Field]) -> DataFrame:
+    rows, broken = read(table.name).select(table.id_column, *(field.name for field in links)), []
+    for field in links:
+        known = f"_known_{field.name}"
+        rows = join_by_key(rows, _parent_keys(read, field).distinct().withColumn(known, F.lit(1)), [field.name], "left")
+        violation = F.expr(f"struct('{field.name}' AS columna, string({field.name}) AS valor)")
+        broken.append(F.when(F.isnotnull(field.name) & F.isnull(known), violation))
+    identity = F.lit(table.name).alias("tabla"), F.col(table.id_column).cast("bigint").alias("fila_id")
+    faulty = rows.filter(F.coalesce(*broken).isNotNull())
+    return faulty.select(*identity, F.inline(F.array(*broken))).filter("columna IS NOT NULL")
+
+
 def orphans(read: TableReader, names: Iterable[str] = TABLES) -> DataFrame:
-    """Return the values in the named tables that their parent table lacks; null passes."""
-    return _union(
-        _as_violations(
-            read(name).filter(F.isnotnull(field.name)).join(_parent_keys(read, field), field.name, "left_anti"),
-            TABLES[name],
-            field,
-        )
-        for name in names
-        for field in TABLES[name].fields
-        if field.parent
-    )
+    """Return the values in the named tables that their parent table lacks; null passes.
+
+    One scan of a table checks all its references.
+    """
+    links = {name: [field for field in TABLES[name].fields if field.parent] for name in names}
+    return _union(_orphans_in(read, TABLES[name], fields) for name, fields in links.items() if fields)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,3 +65,11 @@ def test_coverage_aggregates_facts_before_any_join(spark, data_dir):
         lines = plan_of(QUERIES["coverage_view"](spark, data_dir)).splitlines()
     above_facts = lines[: next(place for place, line in enumerate(lines) if "fact_valores_etf" in line)]
     assert "partial_" in [line for line in above_facts if re.search("Aggregate|Join|Exchange", line)][-1]
+
+
+def test_one_scan_of_a_fact_table_checks_all_its_references(spark, data_dir):
+    plan = plan_of(QUERIES["check_foreign_keys"](spark, data_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    for id_column in ("dato_actividad_id", "valor_etf_id"):
+        assert sum(id_column in scan for scan in scans) == 1
+    assert not any("contenido" in scan or "descripcion" in scan for scan in scans)
