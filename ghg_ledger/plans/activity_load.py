@@ -48,11 +48,13 @@ def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     # The source and the splice method of an overwritten figure do not describe the one that takes its place.
     cleared = {column: F.lit(None).cast("string") for column in ("fuente", "metodo_empalme")}
     updates = prepare_updates(fact_groups(screened).withColumns(cleared), "motivo IS NULL")
-    rejects = rejected_rows(screened, updates.held_back)
+
+    def report_rejects() -> dict[str, int]:
+        rejects = rejected_rows(screened, updates.held_back)
+        return warehouse.set_aside_by_reason("activity_rejects", rejects, REJECT_REASONS)
+
     applied, rejected = concurrently(
-        warehouse.spark,
-        lambda: upsert_facts(warehouse, ACTIVITY, version, updates, ACTIVITY_KEY),
-        lambda: warehouse.set_aside_by_reason("activity_rejects", rejects, REJECT_REASONS),
+        warehouse.spark, lambda: upsert_facts(warehouse, ACTIVITY, version, updates, ACTIVITY_KEY), report_rejects
     )
     counters = {
         "total_insertadas": applied,

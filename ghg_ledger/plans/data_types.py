@@ -41,7 +41,7 @@ def set_data_types(warehouse: Warehouse, types: Sequence[DataType] = USUAL_DATA_
     listed = literal_rows(warehouse.spark, types, DATA_TYPE_DDL)
     staying = warehouse.read(DATA_TYPES).join(listed, "codigo", "left_semi")
     next_id = warehouse.next_id(DATA_TYPES)
-    warehouse.replace(DATA_TYPES, upsert(staying, listed, ["codigo"], "tipo_dato_id", next_id, len(types)))
+    warehouse.replace(DATA_TYPES, upsert(staying, listed, ["codigo"], "tipo_dato_id", next_id))
 
 
 def check_units(warehouse: Warehouse) -> DataFrame:

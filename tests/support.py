@@ -1,10 +1,11 @@
 """Helpers shared by the tests: the sample extracts, DuckDB, and comparing results."""
 
+import fnmatch
 import json
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -83,6 +84,26 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffling_under(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Expect the block to write fewer than ``limit`` bytes of shuffle files, with automatic broadcasts off."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for parent, _, names in (level for folder in folders for level in os.walk(folder)):
+            for name in fnmatch.filter(names, "shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[name] = Path(parent, name).stat().st_size
+        return found
+
+    before = sizes()
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+    written = sum(size for name, size in sizes().items() if name not in before)
+    assert written < limit, f"{written:,} bytes were shuffled"
+
+
 def reported(warehouse: Warehouse, report: str, *columns: str) -> list[tuple]:
     """Return the rows of all Parquet reports of one name that jobs have left."""
     return rows_of(pq.read_table(Path(warehouse.root.path, "reports", report)), *columns)
