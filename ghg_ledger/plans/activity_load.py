@@ -47,7 +47,7 @@ def _load_facts(warehouse: Warehouse, staged: DataFrame) -> Outcome:
     screened = screen_activity(staged, warehouse.read(DEPARTMENTS), warehouse.read(CATEGORIES), warehouse.years())
     # The source and the splice method of an overwritten figure do not describe the one that takes its place.
     cleared = {column: F.lit(None).cast("string") for column in ("fuente", "metodo_empalme")}
-    updates = prepare_updates(fact_groups(screened).withColumns(cleared), "motivo IS NULL")
+    updates = prepare_updates(fact_groups(screened).drop("fact").withColumns(cleared), "motivo IS NULL")
 
     def report_rejects() -> dict[str, int]:
         rejects = rejected_rows(screened, updates.held_back)
