@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from ghg_ledger.operators.activity import fact_groups, mark_superseded, rejected_rows
 from ghg_ledger.operators.key_filter import KeyFilter, join_sparse
 from ghg_ledger.operators.keyed import join_by_key
+from ghg_ledger.operators.submissions import collapse, conflicts, element_changes
 from ghg_ledger.operators.upsert import upsert
 from ghg_ledger.plans.tables import prepare_updates, upsert_facts
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.session import setting
+from ghg_ledger.sources.tables import literal_rows
 from ghg_ledger.table_names import VALUES
-from tests.support import assert_same_rows, rows_of, shuffling_under
+from tests.support import assert_same_rows, rows_of, shuffling_under, uid
 
 ROWS = 5000
 # 128 characters that a shuffle cannot compress.
@@ -64,3 +66,24 @@ def test_finding_rejects_does_not_shuffle_the_sound_activity_rows(spark):
     with shuffling_under(spark, NOISE_BYTES // 4):
         rejected = rows_of(rejected_rows(mark_superseded(resolved), groups))
     assert rejected == [(0, "superseded"), (1, "mixed_units"), (4999, "mixed_units")]
+
+
+def as_choices(rows, choice):
+    payload = ("'dropdown' AS valor_tipo", "int(NULL) AS valor_numerico", "int(NULL) AS valor_nk")
+    return rows.selectExpr("*", "2000 AS anho", *payload, f"{choice} AS valor_dropdown", "string(NULL) AS motivo")
+
+
+def test_unifying_does_not_shuffle_the_elements_that_occur_once(spark):
+    keys = spark.range(ROWS).selectExpr("sha2(string(id % 4998), 512) AS variable_uid", "'t' AS tabla", "id AS doc_id")
+    elements = as_choices(keys, "string(doc_id = 4999)")
+    with shuffling_under(spark, NOISE_BYTES // 4):
+        collapsed = collapse(elements)
+        assert rows_of(collapsed, "disputed") == [(False,)] * 4997 + [(True,)]
+        assert rows_of(conflicts(elements, collapsed), "elementos", "variantes") == [(2, 2)]
+
+
+def test_compared_submissions_keep_every_spelling_of_a_uid(spark):
+    spellings = [(uid(1),), (uid(1).upper(),), (uid(1).replace("-", ""),), ("sixteen letters!",), ("",), ("----",)]
+    elements = as_choices(literal_rows(spark, [*spellings, (None,)], "variable_uid string"), "'x'")
+    expected = [(None, "added"), (None, "removed"), *sorted((*spelling, "unchanged") for spelling in spellings)]
+    assert rows_of(element_changes(elements, elements), "variable_uid", "cambio") == expected
