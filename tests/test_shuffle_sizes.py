@@ -9,10 +9,11 @@ from ghg_ledger.operators.keyed import join_by_key
 from ghg_ledger.operators.submissions import collapse, conflicts, element_changes
 from ghg_ledger.operators.upsert import upsert
 from ghg_ledger.plans.tables import prepare_updates, upsert_facts
+from ghg_ledger.plans.values_load import land_documents
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
-from ghg_ledger.table_names import VALUES
+from ghg_ledger.table_names import STAGED_DOCUMENTS, VALUES
 from tests.support import assert_same_rows, rows_of, shuffling_under, uid
 
 ROWS = 5000
@@ -87,3 +88,17 @@ def test_compared_submissions_keep_every_spelling_of_a_uid(spark):
     elements = as_choices(literal_rows(spark, [*spellings, (None,)], "variable_uid string"), "'x'")
     expected = [(None, "added"), (None, "removed"), *sorted((*spelling, "unchanged") for spelling in spellings)]
     assert rows_of(element_changes(elements, elements), "variable_uid", "cambio") == expected
+
+
+def test_staging_shuffles_neither_the_new_documents_nor_those_that_stay(spark, warehouse):
+    def deliveries(first, last, name):
+        noise = F.expr("array_join(transform(sequence(0, 99), n -> sha2(string(id * 100 + n), 512)), '')")
+        text = F.format_string('{"note": "%s", "data": {"values": []}}', noise).alias("contenido")
+        described = F.lit("waste").alias("sector"), F.lit(name).alias("archivo_origen")
+        return spark.range(first, last, 1, spark.sparkContext.defaultParallelism + 1).select("id", *described, text)
+
+    land_documents(warehouse, deliveries(0, 25, "first"))
+    with shuffling_under(spark, NOISE_BYTES // 4):
+        land_documents(warehouse, deliveries(24, 50, "second"))
+    staged = rows_of(warehouse.read(STAGED_DOCUMENTS), "id", "archivo_origen")
+    assert staged == [(number, "first" if number < 24 else "second") for number in range(50)]
