@@ -10,11 +10,12 @@ from ghg_ledger.operators.submissions import collapse, conflicts, element_change
 from ghg_ledger.operators.upsert import upsert
 from ghg_ledger.plans.tables import prepare_updates, upsert_facts
 from ghg_ledger.plans.values_load import land_documents
+from ghg_ledger.plans.versions import open_version
 from ghg_ledger.schemas import VALUE_KEY
 from ghg_ledger.session import setting
 from ghg_ledger.sources.tables import literal_rows
-from ghg_ledger.table_names import STAGED_DOCUMENTS, VALUES
-from tests.support import assert_same_rows, rows_of, shuffling_under, uid
+from ghg_ledger.table_names import STAGED_DOCUMENTS, VALUES, VERSIONS
+from tests.support import assert_same_rows, rows_of, shuffling_under, table_of, uid
 
 ROWS = 5000
 # 128 characters that a shuffle cannot compress.
@@ -102,3 +103,12 @@ def test_staging_shuffles_neither_the_new_documents_nor_those_that_stay(spark, w
         land_documents(warehouse, deliveries(24, 50, "second"))
     staged = rows_of(warehouse.read(STAGED_DOCUMENTS), "id", "archivo_origen")
     assert staged == [(number, "first" if number < 24 else "second") for number in range(50)]
+
+
+def test_opening_a_version_shuffles_its_values_once(spark, warehouse):
+    warehouse.replace(VERSIONS, table_of(spark, VERSIONS, [{"activa": True}]))
+    warehouse.replace(VALUES, noisy_values(spark))
+    with shuffling_under(spark, NOISE_BYTES * 3 // 2):
+        assert open_version(warehouse, "next") == 2
+    copies = warehouse.read(VALUES).filter("version_id = 2")
+    assert rows_of(copies, "valor_etf_id", "variable_etf_id") == [(ROWS + number, number) for number in range(ROWS)]
