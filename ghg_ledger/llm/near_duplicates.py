@@ -10,7 +10,7 @@ neighbourhood, where links are confirmed on the full shingle sets. A large neigh
 other without being copies, such as pages of one template, is first split by its rare shingles, which loses no link.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate, combinations
 from math import comb
@@ -109,16 +109,36 @@ def hamming_links(
     return link_within_groups(members, partial(_signatures_within, distance), block_size)
 
 
+def _sketched(docs: DataFrame, shingle_words: int, index: HammingIndex, original: bool) -> tuple[DataFrame, DataFrame]:
+    """Return the texts and their stored sketches, each with ``doc_id``, ``original`` and ``digest``.
+
+    Originals have digests and hash functions of their own, so that one search finds their copies beside the others'.
+    """
+    digest = text_digest()
+    if original:
+        digest, index = F.concat(digest, F.lit(b"\1")), replace(index, seed=index.seed + 1)
+    texts = docs.select(F.col("doc_id").cast("long"), F.lit(original).alias("original"), digest.alias("digest"), "text")
+    sketches = texts.withColumn("sketch", minhash_sketch(F.col("text"), shingle_words, index))
+    return texts, store(sketches.select("doc_id", "original", "digest", "sketch.*"), "minhash")
+
+
 def _components(
-    docs: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize, ids: DataFrame | None = None
+    docs: DataFrame,
+    similarity: Similarity,
+    index: HammingIndex,
+    block_size: BlockSize,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Return ``doc_id``, ``digest``, ``n_shingles``, ``root`` and ``component_id`` of all rows or those of ``ids``."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
-    sketch = minhash_sketch(F.col("text"), similarity.shingle_words, index)
-    sketches = store(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"), "minhash")
-    if ids is not None:
+    """Return ``doc_id``, ``original``, ``digest``, ``n_shingles``, ``root`` and ``component_id`` of all rows.
+
+    The ``originals`` of the ids in ``docs`` are among them, and are linked only with each other.
+    """
+    texts, sketches = _sketched(docs, similarity.shingle_words, index, False)
+    if originals is not None:
+        former_texts, former = _sketched(originals, similarity.shingle_words, index, True)
         # Choosing among sketches instead of texts spares the texts a shuffle.
-        sketches = store(sketches.join(never_broadcast(ids), "doc_id", "left_semi"), "minhash")
+        former = store(former.join(never_broadcast(docs.select("doc_id")), "doc_id", "left_semi"), "minhash")
+        texts, sketches = texts.union(former_texts), sketches.union(former)
     # Exact copies, however many, are one node.
     distinct = keep_first(sketches.where("n_shingles > 0"), ["digest"], "doc_id")
     nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "signature"), "nodes")
@@ -127,7 +147,8 @@ def _components(
     distance = index.plausible_distance(similarity.threshold)
     neighbours = component_members(hamming_links(signatures, index, distance, block_size))
     wanted = store(neighbours.join(nodes.select("node", "digest"), "node"), "neighbours")
-    members = texts.join(broadcast_if_few(wanted), "digest").selectExpr("`group`", "node", "text AS payload")
+    group = (2 * F.col("group") + F.col("original").cast("int")).alias("group")
+    members = texts.join(broadcast_if_few(wanted), "digest").select(group, "node", F.col("text").alias("payload"))
     links = confirm_links(keep_first(members, ["node"], "group"), similarity, block_size)
     return with_components(sketches.drop("signature"), nodes, links)
 
@@ -151,12 +172,9 @@ def near_duplicate_components(
     return components.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def _former_copies(
-    docs: DataFrame, originals: DataFrame, similarity: Similarity, index: HammingIndex, block_size: BlockSize
-) -> DataFrame:
-    """Return the ids in ``docs`` all of whose ``originals`` reach the original of a smaller id in ``docs``."""
-    components = _components(originals, similarity, index, block_size, docs.select("doc_id"))
-    reached = components.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+def _former_copies(components: DataFrame) -> DataFrame:
+    """Return the ids all of whose originals reach the original of a smaller id."""
+    reached = components.where("original").groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
     return store(reached.where("component_id < doc_id").select("doc_id"), "former-copies")
 
 
@@ -175,7 +193,8 @@ def drop_near_duplicates(
     ``originals`` may have the texts of the same ids before something, such as the removal of shared lines, made
     copies unlike. Rows that were near duplicates of a smaller id then go too; those without an original do not.
     """
-    linked = _components(docs, similarity, index, block_size).where("root IS NOT NULL")
+    components = store(_components(docs, similarity, index, block_size, originals), "components")
+    linked = components.where("root IS NOT NULL AND NOT original")
     keys = linked.groupBy("root", F.struct("doc_id", "digest").alias("key")).count()
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     verdicts = join_by_key(keys, keys.groupBy("root").agg(first.alias("first")), ["root"])
@@ -188,6 +207,6 @@ def drop_near_duplicates(
         survivors = survivors.union(keep_first(rows.join(repeated, "key", "left_semi"), ["key"], F.to_json("row")))
     if originals is not None:
         release_finished_jobs()
-        former = _former_copies(docs, originals, similarity, index, block_size)
+        former = _former_copies(components)
         survivors = survivors.join(broadcast_if_few(former), F.col("key.doc_id") == former["doc_id"], "left_anti")
     return survivors.select("row.*")

@@ -116,5 +116,19 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "text") == staying
 
 
+def test_one_search_finds_the_copies_among_texts_and_among_originals_but_none_between_them(spark):
+    random = Random(4)
+    a, b, c, d, e, f, g = (prose(random, 100) for _ in range(7))
+    words = prose(random, 120).split(" ")
+    start, bridge, end = (" ".join(words[shift : shift + 100]) for shift in (0, 8, 16))
+    # 2 was a copy of 1 and 4 is one of 3. 3 is what 1 was, and only a row that is gone linked 5 with 6.
+    docs = documents(spark, [(1, b), (2, c), (3, a), (4, reword(random, a, 1)), (5, d), (6, e), (7, bridge)])
+    originals = [(0, bridge), (1, a), (2, reword(random, a, 1)), (3, f), (4, g), (5, start), (6, end)]
+    with patch("ghg_ledger.llm.near_duplicates.hamming_links", wraps=hamming_links) as search:
+        kept = drop_near_duplicates(docs, originals=documents(spark, originals))
+    assert rows_of(kept, "doc_id") == [(1,), (3,), (5,), (6,), (7,)]
+    assert search.call_count == 1
+
+
 def test_an_empty_table_has_no_components(spark):
     assert rows_of(near_duplicate_components(documents(spark, []))) == []
