@@ -59,6 +59,32 @@ def test_pieces_are_valid_exactly_if_the_text_is_and_hold_its_list(items, other,
         assert found == listed(json.loads(text))
 
 
+@pytest.mark.parametrize(
+    ("head", "tail"),
+    [
+        ('{"data": {"values": [{"year: 1990},', "]}}"),
+        ('{"data": {"values": [{"year": 1990,', "]}}"),
+        ('[{"data": {"values": [', "]}}]"),
+        ('{"data": {"values": [1], "earlier": {"values": [', "]}}}"),
+    ],
+)
+def test_a_damaged_or_otherwise_nested_text_is_not_held_whole(head, tail):
+    text = (head + ",".join(['{"year": 1991, "value": 2.5}'] * 5000) + tail).encode()
+    chunks = (text[at : at + 500] for at in range(0, len(text), 500))
+    pieces = list(cut_stream(chunks, {"data": {"values": [{"carried": 1}]}}))
+    assert max(map(len, pieces)) < 2000
+    assert all(map(parsed, pieces)) == bool(parsed(text))
+
+
+def test_a_long_item_stays_whole_wherever_its_chunks_end():
+    item = {"value": [-1.5e-20, True, False, None, *TRICKY] * 5, "description": "é🌳, " * 40}
+    for ensure_ascii in (False, True):
+        text = json.dumps({"data": {"values": [item]}}, ensure_ascii=ensure_ascii).encode()
+        for size in range(1, 120):
+            chunks = (text[at : at + size] for at in range(0, len(text), size))
+            assert list(cut_stream(chunks, {"data": {"values": [{"carried": 1}]}})) == [text]
+
+
 def assert_read_as_whole(spark, folder, texts, piece_bytes):
     rows = [(f"_{number} é.json", text) for number, text in enumerate(texts)]
     for name, text in rows:
