@@ -22,6 +22,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 CONTEXT_TOKENS = 2048
+PASSAGE_WORDS = 51
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,9 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated strings of 400 bytes, and tell what each document lost and kept.
 
     ``n_bytes`` is the size before. In the ``text`` that is left, a character that a cut has split is U+FFFD.
+    ``has_repeated_passage`` marks the documents with a repeat of over 50 words, even one too short to be removed.
     """
-    cut = repeated_spans.remove_repeated_spans(spread(_documents(spark, data_dir)))
+    cut = repeated_spans.remove_repeated_spans(spread(_documents(spark, data_dir)), passage_words=PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -94,6 +96,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("spans") > 0).alias("has_repeats"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "has_repeated_passage",
     )
 
 

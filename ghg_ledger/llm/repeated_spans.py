@@ -8,10 +8,13 @@ is decided on the bytes.
 
 An anchor with too many windows is salted over several tasks. Each passes on one copy of every distinct window, under
 longer anchors that tell these windows apart, until all anchors fit into a task.
+
+A passage of many short words can be shorter than a window. To report those too, the same search runs over the texts
+with a code of fixed width in place of each word.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial, reduce, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,28 @@ from ghg_ledger.llm import arrays
 from ghg_ledger.llm.batches import bounded, limit_transfers, whole_groups
 from ghg_ledger.llm.frames import store, text_digest
 from ghg_ledger.llm.suffix_sort import equal_windows
+from ghg_ledger.llm.words import Words
 from ghg_ledger.operators.keyed import join_by_key, keep_first
 
 _SCAN_BYTES = 1 << 16
 _LONGEST_STRETCH = 1 << 12
+_WORD_BYTES = 4
 _STRETCH = "digest binary, start long, windows long, anchor long, recurs boolean"
 _PIECE = f"{_STRETCH}, content binary"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+_FLAG = "has_repeated_passage"
+_RESULT = f"doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary, {_FLAG} boolean"
+
+
+def _releasing(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Have a task give back the memory that it has freed, which would add up in workers that serve many stages."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+
+    return run
 
 
 def _slide(values: np.ndarray, span: int, width: int, combine: Callable) -> np.ndarray:
@@ -78,6 +96,7 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, window: int, choices: int)
         }
 
 
+@_releasing
 def _mark(window: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "content"):
         data, bounds = arrays.flat_bytes(batch["content"])
@@ -91,6 +110,7 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     return pa.array([view[at : at + n] for at, n in zip(starts.tolist(), lengths.tolist(), strict=True)], pa.binary())
 
 
+@_releasing
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "content"):
         data, bounds = arrays.flat_bytes(batch["content"])
@@ -107,6 +127,7 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
+@_releasing
 def _sort_pieces(window: int, next_choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield runs of repeated windows, which have no ``content``, and the pieces that salted anchors pass on."""
     for batch in whole_groups(batches, "block", "content"):
@@ -185,6 +206,26 @@ def _repeated_ranges(texts: DataFrame, window: int, block_bytes: int) -> DataFra
         pieces = _possibly_repeated(passed_on, window, block_bytes)
 
 
+@_releasing
+def _code_words(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the texts of at least so many ``words``, with a code in place of each word."""
+    for batch in bounded(batches, "content"):
+        found = Words(batch["content"])
+        codes = found.hashes().astype(f"<u{_WORD_BYTES}").view(np.uint8)
+        content = arrays.binary_array(codes, found.bounds * _WORD_BYTES)
+        yield pa.record_batch({"digest": batch["digest"], "content": content}).filter(found.counts >= words)
+
+
+def _with_repeated_passage(texts: DataFrame, words: int, block_bytes: int) -> DataFrame:
+    """Return the ``digest``, possibly several times, of each text with a run of ``words`` that occurs again."""
+    window = words * _WORD_BYTES
+    coded = texts.mapInArrow(partial(_code_words, words), "digest binary, content binary")
+    # A range can begin inside a code whose last bytes agree by chance.
+    first_word = F.col("start") + F.pmod(-F.col("start"), _WORD_BYTES)
+    return _repeated_ranges(coded, window, block_bytes).where(F.col("stop") - first_word >= window).select("digest")
+
+
+@_releasing
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "content"):
         data, bounds = arrays.flat_bytes(batch["content"])
@@ -201,10 +242,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_span = np.searchsorted(rows, np.arange(len(bounds)))
         spans = arrays.list_array(pa.StructArray.from_arrays([starts, stops], ["start", "stop"]), first_span)
         kept = arrays.binary_array(data[stays], bounds - arrays.bounds_of(stops - starts)[first_span])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(bounds), "spans": spans, "kept": kept})
+        cut = {"doc_id": batch["doc_id"], "n_bytes": np.diff(bounds), "spans": spans, "kept": kept}
+        yield pa.record_batch({**cut, _FLAG: batch[_FLAG].fill_null(False)})
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 400, block_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, window: int = 400, block_bytes: int = 2 << 20, passage_words: int | None = None
+) -> DataFrame:
     """Return ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes for each row of ``docs``.
 
     A byte of a text's UTF-8 goes if a string of ``window`` bytes covers it that also starts anywhere else, in the
@@ -212,13 +256,26 @@ def remove_repeated_spans(docs: DataFrame, window: int = 400, block_bytes: int =
     can split a character, so ``kept`` is binary. Null texts are empty, and texts shorter than a window stay whole.
     Ids play no part: a repeated row repeats its text. Other columns are ignored, and an empty table gives no rows.
     A task sorts about ``block_bytes`` of one anchor at most.
+
+    With ``passage_words``, a second search adds ``has_repeated_passage``: whether a run of so many words of the text
+    also starts anywhere else, whatever its size in bytes and its white space. It removes nothing. Words are compared
+    by 32-bit hashes, so no passage is missed, and two different words pass as equal once in four billion.
     """
     if window < 2:
         raise ValueError("a window must have 2 bytes or more")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage must have a word or more")
     limit_transfers(docs.sparkSession)
     content = F.col("text").cast("binary").alias("content")
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), content)
     ranges = _repeated_ranges(texts.drop("doc_id").where(F.length("content") >= window), window, block_bytes)
-    ranges = ranges.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
-    marked = texts.join(store(ranges, "repeated-ranges"), "digest", "left").drop("digest")
-    return marked.mapInArrow(_remove, _RESULT)
+    found = ranges.select("digest", F.struct("start", "stop").alias("range"))
+    if passage_words:
+        passages = _with_repeated_passage(texts.drop("doc_id"), passage_words, block_bytes)
+        found = found.unionByName(passages, allowMissingColumns=True)
+    found = found.groupBy("digest").agg(
+        F.sort_array(F.collect_list("range")).alias("ranges"), F.bool_or(F.isnull("range")).alias(_FLAG)
+    )
+    marked = texts.join(store(found, "repeated-ranges"), "digest", "left").drop("digest")
+    cut = marked.mapInArrow(_remove, _RESULT)
+    return cut if passage_words else cut.drop(_FLAG)

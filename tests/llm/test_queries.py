@@ -13,7 +13,7 @@ from ghg_ledger.llm import queries
 from ghg_ledger.llm.frames import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.llm.test_near_duplicates import compare_all_pairs
-from tests.llm.test_repeated_spans import count_every_window
+from tests.llm.test_repeated_spans import count_every_passage, count_every_window
 from tests.llm.test_sharding import plain_rendezvous
 from tests.support import rows_of, sample_extract
 
@@ -68,9 +68,10 @@ def test_token_file_contents(run, rows):
 
 def test_repeated_span_removal(run, rows):
     columns = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, has_repeats boolean, text string"
-    assert run(queries.repeated_span_removal, columns) == [
-        (doc_id, size, size - len(kept), len(starts), sha256(kept), bool(starts), kept.decode(errors="replace"))
-        for doc_id, size, starts, _, kept in count_every_window(rows, 400)
+    expected = zip(count_every_window(rows, 400), count_every_passage(rows, 51), strict=True)
+    assert run(queries.repeated_span_removal, f"{columns}, has_repeated_passage boolean") == [
+        (doc_id, size, size - len(kept), len(starts), sha256(kept), bool(starts), kept.decode(errors="replace"), flag)
+        for (doc_id, size, starts, _, kept), flag in expected
     ]
 
 

@@ -26,6 +26,13 @@ def count_every_window(rows, window):
         yield doc_id, len(text), edges[::2], edges[1::2], np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def count_every_passage(rows, words):
+    texts = [(text or "").encode().split() for _, text in rows]
+    passages = [[b" ".join(text[at : at + words]) for at in range(len(text) - words + 1)] for text in texts]
+    counts = Counter(passage for own in passages for passage in own)
+    return [any(counts[passage] > 1 for passage in own) for own in passages]
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([b"\0", b"\xff", b"ab", b"abababab"]), max_size=40), st.integers(1, 20))
 def test_the_radix_sort_orders_and_groups_the_repeated_windows(parts, depth):
@@ -50,5 +57,21 @@ def test_exactly_the_repeated_windows_go_however_hot_anchors_are_split(spark, wi
     assert rows_of(flat) == in_order(count_every_window(rows, window))
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1500])
+def test_repeated_passages_shorter_than_a_window_are_reported_and_kept(spark, block_bytes):
+    random = Random(4)
+    sizes = {"a": 70, "b": 51, "c": 50, "d": 51}
+    common, enough, too_few, twice = ([f"{letter}{at}" for at in range(size)] for letter, size in sizes.items())
+    passages = [*[" ".join(common)] * 40, " ".join(enough), "\n\t".join(enough), " ".join(twice * 2)]
+    passages += [" ".join(too_few)] * 300
+    texts = [f"{prose(random, 9)} <{at} {passage} {at}> {prose(random, 9)}" for at, passage in enumerate(passages)]
+    rows = [*enumerate(texts), *odd_rows()]
+    cut = remove_repeated_spans(documents(spark, rows), block_bytes=block_bytes, passage_words=51)
+    found = rows_of(cut.select("doc_id", "n_bytes", "spans.start", "spans.stop", "kept", "has_repeated_passage"))
+    expected = zip(count_every_window(rows, 400), count_every_passage(rows, 51), strict=True)
+    assert found == in_order((*row, flag) for row, flag in expected)
+    assert [doc_id for doc_id, _, starts, *_, flag in found if flag and not starts] == list(range(43))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_spans(documents(spark, []))) == []
